@@ -1,6 +1,5 @@
 """Loading listings: from stored pages and scraped snapshots to the stored listings table."""
 
-from collections.abc import Mapping
 from functools import partial
 from uuid import uuid4
 
@@ -154,16 +153,18 @@ def database_listing_scan(
     data_dir: str,
     database: Database | None = None,
     table: str | None = None,
-    equal_to: Mapping[str, str] | None = None,
+    title: str | None = None,
+    city: str | None = None,
 ) -> DataFrame:
     """Load the listings into a new database table, and read the dated ones back for analysis.
 
-    ``equal_to`` narrows the result, for example to ``{"city": "Varn"}``. Without a ``database``,
-    an embedded one is used, which only a local session can reach.
+    ``title`` and ``city`` narrow the result to exact matches. Without a ``database``, an embedded
+    one is used, which only a local session can reach.
     """
     database = database or embedded_database(spark)
     table = table or f"listings_{uuid4().hex}"
     database.write(read_listings(spark, data_dir), table)
+    equal_to = {name: text for name, text in (("title", title), ("city", city)) if text is not None}
     return database.scan(spark, table, "listing_id", ANALYSIS_COLUMNS, ["date_posted"], equal_to)
 
 
