@@ -1,8 +1,9 @@
 """The fit for one weekly series: a piecewise-linear trend plus a yearly season.
 
-The model form is that of Taylor and Letham, "Forecasting at Scale" (2018). It is fitted by
-penalised least squares, and the trend turns only where that pays for itself by the Bayesian
-information criterion. The straight line is never penalised, so the fit can't be worse than it.
+The model form is that of Taylor and Letham, "Forecasting at Scale" (2018), fitted here by penalised
+least squares. The trend turns only where that pays for itself by the Bayesian information
+criterion, and cross-validation decides how smooth the season is. The straight line is never
+penalised, so the fit can't be worse than that line.
 """
 
 import sys
@@ -17,12 +18,18 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 WEEKS_PER_YEAR = 365.25 / 7
 SEASON_MIN_WEEKS = 104
 MAX_HARMONICS = 10
-SEASON_PENALTY = 0.5
+POINTS_PER_HARMONIC = 12
 
-# The trend may turn at this many evenly spread places within this first share of the history.
-TURN_CANDIDATES = 25
+# The penalties on the season's curvature that are tried, lightest first.
+SEASON_PENALTIES = (1e-3, 3e-2, 1.0, 30.0)
+
+# The trend may turn at up to this many observed weeks, within this first share of the history.
+TURN_CANDIDATES = 150
 TURN_RANGE = 0.8
-POINTS_PER_TURN = 10
+
+# A turn takes this much history, and a straight piece this many points: one odd week is no turn.
+POINTS_PER_TURN = 20
+MIN_POINTS_PER_PIECE = 8
 
 # The share of values that a band should hold, and the normal distribution's factor for it.
 COVERAGE = 0.8
@@ -30,7 +37,7 @@ COVERAGE_SIGMAS = 1.2816
 
 
 class Fit(NamedTuple):
-    """Values for each requested week. ``turn`` is the change in ``slope`` that takes effect there."""
+    """Values for each requested week. ``turn`` is the change in ``slope`` that starts there."""
 
     trend: np.ndarray
     season: np.ndarray
@@ -42,35 +49,32 @@ class Fit(NamedTuple):
 def fit_series(weeks: np.ndarray, values: np.ndarray) -> Fit:
     """Fit ``values``, observed in the first of the rising ``weeks``, and evaluate all the weeks."""
     n = len(values)
-    time = (weeks - weeks[0]).astype(float)
+    time = weeks - weeks[0]
     span = time[n - 1]
     level = np.median(values)
     scale = np.abs(values - level).max() or 1.0
     target = (values - level) / scale
 
-    harmonics = np.arange(1, np.clip(n // 12, 1, MAX_HARMONICS) + 1)
-    harmonics = harmonics if span >= SEASON_MIN_WEEKS else harmonics[:0]
-    angles = 2 * np.pi * np.outer(weeks, harmonics) / WEEKS_PER_YEAR
-    base = np.column_stack([np.ones_like(time), time / span, np.sin(angles), np.cos(angles)])
-    # Extra rows that ask each wave to be zero, more firmly the shorter it is.
-    restraint = np.diag(np.r_[0, 0, harmonics, harmonics] * np.sqrt(SEASON_PENALTY))[2:]
-    wanted = np.r_[target, np.zeros(len(restraint))]
+    order = np.clip(n // POINTS_PER_HARMONIC, 1, MAX_HARMONICS) if span >= SEASON_MIN_WEEKS else 0
+    harmonics = np.arange(1, order + 1)
+    angles = 2 * np.pi * np.outer(time, harmonics) / WEEKS_PER_YEAR
+    waves = np.column_stack([np.sin(angles), np.cos(angles)])
+    base = np.column_stack([waves, np.ones_like(time), time / span])
+    curvature = np.r_[harmonics**4, harmonics**4, 0, 0]
 
     places = np.linspace(0, TURN_RANGE * (n - 1), TURN_CANDIDATES + 1).astype(int)
     knots = time[np.unique(places)[1:]]
     hinges = np.maximum(time[:, None] - knots, 0) / span
-    known = np.block([[base[:n], hinges[:n]], [restraint, np.zeros((len(restraint), len(knots)))]])
-    width = base.shape[1]
-    chosen = _choose_turns(known[:, :width], known[:, width:], wanted, n)
-
+    chosen = _choose_turns(base[:n], hinges[:n], target)
     design = np.column_stack([base, hinges[:, chosen]])
-    solver = np.linalg.pinv(known[:, np.r_[:width, width + chosen]])
-    weights = solver @ wanted
-    fitted = design @ weights
-    season = base[:, 2:] @ weights[2:width]
-    turn = (time[:, None] == knots[chosen]) @ weights[width:] / span
 
-    leverage = ((design @ solver) ** 2).sum(axis=1)
+    covariance = _best_inverse(design[:n], np.r_[curvature, 0 * chosen], target)
+    weights = covariance @ (design[:n].T @ target)
+    wave_weights, (_, slope), turns = np.split(weights, [2 * order, 2 * order + 2])
+    fitted, season = design @ weights, waves @ wave_weights
+    turn = (time[:, None] == knots[chosen]) @ turns / span
+
+    leverage = ((design @ covariance) * design).sum(axis=1)
     noise = np.abs(target - fitted[:n]) / np.sqrt(np.maximum(1 - leverage[:n], 1e-9))
     # Beyond the history the fit itself is uncertain, and the trend may turn as often as before.
     ahead = np.maximum(time - span, 0)
@@ -80,23 +84,39 @@ def fit_series(weeks: np.ndarray, values: np.ndarray) -> Fit:
         trend=level + scale * (fitted - season),
         season=scale * season,
         half_width=scale * np.sqrt(variance + drift),
-        slope=scale * (weights[1] / span + np.cumsum(turn)),
+        slope=scale * (slope / span + np.cumsum(turn)),
         turn=scale * turn,
     )
 
 
-def _choose_turns(base: np.ndarray, hinges: np.ndarray, wanted: np.ndarray, n: int) -> np.ndarray:
+def _choose_turns(base: np.ndarray, hinges: np.ndarray, target: np.ndarray) -> np.ndarray:
     """Add the most helpful hinge while it is worth two parameters: its place and its size."""
-    columns = np.column_stack([wanted, hinges])
+    n = len(target)
+    columns = np.column_stack([target, hinges])
     unexplained = columns - base @ np.linalg.lstsq(base, columns, rcond=None)[0]
+    points_before = (hinges == 0).sum(axis=0)
+    allowed = points_before >= MIN_POINTS_PER_PIECE
     chosen = []
-    while len(chosen) < n // POINTS_PER_TURN:
+    while allowed.any() and len(chosen) < n // POINTS_PER_TURN:
         rest, candidates = unexplained[:, 0], unexplained[:, 1:]
-        gains = (rest @ candidates) ** 2 / np.maximum((candidates**2).sum(axis=0), 1e-12)
+        gains = allowed * (rest @ candidates) ** 2 / np.maximum((candidates**2).sum(axis=0), 1e-12)
         best, error = int(gains.argmax()), rest @ rest
         if error < 1e-18 or error - gains[best] > error * n ** (-2 / n):
             break
         chosen.append(best)
+        allowed &= np.abs(points_before - points_before[best]) >= MIN_POINTS_PER_PIECE
         direction = candidates[:, best] / np.linalg.norm(candidates[:, best])
         unexplained = unexplained - np.outer(direction, direction @ unexplained)
     return np.array(chosen, dtype=int)
+
+
+def _best_inverse(design: np.ndarray, curvature: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Invert the penalised normal equations that do best by generalised cross-validation."""
+    gram, moments = design.T @ design, design.T @ target
+
+    def score(inverse: np.ndarray) -> float:
+        rest = target - design @ (inverse @ moments)
+        return rest @ rest / (len(target) - (inverse * gram).sum()) ** 2
+
+    inverses = [np.linalg.inv(gram + np.diag(weight * curvature)) for weight in SEASON_PENALTIES]
+    return min(inverses, key=score)

@@ -30,7 +30,11 @@ SEGMENT_LABELS = (
 )
 
 # K-means finds only a local optimum, so it is started several times and the best run is kept.
-RESTARTS = 4
+RESTARTS = 3
+
+# A run ends when no centre moves by this many standard deviations.
+SETTLED_DISTANCE = 0.02
+MAX_ITERATIONS = 60
 
 
 @dataclass(frozen=True)
@@ -82,7 +86,7 @@ class FeatureSpace:
 
 @dataclass(frozen=True)
 class _Fit:
-    """One k-means run, with its summed squared distance and its clusters by rising mean price."""
+    """One k-means run, the spread that it leaves in the numbers, and its clusters by mean price."""
 
     model: KMeansModel
     within_ss: float
@@ -94,9 +98,9 @@ def assign_clusters(
 ) -> DataFrame:
     """Add each listing's ``cluster``, counted from 0 by rising mean price."""
     space = FeatureSpace.learn(listings, features)
-    if not space.point_count:
+    if space.point_count < 2:
         return listings.withColumn("cluster", F.lit(0))
-    fit = _best_fits(space, [k], seed)[k]
+    (fit,) = _best_fits(space, [k], seed)
     cluster = F.array_position(F.lit(fit.by_price), F.col("prediction")).cast("int") - 1
     assigned = fit.model.transform(space.encode(listings))
     return assigned.select(*listings.columns, cluster.alias("cluster"))
@@ -107,14 +111,15 @@ def cluster_count_sweep(
 ) -> DataFrame:
     """How much of the spread in price and engine size remains with each number of clusters."""
     space = FeatureSpace.learn(listings)
-    fits = _best_fits(space, [k for k in counts if k <= space.point_count], seed)
+    counts = [k for k in counts if k <= space.point_count]
+    fits = _best_fits(space, counts, seed)
     # A scaled feature has variance 1, unless it is constant.
     varying = sum(1 for _, deviation in space.scales.values() if deviation)
     total = float(space.listing_count * varying)
     return listings.sparkSession.createDataFrame(
         [
             (k, space.listing_count, total, fit.within_ss, 1 - fit.within_ss / total)
-            for k, fit in fits.items()
+            for k, fit in zip(counts, fits)
         ],
         "k int, listings bigint, total_ss double, within_ss double, explained double",
     )
@@ -169,20 +174,41 @@ def _mean_and_deviation(name: str) -> Column:
     return F.array(mean, F.stddev_pop(name))
 
 
-def _best_fits(space: FeatureSpace, counts: Sequence[int], seed: int) -> dict[int, _Fit]:
-    """For each cluster count, the run that leaves the fewest clusters empty and the least spread."""
+def _best_fits(space: FeatureSpace, counts: Sequence[int], seed: int) -> list[_Fit]:
+    """For each cluster count, the run with the least spread that leaves no cluster empty."""
+    spark = space.points.sparkSession
     points = laid_out_for_fitting(space.encode(space.points), space.features, space.point_count)
-    runs = [(k, seed + restart) for k in counts for restart in range(RESTARTS)]
-    fits = together(points.sparkSession, *[partial(_fit, points, *run) for run in runs])
-    return {
-        k: min(fits[at * RESTARTS : (at + 1) * RESTARTS], key=lambda f: (-len(f.by_price), f.within_ss))
-        for at, k in enumerate(counts)
-    }
-
-
-def _fit(points: DataFrame, k: int, seed: int) -> _Fit:
-    model = KMeans(k=k, seed=seed, weightCol="weight", maxIter=60, tol=5e-3).fit(points)
-    clusters = model.transform(points).groupBy("prediction")
-    mean_prices = clusters.agg((F.sum("price_total") / F.sum("weight")).alias("price")).collect()
-    by_price = [row.prediction for row in sorted(mean_prices, key=lambda row: row[::-1])]
-    return _Fit(model, model.summary.trainingCost, by_price)
+
+    def run(k: int, attempt: int, seeding_steps: int = 2) -> KMeansModel:
+        learner = KMeans(k=k, weightCol="weight", maxIter=MAX_ITERATIONS, tol=SETTLED_DISTANCE)
+        return learner.setSeed(seed + attempt).setInitSteps(seeding_steps).fit(points)
+
+    def best(k: int) -> _Fit:
+        models = together(spark, *[partial(run, k, attempt) for attempt in range(RESTARTS)])
+        for model in sorted(models, key=lambda model: round(model.summary.trainingCost, 6)):
+            fit = _describe(model, points, space.layout.numbers)
+            if len(fit.by_price) == min(k, space.point_count):
+                return fit
+        # Each far outlier can use up a step of the seeding, which then finds too few centres.
+        return _describe(run(k, RESTARTS, seeding_steps=2 * k), points, space.layout.numbers)
+
+    return together(spark, *[partial(best, k) for k in counts])
+
+
+def _describe(model: KMeansModel, points: DataFrame, numbers: Sequence[str]) -> _Fit:
+    weight = F.col("weight")
+    spreads = [
+        F.sum(weight * z * z) - F.sum(weight * z) ** 2 / F.sum(weight) for z in map(F.col, numbers)
+    ]
+    clusters = (
+        model.transform(points)
+        .groupBy("prediction")
+        .agg(
+            (F.sum("price_total") / F.sum(weight)).alias("price"),
+            sum(spreads, F.lit(0.0)).alias("spread"),
+        )
+        .collect()
+    )
+    clusters.sort(key=lambda cluster: (cluster.price, cluster.prediction))
+    within_ss = sum(max(cluster.spread, 0.0) for cluster in clusters)
+    return _Fit(model, within_ss, [cluster.prediction for cluster in clusters])

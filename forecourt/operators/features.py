@@ -88,7 +88,8 @@ class VectorLayout:
                 encoder = OneHotEncoder(inputCol=f"{name}_code", outputCol=f"{name}_vector")
                 encoded = encoder.fit(encoded).transform(encoded)
                 parts.append(f"{name}_vector")
-        vectors = VectorAssembler(inputCols=parts, outputCol="features").transform(encoded)
+        assembler = VectorAssembler(inputCols=parts, outputCol="features", handleInvalid="keep")
+        vectors = assembler.transform(encoded)
         unlabelled = F.col("features").alias("features", metadata={"width": width})
         return vectors.select(*rows.columns, *slots, F.lit(width).alias("width"), unlabelled)
 

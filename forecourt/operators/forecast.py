@@ -33,10 +33,9 @@ def seasonal_forecast(
 ) -> DataFrame:
     """Fitted values and 80% bands for each observed week and the ``horizon`` weeks after the last."""
     histories = _histories(series, min_weeks)
-    last_day = F.element_at("history", -1)["ds"]
     future = F.transform(
         F.lit(list(range(1, horizon + 1))),
-        lambda ahead: _point(F.date_add(last_day, 7 * ahead), F.lit(None).cast("double")),
+        lambda ahead: _point(F.date_add("last_week", 7 * ahead), F.lit(None).cast("double")),
     )
     return _fitted(histories.withColumn("later", future)).select(
         *_SERIES, "ds", F.col("is_later").alias("is_future"), "observed", *_bands()
@@ -50,19 +49,16 @@ def backtest(
 
     ``naive`` repeats the last earlier value, and ``covered`` tells whether the band held.
     """
-    last_day = F.element_at("history", -1)["ds"]
 
     def is_held_out(point: Column) -> Column:
-        return F.datediff(last_day, point["ds"]) < 7 * horizon
-
-    split = _histories(series, min_weeks).withColumns(
-        {
-            "history": F.filter("history", lambda point: ~is_held_out(point)),
-            "later": F.filter("history", is_held_out),
-        }
-    )
-    testable = split.where(F.size("history") >= min_weeks).withColumn(
-        "naive", F.element_at("history", -1)["observed"]
+        return F.datediff("last_week", point["ds"]) < 7 * horizon
+
+    testable = (
+        _histories(series, min_weeks)
+        .withColumn("later", F.filter("history", is_held_out))
+        .withColumn("history", F.slice("history", 1, F.size("history") - F.size("later")))
+        .where(F.size("history") >= min_weeks)
+        .withColumn("naive", F.try_element_at("history", F.lit(-1))["observed"])
     )
     return (
         _fitted(testable)
@@ -122,7 +118,7 @@ def _histories(series: DataFrame, min_weeks: int) -> DataFrame:
     if min_weeks < 3:
         raise ValueError(f"a forecast with bands needs at least 3 weeks, not {min_weeks}")
     points = F.sort_array(F.collect_list(_point(F.col("ds"), F.col("observed"))))
-    histories = series.groupBy(*_SERIES).agg(points.alias("history"))
+    histories = series.groupBy(*_SERIES).agg(points.alias("history"), F.max("ds").alias("last_week"))
     return histories.where(F.size("history") >= min_weeks)
 
 
@@ -141,7 +137,7 @@ def _fitted(histories: DataFrame) -> DataFrame:
         for batch in batches:
             days = batch["ds"].cast(pa.list_(pa.int32())).to_pylist()
             rows = zip(days, batch["observed"].to_pylist(), batch["known"].to_pylist())
-            fits = [fit_series(np.array(ds) / 7, np.array(seen[:known])) for ds, seen, known in rows]
+            fits = [fit_series(np.array(ds) // 7, np.array(seen[:known])) for ds, seen, known in rows]
             for at, name in enumerate(Fit._fields):
                 values = pa.array([fit[at] for fit in fits], pa.list_(pa.float64()))
                 batch = batch.append_column(name, values)

@@ -117,10 +117,15 @@ def merge_production_revisions(
     key = list(production.FIGURE_KEY)
     offered = production.statements(read_table(spark, data_dir, "report_grids"))
     statements = warehouse.table("production_statements", offered.schema).create()
-    touched = statements.insert_if_absent(offered, [*key, "doc_id"]).select(key).distinct()
+    statements.insert_if_absent(offered, [*key, "doc_id"])
+    figures = warehouse.table("production_figures", schemas.CURRENT_FIGURE).create()
+
+    # Each merge is labelled with the last version of the statements that it covers.
+    merged = int(figures.current()[-1].label or 0)
+    unmerged = [version for version in statements.current() if version.number > merged]
+    touched = statements.read(unmerged).select(key).distinct()
     revised = production.current_figures(look_up(statements.read(), touched, key, "left_semi"))
-    figures = warehouse.table("production_figures", revised.schema).create()
-    figures.upsert(revised, key)
+    figures.upsert(revised, key, label=str(unmerged[-1].number))
     return figures.read()
 
 

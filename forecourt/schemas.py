@@ -63,6 +63,7 @@ FUEL_PRICE = schema(schema(effective_date=DATE), PUMP_PRICES)
 
 PRODUCTION_FIGURE = schema(year=INT, car_model=TEXT, type=TEXT, month=TEXT, units=DOUBLE)
 PRODUCTION = schema(schema(doc_id=BIGINT, grid_no=INT, row_no=INT, col_no=INT), PRODUCTION_FIGURE)
+CURRENT_FIGURE = schema(PRODUCTION_FIGURE, doc_id=BIGINT, documents=BIGINT)
 
 REGISTRATION = schema(
     file_id=BIGINT,

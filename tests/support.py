@@ -1,20 +1,44 @@
 """Building small input tables, and comparing results."""
 
+import csv
+import itertools
 import math
 from collections.abc import Iterable
+from contextlib import contextmanager
+from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from forecourt.schemas import DOUBLE, INPUT_TABLES, LISTING, schema
+from forecourt.sources import files
+from forecourt.sources.warehouse import Warehouse
 
 SCHEMAS = INPUT_TABLES | {"used_cars": schema(LISTING, cost_basis=DOUBLE)}
 
+ORDINARY_LISTING = {
+    "title": "Alto",
+    "price": 1_000_000.0,
+    "mileage": 50_000.0,
+    "fuel": "Petrol",
+    "engine": 1_000.0,
+    "transmission": "Manual",
+    "city": "Varn",
+    "last_updated": "3 days ago",
+    "model_year": 2019,
+    "date_posted": datetime(2024, 1, 15),
+    "status": "sold",
+    "time_to_sell": 20.0,
+    "cost_basis": 900_000.0,
+}
+
 
 def arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:
     """Rows of an input table; columns that a row leaves out are null."""
@@ -26,6 +50,16 @@ def table(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows), SCHEMAS[name])
 
 
+def listing_rows(changes: Iterable[dict]) -> list[dict]:
+    """Numbered listings that are complete and alike, but for the given changes."""
+    return [ORDINARY_LISTING | {"listing_id": at} | change for at, change in enumerate(changes)]
+
+
+def listings(spark: SparkSession, changes: Iterable[dict]) -> DataFrame:
+    """``listing_rows`` as a DataFrame."""
+    return table(spark, "used_cars", listing_rows(changes))
+
+
 def frame(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
     """A DataFrame with the given DDL schema."""
     declared = StructType.fromDDL(columns)
@@ -51,8 +85,8 @@ def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
         for name in SCHEMAS:
             path = Path(data_dir) / f"{name}.parquet"
             if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+                parts = path / "*.parquet" if path.is_dir() else path
+                database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{parts}')")
         return database.sql(sql).to_arrow_table()
 
 
@@ -73,6 +107,38 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def exported(spark: SparkSession, output_dir: Path, name: str) -> list[dict]:
+    """The current rows of a CSV export, as a tool other than Spark reads them."""
+    rows = []
+    for version in Warehouse(spark, output_dir).exports(name).current():
+        for path in sorted(Path(version.path.removeprefix("file:")).rglob("*.csv")):
+            with path.open(encoding="utf-8", newline="") as file:
+                rows += csv.DictReader(file)
+    return rows
+
+
+def quarantined(output_dir: Path, name: str) -> list[dict]:
+    """The rows that the latest run set aside under ``name``."""
+    latest = max((output_dir / "quarantine" / name).iterdir())
+    return [
+        row for path in latest.rglob("*.parquet") for row in pq.ParquetFile(path).read().to_pylist()
+    ]
+
+
+@contextmanager
+def stopping_before_publishing(folder: str, times_passed: int = 0):
+    """Expect a job to stop after it has written files under ``folder``, but before they count."""
+    touch, passed = files.touch, itertools.count()
+
+    def fail(spark: SparkSession, path: str) -> None:
+        if folder in path and next(passed) >= times_passed:
+            raise OSError("the job was stopped")
+        touch(spark, path)
+
+    with patch.object(files, "touch", fail), pytest.raises(Exception, match="the job was stopped"):
+        yield
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value + 0.0:.6e}" for value in row if isinstance(value, float)]
