@@ -5,7 +5,8 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from forecourt.functions.text import matches, strip
+from forecourt.functions.numbers import as_number
+from forecourt.functions.text import PADDING, matches, strip
 
 # The units in which an advert states its age, in seconds. Months are not among them.
 AGE_UNITS = {"min": 60, "hr": 3_600, "hour": 3_600, "day": 86_400, "week": 604_800}
@@ -14,9 +15,9 @@ AGE_UNITS = {"min": 60, "hr": 3_600, "hour": 3_600, "day": 86_400, "week": 604_8
 LABEL_PREFIX = "Effective From:"
 LABEL_DATE_FORMAT = "MMMM dd, yyyy"
 
-_AGE = rf"(?i)(?<![0-9])([0-9]++(?:\.[0-9]*+)?)\p{{IsWhite_Space}}*+({'|'.join(AGE_UNITS)})"
+_AGE = rf"(\d(?<!\d\d)\d*+(?:\.\d*+)?){PADDING}((?i:{'|'.join(AGE_UNITS)}))"
 _STORED_TIME = r"(?!0000)\d{4}-\d\d-\d\d(?: \d\d:\d\d:\d\d(?:\.\d{1,6})?)?"
-_LABEL = rf"(?i)\A(?:{LABEL_PREFIX}\p{{IsWhite_Space}}*+)?([a-z]+ \d\d?, (?!0000)\d{{4}})\z"
+_LABEL = rf"(?i)\A(?:{LABEL_PREFIX}{PADDING})?([a-z]+ \d\d?, (?!0000)\d{{4}})\z"
 _MICROS = 1_000_000
 _TEN_THOUSAND_YEARS = 10_000 * 366 * 86_400.0 * _MICROS
 
@@ -36,18 +37,24 @@ def week_of(time: Column) -> Column:
     return F.trunc(time.cast("date"), "week")
 
 
+def states_age(last_updated: Column) -> Column:
+    """Whether the text has a number with a known unit."""
+    return last_updated.rlike(_AGE)
+
+
 def posted_at(last_updated: Column, seen_at: Column) -> Column:
     """``seen_at`` minus the age in text such as "Updated 3 days ago".
 
     Text without a number and a known unit means no age. A time before the year 1 is null.
     """
-    amount = F.regexp_extract(last_updated, _AGE, 1).try_cast("double")
+    amount = as_number(F.regexp_extract(last_updated, _AGE, 1))
     unit = F.lower(F.regexp_extract(last_updated, _AGE, 2))
     seconds = F.create_map(*(F.lit(part) for pair in AGE_UNITS.items() for part in pair))
     micros = F.rint(amount * (F.try_element_at(seconds, unit) * float(_MICROS)))
-    within_range = F.least(F.coalesce(micros, F.lit(0.0)), F.lit(_TEN_THOUSAND_YEARS))
-    posted = seen_at - F.expr("INTERVAL 1 MICROSECOND") * within_range.cast("bigint")
-    return F.when(posted >= moment(datetime.min), posted)
+    age = F.least(F.coalesce(micros, F.lit(0.0)), F.lit(_TEN_THOUSAND_YEARS)).cast("bigint")
+    microsecond = F.expr("INTERVAL 1 MICROSECOND")
+    posted, too_early = seen_at - microsecond * age, moment(datetime.min) - microsecond
+    return F.nullif(F.greatest(posted, too_early), too_early)
 
 
 def days_between(start: Column, end: Column) -> Column:

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from forecourt.functions.text import matches, strip
+from forecourt.functions.text import PADDING, empty_as_null, matches
 
 _DECIMAL = r"(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
 
@@ -16,28 +16,36 @@ def is_finite(number: Column) -> Column:
 
 
 def finite(number: Column) -> Column:
-    """The number, with NaN and the infinities as null."""
-    return F.when(is_finite(number), number)
+    """The number, with NaN and the infinities as null. Unlike ``when``, this computes it once."""
+    for unusable in (math.nan, math.inf, -math.inf):
+        number = F.nullif(number, F.lit(unusable))
+    return number
 
 
 def strip_to_number(text: Column, keep: str = "0-9.") -> Column:
     """Delete every character outside the class ``keep`` and read what is left.
 
-    Unit words are lost, so "PKR 28.5 lacs" is 28.5; the analyses' price floor keeps such values out.
+    Unit words are lost, so "PKR 28.5 lacs" is 28.5. The price floor keeps that out of analyses.
     """
-    return finite(F.regexp_replace(text, f"[^{keep}]+", "").try_cast("double"))
+    return finite(as_number(F.regexp_replace(text, f"[^{keep}]+", "")))
 
 
 def plain_decimal(text: Column, signed: bool = True) -> Column:
     """The trimmed text as a decimal number. "1,234", "1e3", "12d" and "nan" are null."""
-    trimmed = strip(text)
-    pattern = f"[+-]?{_DECIMAL}" if signed else _DECIMAL
-    return F.when(matches(trimmed, pattern), finite(trimmed.try_cast("double")))
+    sign = "[+-]?" if signed else ""
+    pattern = rf"\A{PADDING}({sign}{_DECIMAL}){PADDING}\z"
+    return finite(as_number(F.regexp_extract(text, pattern, 1)))
 
 
 def whole_number(text: Column, kind: str = "bigint", digits: str = "+") -> Column:
     """Trimmed ASCII digits, with an optional ".0". ``digits`` is their regex quantifier."""
-    return F.regexp_extract(strip(text), rf"\A([0-9]{digits})(?:\.0)?\z", 1).try_cast(kind)
+    pattern = rf"\A{PADDING}([0-9]{digits})(?:\.0)?{PADDING}\z"
+    return as_number(F.regexp_extract(text, pattern, 1), kind)
+
+
+def as_number(digits: Column, kind: str = "double") -> Column:
+    """Cast what a pattern extracted. Empty text skips the cast, because failing is slow."""
+    return empty_as_null(digits).try_cast(kind)
 
 
 def advert_id(text: Column) -> Column:
@@ -59,7 +67,7 @@ def round_even(number: Column, decimals: int) -> Column:
 
 def comparable(number: Column) -> Column:
     """The number as it is ranked and held against thresholds: rounded to 9 decimals."""
-    return F.round(number, 9)
+    return F.rint(number * 1e9) / 1e9
 
 
 def snap_to_zero(number: Column, tolerance: float = 1e-9) -> Column:

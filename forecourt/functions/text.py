@@ -3,11 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The characters with the Unicode property White_Space.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
+# Any run of Unicode white space, which includes tabs, line breaks and no-break spaces.
+PADDING = r"\p{IsWhite_Space}*+"
 UNKNOWN_CITY = "Unknown"
 
 _CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
@@ -15,12 +12,12 @@ _CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
 
 def strip(text: Column) -> Column:
     """Trim all Unicode white space; Spark's own ``trim`` removes only plain spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.regexp_extract(text, r"(?s)\P{IsWhite_Space}(?:.*\P{IsWhite_Space})?", 0)
 
 
 def empty_as_null(text: Column) -> Column:
     """Null for empty text. Blank text stays."""
-    return F.when(text != "", text)
+    return F.nullif(text, F.lit(""))
 
 
 def null_as_empty(text: Column) -> Column:
@@ -43,14 +40,19 @@ def matches(text: Column, pattern: str) -> Column:
 def title_case(text: Column) -> Column:
     """Capitalise every run of cased letters, so that "d.k. o'varn" gives "D.K. O'Varn".
 
-    ``initcap`` alone starts a word only after a space. Plain words that are already spelled this
-    way, which is most of them, skip the work.
+    ``initcap`` alone starts a word only after a space.
     """
     runs = F.regexp_extract_all(text, F.lit(f"[{_CASED}]+|[^{_CASED}]+"), 0)
-    respelled = F.array_join(F.transform(runs, lambda run: F.initcap(run)), "")
-    return F.when(matches(text, "[A-Z][a-z]*+(?: [A-Z][a-z]*+)*+"), text).otherwise(respelled)
+    return F.array_join(F.transform(runs, lambda run: F.initcap(run)), "")
 
 
 def city_name(city: Column) -> Column:
-    """One spelling per city, whatever its case and padding. Null is "Unknown"."""
-    return F.coalesce(title_case(strip(city)), F.lit(UNKNOWN_CITY))
+    """One spelling per city, whatever its case and padding. Null is "Unknown".
+
+    Most names are plain words that are spelled right already, and skip the work.
+    """
+    return (
+        F.when(city.isNull(), UNKNOWN_CITY)
+        .when(matches(city, "[A-Z][a-z]*+(?:[ .'-]++[A-Z][a-z]*+)*+"), city)
+        .otherwise(title_case(strip(city)))
+    )

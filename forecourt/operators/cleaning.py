@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.dates import posted_at, stored_time
+from forecourt.functions.dates import posted_at, states_age, stored_time
 from forecourt.functions.numbers import advert_id, plain_decimal, strip_to_number, whole_number
 from forecourt.functions.text import empty_as_null
+from forecourt.operators.eligibility import PRICE_FLOOR
 from forecourt.operators.ranking import first_per_key
 from forecourt.schemas import ADVERT, COMPARISON, LISTING
 
@@ -88,6 +89,33 @@ def backfill_date_posted(master: DataFrame, crawl_runs: DataFrame) -> DataFrame:
     )
 
 
+def cleaning_audit(cards: DataFrame) -> DataFrame:
+    """What cleaning makes of each shape of scraped text, such as "PKR 9.9 lacs", with an example.
+
+    The ``outcome`` is "read", "missing" or "unreadable". It is "below_floor" for a price that the
+    analyses will pass over, and "no_age" for an age that dates the advert at its crawl.
+    """
+    field, text = F.col("field"), F.col("text")
+    texts = (
+        cards.unpivot([], [*_AMOUNTS, "model_year", "last_updated"], "field", "text")
+        .groupBy("field", "text")
+        .count()
+    )
+    year, amount = whole_number(text, "int"), strip_to_number(text)
+    number = F.when(field == "model_year", year).otherwise(amount)
+    outcome = (
+        F.when(empty_as_null(text).isNull(), "missing")
+        .when(field == "last_updated", F.when(states_age(text), "read").otherwise("no_age"))
+        .when(number.isNull(), "unreadable")
+        .when((field == "price") & (number <= PRICE_FLOOR), "below_floor")
+        .otherwise("read")
+    )
+    shape = F.regexp_replace(text, r"\p{Nd}+", "9")
+    return texts.groupBy("field", shape.alias("shape"), outcome.alias("outcome")).agg(
+        F.sum("count").alias("cards"), F.min("text").alias("example")
+    )
+
+
 def _typed_values() -> dict[str, Column]:
     return {
         **{name: empty_as_null(F.col(name)) for name in _FREE_TEXT},

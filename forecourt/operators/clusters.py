@@ -165,7 +165,8 @@ def cluster_summary(assigned: DataFrame, labels: Sequence[str] = SEGMENT_LABELS)
 
 def sample_listings(listings: DataFrame, size: int = 5, seed: int = SEED) -> DataFrame:
     """Draw ``size`` different listings, each with the same chance."""
-    return listings.orderBy(uniform_draw(F.col("listing_id"), "sample", seed), "listing_id").limit(size)
+    draw = uniform_draw(F.col("listing_id"), "sample", seed)
+    return listings.orderBy(draw, "listing_id").limit(size)
 
 
 def _mean_and_deviation(name: str) -> Column:

@@ -59,8 +59,8 @@ def follow_chains(starts: DataFrame, links: DataFrame, walk: list[str]) -> DataF
 
 
 def _squared(links: DataFrame) -> DataFrame:
-    onward = links.toDF("ahead", "beyond")
-    return look_up(links, onward, ["ahead"], "inner").select("page_id", F.col("beyond").alias("ahead"))
+    two_hops = look_up(links, links.toDF("ahead", "beyond"), ["ahead"], "inner")
+    return two_hops.select("page_id", F.col("beyond").alias("ahead"))
 
 
 def _first_pages(pages: DataFrame) -> DataFrame:
@@ -73,6 +73,6 @@ def _first_pages(pages: DataFrame) -> DataFrame:
 
 
 def _follow(rows: DataFrame, url: str, pages: DataFrame, name: str) -> DataFrame:
-    """Add, as ``name``, the id of the same crawl's page at column ``url``; null if none is stored."""
+    """Add, as ``name``, the id of the same crawl's page at column ``url``, if it is stored."""
     ids = pages.select("as_of", F.col("url").alias(url), F.col("page_id").alias(name))
     return look_up(rows, ids, ["as_of", url])

@@ -7,10 +7,10 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.functions.vectors import feature_vector
 from forecourt.operators.joins import look_up
 from forecourt.operators.ranking import number_rows, running_total
 from forecourt.sources.scratch import checkpointed, staged
@@ -74,24 +74,16 @@ class VectorLayout:
 
         A slot is the position of the row's 1. It is null for a value that has no position.
         """
-        encoded = with_category_values(rows, self.categories, list(self.sizes), "index")
-        parts, slots, width = list(self.numbers), [], len(self.numbers)
+        slots, width = {}, len(self.numbers)
         for name, size in self.sizes.items():
-            index = F.col(f"{name}_index")
-            slots.append((index + width).alias(f"{name}_slot"))
+            slots[f"{name}_slot"] = F.col(f"{name}_index") + width
             width += size
-            if size:
-                # The encoder leaves out its last value, which here stands for "no position".
-                nominal = {"ml_attr": {"type": "nominal", "num_vals": size + 1}}
-                code = F.coalesce(index, F.lit(size)).cast("double")
-                encoded = encoded.select("*", code.alias(f"{name}_code", metadata=nominal))
-                encoder = OneHotEncoder(inputCol=f"{name}_code", outputCol=f"{name}_vector")
-                encoded = encoder.fit(encoded).transform(encoded)
-                parts.append(f"{name}_vector")
-        assembler = VectorAssembler(inputCols=parts, outputCol="features", handleInvalid="keep")
-        vectors = assembler.transform(encoded)
-        unlabelled = F.col("features").alias("features", metadata={"width": width})
-        return vectors.select(*rows.columns, *slots, F.lit(width).alias("width"), unlabelled)
+        vector = feature_vector(self.numbers, list(slots), width)
+        return (
+            with_category_values(rows, self.categories, list(self.sizes), "index")
+            .withColumns(slots)
+            .select(*rows.columns, *slots, F.lit(width).alias("width"), vector.alias("features"))
+        )
 
 
 def laid_out_for_fitting(rows: DataFrame, key: Sequence[str], count: int) -> DataFrame:

@@ -31,7 +31,7 @@ def weekly_series(weekly: DataFrame, metrics: Sequence[str] = METRICS) -> DataFr
 def seasonal_forecast(
     series: DataFrame, horizon: int = HORIZON_WEEKS, min_weeks: int = MIN_WEEKS
 ) -> DataFrame:
-    """Fitted values and 80% bands for each observed week and the ``horizon`` weeks after the last."""
+    """Fitted values and 80% bands for each observed week and for ``horizon`` weeks more."""
     histories = _histories(series, min_weeks)
     future = F.transform(
         F.lit(list(range(1, horizon + 1))),
@@ -118,8 +118,14 @@ def _histories(series: DataFrame, min_weeks: int) -> DataFrame:
     if min_weeks < 3:
         raise ValueError(f"a forecast with bands needs at least 3 weeks, not {min_weeks}")
     points = F.sort_array(F.collect_list(_point(F.col("ds"), F.col("observed"))))
-    histories = series.groupBy(*_SERIES).agg(points.alias("history"), F.max("ds").alias("last_week"))
-    return histories.where(F.size("history") >= min_weeks)
+    # Series are small but costly to fit, so partitions sized by bytes would leave cores idle.
+    cores = series.sparkSession.sparkContext.defaultParallelism
+    return (
+        series.repartition(cores, *_SERIES)
+        .groupBy(*_SERIES)
+        .agg(points.alias("history"), F.max("ds").alias("last_week"))
+        .where(F.size("history") >= min_weeks)
+    )
 
 
 def _fitted(histories: DataFrame) -> DataFrame:
@@ -137,7 +143,7 @@ def _fitted(histories: DataFrame) -> DataFrame:
         for batch in batches:
             days = batch["ds"].cast(pa.list_(pa.int32())).to_pylist()
             rows = zip(days, batch["observed"].to_pylist(), batch["known"].to_pylist())
-            fits = [fit_series(np.array(ds) // 7, np.array(seen[:known])) for ds, seen, known in rows]
+            fits = [fit_series(np.array(ds) // 7, np.array(seen[:n])) for ds, seen, n in rows]
             for at, name in enumerate(Fit._fields):
                 values = pa.array([fit[at] for fit in fits], pa.list_(pa.float64()))
                 batch = batch.append_column(name, values)

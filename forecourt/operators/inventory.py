@@ -80,7 +80,8 @@ def demand_backtest(listings: DataFrame) -> DataFrame:
     by_month = Window.partitionBy(*_PAIR).orderBy("month")
     before = by_month.rowsBetween(Window.unboundedPreceding, -1)
     position, count = F.col("position"), F.col("listing_count")
-    forecast = _line_ahead(position, F.sum(count).over(before), F.sum(position * count).over(before))
+    sum_y, sum_xy = F.sum(count).over(before), F.sum(position * count).over(before)
+    forecast = _line_ahead(position, sum_y, sum_xy)
     errors = _months(listings).withColumns(
         {
             "error": F.abs(forecast - count),

@@ -25,7 +25,7 @@ NEW, PRESENT, SOLD = "new", "present", "sold"
 def compare_snapshots(
     cards: DataFrame, master: DataFrame, order: Sequence[str] = SNAPSHOT_ORDER
 ) -> DataFrame:
-    """Compare every snapshot of raw ``cards`` with the one before, starting from a typed ``master``.
+    """Compare every snapshot of raw ``cards`` with the one before, the first with ``master``.
 
     An advert that was not there before is new, even if it was once sold. One that still is there
     is present, with its card's values and its earlier posting date. One that is gone is sold, with
@@ -69,7 +69,7 @@ def snapshot_calendar(cards: DataFrame) -> DataFrame:
 
 
 def set_aside_cards(cards: DataFrame) -> DataFrame:
-    """The cards without an id. ``snapshot_rejected`` marks those of a snapshot that has no other."""
+    """The cards without an id. ``snapshot_rejected`` says that their snapshot has no other."""
     verdicts = cards.groupBy("as_of").agg((F.count("listing_id") == 0).alias("snapshot_rejected"))
     return look_up(keyless(cards), verdicts, ["as_of"])
 
@@ -190,20 +190,26 @@ def returned_listings(cards: DataFrame, master: DataFrame) -> DataFrame:
 
 
 def price_changes(cards: DataFrame) -> DataFrame:
-    """One row for each time an advert's readable price differs from its previous one."""
-    in_order = Window.partitionBy("listing_id").orderBy("as_of")
-    old, new = F.col("old_price"), F.col("new_price")
+    """One row for each time an advert's price above the floor differs from its previous one."""
+    earlier = Window.partitionBy("listing_id").orderBy("as_of")
+    # Other prices are skipped inside the window; a filter before it would read every price twice.
+    offer = F.when(eligibility.PRICED.met(), F.struct("as_of", "price"))
+    previous = F.last(offer, ignorenulls=True).over(
+        earlier.rowsBetween(Window.unboundedPreceding, -1)
+    )
+    old, new = F.col("previous.price"), F.col("price")
     return (
-        eligibility.eligible(clean_snapshots(cards), eligibility.PRICED)
+        clean_snapshots(cards)
+        .withColumn("previous", previous)
+        .where(eligibility.PRICED.met() & (old != new))
         .select(
             "listing_id",
             "as_of",
-            F.lag("as_of").over(in_order).alias("previous_as_of"),
-            F.lag("price").over(in_order).alias("old_price"),
-            F.col("price").alias("new_price"),
+            F.col("previous.as_of").alias("previous_as_of"),
+            old.alias("old_price"),
+            new.alias("new_price"),
+            (100 * (new - old) / old).alias("change_pct"),
         )
-        .where(old != new)
-        .withColumn("change_pct", 100 * (new - old) / old)
     )
 
 

@@ -40,7 +40,8 @@ def weekly_market_with_fuel(listings: DataFrame, fuel_prices: DataFrame) -> Data
             F.avg("time_to_sell").alias("avg_time_to_sell"),
         )
     )
-    return look_up(weekly, _prices_in_force(weekly.select("week").distinct(), fuel_prices), ["week"])
+    weeks = weekly.select("week").distinct()
+    return look_up(weekly, _prices_in_force(weeks, fuel_prices), ["week"])
 
 
 def _prices_in_force(weeks: DataFrame, fuel_prices: DataFrame) -> DataFrame:

@@ -42,7 +42,7 @@ def rank_fastest(speeds: DataFrame, top_n: int = TOP_MOVERS) -> DataFrame:
 
 
 def surviving_groups(listings: DataFrame, largest_minimum: int = 10) -> DataFrame:
-    """How many groups of ``monthly_sell_speed`` each minimum size leaves, with and without cities."""
+    """How many ``monthly_sell_speed`` groups each minimum size leaves, with and without cities."""
 
     def counts(by_city: bool) -> DataFrame:
         per_minimum = [

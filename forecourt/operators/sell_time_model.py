@@ -154,6 +154,18 @@ def r_squared(scored: DataFrame) -> DataFrame:
     return splits.withColumn("r2", 1 - F.try_divide("sse", "sst"))
 
 
+def errors_by_snapshot(scored_sales: DataFrame) -> DataFrame:
+    """Compare predicted and true days for each snapshot's sales. Positive ``bias`` is pessimism."""
+    error = F.col("predicted_days") - F.col(LABEL)
+    return scored_sales.groupBy("as_of").agg(
+        F.count("*").alias("sales"),
+        F.avg(LABEL).alias("avg_time_to_sell"),
+        F.avg(error).alias("bias"),
+        F.avg(F.abs(error)).alias("mae"),
+        (1 - F.try_divide(F.avg(error * error), F.var_pop(LABEL))).alias("r2"),
+    )
+
+
 def _imputed(medians: dict[str, float | None]) -> dict[str, Column]:
     return {
         name: F.coalesce(finite(F.col(name).cast("double")), F.lit(median).cast("double"))

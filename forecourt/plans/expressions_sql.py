@@ -14,7 +14,7 @@ MONTH = "date_trunc('month', date_posted)::DATE"
 WEEK = "date_trunc('week', date_posted)::DATE"
 
 _SPACE = r"[\t-\r\x{85}\pZ]"
-_AGE = rf"(?i)([0-9]+(?:\.[0-9]*)?){_SPACE}*(day|hr|hour|min|week)"
+AGE = rf"(?i)([0-9]+(?:\.[0-9]*)?){_SPACE}*(day|hr|hour|min|week)"
 _CASED = r"\p{Lu}\p{Ll}\p{Lt}"
 
 
@@ -46,6 +46,11 @@ def plain_decimal(text: str) -> str:
     return finite(f"TRY_CAST(regexp_extract({strip(text)}, '{pattern}') AS DOUBLE)")
 
 
+def model_year(text: str) -> str:
+    """Trimmed digits with an optional ".0", as an integer."""
+    return rf"TRY_CAST(regexp_extract({strip(text)}, '^([0-9]+)(\.0)?$', 1) AS INT)"
+
+
 def stored_time(text: str) -> str:
     """A date, or a date and time, as the master file holds it."""
     pattern = r"^\d{4}-\d\d-\d\d( ([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?)?$"
@@ -55,8 +60,8 @@ def stored_time(text: str) -> str:
 def posted_at(seen_at: str) -> str:
     """``seen_at`` minus the age in ``last_updated``."""
     micros = f"""coalesce(
-        TRY_CAST(regexp_extract(last_updated, '{_AGE}', 1) AS DOUBLE)
-        * CASE lower(regexp_extract(last_updated, '{_AGE}', 2))
+        TRY_CAST(regexp_extract(last_updated, '{AGE}', 1) AS DOUBLE)
+        * CASE lower(regexp_extract(last_updated, '{AGE}', 2))
             WHEN 'min' THEN 60e6 WHEN 'day' THEN 86400e6 WHEN 'week' THEN 604800e6 ELSE 3600e6
         END, 0)"""
     return f"""CASE WHEN {micros} <= epoch_us({seen_at}) - epoch_us(TIMESTAMP '0001-01-01')

@@ -194,7 +194,7 @@ def load_production_reports(
 def load_registrations(
     warehouse: Warehouse, portal_pages: DataFrame, files: DataFrame, label: str = ""
 ) -> DataFrame:
-    """Append and export the records of the linked files that are not stored yet, and return them."""
+    """Append, export and return the records of the linked files that are not stored yet."""
     loaded = warehouse.registrations.read().select("file_id").distinct()
     loaded_urls = files.join(loaded, "file_id", "left_semi").select("url")
     links = staged(pages.csv_links(portal_pages))

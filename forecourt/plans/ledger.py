@@ -25,7 +25,7 @@ def opening_master(spark: SparkSession, data_dir: str, master_file: str | None =
 
 
 def read_comparisons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The comparisons of all input snapshots, unstored, so that only the columns in use are read."""
+    """The comparisons of all input snapshots, unstored, so that only columns in use are read."""
     cards = read_table(spark, data_dir, "listing_snapshots")
     return lifecycle.compare_snapshots(cards, opening_master(spark, data_dir))
 

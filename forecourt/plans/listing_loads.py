@@ -113,7 +113,7 @@ def active_listings(spark: SparkSession, data_dir: str, output_dir: str | None =
 def insert_if_absent(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store compared listings so that an id's first write wins, and return those that were added."""
+    """Store compared listings so that an id's first write wins, and return the added ones."""
     warehouse = Warehouse(spark, output_dir)
     _, compared = together(
         spark,
@@ -165,7 +165,9 @@ def database_listing_scan(
     table = table or f"listings_{uuid4().hex}"
     database.write(read_listings(spark, data_dir), table)
     equal_to = {name: text for name, text in (("title", title), ("city", city)) if text is not None}
-    return database.scan(spark, table, "listing_id", ANALYSIS_COLUMNS, ["date_posted"], equal_to)
+    found = database.scan(spark, table, "listing_id", ANALYSIS_COLUMNS, ["date_posted"], equal_to)
+    # An executor that is lost just after its commit has its rows written a second time.
+    return found.distinct()
 
 
 def load_listing_pages(warehouse: Warehouse, result_pages: DataFrame, opening: DataFrame) -> None:
@@ -209,9 +211,10 @@ def current_listings(warehouse: Warehouse, data_dir: str) -> DataFrame:
 
 def store_new_listings(warehouse: Warehouse, comparisons: DataFrame) -> None:
     """Insert each unknown advert's first dated row. The stored listings must exist."""
-    warehouse.listings.insert_if_absent(lifecycle.first_storable_states(comparisons), ["listing_id"])
+    offered = lifecycle.first_storable_states(comparisons)
+    warehouse.listings.insert_if_absent(offered, ["listing_id"])
 
 
 def quarantine_keyless_cards(warehouse: Warehouse, cards: DataFrame) -> None:
-    """Keep the cards without an id, marking the snapshots that were rejected for having no other."""
+    """Keep the cards without an id, marking the snapshots rejected for having no other."""
     warehouse.quarantine("keyless_cards", lifecycle.set_aside_cards(cards))

@@ -3,16 +3,16 @@
 from forecourt.plans.expressions_sql import (
     LISTINGS,
     days_until,
+    model_year,
     plain_decimal,
     posted_at,
     stored_time,
-    strip,
     strip_to_number,
 )
 
 _VALUES = "title, price, mileage, fuel, engine, transmission, city, last_updated, model_year"
 
-_TYPED_VALUES = rf"""
+_TYPED_VALUES = f"""
     nullif(title, '') AS title,
     {strip_to_number("price")} AS price,
     {strip_to_number("mileage")} AS mileage,
@@ -21,7 +21,7 @@ _TYPED_VALUES = rf"""
     nullif(transmission, '') AS transmission,
     nullif(city, '') AS city,
     nullif(last_updated, '') AS last_updated,
-    TRY_CAST(regexp_extract({strip("model_year")}, '^([0-9]+)(\.0)?$', 1) AS INT) AS model_year
+    {model_year("model_year")} AS model_year
 """
 
 LAND_SNAPSHOT_FILES = """

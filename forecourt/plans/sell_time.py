@@ -11,10 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.operators import markdowns, model_markdowns, sell_time_model
+from forecourt.operators import eligibility, lifecycle, markdowns, model_markdowns, sell_time_model
+from forecourt.operators.eligibility import eligible
 from forecourt.operators.markdowns import TARGET_DAYS
 from forecourt.operators.model_markdowns import DEFAULT_COST, MODEL_MARKDOWNS, Predictor
 from forecourt.operators.sell_time_model import SellTimeModel
+from forecourt.plans.ledger import read_comparisons
 from forecourt.session import together
 from forecourt.sources import files
 from forecourt.sources.scratch import application_folder
@@ -56,6 +58,19 @@ def sell_time_r2(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return sell_time_model.r_squared(predict(sell_time_model.train_test_split(listings)))
 
 
+def sell_time_drift(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Hold the model against the sales that each later crawl observed, to see it go stale.
+
+    Adverts that were stored with a time to sell are left out, as the model may have learned them.
+    """
+    listings = read_listings(spark, data_dir)
+    predict = saved_predictor(model_warehouse(spark, data_dir, output_dir), listings)
+    sales = lifecycle.observed_sales(read_comparisons(spark, data_dir))
+    learned = eligible(listings, eligibility.TRAINING).select("listing_id")
+    unseen = eligible(sales, eligibility.PRICED).join(learned, "listing_id", "left_anti")
+    return sell_time_model.errors_by_snapshot(predict(unseen))
+
+
 def score_saved_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -85,7 +100,7 @@ def model_markdown_advice(
     target_days: float = TARGET_DAYS,
     min_margin: float | None = None,
 ) -> DataFrame:
-    """Recommend for each title the markdown that is predicted to sell in time at the best margin."""
+    """Recommend for each title the markdown predicted to sell in time at the best margin."""
     curve = model_markdown_curve(spark, data_dir, output_dir, cost, steps)
     return markdowns.recommend_markdown(curve, target_days, min_margin)
 
@@ -127,7 +142,9 @@ def saved_predictor(warehouse: Warehouse, listings: DataFrame) -> Predictor:
     if not warehouse.sell_time_model.exists():
         retrain(warehouse, listings)
     saved = warehouse.sell_time_model.current()
-    return SellTimeModel.load(warehouse.spark, saved[-1].path).predict if saved else _predict_nothing
+    if not saved:
+        return _predict_nothing
+    return SellTimeModel.load(warehouse.spark, saved[-1].path).predict
 
 
 def model_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None) -> Warehouse:

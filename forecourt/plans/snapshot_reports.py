@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.operators import lifecycle, market, sell_speed
+from forecourt.operators import cleaning, lifecycle, market, sell_speed
 from forecourt.plans.ledger import read_comparisons
 from forecourt.sources.tables import read_table
 
@@ -13,6 +13,11 @@ def snapshot_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifecycle.snapshot_health(_cards(spark, data_dir), crawl_runs)
 
 
+def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which forms of scraped text the cleaning reads and which it loses, and how often."""
+    return cleaning.cleaning_audit(_cards(spark, data_dir))
+
+
 def market_flow_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each city's new, standing and sold adverts at every snapshot."""
     return lifecycle.market_flow_by_city(read_comparisons(spark, data_dir))

@@ -1,6 +1,6 @@
 """The results of ``snapshot_reports``, in DuckDB SQL."""
 
-from forecourt.plans.expressions_sql import MONTH, city_name
+from forecourt.plans.expressions_sql import AGE, MONTH, city_name, model_year, strip_to_number
 from forecourt.plans.listing_loads_sql import CLEAN_SNAPSHOTS, LATEST_STATES, SNAPSHOT_DIFF
 
 SNAPSHOT_HEALTH = """
@@ -26,11 +26,31 @@ vanished AS (
     LEFT JOIN ids AS kept ON kept.as_of = accepted.as_of AND kept.listing_id = ids.listing_id
     GROUP BY accepted.as_of)
 SELECT as_of,
-    CASE WHEN cards = 0 THEN 'empty' WHEN listings = 0 THEN 'keyless' ELSE 'accepted' END AS verdict,
+    CASE WHEN cards = 0 THEN 'empty' WHEN listings = 0 THEN 'keyless' ELSE 'accepted' END
+        AS verdict,
     rows_landed, cards, keyless_cards, listings, late_cards, vanished_share
 FROM counts LEFT JOIN vanished USING (as_of)
 """
 
+CLEANING_AUDIT = rf"""
+WITH texts AS (
+    SELECT field, text,
+        CASE field WHEN 'model_year' THEN {model_year("text")} ELSE {strip_to_number("text")} END
+            AS number
+    FROM listing_snapshots
+    UNPIVOT INCLUDE NULLS (text FOR field IN (price, mileage, engine, model_year, last_updated)))
+SELECT field, regexp_replace(text, '\p{{Nd}}+', '9', 'g') AS shape,
+    CASE WHEN coalesce(text, '') = '' THEN 'missing'
+        WHEN field = 'last_updated' THEN if(regexp_matches(text, '{AGE}'), 'read', 'no_age')
+        WHEN number IS NULL THEN 'unreadable'
+        WHEN field = 'price' AND number <= 100000 THEN 'below_floor'
+        ELSE 'read'
+    END AS outcome,
+    count(*) AS cards, min(text) AS example
+FROM texts
+GROUP BY ALL
+"""
+
 MARKET_FLOW_BY_CITY = f"""
 SELECT as_of, {city_name("city")} AS city,
     count(*) FILTER (status = 'new') AS new_listings,

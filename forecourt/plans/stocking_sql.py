@@ -145,7 +145,8 @@ ORDER BY city, stock_score DESC NULLS LAST
 
 TOP_INVENTORY_PICKS = f"""
 SELECT city,
-    (row_number() OVER (PARTITION BY city ORDER BY stock_score DESC NULLS LAST, model))::INT AS pick,
+    (row_number() OVER (PARTITION BY city ORDER BY stock_score DESC NULLS LAST, model))::INT
+        AS pick,
     model, forecasted_demand, avg_time_to_sell, stock_score
 FROM ({STOCK_SCORES})
 QUALIFY pick <= 5

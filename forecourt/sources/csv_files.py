@@ -26,7 +26,7 @@ DIALECT = {
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write ``rows`` to a new folder, one headed file per task, with numbers written out in full."""
+    """Write ``rows`` to a new folder, one headed file per task, with no exponents in numbers."""
     doubles = [field.name for field in rows.schema if field.dataType == DOUBLE]
     plain = rows.withColumns({name: decimal_text(F.col(name)) for name in doubles})
     plain.write.partitionBy(list(partition_by)).options(**DIALECT, lineSep="\n").csv(path)

@@ -51,8 +51,8 @@ class StoredTable(VersionedFolder):
         """Append the rows whose key is not stored yet, and return them. Only keys are read."""
         return self.append(rows.join(self.read().select(*key), list(key), "left_anti"), label)
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], label: str = "") -> DataFrame:
-        """Store ``rows`` in place of the stored rows that share their key, and return them.
+    def upsert(self, rows: DataFrame, key: Sequence[str], label: str = "") -> None:
+        """Store ``rows`` in place of the stored rows that share their key.
 
         The table is rewritten only if there are such rows; otherwise this is an append.
         """
@@ -61,7 +61,6 @@ class StoredTable(VersionedFolder):
             self.append(rows, label)
         else:
             self.replace(stored.join(rows, list(key), "left_anti").unionByName(rows), label)
-        return rows
 
     def _existing(self) -> list[Version]:
         versions = self.current()
@@ -74,40 +73,47 @@ class StoredTable(VersionedFolder):
         return self.read([self.publish(declared.write.parquet, replaces, label)])
 
 
-class SnapshotTable(VersionedFolder):
-    """A Parquet table with one folder per ``as_of``. Writing a snapshot again replaces it."""
+class PeriodTable(VersionedFolder):
+    """A Parquet table with one folder per value of a time column, usually per snapshot.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    Writing a period again replaces it and leaves the others as they are.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, period: str = "as_of"):
         super().__init__(spark, path)
         self.schema = schema
+        self.period = period
 
     def write(self, rows: DataFrame, label: str = "") -> list[datetime]:
-        """Store the snapshots in ``rows``, leaving all others as they are, and list them."""
-        folder = F.translate(F.col("as_of").cast("string"), " :-", "T").alias("snapshot")
+        """Store ``rows``, and list their periods."""
+        folder = F.translate(F.col(self.period).cast("string"), " :-", "T").alias("period")
         foldered = rows.select(*self.schema.names, folder)
         version = self.publish(partial(self._write_files, foldered), replaces=False, label=label)
         return sorted(self._folders_in(version))
 
     def folders(self) -> dict[datetime, list[str]]:
-        """Where each stored snapshot lies."""
-        return {
-            as_of: [path]
-            for version in self.current()
-            for as_of, path in self._folders_in(version).items()
-        }
-
-    def read(self, snapshots: Iterable[datetime] | None = None) -> DataFrame:
-        """The rows of the given snapshots, or of all. No other snapshot's files are opened."""
+        """Where each stored period lies."""
+        return {period: paths[-1:] for period, paths in self._all_folders().items()}
+
+    def read(self, periods: Iterable[datetime] | None = None) -> DataFrame:
+        """The rows of the given periods, or of all. No other period's files are opened."""
         folders = self.folders()
-        chosen = folders if snapshots is None else snapshots
-        return self._read_files([path for as_of in chosen for path in folders[as_of]])
+        chosen = folders if periods is None else periods
+        return self._read_files([path for period in chosen for path in folders.get(period, [])])
+
+    def _all_folders(self) -> dict[datetime, list[str]]:
+        folders = {}
+        for version in self.current():
+            for period, path in self._folders_in(version).items():
+                folders.setdefault(period, []).append(path)
+        return folders
 
     def _folders_in(self, version: Version) -> dict[datetime, str]:
-        paths = files.glob(self.spark, f"{version.path}/snapshot=*")
+        paths = files.glob(self.spark, f"{version.path}/period=*")
         return {datetime.fromisoformat(path.rpartition("=")[2]): path for path in paths}
 
     def _write_files(self, rows: DataFrame, path: str) -> None:
-        rows.write.partitionBy("snapshot").parquet(path)
+        rows.write.partitionBy("period").parquet(path)
 
     def _read_files(self, paths: list[str]) -> DataFrame:
         if not paths:
@@ -115,23 +121,19 @@ class SnapshotTable(VersionedFolder):
         return self.spark.read.schema(self.schema).parquet(*paths)
 
 
-class SnapshotLog(SnapshotTable):
-    """Snapshots that arrive in pieces: writing a snapshot again adds to it."""
+class PeriodLog(PeriodTable):
+    """Periods that arrive in pieces: writing a period again adds to it."""
 
     def folders(self) -> dict[datetime, list[str]]:
-        """Where the pieces of each stored snapshot lie."""
-        pieces = {}
-        for version in self.current():
-            for as_of, path in self._folders_in(version).items():
-                pieces.setdefault(as_of, []).append(path)
-        return pieces
+        """Where the pieces of each stored period lie."""
+        return self._all_folders()
 
 
-class SnapshotFiles(SnapshotTable):
+class SnapshotFiles(PeriodTable):
     """Snapshots of listings as headed CSV, for people and tools outside Spark."""
 
     def _write_files(self, rows: DataFrame, path: str) -> None:
-        write_csv(rows, path, partition_by=["snapshot"])
+        write_csv(rows, path, partition_by=["period"])
 
     def _read_files(self, paths: list[str]) -> DataFrame:
         if not paths and self.exists():

@@ -43,6 +43,11 @@ class VersionedFolder:
         start = max((at for at, version in enumerate(versions) if version.replaces), default=0)
         return versions[start:]
 
+    def superseded(self) -> list[Version]:
+        """The versions that no new reader uses, for a retention job to remove."""
+        current = self.current()
+        return [version for version in self.versions() if version.number < current[0].number]
+
     def exists(self) -> bool:
         """Whether anything has been published."""
         return bool(self.versions())

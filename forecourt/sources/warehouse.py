@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from forecourt import schemas
+from forecourt.errors import MissingTable
 from forecourt.sources.csv_files import write_csv
 from forecourt.sources.scratch import new_folder
-from forecourt.sources.stored import SnapshotFiles, SnapshotLog, SnapshotTable, StoredTable
+from forecourt.sources.stored import PeriodLog, PeriodTable, SnapshotFiles, StoredTable
 from forecourt.sources.versions import VersionedFolder
 
 
@@ -26,23 +27,32 @@ class Warehouse:
         self.fuel_prices = self.table("fuel_prices", schemas.FUEL_PRICE)
         self.production = self.table("production", schemas.PRODUCTION)
         self.registrations = self.table("registrations", schemas.REGISTRATION)
-        self.comparisons = SnapshotTable(
-            spark, f"{self.root}/tables/comparisons", schemas.COMPARISON
-        )
+        self.comparisons = self.period_table("comparisons", schemas.COMPARISON)
         self.sell_time_model = VersionedFolder(spark, f"{self.root}/models/sell_time")
 
     def table(self, name: str, schema: StructType) -> StoredTable:
         """A stored table, which need not exist yet."""
         return StoredTable(self.spark, f"{self.root}/tables/{name}", schema)
 
-    def snapshot_log(self, name: str, schema: StructType) -> SnapshotLog:
-        """A stored table to which pieces of snapshots are added."""
-        return SnapshotLog(self.spark, f"{self.root}/tables/{name}", schema)
+    def period_table(self, name: str, schema: StructType, period: str = "as_of") -> PeriodTable:
+        """A stored table in which single periods are replaced."""
+        return PeriodTable(self.spark, f"{self.root}/tables/{name}", schema, period)
+
+    def period_log(self, name: str, schema: StructType, period: str = "as_of") -> PeriodLog:
+        """A stored table to which pieces of periods are added."""
+        return PeriodLog(self.spark, f"{self.root}/tables/{name}", schema, period)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a result as a table, in place of the earlier one, and return it as stored."""
         return self.table(name, rows.schema).replace(rows)
 
+    def read(self, name: str) -> DataFrame:
+        """A result that ``publish`` has stored, with the schema that its files have."""
+        versions = VersionedFolder(self.spark, f"{self.root}/tables/{name}").current()
+        if not versions:
+            raise MissingTable(f"no result named {name} is published in {self.root}")
+        return self.spark.read.parquet(*(version.path for version in versions))
+
     def exports(self, name: str) -> VersionedFolder:
         """The versions of a CSV export."""
         return VersionedFolder(self.spark, f"{self.root}/exports/{name}")
@@ -64,15 +74,10 @@ class Warehouse:
     def quarantine(self, name: str, rows: DataFrame) -> None:
         """Keep rejected input for inspection.
 
-        Rows of crawls replace the earlier rejects of the same ``as_of``, and other rows all of them.
+        Rows of crawls replace the earlier rejects of the same ``as_of``; others replace them all.
         """
-        table = self.quarantined(name, rows.schema)
-        if isinstance(table, SnapshotTable):
-            table.write(rows.hint("rebalance", "as_of"))
+        path = f"{self.root}/quarantine/{name}"
+        if "as_of" in rows.columns:
+            PeriodTable(self.spark, path, rows.schema).write(rows.hint("rebalance", "as_of"))
         else:
-            table.replace(rows)
-
-    def quarantined(self, name: str, schema: StructType) -> SnapshotTable | StoredTable:
-        """The table of rejected input that is kept under ``name``."""
-        kind = SnapshotTable if "as_of" in schema.names else StoredTable
-        return kind(self.spark, f"{self.root}/quarantine/{name}", schema)
+            StoredTable(self.spark, path, rows.schema).replace(rows)

@@ -52,7 +52,7 @@ def incremental_listings(
     """
     warehouse = Warehouse(spark, output_dir)
     ledger = Ledger(warehouse, opening_master(spark, data_dir))
-    arrived = warehouse.snapshot_log("arrived_cards", schemas.SNAPSHOT_CARD)
+    arrived = warehouse.period_log("arrived_cards", schemas.SNAPSHOT_CARD)
 
     def store(batch: DataFrame, label: str) -> None:
         touched = arrived.write(batch, label)
@@ -90,10 +90,11 @@ def stream_first_sightings(
 
     def store(batch: DataFrame, label: str) -> None:
         first = first_per_key(cleaning.keyed(batch), ["listing_id"], ["as_of", "row_no"])
+        stored = sightings.read().select("listing_id", position.alias("kept"))
         earlier = (
             cleaning.typed_cards(first.join(known, "listing_id", "left_anti"))
             .withColumnRenamed("as_of", "first_seen")
-            .join(sightings.read().select("listing_id", position.alias("kept")), "listing_id", "left")
+            .join(stored, "listing_id", "left")
             .where(F.col("kept").isNull() | (position < F.col("kept")))
         )
         sightings.upsert(earlier.select(FIRST_SIGHTING.names), ["listing_id"], label)
@@ -117,14 +118,11 @@ def stream_sell_time_scores(
     warehouse = Warehouse(spark, output_dir)
     listings = read_listings(spark, data_dir)
     predict = saved_predictor(model_warehouse(spark, data_dir, output_dir), listings)
-    scores = warehouse.snapshot_log("sell_time_scores", SCORE)
+    scores = warehouse.period_log("sell_time_scores", SCORE)
     key = ["as_of", "row_no"]
 
     def store(batch: DataFrame, label: str) -> None:
-        first, last = batch.select(F.min("as_of"), F.max("as_of")).first()
-        if first is None:
-            return
-        scored = scores.read(as_of for as_of in scores.folders() if first <= as_of <= last)
+        scored = scores.read(row.as_of for row in batch.select("as_of").distinct().collect())
         fresh = cleaning.keyed(batch).dropDuplicates(key).join(scored, key, "left_anti")
         priced = eligibility.eligible(cleaning.typed_cards(fresh), eligibility.PRICED)
         scores.write(predict(priced), label)

@@ -6,9 +6,10 @@ than the table of groups itself.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forecourt.operators import market, sell_speed
-from forecourt.operators.joins import look_up
+from forecourt.operators.ranking import first_per_key
 from forecourt.schemas import INT, schema
 from forecourt.sources.warehouse import Warehouse
 from forecourt.streaming.runner import FILES_PER_BATCH, catch_up, read_stream
@@ -28,7 +29,7 @@ def stream_weekly_market(
     def store(changed: DataFrame, label: str) -> None:
         weeks.upsert(changed, ["week", "city"], label)
 
-    catch_up(stream, warehouse, "weekly_market", store, output_mode="update")
+    catch_up(stream, warehouse, "weekly_market", store, aggregated=True)
     return weeks.read()
 
 
@@ -42,14 +43,14 @@ def stream_fast_movers(
     warehouse = Warehouse(spark, output_dir)
     listings = read_stream(spark, data_dir, "used_cars", files_per_batch)
     stream = sell_speed.monthly_sell_speed(listings)
-    speeds = warehouse.table("live_sell_speed", stream.schema).create()
-    ranking = warehouse.table("live_fast_movers", schema(stream.schema, rank=INT)).create()
+    updates = warehouse.period_log("sell_speed_updates", stream.schema, "month")
+    ranking = warehouse.period_table("live_fast_movers", schema(stream.schema, rank=INT), "month")
 
     def store(changed: DataFrame, label: str) -> None:
-        months = speeds.upsert(changed, ["month", "model_trim"], label).select("month").distinct()
-        ranked = sell_speed.rank_fastest(look_up(speeds.read(), months, ["month"], "left_semi"))
-        kept = look_up(ranking.read(), months, ["month"], "left_anti")
-        ranking.replace(kept.unionByName(ranked), label)
+        months = updates.write(changed, label)
+        # A group's count only grows, so its latest update is the one with the most listings.
+        speeds = first_per_key(updates.read(months), ["month", "model_trim"], [F.desc("listings")])
+        ranking.write(sell_speed.rank_fastest(speeds), label)
 
-    catch_up(stream, warehouse, "fast_movers", store, output_mode="update")
+    catch_up(stream, warehouse, "fast_movers", store, aggregated=True)
     return ranking.read()

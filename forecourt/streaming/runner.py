@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt.errors import BadInput
 from forecourt.schemas import INPUT_TABLES
 from forecourt.sources import files
+from forecourt.sources.scratch import checkpointed
 from forecourt.sources.tables import table_path
 from forecourt.sources.warehouse import Warehouse
 
@@ -18,11 +19,14 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     """An input table's files as a stream with the table's declared schema."""
     if not files.exists(spark, table_path(data_dir, name)):
         raise BadInput(f"there is no table at {table_path(data_dir, name)}")
-    reader = spark.readStream.schema(INPUT_TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
-    # A plain path would have to be a folder. As a pattern, it may also be a single file.
-    pattern = table_path(data_dir, f"{{{name}}}")
-    # By default, a file that is moved in a week after it was written would be ignored.
-    return reader.option("maxFileAge", "3650d").parquet(pattern)
+    return (
+        spark.readStream.schema(INPUT_TABLES[name])
+        .option("maxFilesPerTrigger", files_per_batch)
+        # By default, a file that is moved in a week after it was written would be ignored.
+        .option("maxFileAge", "3650d")
+        # A plain path would have to be a folder. As a pattern, it may also be a single file.
+        .parquet(table_path(data_dir, f"{{{name}}}"))
+    )
 
 
 def catch_up(
@@ -30,17 +34,24 @@ def catch_up(
     warehouse: Warehouse,
     name: str,
     store: Callable[[DataFrame, str], None],
-    output_mode: str = "append",
+    aggregated: bool = False,
 ) -> None:
     """Hand each batch that is waiting to ``store``, with a label, and then stop.
 
     After a stop, Spark repeats the unfinished batch with the same rows and the same label. As a
     labelled write takes effect only once, no row is lost or doubled.
+
+    A batch of an ``aggregated`` stream holds the groups that changed. It is computed exactly once,
+    even if ``store`` skips it, because that is what moves Spark's running state on.
     """
+
+    def handle(rows: DataFrame, batch_id: int) -> None:
+        store(checkpointed(rows) if aggregated else rows, f"batch-{batch_id}")
+
     query = (
-        stream.writeStream.outputMode(output_mode)
+        stream.writeStream.outputMode("update" if aggregated else "append")
         .option("checkpointLocation", f"{warehouse.root}/progress/{name}")
-        .foreachBatch(lambda rows, batch_id: store(rows, f"batch-{batch_id}"))
+        .foreachBatch(handle)
         .trigger(availableNow=True)
         .start()
     )

@@ -299,7 +299,8 @@ def typed(card: dict) -> dict:
 
 
 def stored_date(value: str | None) -> datetime | None:
-    shaped = re.fullmatch(r"\s*(\d{4}-\d\d-\d\d( (?!24)\d\d:\d\d:\d\d(\.\d{1,6})?)?)\s*", value or "")
+    pattern = r"\s*(\d{4}-\d\d-\d\d( (?!24)\d\d:\d\d:\d\d(\.\d{1,6})?)?)\s*"
+    shaped = re.fullmatch(pattern, value or "")
     try:
         return shaped and datetime.fromisoformat(shaped[1])
     except ValueError:
@@ -321,7 +322,8 @@ def comparisons(snapshots: list[dict], master_rows: list[dict]) -> list[dict]:
     for as_of in sorted({card["as_of"] for card in snapshots if card["listing_id"] is not None}):
         today = {}
         for key, card in first_rows(c for c in snapshots if c["as_of"] == as_of).items():
-            date = master[key]["date_posted"] if key in master else posted(card["last_updated"], as_of)
+            shown = posted(card["last_updated"], as_of)
+            date = master[key]["date_posted"] if key in master else shown
             today[key] = typed(card) | {"date_posted": date}
         for key, values in (master | today).items():
             status = "new" if key not in master else "present" if key in today else "sold"

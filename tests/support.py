@@ -1,10 +1,11 @@
 """Building small input tables, and comparing results."""
 
 import csv
+import io
 import itertools
 import math
 from collections.abc import Iterable
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
 from unittest.mock import patch
@@ -107,6 +108,13 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan; after the result has been collected, as it was carried out."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def exported(spark: SparkSession, output_dir: Path, name: str) -> list[dict]:
     """The current rows of a CSV export, as a tool other than Spark reads them."""
     rows = []

@@ -1,12 +1,13 @@
 """Every job that has SQL beside it gives that SQL's columns, types and rows."""
 
+import re
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
 from forecourt.jobs import all_jobs
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, plan_of, run_sql
 
 
 def sql_beside(job) -> str | None:
@@ -17,10 +18,10 @@ def sql_beside(job) -> str | None:
 @pytest.mark.parametrize("job", list(filter(sql_beside, all_jobs().values())))
 def test_job_equals_its_sql(spark, data_dir, job):
     expected = run_sql(data_dir, sql_beside(job))
-    actual = job(spark, data_dir).toArrow()
-    assert (actual.schema.names, actual.schema.types) == (
-        expected.schema.names,
-        expected.schema.types,
-    )
+    result = job(spark, data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+    actual = result.toArrow()
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert expected.num_rows
     assert_same_rows(actual, expected)

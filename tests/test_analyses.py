@@ -22,7 +22,8 @@ def posted_in(months: dict[int, int], **values) -> list[dict]:
 
 def test_the_price_floor_is_strict_and_nan_is_no_price(spark):
     prices = [100_000.0, 100_001.0, float("nan"), float("inf"), None]
-    priced = eligibility.eligible(listings(spark, [{"price": p} for p in prices]), eligibility.PRICED)
+    rows = listings(spark, [{"price": price} for price in prices])
+    priced = eligibility.eligible(rows, eligibility.PRICED)
     assert tuples(priced.select("price")) == [(100_001,)]
 
 
@@ -54,7 +55,8 @@ def test_demand_skips_gaps_and_is_never_negative(spark):
         + posted_in({1: 9}, title="once"),
     )
     columns = ["model", "forecasted_demand"]
-    assert tuples(inventory.demand_forecast(rows).select(columns)) == [("falling", 0), ("rising", 4)]
+    next_month = inventory.demand_forecast(rows)
+    assert tuples(next_month.select(columns)) == [("falling", 0), ("rising", 4)]
     further = inventory.demand_forecast(rows, horizon=3, min_months=1)
     assert tuples(further.select(columns)) == [("falling", 0), ("once", 9), ("rising", 6)]
 
@@ -76,7 +78,8 @@ def test_stock_scores_use_the_maxima_of_all_cities(spark):
 def test_the_smallest_markdown_that_meets_the_target_wins(spark):
     rows = listings(spark, [{"price": 1e6, "cost_basis": 850_000, "time_to_sell": 36}])
     best = markdowns.best_scenario_per_title(markdowns.markdown_scenarios(rows))
-    assert_same_rows(best.select("markdown_pct", "simulated_sell_time", "margin"), [(10, 29.16, 1 / 18)])
+    outcome = best.select("markdown_pct", "simulated_sell_time", "margin")
+    assert_same_rows(outcome, [(10, 29.16, 1 / 18)])
     curve = markdowns.markdown_curve(rows)
     assert_same_rows(markdowns.recommend_markdown(curve), [("Alto", 9, 29.8116, 600 / 91)])
     assert markdowns.recommend_markdown(curve, min_margin=7).isEmpty()

@@ -29,7 +29,7 @@ def daily_outcomes(data_dir: str) -> list[tuple]:
         return [row for row in records(data_dir, name) if row["fetched_at"] <= as_of]
 
     def trainable(row: dict) -> bool:
-        numbers = [row[name] for name in ("price", "engine", "mileage", "model_year", "time_to_sell")]
+        numbers = map(row.get, ("price", "engine", "mileage", "model_year", "time_to_sell"))
         values = [*map(brute_force.finite, numbers), row["city"], row["transmission"]]
         return None not in values and row["price"] > 100_000
 
@@ -95,7 +95,7 @@ def test_refresh_publishes_what_the_single_jobs_give(spark, small, tmp_path):
     assert len(counts) == 6
     for name, count in counts.items():
         expected = all_jobs()[name](spark, small)
-        published = Warehouse(spark, tmp_path).table(name, expected.schema).read()
+        published = Warehouse(spark, tmp_path).read(name)
         assert_same_rows(published, expected)
         assert published.count() == count > 0
     again = refresh_all_analyses(spark, small, tmp_path, only="fast_movers")

@@ -30,7 +30,8 @@ PETROL, DIESEL = brute_force.FUELS
 
 def price_page(page_id: int, day: int, *rows: tuple[str, ...]) -> dict:
     lines = "".join("<tr>" + "".join(f"<td>{cell}</td>" for cell in row) + "</tr>" for row in rows)
-    html = f"<section class=accordSec><table class=uk-table><tbody>{lines}</tbody></table></section>"
+    prices = f"<table class=uk-table><tbody>{lines}</tbody></table>"
+    html = f"<section class=accordSec>{prices}</section>"
     fetched = {"page_id": page_id, "fetched_at": datetime(2025, 3, day), "url": "u"}
     return fetched | {"page_kind": "current", "html": html}
 

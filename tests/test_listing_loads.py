@@ -51,7 +51,8 @@ def test_new_present_and_sold(spark, tmp_path):
     deliver(tmp_path, "listing_master", master)
     deliver(tmp_path, "listing_snapshots", snapshot(6, 1, 3, 5, last_updated="3 days ago"))
     compared = listing_loads.snapshot_diff(spark, tmp_path, tmp_path)
-    assert tuples(compared.select("listing_id", "status", "date_posted", "price", "time_to_sell")) == [
+    shown = compared.select("listing_id", "status", "date_posted", "price", "time_to_sell")
+    assert tuples(shown) == [
         (1, "present", may(1, 0), None, None),
         (2, "sold", may(1, 0), 800000, 5.5),
         (3, "new", may(3), None, None),
@@ -70,8 +71,9 @@ def test_a_keyless_snapshot_sells_nothing_and_a_missing_master_is_empty(spark, t
         (may(3), "sold", may(1)),
         (may(4), "new", may(4)),
     ]
-    aside = {row["as_of"]: row["snapshot_rejected"] for row in quarantined(tmp_path, "keyless_cards")}
-    assert aside == {may(1): False, may(2): True}
+    aside = quarantined(tmp_path, "keyless_cards")
+    rejected = {row["as_of"]: row["snapshot_rejected"] for row in aside}
+    assert rejected == {may(1): False, may(2): True}
 
 
 def test_comparing_in_instalments_equals_comparing_day_by_day(spark, rough, tmp_path):
@@ -154,7 +156,8 @@ def test_page_load_survives_a_stop_at_each_step(spark, rough, tmp_path):
 def test_a_crawl_without_usable_cards_is_rejected(spark, tmp_path):
     page = {"page_id": 1, "as_of": may(1), "url": "https://cars.example/", "html": "<h1>Busy</h1>"}
     deliver(tmp_path, "result_pages", [page])
-    deliver(tmp_path, "listing_master", [{"row_no": 1, "listing_id": 1, "date_posted": "2025-04-01"}])
+    unsold = {"row_no": 1, "listing_id": 1, "date_posted": "2025-04-01"}
+    deliver(tmp_path, "listing_master", [unsold])
     deliver(tmp_path, "used_cars", [])
     assert listing_loads.ingest_listing_pages(spark, tmp_path, tmp_path).isEmpty()
     assert quarantined(tmp_path, "rejected_crawls") == [{"as_of": may(1)}]

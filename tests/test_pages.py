@@ -51,7 +51,8 @@ def test_markup_in_its_odd_forms(spark):
         "": [],
         None: [],
     }
-    assert read(spark, list(examples), markup.every("p.a", markup.text("|"))) == [*examples.values()]
+    paragraphs = markup.every("p.a", markup.text("|"))
+    assert read(spark, list(examples), paragraphs) == list(examples.values())
 
 
 def test_child_and_descendant_steps(spark):

@@ -13,7 +13,7 @@ from forecourt.sources import scratch
 from forecourt.sources.csv_files import read_csv, write_csv
 from forecourt.sources.database import Database, embedded_database
 from forecourt.sources.warehouse import Warehouse
-from tests.support import frame, tuples
+from tests.support import frame, plan_of, tuples
 
 TITLES = schema(listing_id=BIGINT, title=TEXT)
 
@@ -56,7 +56,8 @@ def test_csv_needs_its_files_and_its_key(spark, tmp_path):
 
 
 def test_landing_a_snapshot_again_replaces_only_that_snapshot(spark, tmp_path):
-    landed = Warehouse(spark, tmp_path).snapshot_files("cards", schema(as_of=TIME, listing_id=BIGINT))
+    cards = schema(as_of=TIME, listing_id=BIGINT)
+    landed = Warehouse(spark, tmp_path).snapshot_files("cards", cards)
     first, second = datetime(2024, 3, 10, 2, 30), datetime(2024, 3, 10, 2, 30, 0, 120)
     columns = "as_of timestamp_ntz, listing_id bigint"
     assert landed.write(frame(spark, columns, [(first, 1), (second, 2)])) == [first, second]
@@ -81,6 +82,7 @@ def test_the_ways_of_writing_to_a_stored_table(spark, tmp_path):
     table.upsert(titles(spark, (1, None)), ["listing_id"])
     assert tuples(table.read()) == [(1, None), (2, "c"), (3, "d")]
     assert tuples(before) == [(1, "a")]
+    assert [version.number for version in table.superseded()] == [1, 2, 3, 4]
 
 
 def test_intermediate_results_go_to_the_sessions_shared_folder(spark):
@@ -100,6 +102,7 @@ def test_database_filters_are_exact_and_pushed_down(spark):
 
     found = database.scan(spark, table, "listing_id", ["listing_id"], equal_to={"title": names[0]})
     assert tuples(found) == [(-(2**63),)]
+    assert "*StringStartsWith(title,O)" in plan_of(found)
 
 
 def test_appending_to_a_database_needs_the_table(spark):
