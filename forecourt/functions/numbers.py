@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from forecourt.functions.text import PADDING, empty_as_null, matches
+from forecourt.functions.text import PADDING, matches
 
 _DECIMAL = r"(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
 
@@ -16,10 +16,8 @@ def is_finite(number: Column) -> Column:
 
 
 def finite(number: Column) -> Column:
-    """The number, with NaN and the infinities as null. Unlike ``when``, this computes it once."""
-    for unusable in (math.nan, math.inf, -math.inf):
-        number = F.nullif(number, F.lit(unusable))
-    return number
+    """The number, with NaN and the infinities as null."""
+    return F.when(is_finite(number), number)
 
 
 def strip_to_number(text: Column, keep: str = "0-9.") -> Column:
@@ -27,14 +25,14 @@ def strip_to_number(text: Column, keep: str = "0-9.") -> Column:
 
     Unit words are lost, so "PKR 28.5 lacs" is 28.5. The price floor keeps that out of analyses.
     """
-    return finite(as_number(F.regexp_replace(text, f"[^{keep}]+", "")))
+    return as_number(F.regexp_replace(text, f"[^{keep}]+", ""))
 
 
 def plain_decimal(text: Column, signed: bool = True) -> Column:
     """The trimmed text as a decimal number. "1,234", "1e3", "12d" and "nan" are null."""
     sign = "[+-]?" if signed else ""
     pattern = rf"\A{PADDING}({sign}{_DECIMAL}){PADDING}\z"
-    return finite(as_number(F.regexp_extract(text, pattern, 1)))
+    return as_number(F.regexp_extract(text, pattern, 1))
 
 
 def whole_number(text: Column, kind: str = "bigint", digits: str = "+") -> Column:
@@ -44,8 +42,12 @@ def whole_number(text: Column, kind: str = "bigint", digits: str = "+") -> Colum
 
 
 def as_number(digits: Column, kind: str = "double") -> Column:
-    """Cast what a pattern extracted. Empty text skips the cast, because failing is slow."""
-    return empty_as_null(digits).try_cast(kind)
+    """Cast what a pattern extracted; null if it is beyond the type's range.
+
+    Empty text skips the cast, because a cast that fails is slow.
+    """
+    number = _null_if(digits, "").try_cast(kind)
+    return _null_if(number, math.inf, -math.inf) if kind == "double" else number
 
 
 def advert_id(text: Column) -> Column:
@@ -73,3 +75,11 @@ def comparable(number: Column) -> Column:
 def snap_to_zero(number: Column, tolerance: float = 1e-9) -> Column:
     """Zero for the floating-point dust that is left where two values cancel."""
     return F.when(F.abs(number) < tolerance, 0.0).otherwise(number)
+
+
+def _null_if(value: Column, *unwanted: str | float) -> Column:
+    """Like ``nullif``, which names its value twice and so reruns a regex in every pushed filter."""
+    kept = F.array(value)
+    for one in unwanted:
+        kept = F.array_remove(kept, one)
+    return F.get(kept, 0)

@@ -1,66 +1,56 @@
 """Retracing a crawl along its next-page links.
 
-Following one link per job would take as many jobs as the longest chain has pages. Instead each
-pass squares the links (pointer jumping): once they span n pages, they extend walks of n steps to
-2n. A chain of a million pages takes twenty passes, and no chain is ever held in one task.
+Following one link per job would take as many jobs as the longest chain has pages. Two steps avoid
+that. Pages that were fetched one after the other, as most are, are first joined into stretches.
+Then each pass squares the links between stretches (pointer jumping), which doubles the length of
+the known walks. Even a million pages in random order take twenty passes, and no chain is ever held
+in one task.
 """
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.operators.joins import look_up
 from forecourt.operators.pages import navigation
 from forecourt.operators.ranking import first_per_key
-from forecourt.sources.scratch import checkpointed, staged
+from forecourt.session import together
+from forecourt.sources.scratch import staged
+
+# A stretch lies within a block of this many page ids, so that its window stays small.
+BLOCK_SIZE = 10_000
 
 _WALK = ["as_of", "start_url"]
 
 
-def crawl_page_chains(result_pages: DataFrame) -> DataFrame:
+def crawl_page_chains(result_pages: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """One row per body-type link of a crawl and stored page that is reached from it.
 
     A walk's last row says how it ended: on the "last_page", at a "missing_page", or in a "loop".
     Of a url fetched twice in a crawl, the later copy counts.
     """
     pages = staged(first_per_key(navigation(result_pages), ["as_of", "url"], [F.desc("page_id")]))
-    links = staged(
-        _follow(pages.select("page_id", "as_of", "url", "next_url"), "next_url", pages, "ahead")
+    starts = staged(_first_pages(pages))
+    links = _follow(pages.select("page_id", "as_of", "url", "next_url"), "next_url", pages, "ahead")
+    placed = staged(_in_stretches(links, starts, block_size))
+    stretches = placed.groupBy("stretch").agg(
+        F.max_by("ahead", "offset").alias("ahead"), F.count("*").alias("length")
     )
-    steps = follow_chains(_first_pages(pages), links.select("page_id", "ahead").dropna(), _WALK)
+    entered = _follow_stretches(starts.withColumnRenamed("page_id", "stretch"), stretches.dropna())
 
-    lengths = steps.groupBy(*_WALK).agg(F.max("step").alias("last_step"))
+    last_steps = (
+        look_up(entered, stretches, ["stretch"]).groupBy(*_WALK).agg(F.sum("length").alias("last"))
+    )
+    step = (F.col("first_step") + F.col("offset")).cast("int")
     ending = (
-        F.when(F.col("step") < F.col("last_step"), None)
+        F.when(step < F.col("last"), None)
         .when(F.col("next_url").isNull(), "last_page")
         .when(F.col("ahead").isNull(), "missing_page")
         .otherwise("loop")
     )
-    described = look_up(look_up(steps, lengths, _WALK), links.drop("as_of"), ["page_id"])
-    return described.select(*_WALK, "step", "page_id", "url", ending.alias("ending"))
-
-
-def follow_chains(starts: DataFrame, links: DataFrame, walk: list[str]) -> DataFrame:
-    """Every page that each walk reaches, with the ``step`` at which it first does.
-
-    ``starts`` has a ``page_id`` for each value of the ``walk`` columns. ``links`` gives a
-    ``page_id`` at most one page ``ahead``.
-    """
-    steps = checkpointed(starts.withColumn("step", F.lit(1)))
-    span = 1
-    while not steps.where(F.col("step") == span).isEmpty():
-        further = look_up(steps, links, ["page_id"], "inner").select(
-            *walk, F.col("ahead").alias("page_id"), (F.col("step") + span).alias("step")
-        )
-        reached = steps.unionByName(further).groupBy(*walk, "page_id")
-        steps = checkpointed(reached.agg(F.min("step").alias("step")))
-        links = checkpointed(_squared(links))
-        span *= 2
-    return steps
-
-
-def _squared(links: DataFrame) -> DataFrame:
-    two_hops = look_up(links, links.toDF("ahead", "beyond"), ["ahead"], "inner")
-    return two_hops.select("page_id", F.col("beyond").alias("ahead"))
+    visits = look_up(entered, last_steps, _WALK).join(placed, "stretch")
+    return visits.select(*_WALK, step.alias("step"), "page_id", "url", ending.alias("ending"))
 
 
 def _first_pages(pages: DataFrame) -> DataFrame:
@@ -76,3 +66,63 @@ def _follow(rows: DataFrame, url: str, pages: DataFrame, name: str) -> DataFrame
     """Add, as ``name``, the id of the same crawl's page at column ``url``, if it is stored."""
     ids = pages.select("as_of", F.col("url").alias(url), F.col("page_id").alias(name))
     return look_up(rows, ids, ["as_of", url])
+
+
+def _in_stretches(links: DataFrame, starts: DataFrame, block_size: int) -> DataFrame:
+    """Give each page its ``stretch``, named after the stretch's first page, and its ``offset``.
+
+    A new stretch begins wherever a walk can come in other than from the page fetched just before.
+    So every walk passes through a stretch whole or not at all.
+    """
+    page, ahead, position = F.col("page_id"), F.col("ahead"), F.col("position")
+    as_fetched = Window.partitionBy("as_of", "block").orderBy(page)
+    neighbours = links.withColumn("block", page - page % block_size).withColumns(
+        {
+            "position": F.row_number().over(as_fetched),
+            "follows_on": F.lag(ahead).over(as_fetched).eqNullSafe(page),
+            "leads_on": F.lead(page).over(as_fetched).eqNullSafe(ahead),
+        }
+    )
+    jumps = neighbours.where(~F.col("leads_on")).select(ahead.alias("page_id"))
+    ways_in = jumps.union(starts.select(page)).distinct().withColumn("way_in", F.lit(True))
+    begins = ~F.col("follows_on") | F.col("way_in").isNotNull()
+    return neighbours.join(ways_in, "page_id", "left").select(
+        page,
+        "url",
+        "next_url",
+        ahead,
+        F.max(F.when(begins, page)).over(as_fetched).alias("stretch"),
+        (position - F.max(F.when(begins, position)).over(as_fetched)).alias("offset"),
+    )
+
+
+def _follow_stretches(starts: DataFrame, links: DataFrame) -> DataFrame:
+    """Every stretch that each walk enters, with the ``first_step`` at which it does.
+
+    ``links`` leads from a stretch to at most one ``ahead``, which begins ``length`` pages on.
+    """
+    entered = starts.withColumns({"hop": F.lit(1), "first_step": F.lit(1)})
+    span = 1
+    while not entered.where(F.col("hop") == span).isEmpty():
+        further = look_up(entered, links, ["stretch"], "inner").select(
+            *_WALK,
+            F.col("ahead").alias("stretch"),
+            (F.col("hop") + span).alias("hop"),
+            (F.col("first_step") + F.col("length")).alias("first_step"),
+        )
+        earliest = [F.min(name).alias(name) for name in ("hop", "first_step")]
+        longer = entered.unionByName(further).groupBy(*_WALK, "stretch").agg(*earliest)
+        entered, links = together(
+            starts.sparkSession, partial(staged, longer), partial(staged, _squared(links))
+        )
+        span *= 2
+    return entered
+
+
+def _squared(links: DataFrame) -> DataFrame:
+    onward = links.toDF("ahead", "beyond", "further")
+    return look_up(links, onward, ["ahead"], "inner").select(
+        "stretch",
+        F.col("beyond").alias("ahead"),
+        (F.col("length") + F.col("further")).alias("length"),
+    )

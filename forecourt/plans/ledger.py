@@ -63,7 +63,8 @@ class Ledger:
         self, cards: DataFrame, master: DataFrame, order: Sequence[str] = cleaning.SNAPSHOT_ORDER
     ) -> list[datetime]:
         """Store the comparison of each snapshot in ``cards``, and list the accepted snapshots."""
-        return self.comparisons.write(lifecycle.compare_snapshots(cards, master, order))
+        compared = lifecycle.compare_snapshots(cards, master, order)
+        return self.comparisons.write(compared, regroup=True)
 
     def close(self, compared: Sequence[datetime]) -> None:
         """Write the unsold adverts of the last compared snapshot as the next master."""

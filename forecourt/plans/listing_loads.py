@@ -13,7 +13,7 @@ from forecourt.plans.ledger import Ledger, opening_master, read_comparisons
 from forecourt.session import together
 from forecourt.sources.database import Database, embedded_database
 from forecourt.sources.scratch import staged
-from forecourt.sources.tables import read_documents, read_listings, read_table
+from forecourt.sources.tables import on_all_cores, read_documents, read_listings, read_table
 from forecourt.sources.warehouse import Warehouse
 
 # What the analyses read of a listing.
@@ -36,7 +36,7 @@ def land_snapshot_files(
 ) -> DataFrame:
     """Land each scraped snapshot as a folder of CSV files, and read the files back."""
     landed = Warehouse(spark, output_dir).snapshot_files("snapshots", schemas.SNAPSHOT_CARD)
-    landed.write(read_table(spark, data_dir, "listing_snapshots"))
+    landed.write(on_all_cores(read_table(spark, data_dir, "listing_snapshots"), "as_of"))
     return landed.read()
 
 
@@ -71,10 +71,11 @@ def bootstrap_master(
     warehouse = Warehouse(spark, output_dir)
     cards = staged(pages.listing_cards(read_documents(spark, data_dir, "result_pages")))
     masters = cleaning.bootstrap_master(cards)
+    master_files = warehouse.snapshot_files("starting_masters", schemas.COMPARISON)
     together(
         spark,
         partial(warehouse.snapshot_files("page_cards", schemas.PAGE_CARD).write, cards),
-        partial(warehouse.snapshot_files("starting_masters", schemas.COMPARISON).write, masters),
+        partial(master_files.write, masters, regroup=True),
     )
     return masters
 

@@ -38,13 +38,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def staged(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a Parquet table and read that.
+def staged(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table and read that, in their session or in ``spark``.
 
     Unlike a checkpoint, the table is read column by column and has a measured size. Spark
     therefore broadcasts it in a join if it is small enough, and shuffles it if not.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     path = new_folder(spark, "staged")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -84,8 +84,14 @@ class PeriodTable(VersionedFolder):
         self.schema = schema
         self.period = period
 
-    def write(self, rows: DataFrame, label: str = "") -> list[datetime]:
-        """Store ``rows``, and list their periods."""
+    def write(self, rows: DataFrame, label: str = "", regroup: bool = False) -> list[datetime]:
+        """Store ``rows``, and list their periods.
+
+        Rows that come out of a shuffle would give one small file per task and period. ``regroup``
+        brings each period together first, in as many tasks as its size calls for.
+        """
+        if regroup:
+            rows = rows.hint("rebalance", self.period)
         folder = F.translate(F.col(self.period).cast("string"), " :-", "T").alias("period")
         foldered = rows.select(*self.schema.names, folder)
         version = self.publish(partial(self._write_files, foldered), replaces=False, label=label)

@@ -41,10 +41,10 @@ def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return on_all_cores(read_table(spark, data_dir, name))
 
 
-def on_all_cores(scan: DataFrame) -> DataFrame:
+def on_all_cores(scan: DataFrame, *keys: str) -> DataFrame:
     """Spread a scan that has too few splits to occupy the cluster. A large one is not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores, *keys) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
 def require_columns(found: list[str], needed: Iterable[str], source: str) -> None:

@@ -78,6 +78,6 @@ class Warehouse:
         """
         path = f"{self.root}/quarantine/{name}"
         if "as_of" in rows.columns:
-            PeriodTable(self.spark, path, rows.schema).write(rows.hint("rebalance", "as_of"))
+            PeriodTable(self.spark, path, rows.schema).write(rows, regroup=True)
         else:
             StoredTable(self.spark, path, rows.schema).replace(rows)

@@ -55,7 +55,7 @@ def incremental_listings(
     arrived = warehouse.period_log("arrived_cards", schemas.SNAPSHOT_CARD)
 
     def store(batch: DataFrame, label: str) -> None:
-        touched = arrived.write(batch, label)
+        touched = arrived.write(on_all_cores(batch, "as_of"), label)
         if not touched:
             return
         since = min(touched)
@@ -125,7 +125,7 @@ def stream_sell_time_scores(
         scored = scores.read(row.as_of for row in batch.select("as_of").distinct().collect())
         fresh = cleaning.keyed(batch).dropDuplicates(key).join(scored, key, "left_anti")
         priced = eligibility.eligible(cleaning.typed_cards(fresh), eligibility.PRICED)
-        scores.write(predict(priced), label)
+        scores.write(predict(priced), label, regroup=True)
 
     stream = read_stream(spark, data_dir, "listing_snapshots", files_per_batch)
     catch_up(stream, warehouse, "sell_time_scores", store)

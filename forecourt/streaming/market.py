@@ -47,7 +47,7 @@ def stream_fast_movers(
     ranking = warehouse.period_table("live_fast_movers", schema(stream.schema, rank=INT), "month")
 
     def store(changed: DataFrame, label: str) -> None:
-        months = updates.write(changed, label)
+        months = updates.write(changed, label, regroup=True)
         # A group's count only grows, so its latest update is the one with the most listings.
         speeds = first_per_key(updates.read(months), ["month", "model_trim"], [F.desc("listings")])
         ranking.write(sell_speed.rank_fastest(speeds), label)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt.errors import BadInput
 from forecourt.schemas import INPUT_TABLES
 from forecourt.sources import files
-from forecourt.sources.scratch import checkpointed
+from forecourt.sources.scratch import staged
 from forecourt.sources.tables import table_path
 from forecourt.sources.warehouse import Warehouse
 
@@ -42,11 +42,12 @@ def catch_up(
     labelled write takes effect only once, no row is lost or doubled.
 
     A batch of an ``aggregated`` stream holds the groups that changed. It is computed exactly once,
-    even if ``store`` skips it, because that is what moves Spark's running state on.
+    even if ``store`` skips it, because that is what moves Spark's running state on. It is read back
+    in the caller's session, as such a stream's own has adaptive execution turned off.
     """
 
     def handle(rows: DataFrame, batch_id: int) -> None:
-        store(checkpointed(rows) if aggregated else rows, f"batch-{batch_id}")
+        store(staged(rows, warehouse.spark) if aggregated else rows, f"batch-{batch_id}")
 
     query = (
         stream.writeStream.outputMode("update" if aggregated else "append")

@@ -127,10 +127,11 @@ def test_how_walks_end(spark):
     ]
 
 
-@pytest.mark.parametrize("seed", [0, 1])
-def test_long_walks_that_merge_and_loop(spark, seed):
-    draw = random.Random(seed)
-    order = draw.sample(range(600), 600) if seed else range(600)
+@pytest.mark.parametrize(("shuffled", "block_size"), [(False, 10_000), (False, 7), (True, 100)])
+def test_long_walks_that_merge_and_loop(spark, shuffled, block_size):
+    draw = random.Random(block_size)
+    order = draw.sample(range(600), 600) if shuffled else range(600)
     htmls = {n: leading_to(n + 1 if draw.random() < 0.99 else draw.randrange(600)) for n in order}
     rows, stored = site(spark, htmls | {"": start_page(draw.sample(range(600), 12))})
-    assert_same_rows(crawl_chains.crawl_page_chains(stored), brute_force.page_chains(rows))
+    walks = crawl_chains.crawl_page_chains(stored, block_size)
+    assert_same_rows(walks, brute_force.page_chains(rows))
