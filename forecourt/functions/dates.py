@@ -19,7 +19,9 @@ _AGE = rf"(\d(?<!\d\d)\d*+(?:\.\d*+)?){PADDING}((?i:{'|'.join(AGE_UNITS)}))"
 _STORED_TIME = r"(?!0000)\d{4}-\d\d-\d\d(?: \d\d:\d\d:\d\d(?:\.\d{1,6})?)?"
 _LABEL = rf"(?i)\A(?:{LABEL_PREFIX}{PADDING})?([a-z]+ \d\d?, (?!0000)\d{{4}})\z"
 _MICROS = 1_000_000
-_TEN_THOUSAND_YEARS = 10_000 * 366 * 86_400.0 * _MICROS
+
+# More microseconds than the calendar has, but few enough to subtract without overflow.
+_TOO_LONG_AGO = 1e18
 
 
 def moment(time: datetime) -> Column:
@@ -47,11 +49,12 @@ def posted_at(last_updated: Column, seen_at: Column) -> Column:
 
     Text without a number and a known unit means no age. A time before the year 1 is null.
     """
-    amount = as_number(F.regexp_extract(last_updated, _AGE, 1))
+    # ``least`` passes over a null, so a number too long to read counts as very large too.
+    amount = F.least(as_number(F.regexp_extract(last_updated, _AGE, 1)), F.lit(_TOO_LONG_AGO))
     unit = F.lower(F.regexp_extract(last_updated, _AGE, 2))
     seconds = F.create_map(*(F.lit(part) for pair in AGE_UNITS.items() for part in pair))
     micros = F.rint(amount * (F.try_element_at(seconds, unit) * float(_MICROS)))
-    age = F.least(F.coalesce(micros, F.lit(0.0)), F.lit(_TEN_THOUSAND_YEARS)).cast("bigint")
+    age = F.least(F.coalesce(micros, F.lit(0.0)), F.lit(_TOO_LONG_AGO)).cast("bigint")
     microsecond = F.expr("INTERVAL 1 MICROSECOND")
     posted, too_early = seen_at - microsecond * age, moment(datetime.min) - microsecond
     return F.nullif(F.greatest(posted, too_early), too_early)

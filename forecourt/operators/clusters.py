@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from forecourt.functions.draws import SEED, uniform_draw
 from forecourt.functions.numbers import round_even
 from forecourt.operators.features import VectorLayout, laid_out_for_fitting
+from forecourt.schemas import BIGINT, DOUBLE, INT, schema
 from forecourt.session import together
 from forecourt.sources.scratch import checkpointed
+from forecourt.sources.tables import empty_frame
 
 NUMBERS = ("price", "engine")
 CATEGORIES = ("city", "transmission")
@@ -36,6 +38,8 @@ RESTARTS = 3
 SETTLED_DISTANCE = 0.02
 MAX_ITERATIONS = 60
 
+SWEEP = schema(k=INT, listings=BIGINT, total_ss=DOUBLE, within_ss=DOUBLE, explained=DOUBLE)
+
 
 @dataclass(frozen=True)
 class FeatureSpace:
@@ -49,7 +53,6 @@ class FeatureSpace:
     features: Sequence[str]
     points: DataFrame
     point_count: int
-    listing_count: int
     scales: dict[str, tuple[float, float]]
     layout: VectorLayout
 
@@ -65,15 +68,15 @@ class FeatureSpace:
             F.count("*").alias("weight"), F.sum("price").alias("price_total")
         )
         points = checkpointed(grouped)
-        statistics = listings.select(F.count("*"), *[_mean_and_deviation(name) for name in numbers])
-        (listing_count, *scales), point_count, layout = together(
+        statistics = listings.groupBy().agg(F.count("*"), *map(_mean_and_deviation, numbers))
+        (_, *scales), point_count, layout = together(
             listings.sparkSession,
             statistics.first,
             points.count,
             partial(VectorLayout.learn, points, [f"{name}_z" for name in numbers], texts, True),
         )
         scales = {name: tuple(scale) for name, scale in zip(numbers, scales)}
-        return cls(numbers + texts, points, point_count, listing_count, scales, layout)
+        return cls(numbers + texts, points, point_count, scales, layout)
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add each number's ``<name>_z``, and the columns of ``VectorLayout.encode``."""
@@ -86,12 +89,15 @@ class FeatureSpace:
 
 @dataclass(frozen=True)
 class _Fit:
-    """One k-means run, the spread that it leaves in the numbers, and its clusters by mean price."""
+    """One k-means run, and its non-empty clusters in the order of their mean prices."""
 
     model: KMeansModel
-    within_ss: float
     by_price: list[int]
 
+    def assign(self, encoded: DataFrame, name: str) -> DataFrame:
+        cluster = F.array_position(F.lit(self.by_price), F.col("prediction")).cast("int") - 1
+        return self.model.transform(encoded).withColumn(name, cluster).drop("prediction")
+
 
 def assign_clusters(
     listings: DataFrame, features: Sequence[str] = NUMBERS, k: int = SEGMENTS, seed: int = SEED
@@ -101,9 +107,7 @@ def assign_clusters(
     if space.point_count < 2:
         return listings.withColumn("cluster", F.lit(0))
     (fit,) = _best_fits(space, [k], seed)
-    cluster = F.array_position(F.lit(fit.by_price), F.col("prediction")).cast("int") - 1
-    assigned = fit.model.transform(space.encode(listings))
-    return assigned.select(*listings.columns, cluster.alias("cluster"))
+    return fit.assign(space.encode(listings), "cluster").select(*listings.columns, "cluster")
 
 
 def cluster_count_sweep(
@@ -112,17 +116,28 @@ def cluster_count_sweep(
     """How much of the spread in price and engine size remains with each number of clusters."""
     space = FeatureSpace.learn(listings)
     counts = [k for k in counts if k <= space.point_count]
-    fits = _best_fits(space, counts, seed)
-    # A scaled feature has variance 1, unless it is constant.
-    varying = sum(1 for _, deviation in space.scales.values() if deviation)
-    total = float(space.listing_count * varying)
-    return listings.sparkSession.createDataFrame(
-        [
-            (k, space.listing_count, total, fit.within_ss, 1 - fit.within_ss / total)
-            for k, fit in zip(counts, fits)
-        ],
-        "k int, listings bigint, total_ss double, within_ss double, explained double",
+    if not counts:
+        return empty_frame(listings.sparkSession, SWEEP)
+    assigned, names = space.encode(listings), [str(k) for k in counts]
+    for name, fit in zip(names, _best_fits(space, counts, seed)):
+        assigned = fit.assign(assigned, name)
+
+    scores, size = space.layout.numbers, F.count("*")
+    clusters = (
+        assigned.unpivot(scores, names, "k", "cluster")
+        .groupBy(F.col("k").cast("int"), "cluster")
+        .agg(
+            size.alias("size"),
+            (size * sum(F.var_pop(score) for score in scores)).alias("within"),
+            (size * sum(F.avg(score) ** 2 for score in scores)).alias("between"),
+        )
     )
+    totals = clusters.groupBy("k").agg(
+        F.sum("size").alias("listings"),
+        F.sum(F.col("within") + F.col("between")).alias("total_ss"),
+        F.sum("within").alias("within_ss"),
+    )
+    return totals.withColumn("explained", 1 - F.try_divide("within_ss", "total_ss"))
 
 
 def cluster_profile(assigned: DataFrame) -> DataFrame:
@@ -187,29 +202,17 @@ def _best_fits(space: FeatureSpace, counts: Sequence[int], seed: int) -> list[_F
     def best(k: int) -> _Fit:
         models = together(spark, *[partial(run, k, attempt) for attempt in range(RESTARTS)])
         for model in sorted(models, key=lambda model: round(model.summary.trainingCost, 6)):
-            fit = _describe(model, points, space.layout.numbers)
+            fit = _describe(model, points)
             if len(fit.by_price) == min(k, space.point_count):
                 return fit
         # Each far outlier can use up a step of the seeding, which then finds too few centres.
-        return _describe(run(k, RESTARTS, seeding_steps=2 * k), points, space.layout.numbers)
+        return _describe(run(k, RESTARTS, seeding_steps=2 * k), points)
 
     return together(spark, *[partial(best, k) for k in counts])
 
 
-def _describe(model: KMeansModel, points: DataFrame, numbers: Sequence[str]) -> _Fit:
-    weight = F.col("weight")
-    spreads = [
-        F.sum(weight * z * z) - F.sum(weight * z) ** 2 / F.sum(weight) for z in map(F.col, numbers)
-    ]
-    clusters = (
-        model.transform(points)
-        .groupBy("prediction")
-        .agg(
-            (F.sum("price_total") / F.sum(weight)).alias("price"),
-            sum(spreads, F.lit(0.0)).alias("spread"),
-        )
-        .collect()
-    )
+def _describe(model: KMeansModel, points: DataFrame) -> _Fit:
+    mean_price = (F.sum("price_total") / F.sum("weight")).alias("price")
+    clusters = model.transform(points).groupBy("prediction").agg(mean_price).collect()
     clusters.sort(key=lambda cluster: (cluster.price, cluster.prediction))
-    within_ss = sum(max(cluster.spread, 0.0) for cluster in clusters)
-    return _Fit(model, within_ss, [cluster.prediction for cluster in clusters])
+    return _Fit(model, [cluster.prediction for cluster in clusters])

@@ -90,6 +90,7 @@ class SellTimeModel:
             maxDepth=depth,
             minInstancesPerNode=MIN_ROWS_PER_LEAF,
             featureSubsetStrategy="all",
+            cacheNodeIds=True,
             seed=seed,
         )
 

@@ -13,7 +13,7 @@ from forecourt.functions.dates import moment
 from forecourt.operators import eligibility
 from forecourt.operators.joins import look_up
 from forecourt.plans import feeds, listing_loads
-from forecourt.plans.ledger import Ledger, opening_master
+from forecourt.plans.ledger import Ledger, crawl_times, crawled_since, opening_master
 from forecourt.plans.sell_time import retrain
 from forecourt.schemas import BIGINT, TEXT, TIME, schema
 from forecourt.session import together
@@ -89,18 +89,17 @@ class _Tasks:
             return
         known_runs = pending.unionByName(self.logs["listings"].read().select("as_of"))
         snapshots = read_table(self.spark, self.data_dir, "listing_snapshots")
-        recent = snapshots.where(F.col("as_of") >= moment(since))
-        cards = look_up(recent, known_runs, ["as_of"], "left_semi")
+        cards = look_up(crawled_since(snapshots, since), known_runs, ["as_of"], "left_semi")
 
         ledger = Ledger(self.warehouse, opening)
         compared, _ = together(
             self.spark,
-            partial(ledger.compare, cards, ledger.master_before(since)),
+            partial(ledger.compare, cards, since),
             partial(listing_loads.quarantine_keyless_cards, self.warehouse, cards),
         )
         comparisons = ledger.comparisons.read(compared)
         listing_loads.store_new_listings(self.warehouse, comparisons)
-        ledger.close(compared)
+        ledger.write_master(compared)
 
         accepted = comparisons.select("as_of").distinct().withColumn("outcome", F.lit(DONE))
         added = (
@@ -114,7 +113,7 @@ class _Tasks:
 
     def load_feed(self, task: str, due: Column, load: Callable[[datetime, str], DataFrame]) -> None:
         """Load a feed for each pending run on which it is due. Unusable input rejects the task."""
-        for (as_of,) in sorted(self._pending(task).where(due).collect()):
+        for as_of in crawl_times(self._pending(task).where(due)):
             try:
                 outcome, added = DONE, load(as_of, f"run-{as_of:%Y%m%dT%H%M%S%f}").count()
             except BadInput as error:

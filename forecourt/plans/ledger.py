@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.errors import BadInput
 from forecourt.functions.dates import moment
 from forecourt.operators import cleaning, lifecycle
 from forecourt.schemas import COMPARISON
@@ -31,45 +32,65 @@ def read_comparisons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class Ledger:
-    """Each snapshot's comparison, and the master of unsold adverts.
+    """Each snapshot's comparison, and the master of unsold adverts that follows from the last one.
 
-    A load compares, stores whatever else it has to, and closes last. If it stops before that, the
-    same snapshots are pending again and their comparisons are simply replaced.
+    Comparing a snapshot again replaces its comparison. That is how a load takes in late rows, and
+    how it starts over after a stop.
     """
 
     def __init__(self, warehouse: Warehouse, opening: DataFrame):
         self.comparisons = warehouse.comparisons
-        self.masters = warehouse.snapshot_files("master", COMPARISON)
+        self._masters = warehouse.snapshot_files("master", COMPARISON)
         self._opening = opening
 
-    def pending(self, rows: DataFrame) -> DataFrame:
-        """The rows of the crawls that are later than the master."""
-        closed = self.masters.folders()
-        return rows.where(F.col("as_of") > moment(max(closed))) if closed else rows
-
-    def master(self) -> DataFrame:
-        """The master that the last finished load left."""
-        closed = self.masters.folders()
-        if not closed:
-            return self._opening
-        return cleaning.conform_master(read_master_file(self.masters.spark, *closed[max(closed)]))
-
     def master_before(self, as_of: datetime) -> DataFrame:
-        """The master as it stood before a snapshot, to compare again from there."""
+        """The adverts that were unsold just before a snapshot."""
         earlier = [snapshot for snapshot in self.comparisons.folders() if snapshot < as_of]
         return self._unsold_at(max(earlier)) if earlier else self._opening
 
     def compare(
-        self, cards: DataFrame, master: DataFrame, order: Sequence[str] = cleaning.SNAPSHOT_ORDER
+        self, cards: DataFrame, since: datetime, order: Sequence[str] = cleaning.SNAPSHOT_ORDER
     ) -> list[datetime]:
-        """Store the comparison of each snapshot in ``cards``, and list the accepted snapshots."""
-        compared = lifecycle.compare_snapshots(cards, master, order)
+        """Store the comparisons of the snapshots from ``since`` on, and list the accepted ones."""
+        cards = crawled_since(cards, since)
+        reopened = {snapshot for snapshot in self.comparisons.folders() if snapshot >= since}
+        if reopened and not reopened <= set(crawl_times(cleaning.keyed(cards))):
+            raise BadInput(f"comparing again from {since} needs the cards of all later snapshots")
+        compared = lifecycle.compare_snapshots(cards, self.master_before(since), order)
         return self.comparisons.write(compared, regroup=True)
 
-    def close(self, compared: Sequence[datetime]) -> None:
-        """Write the unsold adverts of the last compared snapshot as the next master."""
+    def write_master(self, compared: Sequence[datetime]) -> None:
+        """Export the unsold adverts of the last compared snapshot as the next master."""
         if compared:
-            self.masters.write(self._unsold_at(max(compared)))
+            self._masters.write(self._unsold_at(max(compared)))
 
     def _unsold_at(self, as_of: datetime) -> DataFrame:
         return lifecycle.unsold(self.comparisons.read([as_of]))
+
+
+class Intake:
+    """How many of each crawl's ``rows`` a load has taken in, which shows what has come since."""
+
+    def __init__(self, warehouse: Warehouse, name: str, rows: DataFrame):
+        self._offered = rows.groupBy("as_of").agg(F.count("*").alias("rows"))
+        self._taken = warehouse.table(f"intake/{name}", self._offered.schema)
+
+    def pending_since(self) -> datetime | None:
+        """A time from which on crawls are new or have grown; None if there is nothing to do."""
+        if not self._taken.exists():
+            return datetime.min
+        return self._offered.subtract(self._taken.read()).select(F.min("as_of")).first()[0]
+
+    def finish(self) -> None:
+        """Record the rows as taken in. This must be a load's last step."""
+        self._taken.replace(self._offered)
+
+
+def crawled_since(rows: DataFrame, since: datetime) -> DataFrame:
+    """The rows of the crawls from ``since`` on."""
+    return rows.where(F.col("as_of") >= moment(since))
+
+
+def crawl_times(rows: DataFrame) -> list[datetime]:
+    """The crawls that ``rows`` belong to, in order. There is about one a day."""
+    return sorted(row.as_of for row in rows.select("as_of").distinct().collect())

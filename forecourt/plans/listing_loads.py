@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from forecourt import schemas
 from forecourt.functions.numbers import advert_id
 from forecourt.operators import cleaning, lifecycle, pages
-from forecourt.plans.ledger import Ledger, opening_master, read_comparisons
+from forecourt.plans.ledger import Intake, Ledger, crawled_since, opening_master, read_comparisons
 from forecourt.session import together
 from forecourt.sources.database import Database, embedded_database
 from forecourt.sources.scratch import staged
@@ -88,18 +88,21 @@ def snapshot_diff(
 ) -> DataFrame:
     """Tell for each snapshot which adverts are new, still present or sold, and how long sales took.
 
-    Each comparison and the resulting master are stored. A later run into the same folder takes up
-    only the snapshots that came after that master.
+    Each comparison and the resulting master are stored. A later run into the same folder starts
+    at the earliest snapshot that is new or has gained late rows.
     """
     warehouse = Warehouse(spark, output_dir)
     ledger = Ledger(warehouse, opening_master(spark, data_dir, master_file))
-    cards = ledger.pending(read_table(spark, data_dir, "listing_snapshots"))
-    compared, _ = together(
-        spark,
-        partial(ledger.compare, cards, ledger.master()),
-        partial(quarantine_keyless_cards, warehouse, cards),
-    )
-    ledger.close(compared)
+    cards = read_table(spark, data_dir, "listing_snapshots")
+    intake = Intake(warehouse, "listing_snapshots", cards)
+    if since := intake.pending_since():
+        compared, _ = together(
+            spark,
+            partial(ledger.compare, cards, since),
+            partial(quarantine_keyless_cards, warehouse, crawled_since(cards, since)),
+        )
+        ledger.write_master(compared)
+        intake.finish()
     return ledger.comparisons.read()
 
 
@@ -107,7 +110,8 @@ def active_listings(spark: SparkSession, data_dir: str, output_dir: str | None =
     """List the adverts still on the market with their days on it, and export them as a master."""
     cards = read_table(spark, data_dir, "listing_snapshots")
     active = staged(lifecycle.active_listings(cards, opening_master(spark, data_dir)))
-    Warehouse(spark, output_dir).export("active_listings", active)
+    master = lifecycle.as_stored(active).select(schemas.LISTING.names)
+    Warehouse(spark, output_dir).export("active_listings", master)
     return active
 
 
@@ -144,7 +148,7 @@ def ingest_listing_pages(
     """Run the whole listing load on the stored result pages, and return the stored listings."""
     warehouse = Warehouse(spark, output_dir)
     start_listings_table(warehouse, data_dir)
-    result_pages = read_documents(spark, data_dir, "result_pages")
+    result_pages = read_table(spark, data_dir, "result_pages")
     load_listing_pages(warehouse, result_pages, opening_master(spark, data_dir, master_file))
     return warehouse.listings.read()
 
@@ -164,27 +168,37 @@ def database_listing_scan(
     """
     database = database or embedded_database(spark)
     table = table or f"listings_{uuid4().hex}"
-    database.write(read_listings(spark, data_dir), table)
+    listings = read_listings(spark, data_dir)
+    _, splits = together(
+        spark,
+        partial(database.write, on_all_cores(listings), table),
+        partial(database.even_splits, listings, "listing_id"),
+    )
     equal_to = {name: text for name, text in (("title", title), ("city", city)) if text is not None}
-    found = database.scan(spark, table, "listing_id", ANALYSIS_COLUMNS, ["date_posted"], equal_to)
+    found = database.scan(
+        spark, table, "listing_id", ANALYSIS_COLUMNS, ["date_posted"], equal_to, splits
+    )
     # An executor that is lost just after its commit has its rows written a second time.
     return found.distinct()
 
 
 def load_listing_pages(warehouse: Warehouse, result_pages: DataFrame, opening: DataFrame) -> None:
-    """Extract, land and compare the crawls that are later than the master, and store new adverts.
+    """Extract, land and compare the crawls that have not been loaded, and store new adverts.
 
     Cards with a bad id and crawls without a usable card are quarantined.
     """
-    ledger = Ledger(warehouse, opening)
-    pending = ledger.pending(result_pages)
-    cards = staged(pages.listing_cards(pending))
+    ledger, intake = Ledger(warehouse, opening), Intake(warehouse, "result_pages", result_pages)
+    since = intake.pending_since()
+    if since is None:
+        return
+    pending = crawled_since(result_pages, since)
+    cards = staged(pages.listing_cards(on_all_cores(pending)))
     usable = cleaning.keyed(cleaning.with_numeric_ids(cards))
     bad_ids = cards.where(advert_id(F.col("listing_id")).isNull())
     rejected = pending.select("as_of").distinct().subtract(usable.select("as_of").distinct())
     compared, *_ = together(
         warehouse.spark,
-        partial(ledger.compare, usable, ledger.master(), cleaning.PAGE_ORDER),
+        partial(ledger.compare, usable, since, cleaning.PAGE_ORDER),
         partial(warehouse.snapshot_files("page_cards", schemas.PAGE_CARD).write, cards),
         partial(warehouse.quarantine, "cards_with_bad_ids", bad_ids),
         partial(warehouse.quarantine, "rejected_crawls", rejected),
@@ -194,8 +208,9 @@ def load_listing_pages(warehouse: Warehouse, result_pages: DataFrame, opening: D
         warehouse.spark,
         partial(store_new_listings, warehouse, comparisons),
         partial(warehouse.snapshot_files("comparisons", schemas.COMPARISON).write, comparisons),
+        partial(ledger.write_master, compared),
     )
-    ledger.close(compared)
+    intake.finish()
 
 
 def start_listings_table(warehouse: Warehouse, data_dir: str) -> None:

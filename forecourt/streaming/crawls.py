@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt import schemas
-from forecourt.operators import cleaning, eligibility, lifecycle, pages
+from forecourt.operators import cleaning, lifecycle, pages
+from forecourt.operators.eligibility import PRICED, eligible
 from forecourt.operators.ranking import first_per_key
-from forecourt.plans.ledger import Ledger, opening_master
+from forecourt.operators.sell_time_model import CATEGORIES, NUMBERS
+from forecourt.plans.ledger import Ledger, crawl_times, opening_master
 from forecourt.plans.listing_loads import quarantine_keyless_cards
 from forecourt.plans.sell_time import model_warehouse, saved_predictor
 from forecourt.schemas import BIGINT, DOUBLE, TEXT, TIME, schema
@@ -62,10 +64,10 @@ def incremental_listings(
         cards = arrived.read(as_of for as_of in arrived.folders() if as_of >= since)
         compared, _ = together(
             spark,
-            partial(ledger.compare, cards, ledger.master_before(since)),
+            partial(ledger.compare, cards, since),
             partial(quarantine_keyless_cards, warehouse, arrived.read(touched)),
         )
-        ledger.close(compared)
+        ledger.write_master(compared)
 
     stream = read_stream(spark, data_dir, "listing_snapshots", files_per_batch)
     catch_up(stream, warehouse, "incremental_listings", store)
@@ -122,10 +124,10 @@ def stream_sell_time_scores(
     key = ["as_of", "row_no"]
 
     def store(batch: DataFrame, label: str) -> None:
-        scored = scores.read(row.as_of for row in batch.select("as_of").distinct().collect())
-        fresh = cleaning.keyed(batch).dropDuplicates(key).join(scored, key, "left_anti")
-        priced = eligibility.eligible(cleaning.typed_cards(fresh), eligibility.PRICED)
-        scores.write(predict(priced), label, regroup=True)
+        scored = scores.read(crawl_times(batch))
+        priced = eligible(cleaning.typed_cards(cleaning.keyed(batch)), PRICED)
+        cards = priced.select(*key, "listing_id", *NUMBERS, *CATEGORIES).distinct()
+        scores.write(predict(cards.join(scored, key, "left_anti")), label, regroup=True)
 
     stream = read_stream(spark, data_dir, "listing_snapshots", files_per_batch)
     catch_up(stream, warehouse, "sell_time_scores", store)

@@ -20,7 +20,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(scratch / "shared"),
             # The tests run many tiny jobs, for which the JVM's optimising compiler never pays off.
             "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
                 f"-Dderby.stream.error.file={scratch / 'derby.log'}"
             ),
             # A zone with summer time shows up any step that is not free of the session's zone.

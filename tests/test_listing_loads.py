@@ -76,15 +76,24 @@ def test_a_keyless_snapshot_sells_nothing_and_a_missing_master_is_empty(spark, t
     assert rejected == {may(1): False, may(2): True}
 
 
-def test_comparing_in_instalments_equals_comparing_day_by_day(spark, rough, tmp_path):
+def test_instalments_with_late_rows_equal_comparing_day_by_day(spark, rough, tmp_path):
     cards, master = records(rough, "listing_snapshots"), records(rough, "listing_master")
     deliver(tmp_path, "listing_master", master)
-    for year in (2024, 2025, 2026):
-        deliver(tmp_path, "listing_snapshots", [c for c in cards if c["as_of"].year == year])
+    december, january = ([c for c in cards if c["as_of"].year == year] for year in (2024, 2025))
+    for instalment in (december, january[3:], january[:3], []):
+        deliver(tmp_path, "listing_snapshots", instalment)
         compared = listing_loads.snapshot_diff(spark, tmp_path, tmp_path)
     assert_same_rows(compared, map(dict.values, brute_force.comparisons(cards, master)))
 
 
+def test_an_earlier_snapshot_is_refused_without_the_later_ones(spark, tmp_path):
+    deliver(tmp_path / "later", "listing_snapshots", snapshot(2, 1))
+    deliver(tmp_path / "earlier", "listing_snapshots", snapshot(1, 1))
+    listing_loads.snapshot_diff(spark, tmp_path / "later", tmp_path)
+    with pytest.raises(BadInput, match="all later snapshots"):
+        listing_loads.snapshot_diff(spark, tmp_path / "earlier", tmp_path)
+
+
 @pytest.mark.parametrize(
     ("job", "name"),
     [
