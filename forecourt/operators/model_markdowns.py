@@ -1,4 +1,4 @@
-"""Markdowns judged by the sell-time model. All repriced copies are scored in one pass."""
+"""Markdowns rated by the sell-time model. All repriced copies are scored in one pass."""
 
 from collections.abc import Callable, Sequence
 

@@ -52,7 +52,7 @@ def monthly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def combo_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the pairs of city and model that have enough listings to judge demand."""
+    """Count the pairs of city and model that have enough listings to gauge demand."""
     return inventory.combo_coverage(read_listings(spark, data_dir))
 
 

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,12 +15,15 @@ def shared_folder(spark: SparkSession) -> str:
     Only a session on a single machine may leave it unset, and then gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not folder and not context.master.startswith("local"):
-        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    if folder := spark.conf.get(SHARED_FOLDER_SETTING, None):
+        if urlsplit(folder).path not in (context.getCheckpointDir() or ""):
+            context.setCheckpointDir(folder)
+        return folder.rstrip("/")
     if not context.getCheckpointDir():
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="forecourt-"))
-    return (folder or context.getCheckpointDir()).rstrip("/")
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="forecourt-"))
+    return context.getCheckpointDir()
 
 
 def application_folder(spark: SparkSession) -> str:

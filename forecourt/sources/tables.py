@@ -42,9 +42,14 @@ def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def on_all_cores(scan: DataFrame, *keys: str) -> DataFrame:
-    """Spread a scan that has too few splits to occupy the cluster. A large one is not shuffled."""
+    """Spread a scan that has too few splits to occupy the cluster. A large one is not shuffled.
+
+    Rows with equal ``keys`` stay together, unless there are too many of them for one task.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *keys) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    if 2 * scan.rdd.getNumPartitions() > cores:
+        return scan
+    return scan.hint("rebalance", *keys) if keys else scan.repartition(cores)
 
 
 def require_columns(found: list[str], needed: Iterable[str], source: str) -> None:

@@ -1,11 +1,11 @@
 """Building small input tables, and comparing results."""
 
 import csv
-import io
 import itertools
 import math
-from collections.abc import Iterable
-from contextlib import contextmanager, redirect_stdout
+from collections.abc import Callable, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 from unittest.mock import patch
@@ -110,9 +110,8 @@ def assert_same_rows(actual, expected) -> None:
 
 def plan_of(result: DataFrame) -> str:
     """The physical plan; after the result has been collected, as it was carried out."""
-    with redirect_stdout(io.StringIO()) as printed:
-        result.explain("formatted")
-    return printed.getvalue()
+    explain = result.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(result._jdf.queryExecution(), "formatted")
 
 
 def exported(spark: SparkSession, output_dir: Path, name: str) -> list[dict]:
@@ -147,6 +146,17 @@ def stopping_before_publishing(folder: str, times_passed: int = 0):
         yield
 
 
+def run_side_by_side(request: pytest.FixtureRequest, check: Callable) -> dict[object, Future]:
+    """Run ``check`` for the ``case`` of every selected test that uses the requesting fixture.
+
+    A small Spark job mostly waits, so several at a time take hardly longer than one.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    cases = [test.callspec.params["case"] for test in tests]
+    with ThreadPoolExecutor(4) as pool:
+        return {case: pool.submit(check, case) for case in cases}
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value + 0.0:.6e}" for value in row if isinstance(value, float)]

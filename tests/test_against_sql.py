@@ -3,25 +3,39 @@
 import re
 from importlib import import_module
 from importlib.util import find_spec
+from itertools import product
 
 import pytest
 
 from forecourt.jobs import all_jobs
-from tests.support import assert_same_rows, plan_of, run_sql
+from tests.support import assert_same_rows, plan_of, run_side_by_side, run_sql
 
+JOBS = all_jobs()
 
-def sql_beside(job) -> str | None:
-    module = f"{job.__module__}_sql"
-    return getattr(import_module(module), job.__name__.upper(), None) if find_spec(module) else None
 
+def sql_beside(name: str) -> str | None:
+    module = f"{JOBS[name].__module__}_sql"
+    return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
 
-@pytest.mark.parametrize("job", list(filter(sql_beside, all_jobs().values())))
-def test_job_equals_its_sql(spark, data_dir, job):
-    expected = run_sql(data_dir, sql_beside(job))
-    result = job(spark, data_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
-    actual = result.toArrow()
-    assert actual.schema.names == expected.schema.names
-    assert actual.schema.types == expected.schema.types
-    assert expected.num_rows
-    assert_same_rows(actual, expected)
+
+@pytest.fixture(scope="module")
+def sql_checks(request, spark, medium, rough):
+    def check(case: tuple[str, str]) -> None:
+        name, tables = case
+        data_dir = rough if tables == "rough" else medium
+        result, expected = JOBS[name](spark, data_dir), run_sql(data_dir, sql_beside(name))
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+        actual = result.toArrow()
+        assert actual.schema.names == expected.schema.names
+        assert actual.schema.types == expected.schema.types
+        assert expected.num_rows
+        assert_same_rows(actual, expected)
+
+    return run_side_by_side(request, check)
+
+
+@pytest.mark.parametrize(
+    "case", list(product(filter(sql_beside, JOBS), ["medium", "rough"])), ids="-".join
+)
+def test_job_equals_its_sql(sql_checks, case):
+    sql_checks[case].result()

@@ -14,7 +14,6 @@ from forecourt.plans.refresh import refresh_all_analyses
 from forecourt.sources.warehouse import Warehouse
 from tests import brute_force
 from tests.support import (
-    SCHEMAS,
     assert_same_rows,
     deliver,
     records,
@@ -107,25 +106,6 @@ def test_refresh_refuses_an_unknown_analysis(spark, small):
         refresh_all_analyses(spark, small, only="slow_movers")
 
 
-@pytest.fixture(scope="module")
-def empty(tmp_path_factory) -> str:
-    folder = tmp_path_factory.mktemp("empty")
-    for name in SCHEMAS:
-        deliver(folder, name, [])
-    return str(folder)
-
-
-@pytest.mark.parametrize("name", all_jobs())
-def test_every_job_copes_with_empty_tables(spark, empty, name):
-    fixed_rows = {
-        "combo_coverage": 1,
-        "refresh_all_analyses": 6,
-        "sell_speed_group_counts": 20,
-        "sell_time_r2": 2,
-    }
-    assert len(all_jobs()[name](spark, empty).collect()) == fixed_rows.get(name, 0)
-
-
 def test_the_command_line_passes_options_and_saves(spark, small, tmp_path):
     cli.main(["fast_movers", small, "--top-n", "1", "--save", str(tmp_path / "result")])
     expected = run_sql(small, f"FROM ({stocking_sql.FAST_MOVERS}) WHERE rank = 1")

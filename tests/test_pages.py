@@ -48,6 +48,7 @@ def test_markup_in_its_odd_forms(spark):
         "<p class=a>out<p class=a>in</p></p>": ["out|in", "in"],
         "<p class=a>never closed <!-- nor this": ["never closed"],
         "<i>" * 20_000 + "<p class=a>deep</p>": ["deep"],
+        f"<p class=a>&#{'9' * 5_000};</p>": [f"&#{'9' * 5_000};"],
         "": [],
         None: [],
     }
