@@ -49,5 +49,4 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
         and function.__module__ == module.__name__
         and not name.startswith("_")
         and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-        and inspect.signature(function).return_annotation is DataFrame
     }

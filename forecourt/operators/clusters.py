@@ -68,14 +68,13 @@ class FeatureSpace:
             F.count("*").alias("weight"), F.sum("price").alias("price_total")
         )
         points = checkpointed(grouped)
-        statistics = listings.groupBy().agg(F.count("*"), *map(_mean_and_deviation, numbers))
-        (_, *scales), point_count, layout = together(
+        scores = [f"{name}_z" for name in numbers]
+        point_count, scales, layout = together(
             listings.sparkSession,
-            statistics.first,
             points.count,
-            partial(VectorLayout.learn, points, [f"{name}_z" for name in numbers], texts, True),
+            partial(_means_and_deviations, listings, numbers),
+            partial(VectorLayout.learn, points, scores, texts, drop_first=True),
         )
-        scales = {name: tuple(scale) for name, scale in zip(numbers, scales)}
         return cls(numbers + texts, points, point_count, scales, layout)
 
     def encode(self, rows: DataFrame) -> DataFrame:
@@ -184,10 +183,13 @@ def sample_listings(listings: DataFrame, size: int = 5, seed: int = SEED) -> Dat
     return listings.orderBy(draw, "listing_id").limit(size)
 
 
-def _mean_and_deviation(name: str) -> Column:
-    """A constant is its own mean, which a floating-point sum need not give back."""
-    mean = F.when(F.min(name) == F.max(name), F.min(name)).otherwise(F.avg(name))
-    return F.array(mean, F.stddev_pop(name))
+def _means_and_deviations(rows: DataFrame, names: Sequence[str]) -> dict[str, tuple[float, float]]:
+    def scale(name: str) -> Column:
+        # A constant is its own mean, which a floating-point sum need not give back.
+        mean = F.when(F.min(name) == F.max(name), F.min(name)).otherwise(F.avg(name))
+        return F.struct(mean, F.stddev_pop(name)).alias(name)
+
+    return rows.select(*map(scale, names)).first().asDict() if names else {}
 
 
 def _best_fits(space: FeatureSpace, counts: Sequence[int], seed: int) -> list[_Fit]:

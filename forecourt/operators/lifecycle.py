@@ -10,13 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from forecourt.functions.dates import days_between
+from forecourt.functions.dates import days_between, posted_at
 from forecourt.functions.text import city_name
 from forecourt.operators import eligibility
 from forecourt.operators.cleaning import SNAPSHOT_ORDER, clean_snapshots, keyed, keyless
 from forecourt.operators.joins import look_up
 from forecourt.operators.ranking import first_per_key
-from forecourt.schemas import ADVERT, COMPARISON, LISTING, STORED_LISTING
+from forecourt.schemas import ADVERT, COMPARISON, LISTING
 from forecourt.sources.scratch import staged
 
 NEW, PRESENT, SOLD = "new", "present", "sold"
@@ -68,6 +68,11 @@ def snapshot_calendar(cards: DataFrame) -> DataFrame:
     )
 
 
+def seen_just_before() -> Column:
+    """Whether a sighting with a ``snapshot_no`` has one of its advert directly before it."""
+    return F.lag("snapshot_no").over(_by_advert()).eqNullSafe(F.col("snapshot_no") - 1)
+
+
 def set_aside_cards(cards: DataFrame) -> DataFrame:
     """The cards without an id. ``snapshot_rejected`` says that their snapshot has no other."""
     verdicts = cards.groupBy("as_of").agg((F.count("listing_id") == 0).alias("snapshot_rejected"))
@@ -123,44 +128,6 @@ def observed_sales(comparisons: DataFrame) -> DataFrame:
     return latest_states(comparisons).where(is_sale)
 
 
-def first_storable_states(comparisons: DataFrame) -> DataFrame:
-    """Each advert's earliest row that has a posting date, in the shape of the stored table."""
-    dated = comparisons.where(F.col("date_posted").isNotNull())
-    first = first_per_key(dated, ["listing_id"], ["as_of"])
-    return as_stored(first.withColumnRenamed("as_of", "added_at"))
-
-
-def as_stored(listings: DataFrame) -> DataFrame:
-    """Listings in the shape of the stored table, with null for the columns that they lack."""
-    lacking = [field for field in STORED_LISTING if field.name not in listings.columns]
-    nulls = {field.name: F.lit(None).cast(field.dataType) for field in lacking}
-    return listings.withColumns(nulls).select(STORED_LISTING.names)
-
-
-def merge_latest_states(stored: DataFrame, comparisons: DataFrame) -> DataFrame:
-    """Bring the stored table up to each advert's latest state, unless that has no posting date.
-
-    A stored advert takes all of the state's values, even null ones, and keeps its cost and the
-    time at which it was added. ``merge_action`` is "updated", "inserted" or "kept".
-    """
-    values = LISTING.names[1:]
-    states = (
-        latest_states(comparisons)
-        .where(F.col("date_posted").isNotNull())
-        .select("listing_id", F.struct("as_of", *values).alias("state"))
-    )
-    state, is_new = F.col("state"), F.col("is_stored").isNull()
-    merged = {name: F.when(state.isNull(), F.col(name)).otherwise(state[name]) for name in values}
-    added_at = F.when(is_new, state["as_of"]).otherwise(F.col("added_at"))
-    action = F.when(state.isNull(), "kept").when(is_new, "inserted").otherwise("updated")
-    return (
-        stored.withColumn("is_stored", F.lit(True))
-        .join(states, "listing_id", "full")
-        .withColumns(merged | {"added_at": added_at, "merge_action": action})
-        .select(*STORED_LISTING.names, "merge_action")
-    )
-
-
 def market_flow_by_city(comparisons: DataFrame) -> DataFrame:
     """Inflow, standing stock and sales per snapshot and city."""
     counts = [
@@ -213,74 +180,21 @@ def price_changes(cards: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_health(cards: DataFrame, crawl_runs: DataFrame) -> DataFrame:
-    """Audit each crawl: its verdict, its counts, and the share of adverts that vanished with it.
-
-    A card is late if it landed after the next crawl began. A high ``vanished_share`` marks a crawl
-    that was cut short.
-    """
-    crawls = cards.select("as_of").unionByName(crawl_runs.select("as_of")).distinct()
-    in_order = Window.orderBy("as_of")
-    calendar = staged(crawls.withColumn("next_as_of", F.lead("as_of").over(in_order)))
-
-    # A card's copies are counted within each task first, however many there are.
-    copies = cards.groupBy("as_of", "row_no", "listing_id", "landed_at").count()
-    per_advert = (
-        look_up(copies, calendar, ["as_of"])
-        .groupBy("as_of", "listing_id")
-        .agg(
-            F.sum("count").alias("rows_landed"),
-            F.count("*").alias("cards"),
-            F.count_if(F.col("landed_at") > F.col("next_as_of")).alias("late_cards"),
-        )
-    )
-    sightings = look_up(per_advert, snapshot_calendar(cards), ["as_of"])
-    has_id = F.col("listing_id").isNotNull()
-    counts = (
-        sightings.withColumn("carried_over", has_id & _seen_just_before())
-        .groupBy("as_of")
-        .agg(
-            F.sum("rows_landed").alias("rows_landed"),
-            F.sum("cards").alias("cards"),
-            F.sum(F.when(~has_id, F.col("cards"))).alias("keyless_cards"),
-            F.count("listing_id").alias("listings"),
-            F.sum("late_cards").alias("late_cards"),
-            F.count_if("carried_over").alias("carried_over"),
-        )
-    )
-
-    accepted = F.col("listings") > 0
-    verdict = F.when(accepted, "accepted").when(F.col("cards") > 0, "keyless").otherwise("empty")
-    before = F.last(F.when(accepted, F.col("listings")), ignorenulls=True).over(
-        in_order.rowsBetween(Window.unboundedPreceding, -1)
-    )
-    return (
-        calendar.join(counts, "as_of", "left")
-        .fillna(0)
-        .select(
-            "as_of",
-            verdict.alias("verdict"),
-            "rows_landed",
-            "cards",
-            "keyless_cards",
-            "listings",
-            "late_cards",
-            F.when(accepted, (before - F.col("carried_over")) / before).alias("vanished_share"),
-        )
-    )
-
-
 def _dated_history(adverts: DataFrame, master: DataFrame, calendar: DataFrame) -> DataFrame:
     """The master's rows and all sightings, each with its status and its place in the calendar.
 
-    A sighting takes the posting date, even a null one, with which its unbroken run began.
+    A sighting takes the posting date, even a null one, with which its unbroken run began. So the
+    age has to be read only on the few cards that begin a run.
     """
-    both = adverts.unionByName(master.select(ADVERT.names), allowMissingColumns=True)
-    began_run = F.when(F.col("status") == NEW, F.struct("date_posted"))
+    undated = adverts.drop("date_posted")
+    both = undated.unionByName(master.select(ADVERT.names), allowMissingColumns=True)
+    shown = posted_at(F.col("last_updated"), F.col("as_of"))
+    own_date = F.when(F.col("as_of").isNull(), F.col("date_posted")).otherwise(shown)
+    began_run = F.when(F.col("status") == NEW, F.struct(own_date.alias("date_posted")))
     so_far = _by_advert().rowsBetween(Window.unboundedPreceding, 0)
     return (
         look_up(both, calendar, ["as_of"], "inner")
-        .withColumn("status", F.when(_seen_just_before(), PRESENT).otherwise(NEW))
+        .withColumn("status", F.when(seen_just_before(), PRESENT).otherwise(NEW))
         .withColumn("date_posted", F.last(began_run, ignorenulls=True).over(so_far)["date_posted"])
     )
 
@@ -289,9 +203,5 @@ def _by_advert() -> WindowSpec:
     return Window.partitionBy("listing_id").orderBy("snapshot_no")
 
 
-def _seen_just_before() -> Column:
-    return F.lag("snapshot_no").over(_by_advert()).eqNullSafe(F.col("snapshot_no") - 1)
-
-
 def _days_until(time: Column) -> Column:
     return days_between(F.col("date_posted"), time)

@@ -156,7 +156,7 @@ class _Tasks:
         """The recorded outcomes of the runs. Training on earlier runs has been superseded."""
         recorded = reduce(DataFrame.unionByName, [table.read() for table in self.logs.values()])
         current = recorded.where((F.col("task") != "train") | self.is_last_run)
-        return current.join(self.runs, "as_of", "left_semi")
+        return current.join(self.runs, "as_of", "left_semi").orderBy("as_of", "task")
 
     def _pending(self, task: str) -> DataFrame:
         return self.runs.join(self.logs[task].read(), "as_of", "left_anti")

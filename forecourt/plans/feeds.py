@@ -10,8 +10,8 @@ from forecourt.operators.joins import look_up
 from forecourt.session import together
 from forecourt.sources.csv_files import read_archive_file
 from forecourt.sources.scratch import staged
-from forecourt.sources.tables import read_documents, read_listings, read_table
-from forecourt.sources.warehouse import Warehouse
+from forecourt.sources.tables import read_documents, read_table
+from forecourt.sources.warehouse import Warehouse, read_listings
 
 
 def fuel_quotes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.operators import forecast, market
 from forecourt.operators.forecast import HORIZON_WEEKS
-from forecourt.sources.tables import read_listings
+from forecourt.sources.warehouse import read_listings
 
 
 def weekly_market(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from forecourt import schemas
 from forecourt.functions.numbers import advert_id
-from forecourt.operators import cleaning, lifecycle, pages
+from forecourt.operators import cleaning, lifecycle, pages, storing
 from forecourt.plans.ledger import Intake, Ledger, crawled_since, opening_master, read_comparisons
 from forecourt.session import together
 from forecourt.sources.database import Database, embedded_database
 from forecourt.sources.scratch import staged
-from forecourt.sources.tables import on_all_cores, read_documents, read_listings, read_table
-from forecourt.sources.warehouse import Warehouse
+from forecourt.sources.tables import on_all_cores, read_documents, read_table
+from forecourt.sources.warehouse import Warehouse, read_listings
 
 # What the analyses read of a listing.
 ANALYSIS_COLUMNS = (
@@ -110,7 +110,7 @@ def active_listings(spark: SparkSession, data_dir: str, output_dir: str | None =
     """List the adverts still on the market with their days on it, and export them as a master."""
     cards = read_table(spark, data_dir, "listing_snapshots")
     active = staged(lifecycle.active_listings(cards, opening_master(spark, data_dir)))
-    master = lifecycle.as_stored(active).select(schemas.LISTING.names)
+    master = storing.as_stored(active).select(schemas.LISTING.names)
     Warehouse(spark, output_dir).export("active_listings", master)
     return active
 
@@ -134,8 +134,8 @@ def upsert_listing_status(
 ) -> DataFrame:
     """Merge each advert's latest state into the stored listings, so that analyses see its sale."""
     warehouse = Warehouse(spark, output_dir)
-    stored = lifecycle.as_stored(current_listings(warehouse, data_dir))
-    merged = lifecycle.merge_latest_states(stored, read_comparisons(spark, data_dir))
+    stored = storing.as_stored(current_listings(warehouse, data_dir))
+    merged = storing.merge_latest_states(stored, read_comparisons(spark, data_dir))
     return warehouse.publish("listings", merged).drop("added_at")
 
 
@@ -215,7 +215,7 @@ def load_listing_pages(warehouse: Warehouse, result_pages: DataFrame, opening: D
 
 def start_listings_table(warehouse: Warehouse, data_dir: str) -> None:
     """Create the stored listings as a copy of ``used_cars``, unless they exist."""
-    warehouse.listings.create(lifecycle.as_stored(read_listings(warehouse.spark, data_dir)))
+    warehouse.listings.create(storing.as_stored(read_listings(warehouse.spark, data_dir)))
 
 
 def current_listings(warehouse: Warehouse, data_dir: str) -> DataFrame:
@@ -227,7 +227,7 @@ def current_listings(warehouse: Warehouse, data_dir: str) -> DataFrame:
 
 def store_new_listings(warehouse: Warehouse, comparisons: DataFrame) -> None:
     """Insert each unknown advert's first dated row. The stored listings must exist."""
-    offered = lifecycle.first_storable_states(comparisons)
+    offered = storing.first_storable_states(comparisons)
     warehouse.listings.insert_if_absent(offered, ["listing_id"])
 
 

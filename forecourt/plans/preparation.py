@@ -8,7 +8,7 @@ from forecourt.functions.numbers import finite
 from forecourt.functions.text import city_name
 from forecourt.operators import eligibility, market
 from forecourt.operators.eligibility import eligible, filled_sell_time
-from forecourt.sources.tables import read_listings
+from forecourt.sources.warehouse import read_listings
 
 
 def valid_listings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt.operators import markdowns, market, sensitivity
 from forecourt.operators.markdowns import CURVE_MARKDOWNS, TARGET_DAYS
 from forecourt.sources.scratch import staged
-from forecourt.sources.tables import read_listings
-from forecourt.sources.warehouse import Warehouse
+from forecourt.sources.warehouse import Warehouse, read_listings
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

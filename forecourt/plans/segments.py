@@ -9,8 +9,7 @@ from forecourt.operators import clusters, eligibility
 from forecourt.operators.clusters import ALL_FEATURES, NUMBERS, SEGMENT_LABELS
 from forecourt.operators.eligibility import PRICE_FLOOR
 from forecourt.sources.scratch import staged
-from forecourt.sources.tables import read_listings
-from forecourt.sources.warehouse import Warehouse
+from forecourt.sources.warehouse import Warehouse, read_listings
 
 
 def cluster_features(

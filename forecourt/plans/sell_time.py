@@ -4,7 +4,6 @@ The model is saved under ``output_dir``. Without one, the jobs of a Spark applic
 saved model for as long as the listings' files stay the same.
 """
 
-import hashlib
 import logging
 from collections.abc import Sequence
 
@@ -18,10 +17,9 @@ from forecourt.operators.model_markdowns import DEFAULT_COST, MODEL_MARKDOWNS, P
 from forecourt.operators.sell_time_model import SellTimeModel
 from forecourt.plans.ledger import read_comparisons
 from forecourt.session import together
-from forecourt.sources import files
 from forecourt.sources.scratch import application_folder
-from forecourt.sources.tables import on_all_cores, read_listings, table_path
-from forecourt.sources.warehouse import Warehouse
+from forecourt.sources.tables import on_all_cores
+from forecourt.sources.warehouse import Warehouse, read_listings
 
 log = logging.getLogger(__name__)
 
@@ -47,7 +45,7 @@ def train_sell_time_model(
 ) -> DataFrame:
     """Train, test and save the sell-time model, and give its prediction for each listing used."""
     listings = read_listings(spark, data_dir)
-    predict = retrain(model_warehouse(spark, data_dir, output_dir), listings)
+    predict = retrain(model_warehouse(listings, output_dir), listings)
     scored = predict(sell_time_model.train_test_split(on_all_cores(listings)))
     return scored.select("listing_id", "is_test", "time_to_sell", "predicted_days")
 
@@ -64,7 +62,7 @@ def sell_time_drift(spark: SparkSession, data_dir: str, output_dir: str | None =
     Adverts that were stored with a time to sell are left out, as the model may have learned them.
     """
     listings = read_listings(spark, data_dir)
-    predict = saved_predictor(model_warehouse(spark, data_dir, output_dir), listings)
+    predict = saved_predictor(model_warehouse(listings, output_dir), listings)
     sales = lifecycle.observed_sales(read_comparisons(spark, data_dir))
     learned = eligible(listings, eligibility.TRAINING).select("listing_id")
     unseen = eligible(sales, eligibility.PRICED).join(learned, "listing_id", "left_anti")
@@ -147,20 +145,22 @@ def saved_predictor(warehouse: Warehouse, listings: DataFrame) -> Predictor:
     return SellTimeModel.load(warehouse.spark, saved[-1].path).predict
 
 
-def model_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None) -> Warehouse:
-    """Where the model for the listings in ``data_dir`` is saved."""
+def model_warehouse(listings: DataFrame, output_dir: str | None) -> Warehouse:
+    """Where the model is saved: in ``output_dir``, or under a name for the listings' files."""
+    spark = listings.sparkSession
     if output_dir:
         return Warehouse(spark, output_dir)
-    path = table_path(data_dir, "used_cars")
-    state = hashlib.sha256(repr((path, files.size_and_time(spark, path))).encode()).hexdigest()
-    return Warehouse(spark, f"{application_folder(spark)}/model-{state[:32]}")
+    facts = [f"_metadata.file_{fact}" for fact in ("path", "size", "modification_time")]
+    files = listings.select(F.xxhash64(*facts).alias("file")).distinct()
+    fingerprint = files.select(F.hex(F.bit_xor("file"))).first()[0]
+    return Warehouse(spark, f"{application_folder(spark)}/model-{fingerprint}")
 
 
 def _listings_and_predictor(
     spark: SparkSession, data_dir: str, output_dir: str | None
 ) -> tuple[DataFrame, Predictor]:
     listings = read_listings(spark, data_dir)
-    predict = saved_predictor(model_warehouse(spark, data_dir, output_dir), listings)
+    predict = saved_predictor(model_warehouse(listings, output_dir), listings)
     return on_all_cores(listings), predict
 
 

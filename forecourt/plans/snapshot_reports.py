@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.operators import cleaning, lifecycle, market, sell_speed
+from forecourt.operators import cleaning, crawl_health, lifecycle, market, sell_speed
 from forecourt.plans.ledger import read_comparisons
 from forecourt.sources.tables import read_table
 
@@ -10,7 +10,7 @@ from forecourt.sources.tables import read_table
 def snapshot_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit every crawl, since an empty, keyless, late or cut-short one makes false sales."""
     crawl_runs = read_table(spark, data_dir, "crawl_runs")
-    return lifecycle.snapshot_health(_cards(spark, data_dir), crawl_runs)
+    return crawl_health.snapshot_health(_cards(spark, data_dir), crawl_runs)
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from forecourt.operators import inventory, sell_speed
 from forecourt.operators.sell_speed import TOP_MOVERS
-from forecourt.sources.tables import read_listings
+from forecourt.sources.warehouse import read_listings
 
 
 def monthly_sell_speed(

@@ -21,13 +21,6 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
-def size_and_time(spark: SparkSession, path: str) -> tuple[int, int]:
-    """The bytes in a file or folder, and when it was last changed."""
-    file_system, location = _locate(spark, path)
-    size = file_system.getContentSummary(location).getLength()
-    return size, file_system.getFileStatus(location).getModificationTime()
-
-
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

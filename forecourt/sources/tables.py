@@ -31,11 +31,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str, optional: bool = F
     return table
 
 
-def read_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored listings, which every analysis starts from."""
-    return read_table(spark, data_dir, "used_cars")
-
-
 def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table of pages or files, whose rows are costly to work through."""
     return on_all_cores(read_table(spark, data_dir, name))

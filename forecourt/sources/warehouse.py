@@ -7,9 +7,11 @@ from pyspark.sql.types import StructType
 
 from forecourt import schemas
 from forecourt.errors import MissingTable
+from forecourt.sources import files
 from forecourt.sources.csv_files import write_csv
 from forecourt.sources.scratch import new_folder
 from forecourt.sources.stored import PeriodLog, PeriodTable, SnapshotFiles, StoredTable
+from forecourt.sources.tables import read_table, table_path
 from forecourt.sources.versions import VersionedFolder
 
 
@@ -81,3 +83,14 @@ class Warehouse:
             PeriodTable(self.spark, path, rows.schema).write(rows, regroup=True)
         else:
             StoredTable(self.spark, path, rows.schema).replace(rows)
+
+
+def read_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listings that every analysis starts from.
+
+    They are the ``used_cars`` of an input folder, or what the loads stored in an output folder.
+    """
+    stored = Warehouse(spark, data_dir).listings
+    if not files.exists(spark, table_path(data_dir, "used_cars")) and stored.exists():
+        return stored.read()
+    return read_table(spark, data_dir, "used_cars")

@@ -16,8 +16,8 @@ from forecourt.plans.sell_time import model_warehouse, saved_predictor
 from forecourt.schemas import BIGINT, DOUBLE, TEXT, TIME, schema
 from forecourt.session import together
 from forecourt.sources.scratch import staged
-from forecourt.sources.tables import on_all_cores, read_listings
-from forecourt.sources.warehouse import Warehouse
+from forecourt.sources.tables import on_all_cores
+from forecourt.sources.warehouse import Warehouse, read_listings
 from forecourt.streaming.runner import FILES_PER_BATCH, catch_up, read_stream
 
 CRAWL_ACCOUNT = schema(
@@ -119,7 +119,7 @@ def stream_sell_time_scores(
     """
     warehouse = Warehouse(spark, output_dir)
     listings = read_listings(spark, data_dir)
-    predict = saved_predictor(model_warehouse(spark, data_dir, output_dir), listings)
+    predict = saved_predictor(model_warehouse(listings, output_dir), listings)
     scores = warehouse.period_log("sell_time_scores", SCORE)
     key = ["as_of", "row_no"]
 

@@ -6,7 +6,7 @@ import pytest
 
 from forecourt.operators import clusters, eligibility
 from forecourt.plans import segments
-from forecourt.sources.tables import read_listings
+from forecourt.sources.warehouse import read_listings
 from tests.support import exported, listings, tuples
 
 

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from forecourt.errors import BadInput, MissingTable
-from forecourt.plans import listing_loads
+from forecourt.plans import listing_loads, stocking
 from forecourt.plans.ledger import opening_master, read_comparisons
 from forecourt.schemas import ADVERT, COMPARISON
 from forecourt.sources.warehouse import Warehouse
@@ -181,6 +181,14 @@ def test_inserting_keeps_the_original_rows_and_is_repeatable(spark, small, tmp_p
     assert_same_rows(original, map(dict.values, records(small, "used_cars")))
 
 
+def test_analyses_can_read_the_listings_of_an_output_folder(spark, tmp_path):
+    deliver(tmp_path, "used_cars", [])
+    deliver(tmp_path, "listing_snapshots", snapshot(1, 1, title="Alto") + snapshot(5, 2))
+    listing_loads.upsert_listing_status(spark, tmp_path, tmp_path / "out")
+    fastest = stocking.fast_movers(spark, tmp_path / "out")
+    assert tuples(fastest) == [(may(1).date(), "Alto", 4, 1, 1)]
+
+
 def test_a_stopped_merge_leaves_the_earlier_table(spark, small, tmp_path):
     merged = listing_loads.upsert_listing_status(spark, small, tmp_path).drop("merge_action")
     with stopping_before_publishing("tables/listings"):

@@ -8,8 +8,8 @@ import pytest
 from forecourt.operators import cleaning, eligibility
 from forecourt.plans.sell_time import saved_predictor
 from forecourt.schemas import PAGE_CARD
-from forecourt.sources.tables import read_listings, read_table
-from forecourt.sources.warehouse import Warehouse
+from forecourt.sources.tables import read_table
+from forecourt.sources.warehouse import Warehouse, read_listings
 from forecourt.streaming import crawls, crawls_sql, market, market_sql
 from tests import brute_force
 from tests.support import (
