@@ -29,6 +29,7 @@ TEST_SHARE = 0.2
 TREES = 100
 DEPTH = 8
 MIN_ROWS_PER_LEAF = 5
+HISTOGRAM_MB_PER_TASK = 32
 
 # A category counts as if it had this many more listings of average speed, which tames rare ones.
 CATEGORY_PRIOR = 50
@@ -91,6 +92,7 @@ class SellTimeModel:
             minInstancesPerNode=MIN_ROWS_PER_LEAF,
             featureSubsetStrategy="all",
             cacheNodeIds=True,
+            maxMemoryInMB=HISTOGRAM_MB_PER_TASK,
             seed=seed,
         )
 

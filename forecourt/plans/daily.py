@@ -17,7 +17,7 @@ from forecourt.plans.ledger import Ledger, crawl_times, crawled_since, opening_m
 from forecourt.plans.sell_time import retrain
 from forecourt.schemas import BIGINT, TEXT, TIME, schema
 from forecourt.session import together
-from forecourt.sources.tables import read_documents, read_table
+from forecourt.sources.tables import on_all_cores, read_table
 from forecourt.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -165,8 +165,8 @@ class _Tasks:
         return self.runs.where(F.col("as_of") == moment(as_of))
 
     def _fetched(self, name: str, as_of: datetime) -> DataFrame:
-        documents = read_documents(self.spark, self.data_dir, name)
-        return documents.where(F.col("fetched_at") <= moment(as_of))
+        downloads = read_table(self.spark, self.data_dir, name)
+        return on_all_cores(downloads.where(F.col("fetched_at") <= moment(as_of)))
 
     def _record(self, task: str, outcomes: DataFrame) -> None:
         self.logs[task].append(outcomes.withColumn("task", F.lit(task)))

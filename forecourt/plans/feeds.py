@@ -10,14 +10,14 @@ from forecourt.operators.joins import look_up
 from forecourt.session import together
 from forecourt.sources.csv_files import read_archive_file
 from forecourt.sources.scratch import staged
-from forecourt.sources.tables import read_documents, read_table
+from forecourt.sources.tables import read_pages, read_table
 from forecourt.sources.warehouse import Warehouse, read_listings
 
 
 def fuel_quotes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Extract and export the petrol and diesel prices on each price page, and report bad pages."""
     warehouse = Warehouse(spark, output_dir)
-    parsed = staged(fuel.price_pages(read_documents(spark, data_dir, "fuel_pages")))
+    parsed = staged(fuel.price_pages(read_pages(spark, data_dir, "fuel_pages")))
     quotes = fuel.fuel_quotes(parsed)
     together(
         spark,
@@ -34,7 +34,7 @@ def fuel_price_history(
 
     The export ``fuel_price_history`` can be the ``archive_file`` of ``ingest_fuel_prices``.
     """
-    history = staged(fuel.fuel_price_history(read_documents(spark, data_dir, "fuel_pages")))
+    history = staged(fuel.fuel_price_history(read_pages(spark, data_dir, "fuel_pages")))
     Warehouse(spark, output_dir).export("fuel_price_history", fuel.history_as_archive(history))
     return history
 
@@ -52,7 +52,7 @@ def ingest_fuel_prices(
         archive = read_archive_file(spark, archive_file)
     else:
         archive = read_table(spark, data_dir, "fuel_archive", optional=True)
-    load_fuel_prices(warehouse, read_documents(spark, data_dir, "fuel_pages"), archive)
+    load_fuel_prices(warehouse, read_pages(spark, data_dir, "fuel_pages"), archive)
     return warehouse.fuel_prices.read()
 
 
@@ -144,22 +144,22 @@ def ingest_registrations(
     warehouse.registrations.create()
     load_registrations(
         warehouse,
-        read_documents(spark, data_dir, "portal_pages"),
-        read_documents(spark, data_dir, "registration_files"),
+        read_pages(spark, data_dir, "portal_pages"),
+        read_table(spark, data_dir, "registration_files"),
     )
     return warehouse.registrations.read()
 
 
 def registration_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate every downloaded registration file, and count the totals that don't add up."""
-    files = read_documents(spark, data_dir, "registration_files")
+    files = read_table(spark, data_dir, "registration_files")
     return registrations.audit(registrations.read_records(files))
 
 
 def listings_per_registered_car(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each city's used market against the cars registered in its district."""
-    links = pages.csv_links(read_documents(spark, data_dir, "portal_pages"))
-    files = registrations.linked_files(links, read_documents(spark, data_dir, "registration_files"))
+    links = pages.csv_links(read_pages(spark, data_dir, "portal_pages"))
+    files = registrations.linked_files(links, read_table(spark, data_dir, "registration_files"))
     districts = registrations.accepted_records(staged(registrations.read_records(files)))
     return registrations.listings_per_registered_car(read_listings(spark, data_dir), districts)
 

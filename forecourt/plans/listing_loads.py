@@ -13,7 +13,7 @@ from forecourt.plans.ledger import Intake, Ledger, crawled_since, opening_master
 from forecourt.session import together
 from forecourt.sources.database import Database, embedded_database
 from forecourt.sources.scratch import staged
-from forecourt.sources.tables import on_all_cores, read_documents, read_table
+from forecourt.sources.tables import on_all_cores, read_pages, read_table
 from forecourt.sources.warehouse import Warehouse, read_listings
 
 # What the analyses read of a listing.
@@ -69,7 +69,7 @@ def bootstrap_master(
     Any crawl's folder under ``exports/starting_masters`` can be a load's ``master_file``.
     """
     warehouse = Warehouse(spark, output_dir)
-    cards = staged(pages.listing_cards(read_documents(spark, data_dir, "result_pages")))
+    cards = staged(pages.listing_cards(read_pages(spark, data_dir, "result_pages")))
     masters = cleaning.bootstrap_master(cards)
     master_files = warehouse.snapshot_files("starting_masters", schemas.COMPARISON)
     together(

@@ -4,29 +4,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.operators import crawl_chains, pages
 from forecourt.sources.scratch import staged
-from forecourt.sources.tables import read_documents
+from forecourt.sources.tables import read_pages
 from forecourt.sources.warehouse import Warehouse
 
 
 def listing_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract one row of raw text per advert card on the result pages."""
-    return pages.listing_cards(read_documents(spark, data_dir, "result_pages"))
+    return pages.listing_cards(read_pages(spark, data_dir, "result_pages"))
 
 
 def page_links(spark: SparkSession, data_dir: str, body_type: str = "sedan") -> DataFrame:
     """Extract the links that drive the loads: to a body type, the next page and the CSV file."""
-    result_pages = read_documents(spark, data_dir, "result_pages")
-    portal_pages = read_documents(spark, data_dir, "portal_pages")
+    result_pages = read_pages(spark, data_dir, "result_pages")
+    portal_pages = read_pages(spark, data_dir, "portal_pages")
     return pages.page_links(result_pages, portal_pages, body_type)
 
 
 def crawl_page_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrace each crawl along its links, to see which pages it reached and where it broke off."""
-    return crawl_chains.crawl_page_chains(read_documents(spark, data_dir, "result_pages"))
+    return crawl_chains.crawl_page_chains(read_pages(spark, data_dir, "result_pages"))
 
 
 def new_car_specs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build and export the new-car catalogue, following each model link to its detail page."""
-    catalogue = staged(pages.new_car_specs(read_documents(spark, data_dir, "model_pages")))
+    catalogue = staged(pages.new_car_specs(read_pages(spark, data_dir, "model_pages")))
     Warehouse(spark, output_dir).export("new_car_specs", catalogue)
     return catalogue

@@ -31,8 +31,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str, optional: bool = F
     return table
 
 
-def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table of pages or files, whose rows are costly to work through."""
+def read_pages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table of stored pages, whose rows are costly to work through."""
     return on_all_cores(read_table(spark, data_dir, name))
 
 

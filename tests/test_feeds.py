@@ -2,14 +2,17 @@
 
 import csv
 import io
+import random
 from collections import Counter
 from datetime import date, datetime
+from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from forecourt.errors import MissingTable
-from forecourt.operators import grids, production
-from forecourt.plans import feeds
+from forecourt.operators import grids, production, registrations
+from forecourt.plans import feeds, feeds_sql
 from forecourt.sources.tables import read_table
 from forecourt.sources.warehouse import Warehouse
 from tests import brute_force
@@ -20,6 +23,7 @@ from tests.support import (
     frame,
     quarantined,
     records,
+    run_sql,
     stopping_before_publishing,
     table,
     tuples,
@@ -127,6 +131,30 @@ def test_year_sheets_are_chosen_by_name_and_lose_their_empty_parts(spark, tmp_pa
     assert len(exported(spark, tmp_path, "year_sheets")) == 4
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        feeds.report_grid,
+        feeds.union_year_sheets,
+        feeds.workbook_production,
+        feeds.ingest_production_reports,
+        feeds.merge_production_revisions,
+    ],
+)
+def test_grids_of_any_shape(spark, tmp_path, job):
+    draw = random.Random(0)
+    values = [None, None, None, "", "Sale", "Sale", "Prod.", "Jul", "Jul", "2020", " 2021"]
+    rows = []
+    for doc_id, grid_no in product(range(1, 300), (1, 2, 5)):
+        lines = [draw.choices(values, k=draw.randrange(8)) or None for _ in range(9)]
+        sheet = grid(1, draw.choice([None, "2019-20"]), *lines, grid_no=grid_no)
+        rows += [row | {"doc_id": doc_id} for row in draw.choices(sheet, k=8)]
+    deliver(tmp_path, "report_grids", rows)
+    expected = run_sql(tmp_path, getattr(feeds_sql, job.__name__.upper()))
+    assert expected.num_rows
+    assert_same_rows(job(spark, tmp_path), expected)
+
+
 def test_one_long_report_is_numbered_across_tasks(spark):
     rows = [row for n in range(1, 41) for row in grid(1, None, *[[str(n)]] * 50, grid_no=n)]
     cells = grids.report_grid(table(spark, "report_grids", rows[::-1]))
@@ -213,6 +241,14 @@ def test_registration_load_says_what_it_rejects(spark, tmp_path):
     assert reasons == {6: "no_file", 7: "no_link"}
 
 
+def test_one_large_file_is_typed_by_many_tasks(spark):
+    text = csv_file(*[[f"District {n}", *[str(n)] * 10] for n in range(1, 20_001)])
+    files = table(spark, "registration_files", [{"file_id": 1, "csv_text": text}])
+    typed = registrations.read_records(files).withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(typed) == 20_000 and (typed.line_no == typed.total).all()
+    assert typed.task.nunique() == spark.sparkContext.defaultParallelism
+
+
 def test_registration_file_audit(spark, data_dir):
     expected = []
     for file in records(data_dir, "registration_files"):
