@@ -43,16 +43,13 @@ SWEEP = schema(k=INT, listings=BIGINT, total_ss=DOUBLE, within_ss=DOUBLE, explai
 
 @dataclass(frozen=True)
 class FeatureSpace:
-    """The listings' distinct feature values, each with its ``weight``, and how to encode them.
+    """How listings become vectors.
 
     Numbers are scaled to mean 0 and population standard deviation 1. Categories are one-hot
-    encoded without their first value. Asking prices and engine sizes repeat a lot, so there are
-    far fewer points than listings, and weighted k-means on them solves the same problem.
+    encoded without their first value.
     """
 
     features: Sequence[str]
-    points: DataFrame
-    point_count: int
     scales: dict[str, tuple[float, float]]
     layout: VectorLayout
 
@@ -63,19 +60,13 @@ class FeatureSpace:
             raise ValueError(f"choose at least two of {ALL_FEATURES}, not {features}")
         numbers = [name for name in NUMBERS if name in features]
         texts = [name for name in CATEGORIES if name in features]
-
-        grouped = listings.groupBy(*numbers, *texts).agg(
-            F.count("*").alias("weight"), F.sum("price").alias("price_total")
-        )
-        points = checkpointed(grouped)
         scores = [f"{name}_z" for name in numbers]
-        point_count, scales, layout = together(
+        scales, layout = together(
             listings.sparkSession,
-            points.count,
             partial(_means_and_deviations, listings, numbers),
-            partial(VectorLayout.learn, points, scores, texts, drop_first=True),
+            partial(VectorLayout.learn, listings, scores, texts, drop_first=True),
         )
-        return cls(numbers + texts, points, point_count, scales, layout)
+        return cls(numbers + texts, scales, layout)
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add each number's ``<name>_z``, and the columns of ``VectorLayout.encode``."""
@@ -103,9 +94,10 @@ def assign_clusters(
 ) -> DataFrame:
     """Add each listing's ``cluster``, counted from 0 by rising mean price."""
     space = FeatureSpace.learn(listings, features)
-    if space.point_count < 2:
+    points, point_count = _weighted_points(listings, space)
+    if point_count < 2:
         return listings.withColumn("cluster", F.lit(0))
-    (fit,) = _best_fits(space, [k], seed)
+    fit = _best_fit(points, min(k, point_count), seed)
     return fit.assign(space.encode(listings), "cluster").select(*listings.columns, "cluster")
 
 
@@ -114,11 +106,13 @@ def cluster_count_sweep(
 ) -> DataFrame:
     """How much of the spread in price and engine size remains with each number of clusters."""
     space = FeatureSpace.learn(listings)
-    counts = [k for k in counts if k <= space.point_count]
+    points, point_count = _weighted_points(listings, space)
+    counts = [k for k in counts if k <= point_count]
     if not counts:
         return empty_frame(listings.sparkSession, SWEEP)
+    fits = together(listings.sparkSession, *[partial(_best_fit, points, k, seed) for k in counts])
     assigned, names = space.encode(listings), [str(k) for k in counts]
-    for name, fit in zip(names, _best_fits(space, counts, seed)):
+    for name, fit in zip(names, fits):
         assigned = fit.assign(assigned, name)
 
     scores, size = space.layout.numbers, F.count("*")
@@ -192,25 +186,35 @@ def _means_and_deviations(rows: DataFrame, names: Sequence[str]) -> dict[str, tu
     return rows.select(*map(scale, names)).first().asDict() if names else {}
 
 
-def _best_fits(space: FeatureSpace, counts: Sequence[int], seed: int) -> list[_Fit]:
-    """For each cluster count, the run with the least spread that leaves no cluster empty."""
-    spark = space.points.sparkSession
-    points = laid_out_for_fitting(space.encode(space.points), space.features, space.point_count)
+def _weighted_points(listings: DataFrame, space: FeatureSpace) -> tuple[DataFrame, int]:
+    """The distinct feature vectors, each with its number of listings as ``weight``, and how many.
 
-    def run(k: int, attempt: int, seeding_steps: int = 2) -> KMeansModel:
+    Asking prices and engine sizes repeat a lot, so there are far fewer points than listings, and
+    weighted k-means on them solves the same problem.
+    """
+    points = checkpointed(
+        listings.groupBy(*space.features).agg(
+            F.count("*").alias("weight"), F.sum("price").alias("price_total")
+        )
+    )
+    count = points.count()
+    return laid_out_for_fitting(space.encode(points), space.features, count), count
+
+
+def _best_fit(points: DataFrame, k: int, seed: int) -> _Fit:
+    """The run with the least spread that leaves no cluster empty."""
+
+    def run(attempt: int, seeding_steps: int = 2) -> KMeansModel:
         learner = KMeans(k=k, weightCol="weight", maxIter=MAX_ITERATIONS, tol=SETTLED_DISTANCE)
         return learner.setSeed(seed + attempt).setInitSteps(seeding_steps).fit(points)
 
-    def best(k: int) -> _Fit:
-        models = together(spark, *[partial(run, k, attempt) for attempt in range(RESTARTS)])
-        for model in sorted(models, key=lambda model: round(model.summary.trainingCost, 6)):
-            fit = _describe(model, points)
-            if len(fit.by_price) == min(k, space.point_count):
-                return fit
-        # Each far outlier can use up a step of the seeding, which then finds too few centres.
-        return _describe(run(k, RESTARTS, seeding_steps=2 * k), points)
-
-    return together(spark, *[partial(best, k) for k in counts])
+    models = together(points.sparkSession, *[partial(run, attempt) for attempt in range(RESTARTS)])
+    for model in sorted(models, key=lambda model: round(model.summary.trainingCost, 6)):
+        fit = _describe(model, points)
+        if len(fit.by_price) == k:
+            return fit
+    # Each far outlier can use up a step of the seeding, which then finds too few centres.
+    return _describe(run(RESTARTS, seeding_steps=2 * k), points)
 
 
 def _describe(model: KMeansModel, points: DataFrame) -> _Fit:
