@@ -19,7 +19,7 @@ def sql_beside(name: str) -> str | None:
 
 
 @pytest.fixture(scope="module")
-def sql_checks(request, spark, medium, rough):
+def comparisons(request, spark, medium, rough):
     def check(case: tuple[str, str]) -> None:
         name, tables = case
         data_dir = rough if tables == "rough" else medium
@@ -37,5 +37,5 @@ def sql_checks(request, spark, medium, rough):
 @pytest.mark.parametrize(
     "case", list(product(filter(sql_beside, JOBS), ["medium", "rough"])), ids="-".join
 )
-def test_job_equals_its_sql(sql_checks, case):
-    sql_checks[case].result()
+def test_job_equals_its_sql(comparisons, case):
+    comparisons[case].result()
