@@ -179,7 +179,7 @@ def database_listing_scan(
         spark, table, "listing_id", ANALYSIS_COLUMNS, ["date_posted"], equal_to, splits
     )
     # An executor that is lost just after its commit has its rows written a second time.
-    return found.distinct()
+    return found.distinct().withColumn("date_posted", F.col("date_posted").cast(schemas.TIME))
 
 
 def load_listing_pages(warehouse: Warehouse, result_pages: DataFrame, opening: DataFrame) -> None:

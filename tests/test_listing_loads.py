@@ -189,6 +189,20 @@ def test_analyses_can_read_the_listings_of_an_output_folder(spark, tmp_path):
     assert tuples(fastest) == [(may(1).date(), "Alto", 4, 1, 1)]
 
 
+def test_database_times_survive_a_change_of_clocks(spark, tmp_path):
+    times = [datetime(2023, 3, 12, 2, 30), datetime(2023, 11, 5, 5, 57, 14, 464_705)]
+    rows = [{"listing_id": at, "date_posted": time} for at, time in enumerate([*times, None])]
+    deliver(tmp_path, "used_cars", rows)
+    zones = spark._jvm.java.util.TimeZone
+    machine_zone = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("America/New_York"))
+    try:
+        found = tuples(listing_loads.database_listing_scan(spark, tmp_path))
+    finally:
+        zones.setDefault(machine_zone)
+    assert [row[-2] for row in found] == times
+
+
 def test_a_stopped_merge_leaves_the_earlier_table(spark, small, tmp_path):
     merged = listing_loads.upsert_listing_status(spark, small, tmp_path).drop("merge_action")
     with stopping_before_publishing("tables/listings"):
