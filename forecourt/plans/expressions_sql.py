@@ -24,7 +24,7 @@ def strip(text: str) -> str:
 
 
 def city_name(city: str) -> str:
-    """The one spelling of a city."""
+    """The one spelling of a city, but for the few letters whose title case isn't upper case."""
     runs = f"regexp_extract_all({strip(city)}, '[{_CASED}]+|[^{_CASED}]+')"
     spelled = f"array_to_string([upper(run[1]) || lower(run[2:]) FOR run IN {runs}], '')"
     return f"CASE WHEN {city} IS NULL THEN 'Unknown' ELSE coalesce({spelled}, '') END"
