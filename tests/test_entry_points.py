@@ -39,20 +39,27 @@ def daily_outcomes(data_dir: str) -> list[tuple]:
     added = brute_force.inserted(compared, stored)
     accepted, counts = {row["as_of"] for row in compared}, Counter(row["as_of"] for row in added)
 
-    rows, fuel_dates = [(runs[-1], "train", "done", sum(map(trainable, stored + added)))], 0
-    for as_of in runs:
-        rows.append((as_of, "listings", "done" if as_of in accepted else "rejected", counts[as_of]))
+    def table_sizes(as_of: datetime) -> dict[str, int]:
+        """The size that each due feed's table has after the run."""
         if as_of.day in (14, 28):
             inputs = records(data_dir, "fuel_archive"), until("fuel_pages", as_of)
-            dates = len(brute_force.fuel_prices(*inputs))
-            rows.append((as_of, "fuel", "done", dates - fuel_dates))
-            fuel_dates = dates
-        if (as_of.month, as_of.day) == (1, 1):
-            published = f"(FROM report_grids WHERE published_at <= '{as_of}')"
-            figures = feeds_sql.INGEST_PRODUCTION_REPORTS.replace("report_grids", published)
-            rows.append((as_of, "production", "done", run_sql(data_dir, figures).num_rows))
-            inputs = until("portal_pages", as_of), until("registration_files", as_of)
-            rows.append((as_of, "registrations", "done", len(brute_force.registrations(*inputs))))
+            return {"fuel": len(brute_force.fuel_prices(*inputs))}
+        if (as_of.month, as_of.day) != (1, 1):
+            return {}
+        published = f"(FROM report_grids WHERE published_at <= '{as_of}')"
+        figures = feeds_sql.INGEST_PRODUCTION_REPORTS.replace("report_grids", published)
+        inputs = until("portal_pages", as_of), until("registration_files", as_of)
+        return {
+            "production": run_sql(data_dir, figures).num_rows,
+            "registrations": len(brute_force.registrations(*inputs)),
+        }
+
+    rows, loaded = [(runs[-1], "train", "done", sum(map(trainable, stored + added)))], Counter()
+    for as_of in runs:
+        rows.append((as_of, "listings", "done" if as_of in accepted else "rejected", counts[as_of]))
+        for task, size in table_sizes(as_of).items():
+            rows.append((as_of, task, "done", size - loaded[task]))
+            loaded[task] = size
     return rows
 
 
