@@ -58,7 +58,7 @@ def seniority() -> Column:
     return F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID))
 
 
-def stored(rows: DataFrame) -> DataFrame:
+def stored(rows: DataFrame, compression: str = "snappy") -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, which outlives any executor.
 
     The shuffles that led to the table are then of no use, and Spark is told to release them at
@@ -67,7 +67,7 @@ def stored(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = new_folder(spark, "corpus")
     with _setting(spark, SHUFFLE_CLEANUP_SETTING, "true"):
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 

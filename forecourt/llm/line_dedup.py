@@ -31,7 +31,7 @@ SLOTS_PER_ROW = 1 << 10
 LEADERS = 3
 
 _BITMAPS = ("bitmap_0", "bitmap_1")
-_OTHER_SPACE = r"[\t\x0B\f\r]"
+_OTHER_SPACES = "\t\v\f\r"
 
 
 def remove_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -45,6 +45,20 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> Data
     Blank lines stay, a null text stays null, and lines may have any length. Rows that repeat both
     id and text are one document, and each gets its result.
     """
+    row = F.col("row")
+    for name in ("n_lines", "n_removed_lines"):
+        row = row.withField(name, F.col(name))
+    return _cleaned(docs, threshold).select(row.alias("row")).select("row.*")
+
+
+def drop_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """As ``remove_repeated_lines``, but without the counts and the rows that lost every line."""
+    has_text_left = (F.col("n_removed_lines") < F.col("n_lines")) | (F.col("n_lines") == 0)
+    return _cleaned(docs, threshold).where(has_text_left).select("row.*")
+
+
+def _cleaned(docs: DataFrame, threshold: float) -> DataFrame:
+    """Each ``row`` with its text cleaned, and its counts of lines."""
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
     share = Fraction(threshold).limit_denominator(1000)
@@ -55,34 +69,33 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> Data
         .groupBy(F.col("place.document").alias("document"))
         .agg(F.collect_list("place.line_no").alias("kept"))
     )
-    rows = docs.select(F.struct("*").alias("row"), _document().alias("document"), "text")
+    rows = docs.select(F.struct("*").alias("row"), _document().alias("document"))
     lines = F.col("lines")
-    blanks = F.transform(lines, lambda line, number: F.when(~line.rlike(r"\S"), number))
-    remaining = F.sort_array(F.concat("kept", "blanks"))
-    results = {
-        "text": F.array_join(F.transform(remaining, lambda number: lines[number]), "\n"),
-        "n_lines": F.col("n_lines"),
-        "n_removed_lines": F.col("n_lines") - F.size("kept"),
-    }
-    with_results = F.col("row")
-    for name, value in results.items():
-        with_results = with_results.withField(name, value)
+    blanks = F.transform(lines, lambda line, number: F.when(_is_blank(line), number))
+    remaining = F.transform(F.sort_array(F.concat("kept", "blanks")), lambda number: lines[number])
+    count = F.zeroifnull(F.array_size(lines) - F.size("blanks")).cast("long")
     return (
-        rows.join(standing.hint("shuffle_hash"), "document", "left")
-        .withColumn("lines", F.split(F.col("text").cast("string"), "\n"))
+        rows.join(standing, "document", "left")
+        .withColumn("lines", F.split(F.col("row.text").cast("string"), "\n"))
         .withColumns({"kept": F.coalesce("kept", F.array()), "blanks": F.array_compact(blanks)})
-        .withColumn("n_lines", F.zeroifnull(F.array_size(lines) - F.size("blanks")).cast("long"))
-        .select(with_results.alias("row"))
-        .select("row.*")
+        .select(
+            F.col("row").withField("text", F.array_join(remaining, "\n")).alias("row"),
+            count.alias("n_lines"),
+            (count - F.size("kept")).alias("n_removed_lines"),
+        )
     )
 
 
+def _is_blank(line: Column) -> Column:
+    return F.btrim(line, F.lit(f" {_OTHER_SPACES}")) == ""
+
+
 def _document() -> Column:
     return F.struct(seniority().alias("seniority"), F.xxhash64(text_or_empty()).alias("text_hash"))
 
 
 def _plain_lines() -> Column:
-    return F.split(F.lower(F.regexp_replace("text", _OTHER_SPACE, " ")), "\n")
+    return F.split(F.lower(F.regexp_replace("text", f"[{_OTHER_SPACES}]", " ")), "\n")
 
 
 def _tokens(line: Column) -> Column:
@@ -92,7 +105,7 @@ def _tokens(line: Column) -> Column:
 def _distinct_lines(texts: DataFrame, share: Fraction) -> DataFrame:
     """One row per distinct line: its first ``place``, ``size``, bitmaps and ``rarest`` tokens."""
     lines = texts.select("document", F.posexplode(_plain_lines()).alias("line_no", "line"))
-    lines = lines.where(F.trim("line") != "")
+    lines = lines.where(~_is_blank(F.col("line")))
     rarities = F.lit(_rarities(lines))
 
     def ranked(token_hash: Column) -> Column:
@@ -158,7 +171,7 @@ def _later_matches(sets: DataFrame, texts: DataFrame, share: Fraction) -> DataFr
         F.collect_set(F.struct("id", "place.line_no")).alias("wanted")
     )
     token_sets = stored(
-        texts.join(wanted.hint("shuffle_hash"), "document")
+        texts.join(wanted, "document")
         .select("wanted", _plain_lines().alias("lines"))
         .select("lines", F.inline("wanted"))
         .select("id", F.col("lines")[F.col("line_no")].alias("line"))

@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from forecourt.errors import BadInput
 from forecourt.llm import byte_pairs, quality
 from forecourt.llm.corpus import read_table, read_texts, text_or_empty
+from forecourt.llm.decontamination import find_leaks
 from forecourt.llm.line_dedup import remove_repeated_lines
 from forecourt.llm.main_text import extract_main_text
+from forecourt.llm.near_dedup import near_duplicate_classes
+from forecourt.llm.passage_dedup import remove_repeated_passages
+from forecourt.llm.repeated_bytes import remove_repeated_bytes
 from forecourt.llm.sharding import assign_shards
 from forecourt.llm.token_counts import count_tokens
 
@@ -43,12 +47,35 @@ def encoded_with_checksums(docs: DataFrame, tokenizer_dir: str | None = None) ->
     )
 
 
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document without its passages of 50 words or more that repeat an earlier one."""
+    return remove_repeated_passages(read_texts(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        "n_removed_words",
+        F.size("passages").cast("long").alias("n_passages"),
+        "passages",
+        "text",
+    )
+
+
 def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the article from every web page."""
     pages = extract_main_text(read_texts(spark, data_dir, "pages"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for what each document loses when strings of 50 bytes are kept only where first seen."""
+    return remove_repeated_bytes(read_texts(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def sharding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal the documents into 24 shards of nearly equal bytes, keeping equal texts together.
 
@@ -84,6 +111,22 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.judge_quality(docs, trees).drop("text")
 
 
+def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put every document into its class of exact and near copies."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
+def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every document which benchmark items it holds, and with how many edits."""
+    benchmark = read_table(spark, data_dir, "benchmark")
+    return find_leaks(read_texts(spark, data_dir).select("doc_id", "text"), benchmark).select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.size("leaks").cast("long").alias("n_items"),
+        "leaks",
+    )
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document without the lines that nearly repeat an earlier line."""
     cleaned = remove_repeated_lines(read_texts(spark, data_dir).select("doc_id", "text"))
