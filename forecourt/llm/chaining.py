@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import accumulate, pairwise, product
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 from forecourt.llm.words import edit_distance
@@ -10,13 +10,12 @@ from forecourt.llm.words import edit_distance
 # A chain earns 1 for each matched word, and pays this for each word that it skips in either text.
 GAP_COST = 0.25
 
-# Beyond a chain's ends, an alignment resumes where this many words agree after a short skip.
-RESUME_WORDS = 3
-SKIPS = sorted(product(range(4), repeat=2), key=lambda skip: (max(skip), -min(skip)))
-
 # A gap of more edits is new text, and ends a passage however long the passage is.
 MAX_GAP_EDITS = 10
 
+# Beyond a chain's ends, an alignment resumes after such a gap where this many words agree.
+RESUME_WORDS = 3
+
 
 class Match(NamedTuple):
     """``length`` equal words, from ``ours`` in our text and from ``theirs`` in the other."""
@@ -161,14 +160,21 @@ def _resumed(ours: list[int], theirs: list[int], x: int, y: int) -> list[Match]:
     """The further matches that follow from the given positions, each after a short skip."""
     matches = []
     while True:
-        for our_skip, their_skip in SKIPS:
-            length = _agreeing(ours, theirs, x + our_skip, y + their_skip)
-            if length >= RESUME_WORDS:
-                matches.append(Match(x + our_skip, y + their_skip, length))
-                x, y = x + our_skip + length, y + their_skip + length
-                break
-        else:
+        our_skips, their_skips = _skips(ours, x), _skips(theirs, y)
+        options = [(skip, their_skips[run]) for run, skip in our_skips.items() if run in their_skips]
+        if not options:
             return matches
+        our_skip, their_skip = min(options, key=max)
+        length = _agreeing(ours, theirs, x + our_skip, y + their_skip)
+        matches.append(Match(x + our_skip, y + their_skip, length))
+        x, y = x + our_skip + length, y + their_skip + length
+
+
+def _skips(words: list[int], start: int) -> dict[tuple[int, ...], int]:
+    """The short runs of words just ahead of ``start``, each with the fewest words to skip to it."""
+    ahead = words[start : start + MAX_GAP_EDITS + RESUME_WORDS]
+    runs = list(zip(*(ahead[step:] for step in range(RESUME_WORDS))))
+    return {runs[skip]: skip for skip in reversed(range(len(runs)))}
 
 
 def _agreeing(ours: list[int], theirs: list[int], x: int, y: int) -> int:
