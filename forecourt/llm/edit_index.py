@@ -11,7 +11,7 @@ wherever one agrees, the edit distance is computed exactly.
 import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import cycle, pairwise
 
 import numpy as np
 
@@ -23,11 +23,18 @@ SAMPLED_STEPS = 3
 # Items whose lengths lie within this factor share a window size.
 SIZE_RATIO = 1.25
 
+# Long walks drift apart for good, so a longer item is keyed in equal parts. One of them has no more
+# than its share of the edits, and the whole item is verified all the same.
+MAX_WINDOW = 64
+
 # Walks are added this many at a time, until enough of the simulated copies are found.
 WALKS_PER_TRY = 16
 TRIALS = 2000
 MAX_WALKS = 2048
 
+# The simulated copies take turns at having words only replaced, inserted or deleted, or all three.
+_EDIT_MIXES = ((0,), (1,), (2,), (0, 1, 2))
+
 _CELLS_PER_CHUNK = 1 << 16
 
 
@@ -50,19 +57,28 @@ class Walks:
 
     @classmethod
     def reaching(cls, recall: float, size: int, length: int, edits: int) -> "Walks":
-        """Enough walks to find that share of the copies of ``length`` words with random ``edits``."""
+        """Enough walks to find that share of the copies of ``length`` words with random ``edits``.
+
+        A search tries the windows at every word. The simulation counts on just three around a copy.
+        """
         random = np.random.default_rng([size, length, edits])
         items = random.integers(2**32, size=(TRIALS, length), dtype=np.uint32)
-        copies = np.array([_edited(item, edits, random)[:length] for item in items.tolist()])
+        texts = random.integers(2**32, size=(TRIALS, length + 2 * edits), dtype=np.uint32)
+        for item, text, mix in zip(items.tolist(), texts, cycle(_EDIT_MIXES)):
+            copy = _edited(item, edits, mix, random)
+            text[edits : edits + len(copy)] = copy
+        shifts = edits + np.array([-1, 0, 1]) * ((edits + 2) // 3)
+
         missed, drawn = np.arange(TRIALS), []
         # Half the allowed misses are held back for the simulation's own error.
-        while not drawn or len(missed) > (1 - recall) * TRIALS / 2:
+        allowed = (1 - recall) * TRIALS / len(_EDIT_MIXES) / 2
+        while np.bincount(missed % len(_EDIT_MIXES)).max(initial=0) > allowed:
             if len(drawn) * WALKS_PER_TRY >= MAX_WALKS:
                 raise ValueError(f"no recall of {recall} with {edits} edits in {length} words")
             drawn.append(walks := cls.draw(size, WALKS_PER_TRY, random))
             ours = walks.keys(items.ravel(), missed * length)
-            theirs = walks.keys(copies.astype(np.uint32).ravel(), missed * length)
-            missed = missed[(ours != theirs).all(axis=0)]
+            theirs = [walks.keys(texts.ravel(), missed * texts.shape[1] + by) for by in shifts]
+            missed = missed[(np.array(theirs) != ours).all(axis=(0, 1))]
         return cls(size, np.hstack([w.coins for w in drawn]), np.hstack([w.samples for w in drawn]))
 
     def keys(self, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -89,10 +105,8 @@ class _SizeClass:
     known_pairs: np.ndarray
     min_known_pairs: int
 
-    def candidates(
-        self, words: np.ndarray, pairs: np.ndarray, is_start: np.ndarray
-    ) -> Iterator[np.ndarray]:
-        """Yield item << 32 | position for the windows that share a key with an item.
+    def candidates(self, words: np.ndarray, pairs: np.ndarray) -> Iterator[np.ndarray]:
+        """Yield item << 32 | middle position for the windows that share a key with an item.
 
         An edit spoils at most two word pairs, so a window with too few of the items' pairs is no
         copy, and is not embedded.
@@ -100,7 +114,7 @@ class _SizeClass:
         known = self.known_pairs.take(pairs & (len(self.known_pairs) - 1))
         seen = np.concatenate([np.zeros(1, np.int32), known.cumsum(dtype=np.int32)])
         counts = seen[self.walks.size - 1 :] - seen[: len(seen) - self.walks.size + 1]
-        starts = np.flatnonzero((counts >= self.min_known_pairs) & is_start[: len(counts)])
+        starts = np.flatnonzero(counts >= self.min_known_pairs)
         step = _CELLS_PER_CHUNK // self.walks.coins.shape[1]
         for chunk in (starts[at : at + step] for at in range(0, len(starts), step)):
             keys = self.walks.keys(words, chunk).ravel()
@@ -108,7 +122,8 @@ class _SizeClass:
             hits = np.flatnonzero(self.keys.take(low, mode="clip") == keys)
             sizes = np.searchsorted(self.keys, keys[hits], "right") - low[hits]
             items = self.items[arrays.ranges(low[hits], sizes)]
-            yield np.unique(items << 32 | chunk[hits % len(chunk)].repeat(sizes))
+            middles = chunk[hits % len(chunk)] + self.walks.size // 2
+            yield np.unique(items << 32 | middles.repeat(sizes))
 
 
 class EditIndex:
@@ -125,29 +140,30 @@ class EditIndex:
         self.words = hashes.astype(np.uint32)
         self.lengths = np.diff(self.offsets)
         self.edits = (edit_share * self.lengths + 1e-9).astype(np.int64)
+        self.parts = np.maximum(-(-self.lengths // MAX_WINDOW), 1)
         self.classes = []
         remaining = np.flatnonzero(self.lengths >= max(min_words, 1))
         while len(remaining):
-            fits = self.lengths[remaining] <= SIZE_RATIO * self.lengths[remaining].min()
+            sizes = (self.lengths // self.parts)[remaining]
+            fits = sizes <= SIZE_RATIO * sizes.min()
             self.classes.append(self._size_class(remaining[fits], recall))
             remaining = remaining[~fits]
 
     def search(self, texts: Sequence[str]) -> dict[tuple[int, int], int]:
         """The fewest edits for each pair of a text and an item that it holds, by their numbers."""
         hashes, offsets, *_ = _folded_words(texts)
-        # Blanks after each text let a shortened copy at its end fill a window all the same.
+        # Blanks around each text let a shortened copy at its edge fill a window all the same.
         sizes = np.diff(offsets)
-        padding = np.minimum(self.edits.max(initial=0), sizes)
-        starts = arrays.offsets_of(sizes + padding)
-        is_word = np.zeros(starts[-1] + self.lengths.max(initial=0), bool)
-        is_word[arrays.ranges(starts[:-1], sizes)] = True
-        words = np.zeros(len(is_word), np.uint32)
-        words[is_word] = hashes.astype(np.uint32)
+        padding = np.minimum((self.edits // self.parts).max(initial=0), sizes)
+        bounds = arrays.offsets_of(sizes + 2 * padding)
+        starts = bounds[:-1] + padding
+        words = np.zeros(bounds[-1] + MAX_WINDOW, np.uint32)
+        words[arrays.ranges(starts, sizes)] = hashes.astype(np.uint32)
 
         pairs = _pair_hashes(words)
-        hits = [hit for each in self.classes for hit in each.candidates(words, pairs, is_word)]
+        hits = [hit for each in self.classes for hit in each.candidates(words, pairs)]
         item, place = np.divmod(np.unique(np.concatenate([starts[:0], *hits])), 1 << 32)
-        text = np.searchsorted(starts, place, "right") - 1
+        text = np.searchsorted(bounds[:-1], place, "right") - 1
         reach = self.lengths[item] + self.edits[item]
         opens = arrays.changes(item) | arrays.changes(text) | (np.diff(place, prepend=0) > 2 * reach)
 
@@ -163,8 +179,11 @@ class EditIndex:
         return found
 
     def _size_class(self, items: np.ndarray, recall: float) -> _SizeClass:
-        lengths, starts = self.lengths[items], self.offsets[items]
-        size, edits = int(lengths.min()), int(self.edits[items].max())
+        part = arrays.ranges(np.zeros_like(items), self.parts[items])
+        items = items.repeat(self.parts[items])
+        lengths = (self.lengths // self.parts)[items]
+        starts = self.offsets[items] + part * lengths
+        size, edits = int(lengths.min()), int((self.edits // self.parts)[items].max())
         walks = Walks.reaching(recall, size, int(lengths.max()), edits)
         keys = walks.keys(self.words, starts).ravel()
         order = keys.argsort()
@@ -183,11 +202,10 @@ def _pair_hashes(words: np.ndarray) -> np.ndarray:
     return (words[:-1] * np.uint32(arrays.GOLDEN >> 32) + words[1:]).astype(np.intp)
 
 
-def _edited(item: list[int], edits: int, random: np.random.Generator) -> list[int]:
-    """A copy with words replaced, inserted and deleted at random, followed by unrelated words."""
+def _edited(item: list[int], edits: int, mix: tuple, random: np.random.Generator) -> list[int]:
+    """A copy with words replaced, inserted and deleted at random, as ``mix`` allows."""
     copy = list(item)
     places = np.sort(random.permutation(len(item))[:edits])[::-1].tolist()
-    fresh = random.integers(2**32, size=2 * edits).tolist()
-    for place, word in zip(places, fresh):
-        copy[place : place + 1] = ([word], [word, item[place]], [])[word % 3]
-    return copy + fresh[edits:]
+    for place, word in zip(places, random.integers(2**32, size=edits).tolist()):
+        copy[place : place + 1] = ([word], [word, item[place]], [])[mix[word % len(mix)]]
+    return copy
