@@ -77,6 +77,10 @@ def main_text(html: str, smoothing: float = SMOOTHING) -> str:
     in_region = np.zeros(len(lines), bool)
     for region in _content_regions([line for line, is_dense in zip(lines, dense) if is_dense]):
         in_region[region.first_line : region.end_line] = True
+    # Many layouts set the title apart from the element that holds the paragraphs.
+    titles = [at for at, line in enumerate(lines) if line.block.tag == "h1" and line.ratio]
+    if not in_region[titles].any():
+        in_region[titles[: np.searchsorted(titles, in_region.argmax())][-1:]] = True
     return "\n".join(
         line.text
         for line, is_dense, is_inside in zip(lines, dense, in_region)
@@ -170,7 +174,9 @@ class _LineReader(HTMLParser):
         self.link_chars = self.tags = 0
 
     def read(self, html: str) -> list[_Line]:
-        self.feed(html)
+        # Python refuses to read a number of thousands of digits, and none of them is a character.
+        self.feed(re.sub("&#0*([0-9]{8})[0-9]*", r"&#\1", html))
+        # What is left of a page that was cut off within a tag is no text.
         if not re.match("<[a-zA-Z/!?]", self.rawdata):
             self.close()
         self._end_line()
