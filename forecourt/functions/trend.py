@@ -1,9 +1,9 @@
 """The fit for one weekly series: a piecewise-linear trend plus a yearly season.
 
 The model form is that of Taylor and Letham, "Forecasting at Scale" (2018), fitted here by penalised
-least squares. The trend turns only where that pays for itself by the Bayesian information
-criterion, and cross-validation decides how smooth the season is. The straight line is never
-penalised, so the fit can't be worse than that line.
+least squares. The trend may turn at any observed week, but does so only where that pays for itself
+by an information criterion, and cross-validation decides how smooth the season is. The straight
+line is never penalised, so the fit can't be worse than that line.
 """
 
 import sys
@@ -17,20 +17,28 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 WEEKS_PER_YEAR = 365.25 / 7
 SEASON_MIN_WEEKS = 104
-MAX_HARMONICS = 10
-POINTS_PER_HARMONIC = 12
+HARMONICS = 10
 
 # The penalties on the season's curvature that are tried, lightest first.
-SEASON_PENALTIES = (1e-3, 3e-2, 1.0, 30.0)
+SEASON_PENALTIES = (1e-3, 3e-2, 1.0, 5.0, 30.0, 1e3)
 
-# The trend may turn at up to this many observed weeks, within this first share of the history.
-TURN_CANDIDATES = 150
-TURN_RANGE = 0.8
+# Plain cross-validation tends to smooth too little, so a parameter counts as this many (Kim and Gu,
+# "Smoothing Spline Gaussian Regression", 2004).
+PARAMETER_WEIGHT = 1.4
 
-# A turn takes this much history, and a straight piece this many points: one odd week is no turn.
-POINTS_PER_TURN = 20
+# A straight piece takes this many points: one odd week is no turn.
 MIN_POINTS_PER_PIECE = 8
 
+# A turn costs as much as this many parameters: one for its size, and two for its place, which is
+# the best of many (Zhang and Siegmund, "A Modified Bayes Information Criterion", 2007).
+TURN_PARAMETERS = 3
+
+# Above a series' lowest value, its noise may stay even, grow like a count's, or grow in proportion.
+NOISE_EXPONENTS = (0.0, 0.5, 1.0)
+
+# In choosing turns, a week weighs less if it lies this many deviations from its neighbours' median.
+OUTLIER_SIGMAS = 3
+
 # The share of values that a band should hold, and the normal distribution's factor for it.
 COVERAGE = 0.8
 COVERAGE_SIGMAS = 1.2816
@@ -55,30 +63,34 @@ def fit_series(weeks: np.ndarray, values: np.ndarray) -> Fit:
     scale = np.abs(values - level).max() or 1.0
     target = (values - level) / scale
 
-    order = np.clip(n // POINTS_PER_HARMONIC, 1, MAX_HARMONICS) if span >= SEASON_MIN_WEEKS else 0
-    harmonics = np.arange(1, order + 1)
+    harmonics = np.arange(1, HARMONICS + 1 if span >= SEASON_MIN_WEEKS else 1)
     angles = 2 * np.pi * np.outer(time, harmonics) / WEEKS_PER_YEAR
     waves = np.column_stack([np.sin(angles), np.cos(angles)])
     base = np.column_stack([waves, np.ones_like(time), time / span])
     curvature = np.r_[harmonics**4, harmonics**4, 0, 0]
 
-    places = np.linspace(0, TURN_RANGE * (n - 1), TURN_CANDIDATES + 1).astype(int)
-    knots = time[np.unique(places)[1:]]
-    hinges = np.maximum(time[:, None] - knots, 0) / span
-    chosen = _choose_turns(base[:n], hinges[:n], target)
+    unturned = base[:n] @ _best_inverse(base[:n], curvature, target) @ (base[:n].T @ target)
+    trust = _trust(target - unturned, unturned - target.min())
+    hinges = np.maximum(time[:, None] - time[:n], 0) / span
+    chosen = _choose_turns(base[:n], curvature, hinges[:n], target, trust)
     design = np.column_stack([base, hinges[:, chosen]])
 
     covariance = _best_inverse(design[:n], np.r_[curvature, 0 * chosen], target)
     weights = covariance @ (design[:n].T @ target)
-    wave_weights, (_, slope), turns = np.split(weights, [2 * order, 2 * order + 2])
+    wave_weights, (_, slope), turns = np.split(weights, [waves.shape[1], base.shape[1]])
     fitted, season = design @ weights, waves @ wave_weights
-    turn = (time[:, None] == knots[chosen]) @ turns / span
+    turn = (time[:, None] == time[chosen]) @ turns / span
 
-    leverage = ((design @ covariance) * design).sum(axis=1)
-    noise = np.abs(target - fitted[:n]) / np.sqrt(np.maximum(1 - leverage[:n], 1e-9))
+    influence = design @ covariance @ design[:n].T
+    errors = (target - fitted[:n]) / np.sqrt(np.maximum(1 - influence.diagonal(), 1e-9))
+    shape = _noise_shape(errors, fitted - target.min())
+    sizes = np.abs(errors) / shape[:n]
+    seen = np.quantile(sizes, COVERAGE)
     # Beyond the history the fit itself is uncertain, and the trend may turn as often as before.
+    # Small counts bunch on a few values, so their own quantile is trusted only above the normal one.
+    noise = shape * max(seen, COVERAGE_SIGMAS * np.sqrt(np.mean(sizes**2)))
     ahead = np.maximum(time - span, 0)
-    variance = np.quantile(noise, COVERAGE) ** 2 * (1 + leverage * (ahead > 0))
+    variance = np.where(ahead > 0, noise**2 + influence**2 @ noise[:n] ** 2, (shape * seen) ** 2)
     drift = COVERAGE_SIGMAS**2 * (turn @ turn) / span * ahead**3 / 3
     return Fit(
         trend=level + scale * (fitted - season),
@@ -89,24 +101,62 @@ def fit_series(weeks: np.ndarray, values: np.ndarray) -> Fit:
     )
 
 
-def _choose_turns(base: np.ndarray, hinges: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """Add the most helpful hinge while it is worth two parameters: its place and its size."""
+def _noise_shape(errors: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """The relative noise at each level, by the exponent under which ``errors`` are likeliest."""
+    n = len(errors)
+    usual = np.abs(levels[:n]).mean() or 1.0
+    shapes = [np.maximum(levels / usual, 0.1) ** exponent for exponent in NOISE_EXPONENTS]
+
+    def spread(shape: np.ndarray) -> float:
+        return np.abs(errors / shape[:n]).mean() * np.exp(np.log(shape[:n]).mean())
+
+    return min(shapes, key=spread)
+
+
+def _trust(errors: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """Factors that even out the noise, and tame a lone odd week such as an unfinished last one."""
+    around = np.lib.stride_tricks.sliding_window_view(np.pad(errors, 3, "reflect"), 7)
+    jumps = errors - np.median(np.delete(around, 3, axis=1), axis=1)
+    shape = _noise_shape(jumps, levels)
+    sizes = np.abs(jumps) / shape
+    limit = max(OUTLIER_SIGMAS * np.quantile(sizes, COVERAGE) / COVERAGE_SIGMAS, sizes.mean(), 1e-12)
+    return limit / np.maximum(sizes, limit) / shape
+
+
+def _choose_turns(
+    base: np.ndarray,
+    curvature: np.ndarray,
+    hinges: np.ndarray,
+    target: np.ndarray,
+    trust: np.ndarray,
+) -> np.ndarray:
+    """Add the most helpful hinge while it pays, each time moving the others to their best places."""
     n = len(target)
-    columns = np.column_stack([target, hinges])
-    unexplained = columns - base @ np.linalg.lstsq(base, columns, rcond=None)[0]
-    points_before = (hinges == 0).sum(axis=0)
-    allowed = points_before >= MIN_POINTS_PER_PIECE
-    chosen = []
-    while allowed.any() and len(chosen) < n // POINTS_PER_TURN:
-        rest, candidates = unexplained[:, 0], unexplained[:, 1:]
-        gains = allowed * (rest @ candidates) ** 2 / np.maximum((candidates**2).sum(axis=0), 1e-12)
-        best, error = int(gains.argmax()), rest @ rest
-        if error < 1e-18 or error - gains[best] > error * n ** (-2 / n):
+    # The season is left nearly free here, so that no turn is spent on imitating it.
+    base = np.vstack([base * trust[:, None], np.diag(np.sqrt(SEASON_PENALTIES[1] * curvature))])
+    columns = np.pad(np.column_stack([hinges, target]) * trust[:, None], [(0, len(base) - n), (0, 0)])
+    columns -= base @ np.linalg.lstsq(base, columns, rcond=None)[0]
+    gram, places = columns.T @ columns, np.arange(n)
+
+    def best_beside(others: list[int]) -> tuple[int, float]:
+        """The best place for one more hinge, and the squared error that it leaves."""
+        explained = np.linalg.solve(gram[np.ix_(others, others)], gram[others])
+        moments = gram[n] - gram[n, others] @ explained
+        sizes = gram.diagonal() - (gram[others] * explained).sum(axis=0)
+        errors = np.maximum(moments[n] - moments[:n] ** 2 / np.maximum(sizes[:n], 1e-12), 0)
+        errors[(np.abs(places[:, None] - [-1, *others, n]) < MIN_POINTS_PER_PIECE).any(1)] = np.inf
+        return int(errors.argmin()), errors.min()
+
+    chosen, error = [], gram[n, n]
+    while error > 1e-12:
+        place, left = best_beside(chosen)
+        more = [*chosen, place]
+        for _ in range(2 * len(chosen) if np.isfinite(left) else 0):
+            place, left = best_beside(more[1:])
+            more = [*more[1:], place]
+        if left > error * n ** (-TURN_PARAMETERS / n):
             break
-        chosen.append(best)
-        allowed &= np.abs(points_before - points_before[best]) >= MIN_POINTS_PER_PIECE
-        direction = candidates[:, best] / np.linalg.norm(candidates[:, best])
-        unexplained = unexplained - np.outer(direction, direction @ unexplained)
+        chosen, error = more, left
     return np.array(chosen, dtype=int)
 
 
@@ -116,7 +166,8 @@ def _best_inverse(design: np.ndarray, curvature: np.ndarray, target: np.ndarray)
 
     def score(inverse: np.ndarray) -> float:
         rest = target - design @ (inverse @ moments)
-        return rest @ rest / (len(target) - (inverse * gram).sum()) ** 2
+        freedom = len(target) - PARAMETER_WEIGHT * (inverse * gram).sum()
+        return rest @ rest / freedom**2 if freedom > 0 else np.inf
 
     inverses = [np.linalg.inv(gram + np.diag(weight * curvature)) for weight in SEASON_PENALTIES]
     return min(inverses, key=score)
