@@ -13,6 +13,7 @@ still standing is compared with all its earlier candidates.
 """
 
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,10 @@ SLOTS_PER_ROW = 1 << 10
 # How many of the earliest lines of a kind each later one is tried against first.
 LEADERS = 3
 
+# The prefix tokens' rows take about twice the bytes of the text. They are joined in this many parts
+# by token, one after another, so that only one part's shuffle is on disk at a time.
+JOIN_PARTS = 2
+
 _BITMAPS = ("bitmap_0", "bitmap_1")
 _OTHER_SPACES = "\t\v\f\r"
 
@@ -161,8 +166,11 @@ def _at_least(share: Fraction, size: Column) -> Column:
 def _later_matches(sets: DataFrame, texts: DataFrame, share: Fraction) -> DataFrame:
     """The ids of the distinct lines that have an earlier similar one."""
     next_token = F.coalesce(F.get("rarest", F.col("position") + 1), F.lit(0))
+    parts = [stored(_promising_postings(sets, share, part)) for part in range(JOIN_PARTS)]
     postings = stored(
-        _promising_postings(sets, share)
+        reduce(DataFrame.union, parts)
+        .repartition("id")
+        .distinct()
         .join(sets.select("id", "place", "rarest"), "id")
         .withColumn("next_token", next_token)
         .drop("rarest")
@@ -190,7 +198,7 @@ def _later_matches(sets: DataFrame, texts: DataFrame, share: Fraction) -> DataFr
     return led.union(matched(postings.join(led, "id", "left_anti"), postings, "token"))
 
 
-def _promising_postings(sets: DataFrame, share: Fraction) -> DataFrame:
+def _promising_postings(sets: DataFrame, share: Fraction, part: int) -> DataFrame:
     """The prefix tokens at which a line meets another one that passes the filters.
 
     The shorter line of a match overlaps by a larger share of itself, so a shorter prefix serves it.
@@ -198,7 +206,8 @@ def _promising_postings(sets: DataFrame, share: Fraction) -> DataFrame:
 
     def prefixes(overlap: Fraction) -> DataFrame:
         prefix = F.slice("rarest", 1, F.col("size") - _at_least(overlap, F.col("size")) + 1)
-        return sets.select("id", "size", *_BITMAPS, F.posexplode(prefix).alias("position", "token"))
+        rows = sets.select("id", "size", *_BITMAPS, F.posexplode(prefix).alias("position", "token"))
+        return rows.where(F.pmod("token", F.lit(JOIN_PARTS)) == part)
 
     def meeting(these: DataFrame, those: DataFrame, sizes: Column) -> DataFrame:
         same_token, other_line = F.expr("a.token = b.token"), F.expr("a.id != b.id")
@@ -207,7 +216,7 @@ def _promising_postings(sets: DataFrame, share: Fraction) -> DataFrame:
 
     short_prefixes = prefixes(2 * share / (1 + share))
     longer = meeting(prefixes(share), short_prefixes, F.expr("a.size >= b.size")).hint("rebalance")
-    return longer.union(meeting(short_prefixes, longer, F.expr("a.size <= b.size"))).distinct()
+    return longer.union(meeting(short_prefixes, longer, F.expr("a.size <= b.size")))
 
 
 def _passes_filters(share: Fraction) -> Column:
