@@ -1,5 +1,6 @@
 """Market segments by k-means."""
 
+import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -16,6 +17,8 @@ from forecourt.session import together
 from forecourt.sources.scratch import checkpointed
 from forecourt.sources.tables import empty_frame
 
+log = logging.getLogger(__name__)
+
 NUMBERS = ("price", "engine")
 CATEGORIES = ("city", "transmission")
 ALL_FEATURES = NUMBERS + CATEGORIES
@@ -34,9 +37,10 @@ SEGMENT_LABELS = (
 # K-means finds only a local optimum, so it is started several times and the best run is kept.
 RESTARTS = 3
 
-# A run ends when no centre moves by this many standard deviations.
-SETTLED_DISTANCE = 0.02
-MAX_ITERATIONS = 60
+# A run has converged when no centre moves by this many standard deviations. The limit on iterations
+# only guards against a run that never does, which is logged.
+TOLERANCE = 1e-4
+MAX_ITERATIONS = 1_000
 
 SWEEP = schema(k=INT, listings=BIGINT, total_ss=DOUBLE, within_ss=DOUBLE, explained=DOUBLE)
 
@@ -90,19 +94,26 @@ class _Fit:
 
 
 def assign_clusters(
-    listings: DataFrame, features: Sequence[str] = NUMBERS, k: int = SEGMENTS, seed: int = SEED
+    listings: DataFrame,
+    features: Sequence[str] = NUMBERS,
+    k: int = SEGMENTS,
+    seed: int = SEED,
+    tolerance: float = TOLERANCE,
 ) -> DataFrame:
     """Add each listing's ``cluster``, counted from 0 by rising mean price."""
     space = FeatureSpace.learn(listings, features)
     points, point_count = _weighted_points(listings, space)
     if point_count < 2:
         return listings.withColumn("cluster", F.lit(0))
-    fit = _best_fit(points, min(k, point_count), seed)
+    fit = _best_fit(points, min(k, point_count), seed, tolerance)
     return fit.assign(space.encode(listings), "cluster").select(*listings.columns, "cluster")
 
 
 def cluster_count_sweep(
-    listings: DataFrame, counts: Iterable[int] = range(2, 9), seed: int = SEED
+    listings: DataFrame,
+    counts: Iterable[int] = range(2, 9),
+    seed: int = SEED,
+    tolerance: float = TOLERANCE,
 ) -> DataFrame:
     """How much of the spread in price and engine size remains with each number of clusters."""
     space = FeatureSpace.learn(listings)
@@ -110,7 +121,8 @@ def cluster_count_sweep(
     counts = [k for k in counts if k <= point_count]
     if not counts:
         return empty_frame(listings.sparkSession, SWEEP)
-    fits = together(listings.sparkSession, *[partial(_best_fit, points, k, seed) for k in counts])
+    runs = [partial(_best_fit, points, k, seed, tolerance) for k in counts]
+    fits = together(listings.sparkSession, *runs)
     assigned, names = space.encode(listings), [str(k) for k in counts]
     for name, fit in zip(names, fits):
         assigned = fit.assign(assigned, name)
@@ -135,22 +147,25 @@ def cluster_count_sweep(
 
 def cluster_profile(assigned: DataFrame) -> DataFrame:
     """Each cluster's size, its means, and its most common fuel and city; ties go by name."""
-    means = assigned.groupBy("cluster").agg(
-        F.count("*").alias("listings"),
-        F.count("title").alias("titled_listings"),
-        *[F.avg(name).alias(f"avg_{name}") for name in ("price", "engine", "time_to_sell")],
-    )
-    frequencies = (
-        assigned.unpivot("cluster", ["fuel", "city"], "feature", "value")
-        .groupBy("cluster", "feature", "value")
-        .count()
+    measures = {
+        "listings": F.count("*"),
+        "titled_listings": F.count("title"),
+        **{f"avg_{name}": F.avg(name) for name in ("price", "engine", "time_to_sell")},
+    }
+    # One pass gives the rows of whole clusters, and the counts of each fuel and city in them.
+    sets = [["cluster"], ["cluster", "fuel"], ["cluster", "city"]]
+    groups = assigned.groupingSets(sets, "cluster", "fuel", "city").agg(
+        *[measure.alias(name) for name, measure in measures.items()],
+        *[(F.grouping(name) == 0).alias(f"by_{name}") for name in ("fuel", "city")],
     )
-    ranked = F.struct(-F.col("count"), "value")
+    is_whole = ~F.col("by_fuel") & ~F.col("by_city")
     most_common = [
-        F.min(F.when(F.col("feature") == name, ranked))["value"].alias(f"top_{name}")
+        F.min(F.when(F.col(f"by_{name}"), F.struct(-F.col("listings"), name)))[name]
         for name in ("fuel", "city")
     ]
-    return means.join(frequencies.groupBy("cluster").agg(*most_common), "cluster")
+    whole = [F.max(F.when(is_whole, F.col(name))) for name in measures]
+    profile = groups.groupBy("cluster").agg(*whole, *most_common)
+    return profile.toDF("cluster", *measures, "top_fuel", "top_city")
 
 
 def cluster_summary(assigned: DataFrame, labels: Sequence[str] = SEGMENT_LABELS) -> DataFrame:
@@ -201,12 +216,15 @@ def _weighted_points(listings: DataFrame, space: FeatureSpace) -> tuple[DataFram
     return laid_out_for_fitting(space.encode(points), space.features, count), count
 
 
-def _best_fit(points: DataFrame, k: int, seed: int) -> _Fit:
+def _best_fit(points: DataFrame, k: int, seed: int, tolerance: float) -> _Fit:
     """The run with the least spread that leaves no cluster empty."""
 
     def run(attempt: int, seeding_steps: int = 2) -> KMeansModel:
-        learner = KMeans(k=k, weightCol="weight", maxIter=MAX_ITERATIONS, tol=SETTLED_DISTANCE)
-        return learner.setSeed(seed + attempt).setInitSteps(seeding_steps).fit(points)
+        learner = KMeans(k=k, weightCol="weight", maxIter=MAX_ITERATIONS, tol=tolerance)
+        model = learner.setSeed(seed + attempt).setInitSteps(seeding_steps).fit(points)
+        if model.summary.numIter >= MAX_ITERATIONS:
+            log.warning("k-means with k=%d has not converged in %d iterations", k, MAX_ITERATIONS)
+        return model
 
     models = together(points.sparkSession, *[partial(run, attempt) for attempt in range(RESTARTS)])
     for model in sorted(models, key=lambda model: round(model.summary.trainingCost, 6)):

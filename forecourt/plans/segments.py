@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.functions.draws import SEED
 from forecourt.operators import clusters, eligibility
-from forecourt.operators.clusters import ALL_FEATURES, NUMBERS, SEGMENT_LABELS
+from forecourt.operators.clusters import ALL_FEATURES, NUMBERS, SEGMENT_LABELS, TOLERANCE
 from forecourt.operators.eligibility import PRICE_FLOOR
 from forecourt.sources.scratch import staged
 from forecourt.sources.warehouse import Warehouse, read_listings
@@ -26,10 +26,10 @@ def cluster_features(
 
 
 def cluster_listings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tolerance: float = TOLERANCE
 ) -> DataFrame:
     """Assign each listing to one of five segments by price and engine size, and export that."""
-    assigned = clusters.assign_clusters(_listings(spark, data_dir))
+    assigned = clusters.assign_clusters(_listings(spark, data_dir), tolerance=tolerance)
     result = assigned.select("listing_id", "title", *NUMBERS, "cluster")
     Warehouse(spark, output_dir).export("cluster_assignments", result)
     return result
@@ -40,9 +40,10 @@ def cluster_listings_mixed(
     data_dir: str,
     output_dir: str | None = None,
     features: Sequence[str] = ALL_FEATURES,
+    tolerance: float = TOLERANCE,
 ) -> DataFrame:
     """Segment the market on price, engine size, city and transmission, and export that."""
-    assigned = clusters.assign_clusters(_listings(spark, data_dir), features)
+    assigned = clusters.assign_clusters(_listings(spark, data_dir), features, tolerance=tolerance)
     result = assigned.select("listing_id", *features, "cluster")
     Warehouse(spark, output_dir).export("mixed_cluster_assignments", result)
     return result
@@ -54,9 +55,10 @@ def cluster_summary(
     output_dir: str | None = None,
     features: Sequence[str] = NUMBERS,
     labels: Sequence[str] = SEGMENT_LABELS,
+    tolerance: float = TOLERANCE,
 ) -> DataFrame:
     """Describe and export each segment: its size, its means, and its commonest fuel and city."""
-    assigned = clusters.assign_clusters(_listings(spark, data_dir), features)
+    assigned = clusters.assign_clusters(_listings(spark, data_dir), features, tolerance=tolerance)
     summary = staged(clusters.cluster_summary(assigned, labels))
     Warehouse(spark, output_dir).export("cluster_summary", summary)
     return summary

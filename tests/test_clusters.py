@@ -105,6 +105,15 @@ def test_few_distinct_points_far_apart(spark, distinct):
     assert numbers == sorted(numbers) and set(numbers) == set(range(min(distinct, 5)))
 
 
+def test_only_a_run_that_has_not_converged_is_reported(spark, caplog, monkeypatch):
+    rows = listings(spark, [{"price": 1e6 + n * n, "engine": 1e3 + n % 7} for n in range(200)])
+    clusters.assign_clusters(rows)
+    assert "converged" not in caplog.text
+    monkeypatch.setattr(clusters, "MAX_ITERATIONS", 1)
+    clusters.assign_clusters(rows)
+    assert "has not converged" in caplog.text
+
+
 def test_sweep_stops_at_the_number_of_distinct_points(spark):
     rows = listings(spark, [{"price": price} for price in (1e6, 1e6, 2e6, 9e6)])
     sweep = clusters.cluster_count_sweep(rows).orderBy("k").collect()
