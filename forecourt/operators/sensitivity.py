@@ -10,6 +10,7 @@ from forecourt.operators import eligibility
 from forecourt.operators.eligibility import eligible, filled_sell_time
 from forecourt.operators.joins import look_up
 from forecourt.operators.ranking import top_per_group
+from forecourt.sources.scratch import staged
 
 # The price changes that are tried, in percent.
 PRICE_CHANGES = (-5, 0, 5)
@@ -24,11 +25,12 @@ def eligible_segments(listings: DataFrame, within: Sequence[str] = ()) -> DataFr
 
     Segments are titles, or fuels if too few titles have enough listings. With ``within``, such as
     ``["city"]``, each group makes that choice for itself. ``slope`` is null for a single price.
+    Listings without a fuel column fall back on engine sizes instead.
     """
-    segments = _segments(listings, within).where(F.col("listings") >= MIN_LISTINGS)
+    segments = staged(_segments(listings, within).where(F.col("listings") >= MIN_LISTINGS))
     enough_titles = F.count_if(F.col("segment_by") == "title") >= MIN_TITLES
     choice = segments.groupBy(*within).agg(
-        F.when(enough_titles, "title").otherwise("fuel").alias("segment_by")
+        F.when(enough_titles, "title").otherwise(_fallback(listings)).alias("segment_by")
     )
     if within:
         return look_up(segments, choice, [*within, "segment_by"], "left_semi")
@@ -66,10 +68,11 @@ def top_segments(listings: DataFrame, places: int = 10) -> DataFrame:
 
 def _segments(listings: DataFrame, within: Sequence[str]) -> DataFrame:
     """Summarise the listings by title and by fuel in one pass."""
+    kinds = [F.col(name).cast("string") for name in ("title", _fallback(listings))]
     return (
         eligible(listings, eligibility.SENSITIVITY.plus(*within))
         .withColumn("days", filled_sell_time(eligibility.SENSITIVITY_FILL_DAYS))
-        .unpivot([*within, "price", "days"], ["title", "fuel"], "segment_by", "segment")
+        .unpivot([*within, "price", "days"], kinds, "segment_by", "segment")
         .where(F.col("segment").isNotNull())
         .groupBy(*within, "segment_by", "segment")
         .agg(
@@ -81,6 +84,10 @@ def _segments(listings: DataFrame, within: Sequence[str]) -> DataFrame:
     )
 
 
+def _fallback(listings: DataFrame) -> str:
+    return "fuel" if "fuel" in listings.columns else "engine"
+
+
 def _days_at(change: int) -> Column:
     """A least-squares line passes through the two means."""
     shift = F.col("slope") * F.col("avg_price") * (change / 100)

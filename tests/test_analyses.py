@@ -47,6 +47,12 @@ def test_sensitivity_falls_back_to_fuels_and_skips_a_single_price(spark):
     ]
 
 
+def test_without_a_fuel_column_sensitivity_falls_back_to_engines(spark):
+    rows = listings(spark, [{}, {}, {"engine": 660.0}]).drop("fuel")
+    segments = sensitivity.eligible_segments(rows).select("segment_by", "segment", "listings")
+    assert tuples(segments) == [("engine", "1000.0", 2)]
+
+
 def test_demand_skips_gaps_and_is_never_negative(spark):
     rows = listings(
         spark,
