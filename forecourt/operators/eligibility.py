@@ -78,6 +78,14 @@ def eligible(listings: DataFrame, needs: Needs) -> DataFrame:
     return listings.where(needs.met()).withColumns({name: finite(F.col(name)) for name in others})
 
 
+def narrowed(rows: DataFrame, **choices: str | None) -> DataFrame:
+    """The rows whose columns equal the given choices exactly. None chooses all."""
+    for name, choice in choices.items():
+        if choice is not None:
+            rows = rows.where(F.col(name) == choice)
+    return rows
+
+
 def fitness_flags(listings: DataFrame) -> DataFrame:
     """For each listing, whether each analysis would use it."""
     flags = [needs.met().eqNullSafe(True).alias(f"for_{name}") for name, needs in ANALYSES.items()]

@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.draws import SEED, uniform_draw
@@ -18,6 +18,7 @@ from forecourt.operators.features import (
     laid_out_for_fitting,
     with_category_values,
 )
+from forecourt.operators.joins import look_up
 from forecourt.session import together
 from forecourt.sources.scratch import staged
 
@@ -26,14 +27,23 @@ CATEGORIES = ("city", "transmission")
 LABEL = "time_to_sell"
 
 TEST_SHARE = 0.2
-TREES = 100
-DEPTH = 8
-MIN_ROWS_PER_LEAF = 5
-HISTOGRAM_MB_PER_TASK = 32
 
 # A category counts as if it had this many more listings of average speed, which tames rare ones.
 CATEGORY_PRIOR = 50
 
+# The training listings are dealt into this many folds, and each sees only the others' labels.
+FOLDS = 5
+
+
+@dataclass(frozen=True)
+class Forest:
+    """How finely the trees may divide the listings. They split a number at up to ``bins`` places."""
+
+    trees: int = 100
+    depth: int = 10
+    bins: int = 160
+    min_rows_per_leaf: int = 5
+
 
 def train_test_split(
     listings: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED
@@ -61,6 +71,8 @@ class SellTimeModel:
     The trees see a category as its ``effect``: how much longer than average its training listings
     took. That is the order in which a regression tree splits categories, and it keeps the forest
     at six inputs, where one-hot columns would make it slower with every new spelling of a city.
+    While the trees learn, a listing's effect comes from the other folds only. Otherwise a rare
+    spelling would tell them the listing's own label.
     """
 
     forest: RandomForestRegressionModel
@@ -70,35 +82,36 @@ class SellTimeModel:
 
     @classmethod
     def train(
-        cls, rows: DataFrame, trees: int = TREES, depth: int = DEPTH, seed: int = SEED
+        cls, rows: DataFrame, shape: Forest = Forest(), seed: int = SEED
     ) -> "SellTimeModel | None":
         """Learn from all of ``rows``, whose features and label are known. None without rows."""
-        rows = rows.select("listing_id", *NUMBERS, *CATEGORIES, LABEL)
+        fold = F.floor(FOLDS * uniform_draw(F.col("listing_id"), "fold", seed)).alias("fold")
+        rows = staged(rows.select("listing_id", fold, *NUMBERS, *CATEGORIES, LABEL))
         count, mean, *label_range = rows.select(
             F.count("*"), F.avg(LABEL), F.min(LABEL), F.max(LABEL)
         ).first()
         if not count:
             return None
-        effect = F.sum(F.col(LABEL) - mean) / (F.count("*") + CATEGORY_PRIOR)
-        effects = staged(
-            rows.unpivot(LABEL, list(CATEGORIES), "feature", "value")
-            .groupBy("feature", "value")
-            .agg(F.round(effect, 6).alias("effect"))
-        )
+        effects, effects_by_fold = _category_effects(rows, mean)
         learner = RandomForestRegressor(
             labelCol=LABEL,
-            numTrees=trees,
-            maxDepth=depth,
-            minInstancesPerNode=MIN_ROWS_PER_LEAF,
+            numTrees=shape.trees,
+            maxDepth=shape.depth,
+            maxBins=shape.bins,
+            minInstancesPerNode=shape.min_rows_per_leaf,
             featureSubsetStrategy="all",
             cacheNodeIds=True,
-            maxMemoryInMB=HISTOGRAM_MB_PER_TASK,
+            maxMemoryInMB=_histogram_megabytes(rows.sparkSession),
             seed=seed,
         )
 
         def fit() -> RandomForestRegressionModel:
-            inputs = _with_inputs(rows, effects, dict.fromkeys(NUMBERS))
-            examples = inputs.select("listing_id", "features", LABEL)
+            inputs = rows
+            for name in CATEGORIES:
+                own = effects_by_fold.where(F.col("feature") == name).drop("feature")
+                inputs = look_up(inputs, own.toDF(name, "fold", f"{name}_effect"), [name, "fold"])
+            examples = _with_inputs(inputs, dict.fromkeys(NUMBERS))
+            examples = examples.select("listing_id", "features", LABEL)
             return learner.fit(laid_out_for_fitting(examples, ["listing_id"], count))
 
         forest, medians = together(rows.sparkSession, fit, partial(exact_medians, rows, NUMBERS))
@@ -109,7 +122,8 @@ class SellTimeModel:
         shortest, longest = map(F.lit, self.label_range)
         days = F.greatest(shortest, F.least(longest, F.col("prediction")))
         unknown = [finite(F.col(name).cast("double")).isNull() for name in NUMBERS]
-        return self.forest.transform(_with_inputs(listings, self.effects, self.medians)).select(
+        with_effects = with_category_values(listings, self.effects, CATEGORIES, "effect")
+        return self.forest.transform(_with_inputs(with_effects, self.medians)).select(
             *listings.columns, F.greatest(*unknown).alias("imputed"), days.alias("predicted_days")
         )
 
@@ -176,13 +190,40 @@ def _imputed(medians: dict[str, float | None]) -> dict[str, Column]:
     }
 
 
-def _with_inputs(
-    listings: DataFrame, effects: DataFrame, medians: dict[str, float | None]
-) -> DataFrame:
+def _category_effects(rows: DataFrame, mean: float) -> tuple[DataFrame, DataFrame]:
+    """Each category's effect by all ``rows``, and for each fold its effect by the other folds."""
+    category = Window.partitionBy("feature", "value")
+    excess, count = F.sum("excess").over(category), F.sum("count").over(category) + CATEGORY_PRIOR
+    outside_fold = (excess - F.col("excess")) / (count - F.col("count"))
+    folds = staged(
+        rows.unpivot(["fold", LABEL], list(CATEGORIES), "feature", "value")
+        .groupBy("feature", "value", "fold")
+        .agg(F.sum(F.col(LABEL) - mean).alias("excess"), F.count("*").alias("count"))
+        .withColumns({"effect": F.round(excess / count, 6), "outside": F.round(outside_fold, 6)})
+    )
+    whole = folds.select("feature", "value", "effect").distinct()
+    return whole, folds.select("feature", "value", "fold", "outside")
+
+
+def _histogram_megabytes(spark: SparkSession) -> int:
+    """The more nodes a task can count at once, the fewer passes a level of the trees takes.
+
+    This is a quarter of a task's share of the heap, up to MLlib's default.
+    """
+    context = spark.sparkContext
+    if context.master.partition("[")[0] == "local":
+        heap, tasks = spark._jvm.Runtime.getRuntime().maxMemory(), context.defaultParallelism
+    else:
+        heap = context._jsc.getConf().getSizeAsBytes("spark.executor.memory", "1g")
+        tasks = int(spark.conf.get("spark.executor.cores", "8"))
+    return min(max((heap >> 20) // tasks // 4, 16), 256)
+
+
+def _with_inputs(listings: DataFrame, medians: dict[str, float | None]) -> DataFrame:
     """Add the forest's ``features``. A null or unseen category has no effect."""
     values = _imputed(medians) | {
         name: F.coalesce(F.col(f"{name}_effect"), F.lit(0.0)) for name in CATEGORIES
     }
     inputs = {f"{name}_input": value for name, value in values.items()}
-    prepared = with_category_values(listings, effects, CATEGORIES, "effect").withColumns(inputs)
+    prepared = listings.withColumns(inputs)
     return VectorAssembler(inputCols=list(inputs), outputCol="features").transform(prepared)

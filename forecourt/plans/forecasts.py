@@ -1,49 +1,62 @@
-"""Where each city's weekly supply and prices stand, and where they are heading."""
+"""Where each city's weekly supply and prices stand, and where they are heading.
+
+With a ``city``, only that city's listings are read, and only its series are fitted.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.operators import forecast, market
+from forecourt.operators.eligibility import PRICE_FLOOR, narrowed
 from forecourt.operators.forecast import HORIZON_WEEKS
 from forecourt.sources.warehouse import read_listings
 
 
-def weekly_market(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_market(spark: SparkSession, data_dir: str, city: str | None = None) -> DataFrame:
     """Give each city's weekly supply and mean asking price, in week order."""
-    return market.weekly_market(read_listings(spark, data_dir)).orderBy("week", "city")
+    return _weekly(spark, data_dir, city).orderBy("week", "city")
 
 
-def weekly_forecast(spark: SparkSession, data_dir: str, weeks: int = HORIZON_WEEKS) -> DataFrame:
+def weekly_forecast(
+    spark: SparkSession, data_dir: str, weeks: int = HORIZON_WEEKS, city: str | None = None
+) -> DataFrame:
     """Forecast each city's weekly supply and mean price, with 80% bands."""
-    return forecast.seasonal_forecast(_series(spark, data_dir), weeks)
+    return forecast.seasonal_forecast(_series(spark, data_dir, city), weeks)
 
 
 def weekly_price_forecast(
-    spark: SparkSession, data_dir: str, weeks: int = HORIZON_WEEKS
+    spark: SparkSession, data_dir: str, weeks: int = HORIZON_WEEKS, city: str | None = None
 ) -> DataFrame:
     """Forecast each city's weekly mean price from all prices, however low."""
-    weekly = market.weekly_market(read_listings(spark, data_dir), price_floor=None)
-    prices = forecast.weekly_series(weekly, ["avg_price"])
+    prices = forecast.weekly_series(_weekly(spark, data_dir, city, price_floor=None), ["avg_price"])
     return forecast.seasonal_forecast(prices, weeks, min_weeks=10).drop("metric")
 
 
 def weekly_trend_forecast(
-    spark: SparkSession, data_dir: str, weeks: int = HORIZON_WEEKS
+    spark: SparkSession, data_dir: str, weeks: int = HORIZON_WEEKS, city: str | None = None
 ) -> DataFrame:
     """Forecast each city's weekly supply and mean price by a plain straight line."""
-    return forecast.line_forecast(_series(spark, data_dir), weeks)
+    return forecast.line_forecast(_series(spark, data_dir, city), weeks)
 
 
 def weekly_forecast_backtest(
-    spark: SparkSession, data_dir: str, weeks: int = HORIZON_WEEKS
+    spark: SparkSession, data_dir: str, weeks: int = HORIZON_WEEKS, city: str | None = None
 ) -> DataFrame:
     """Test the weekly forecast on each city's last weeks, against repeating the last value."""
-    return forecast.backtest(_series(spark, data_dir), weeks)
+    return forecast.backtest(_series(spark, data_dir, city), weeks)
 
 
-def weekly_forecast_components(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_forecast_components(
+    spark: SparkSession, data_dir: str, city: str | None = None
+) -> DataFrame:
     """Split each city's weekly series into trend, season and remainder, and date the turns."""
-    return forecast.components(_series(spark, data_dir))
+    return forecast.components(_series(spark, data_dir, city))
+
+
+def _weekly(
+    spark: SparkSession, data_dir: str, city: str | None, price_floor: float | None = PRICE_FLOOR
+) -> DataFrame:
+    return market.weekly_market(narrowed(read_listings(spark, data_dir), city=city), price_floor)
 
 
-def _series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forecast.weekly_series(market.weekly_market(read_listings(spark, data_dir)))
+def _series(spark: SparkSession, data_dir: str, city: str | None) -> DataFrame:
+    return forecast.weekly_series(_weekly(spark, data_dir, city))

@@ -1,22 +1,26 @@
 """Training the sell-time model, and putting it to use.
 
 The model is saved under ``output_dir``. Without one, the jobs of a Spark application share one
-saved model for as long as the listings' files stay the same.
+saved model for as long as the listings' files stay the same. A ``title`` or ``city`` narrows what
+is scored, and never what the model learns from.
 """
 
 import logging
 from collections.abc import Sequence
+from hashlib import sha256
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.operators import eligibility, lifecycle, markdowns, model_markdowns, sell_time_model
-from forecourt.operators.eligibility import eligible
+from forecourt.operators.eligibility import eligible, narrowed
 from forecourt.operators.markdowns import TARGET_DAYS
 from forecourt.operators.model_markdowns import DEFAULT_COST, MODEL_MARKDOWNS, Predictor
-from forecourt.operators.sell_time_model import SellTimeModel
+from forecourt.operators.sell_time_model import Forest, SellTimeModel
 from forecourt.plans.ledger import read_comparisons
 from forecourt.session import together
+from forecourt.sources import files
 from forecourt.sources.scratch import application_folder
 from forecourt.sources.tables import on_all_cores
 from forecourt.sources.warehouse import Warehouse, read_listings
@@ -41,11 +45,17 @@ def sell_time_features(
 
 
 def train_sell_time_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    depth: int = Forest.depth,
+    bins: int = Forest.bins,
+    min_rows_per_leaf: int = Forest.min_rows_per_leaf,
 ) -> DataFrame:
     """Train, test and save the sell-time model, and give its prediction for each listing used."""
     listings = read_listings(spark, data_dir)
-    predict = retrain(model_warehouse(listings, output_dir), listings)
+    shape = Forest(depth=depth, bins=bins, min_rows_per_leaf=min_rows_per_leaf)
+    predict = retrain(model_warehouse(listings, output_dir), listings, shape)
     scored = predict(sell_time_model.train_test_split(on_all_cores(listings)))
     return scored.select("listing_id", "is_test", "time_to_sell", "predicted_days")
 
@@ -83,10 +93,13 @@ def model_markdown_curve(
     output_dir: str | None = None,
     cost: float = DEFAULT_COST,
     steps: Sequence[float] = MODEL_MARKDOWNS,
+    title: str | None = None,
+    city: str | None = None,
 ) -> DataFrame:
     """Give each title's predicted mean sell time and its mean margin at every markdown."""
     listings, predict = _listings_and_predictor(spark, data_dir, output_dir)
-    return model_markdowns.model_markdown_curve(listings, predict, cost, steps)
+    chosen = narrowed(listings, title=title, city=city)
+    return model_markdowns.model_markdown_curve(chosen, predict, cost, steps)
 
 
 def model_markdown_advice(
@@ -97,9 +110,11 @@ def model_markdown_advice(
     steps: Sequence[float] = MODEL_MARKDOWNS,
     target_days: float = TARGET_DAYS,
     min_margin: float | None = None,
+    title: str | None = None,
+    city: str | None = None,
 ) -> DataFrame:
     """Recommend for each title the markdown predicted to sell in time at the best margin."""
-    curve = model_markdown_curve(spark, data_dir, output_dir, cost, steps)
+    curve = model_markdown_curve(spark, data_dir, output_dir, cost, steps, title, city)
     return markdowns.recommend_markdown(curve, target_days, min_margin)
 
 
@@ -108,19 +123,22 @@ def unsold_stock_markdowns(
     data_dir: str,
     output_dir: str | None = None,
     target_days: float = TARGET_DAYS,
+    title: str | None = None,
+    city: str | None = None,
 ) -> DataFrame:
     """Find for each unsold listing the smallest markdown that is predicted to sell it in time."""
     listings, predict = _listings_and_predictor(spark, data_dir, output_dir)
-    return model_markdowns.unsold_stock_markdowns(listings, predict, target_days)
+    chosen = narrowed(listings, title=title, city=city)
+    return model_markdowns.unsold_stock_markdowns(chosen, predict, target_days)
 
 
-def retrain(warehouse: Warehouse, listings: DataFrame) -> Predictor:
+def retrain(warehouse: Warehouse, listings: DataFrame, shape: Forest = Forest()) -> Predictor:
     """Fit the model to the training share of ``listings`` and save it in place of the earlier one.
 
     Its R-squared on the held-out share is logged, and stored as table ``sell_time_accuracy``.
     """
     split = sell_time_model.train_test_split(listings)
-    model = SellTimeModel.train(split.where(~F.col("is_test")))
+    model = SellTimeModel.train(split.where(~F.col("is_test")), shape)
     if model is None:
         log.warning("no listing is fit for training, so there is no sell-time model")
         return _predict_nothing
@@ -150,9 +168,10 @@ def model_warehouse(listings: DataFrame, output_dir: str | None) -> Warehouse:
     spark = listings.sparkSession
     if output_dir:
         return Warehouse(spark, output_dir)
-    facts = [f"_metadata.file_{fact}" for fact in ("path", "size", "modification_time")]
-    files = listings.select(F.xxhash64(*facts).alias("file")).distinct()
-    fingerprint = files.select(F.hex(F.bit_xor("file"))).first()[0]
+    # Tables change by gaining or losing files. Only a table of a single file is overwritten.
+    paths = sorted(listings.inputFiles())
+    state = files.stamps(spark, unquote(paths[0])) if len(paths) == 1 else paths
+    fingerprint = sha256(repr(state).encode()).hexdigest()[:16]
     return Warehouse(spark, f"{application_folder(spark)}/model-{fingerprint}")
 
 

@@ -21,6 +21,13 @@ def size(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def stamps(spark: SparkSession, pattern: str) -> list[tuple[str, int, int]]:
+    """The path, length and time of change of whatever matches ``pattern``, sorted."""
+    file_system, location = _locate(spark, pattern)
+    found = file_system.globStatus(location) or ()
+    return sorted((it.getPath().toString(), it.getLen(), it.getModificationTime()) for it in found)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create a new, empty file, and its folders. Fails if the file exists."""
     file_system, location = _locate(spark, path)

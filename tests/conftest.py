@@ -35,6 +35,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample tables at sizes sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -48,6 +50,11 @@ def medium(samples) -> str:
     return str(samples / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large(samples) -> str:
+    return str(samples / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def rough(small, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("rough")

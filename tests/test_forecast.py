@@ -70,6 +70,29 @@ def test_a_planted_trend_turn_and_season_are_recovered(spark):
     assert abs(parts.slope_change.idxmin() - 90) <= 3 and 1 <= parts.is_turn.sum() <= 3
 
 
+@pytest.mark.parametrize(("length", "turn"), [(156, 140), (19, 9), (400, 11), (400, 390)])
+def test_a_turn_is_dated_wherever_it_lies(length, turn):
+    weeks = np.arange(length)
+    season = planted(weeks)[1] * (length > 104)
+    noise = np.random.default_rng(0).normal(0, 1.5, length)
+    fit = fit_series(weeks, 2_000 + weeks - 3 * np.maximum(weeks - turn, 0) + season + noise)
+    assert list(np.flatnonzero(fit.turn)) == pytest.approx([turn], abs=3)
+
+
+def test_an_unfinished_last_week_is_no_turn():
+    counts = np.random.default_rng(0).poisson(300, 156)
+    assert not fit_series(np.arange(156), np.r_[counts[:-1], 40.0]).turn.any()
+
+
+def test_bands_grow_with_a_growing_count():
+    draw, weeks, covered = np.random.default_rng(0), np.arange(168), []
+    for _ in range(60):
+        counts = draw.poisson(2 + weeks / 2).astype(float)
+        fit = fit_series(weeks, counts[:156])
+        covered.append((np.abs(counts - fit.trend - fit.season) <= fit.half_width)[156:])
+    assert 0.75 <= np.mean(covered) <= 0.87
+
+
 @pytest.mark.parametrize(
     ("job", "min_weeks"), [(forecasts.weekly_forecast, 8), (forecasts.weekly_price_forecast, 10)]
 )
@@ -112,8 +135,10 @@ def test_the_backtest_holds_out_the_last_twelve_calendar_weeks(spark, data_dir):
     assert_same_rows(prices.select("city", "ds", "observed", "naive"), run_sql(data_dir, expected))
 
 
-def test_the_forecast_beats_the_last_value_on_held_out_weeks(spark, medium):
-    for _, rows in forecasts.weekly_forecast_backtest(spark, medium).toPandas().groupby("metric"):
+@pytest.mark.parametrize("tables", ["medium", "large"])
+def test_the_forecast_beats_the_last_value_on_held_out_weeks(spark, request, tables):
+    tested = forecasts.weekly_forecast_backtest(spark, request.getfixturevalue(tables))
+    for _, rows in tested.toPandas().groupby("metric"):
         assert (rows.yhat - rows.observed).abs().mean() < (rows.naive - rows.observed).abs().mean()
         assert 0.7 <= rows.covered.mean() <= 0.9
 

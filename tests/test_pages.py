@@ -108,6 +108,14 @@ def test_crawl_page_chains(spark, data_dir):
     assert_same_rows(stored_pages.crawl_page_chains(spark, data_dir), expected)
 
 
+def test_a_query_string_is_not_read_as_entities(spark):
+    second, third = "p?page=2&region=north&currency=pkr&copy=1", "p?a=1&b=<&c=©"
+    htmls = {"": start_page(["p"]), "p": leading_to(second), third: "The end"}
+    stored = site(spark, htmls | {second: leading_to("p?a=1&amp;b=&#60;&c=&copy")})[1]
+    walk = crawl_chains.crawl_page_chains(stored).select("step", "ending")
+    assert tuples(walk) == [(1, None), (2, None), (3, "last_page")]
+
+
 def test_how_walks_end(spark):
     htmls = {
         "": start_page(["about", "self", "dead", "absent", "blank", "dead"]),
