@@ -18,6 +18,7 @@ LABEL_DATE_FORMAT = "MMMM dd, yyyy"
 _AGE = rf"(\d(?<!\d\d)\d*+(?:\.\d*+)?){PADDING}((?i:{'|'.join(AGE_UNITS)}))"
 _STORED_TIME = r"(?!0000)\d{4}-\d\d-\d\d(?: \d\d:\d\d:\d\d(?:\.\d{1,6})?)?"
 _LABEL = rf"(?i)\A(?:{LABEL_PREFIX}{PADDING})?([a-z]+ \d\d?, (?!0000)\d{{4}})\z"
+SECONDS_PER_DAY = 86_400
 _MICROS = 1_000_000
 
 # More microseconds than the calendar has, but few enough to subtract without overflow.
@@ -60,9 +61,14 @@ def posted_at(last_updated: Column, seen_at: Column) -> Column:
     return F.nullif(F.greatest(posted, too_early), too_early)
 
 
+def seconds_between(start: Column, end: Column) -> Column:
+    """The exact seconds from ``start`` to ``end``, whatever the session's time zone."""
+    return (end - start).cast("decimal(18,6)")
+
+
 def days_between(start: Column, end: Column) -> Column:
     """Days from ``start`` to ``end`` with 2 decimals, halves going to even."""
-    micros = ((end - start).cast("decimal(18,6)") * _MICROS).cast("bigint")
+    micros = (seconds_between(start, end) * _MICROS).cast("bigint")
     return F.rint(micros / (864 * _MICROS)).cast("bigint") / 100
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.dates import days_between, posted_at
 from forecourt.functions.text import city_name
 from forecourt.operators import eligibility
-from forecourt.operators.cleaning import SNAPSHOT_ORDER, clean_snapshots, keyed, keyless
+from forecourt.operators.cleaning import SNAPSHOT_ORDER, clean_snapshots, keyed, keyless, typed_cards
 from forecourt.operators.joins import look_up
 from forecourt.operators.ranking import first_per_key
 from forecourt.schemas import ADVERT, COMPARISON, LISTING
@@ -21,19 +21,28 @@ from forecourt.sources.scratch import staged
 
 NEW, PRESENT, SOLD = "new", "present", "sold"
 
+# An id on more cards than this is cut down to one card per crawl before its cards meet in a task.
+# The list of such ids is broadcast, and so holds only the hottest; any others are merely slower.
+HOT_ID_CARDS = 100_000
+MAX_HOT_IDS = 100_000
+
 
 def compare_snapshots(
-    cards: DataFrame, master: DataFrame, order: Sequence[str] = SNAPSHOT_ORDER
+    cards: DataFrame,
+    master: DataFrame,
+    order: Sequence[str] = SNAPSHOT_ORDER,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Compare every snapshot of raw ``cards`` with the one before, the first with ``master``.
 
     An advert that was not there before is new, even if it was once sold. One that still is there
     is present, with its card's values and its earlier posting date. One that is gone is sold, with
     its last known values and its time to sell. A snapshot without any id is passed over, as it
-    would otherwise sell the whole market.
+    would otherwise sell the whole market. A caller that has the ``card_counts`` may pass them.
     """
-    history = _dated_history(clean_snapshots(cards, order), master, snapshot_calendar(cards))
-    missed_next = ~F.lead("snapshot_no").over(_by_advert()).eqNullSafe(F.col("snapshot_no") + 1)
+    counts = card_counts(cards) if counts is None else counts
+    history = _dated_history(cards, counts, master, order)
+    missed_next = ~F.lead("snapshot_no").over(by_advert()).eqNullSafe(F.col("snapshot_no") + 1)
     is_sale = F.col("is_sale")
     return (
         history.withColumn("vanishes", missed_next & F.col("next_as_of").isNotNull())
@@ -50,15 +59,30 @@ def compare_snapshots(
     )
 
 
+def card_counts(cards: DataFrame) -> DataFrame:
+    """From one narrow pass: the number of ``rows`` of each crawl, and of each hot id.
+
+    A crawl's row has one of its ids, if it has any. A hot id's row has a null ``as_of``.
+    """
+    is_crawl = F.col("as_of").isNotNull()
+    return staged(
+        cards.select("as_of", "listing_id", F.col("listing_id").alias("advert"))
+        .groupingSets([["as_of"], ["advert"]], "as_of", "advert")
+        .agg(F.max("listing_id").alias("listing_id"), F.count("*").alias("rows"))
+        .where(is_crawl | (F.col("rows") > HOT_ID_CARDS))
+        .drop("advert")
+    )
+
+
 def snapshot_calendar(cards: DataFrame) -> DataFrame:
-    """Number the snapshots that have an id, and give each its successor.
+    """Number the snapshots that have an id, from cards or their counts, and give each its successor.
 
     The master is number 0, with a null ``as_of``. There is one row per crawl however many adverts
     there are, so one window orders them all.
     """
     master = cards.sparkSession.range(1).select(F.lit(None).cast("timestamp_ntz").alias("as_of"))
     in_order = Window.orderBy(F.asc_nulls_first("as_of"))
-    crawls = keyed(cards).select("as_of").distinct().unionByName(master)
+    crawls = keyed(cards).select("as_of").unionByName(master).distinct()
     return staged(
         crawls.select(
             "as_of",
@@ -68,14 +92,44 @@ def snapshot_calendar(cards: DataFrame) -> DataFrame:
     )
 
 
+def sightings(
+    cards: DataFrame,
+    counts: DataFrame,
+    before: DataFrame | None = None,
+    order: Sequence[str] = SNAPSHOT_ORDER,
+) -> DataFrame:
+    """Each advert's first card of every snapshot, typed, and with its row of the calendar.
+
+    The rows ``before`` stand at snapshot 0. An advert's rows meet in one shuffle, which any further
+    window ``by_advert`` uses again, and only there are its repeated cards of a crawl dropped.
+    """
+    typed = typed_cards(_with_hot_ids_trimmed(keyed(cards), counts, order))
+    rows = typed.select("as_of", F.struct(*order).alias("place"), *ADVERT.names).drop("date_posted")
+    if before is not None:
+        rows = rows.unionByName(before, allowMissingColumns=True)
+    in_order = Window.partitionBy("listing_id").orderBy("snapshot_no", "place")
+    return (
+        look_up(rows, snapshot_calendar(counts), ["as_of"], "inner")
+        .withColumn("repeats", F.lag("snapshot_no").over(in_order).eqNullSafe(F.col("snapshot_no")))
+        .where(~F.col("repeats"))
+        .drop("place", "repeats")
+    )
+
+
+def by_advert() -> WindowSpec:
+    """An advert's sightings in time order."""
+    return Window.partitionBy("listing_id").orderBy("snapshot_no")
+
+
 def seen_just_before() -> Column:
     """Whether a sighting with a ``snapshot_no`` has one of its advert directly before it."""
-    return F.lag("snapshot_no").over(_by_advert()).eqNullSafe(F.col("snapshot_no") - 1)
+    return F.lag("snapshot_no").over(by_advert()).eqNullSafe(F.col("snapshot_no") - 1)
 
 
-def set_aside_cards(cards: DataFrame) -> DataFrame:
+def set_aside_cards(cards: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """The cards without an id. ``snapshot_rejected`` says that their snapshot has no other."""
-    verdicts = cards.groupBy("as_of").agg((F.count("listing_id") == 0).alias("snapshot_rejected"))
+    crawls = (cards if counts is None else counts).groupBy("as_of")
+    verdicts = crawls.agg((F.count("listing_id") == 0).alias("snapshot_rejected"))
     return look_up(keyless(cards), verdicts, ["as_of"])
 
 
@@ -89,10 +143,10 @@ def active_listings(cards: DataFrame, master: DataFrame) -> DataFrame:
 
     Earlier snapshots matter only for the posting date, so just their ids and ages are read.
     """
-    calendar = snapshot_calendar(cards)
-    last = calendar.where(F.col("next_as_of").isNull()).select("as_of")
+    counts = card_counts(cards)
+    last = keyed(counts).select(F.max("as_of"))
     states = (
-        _dated_history(clean_snapshots(cards), master, calendar)
+        _dated_history(cards, counts, master, SNAPSHOT_ORDER)
         .where(F.col("next_as_of").isNull())
         .select("listing_id", "date_posted", "status")
     )
@@ -143,13 +197,13 @@ def returned_listings(cards: DataFrame, master: DataFrame) -> DataFrame:
     """The false sales: one row per gap after which an advert was seen again."""
     sightings = keyed(cards).select("listing_id", "as_of")
     both = sightings.unionByName(keyed(master).select("listing_id"), allowMissingColumns=True)
-    gap = F.lead("snapshot_no").over(_by_advert()) - F.col("snapshot_no") - 1
+    gap = F.lead("snapshot_no").over(by_advert()) - F.col("snapshot_no") - 1
     return (
         look_up(both.distinct(), snapshot_calendar(cards), ["as_of"], "inner")
         .select(
             "listing_id",
             F.col("next_as_of").alias("sold_at"),
-            F.lead("as_of").over(_by_advert()).alias("returned_at"),
+            F.lead("as_of").over(by_advert()).alias("returned_at"),
             gap.alias("snapshots_missed"),
         )
         .where(F.col("snapshots_missed") > 0)
@@ -180,27 +234,32 @@ def price_changes(cards: DataFrame) -> DataFrame:
     )
 
 
-def _dated_history(adverts: DataFrame, master: DataFrame, calendar: DataFrame) -> DataFrame:
-    """The master's rows and all sightings, each with its status and its place in the calendar.
+def _dated_history(
+    cards: DataFrame, counts: DataFrame, master: DataFrame, order: Sequence[str]
+) -> DataFrame:
+    """The master's rows and all ``sightings``, each with its status.
 
     A sighting takes the posting date, even a null one, with which its unbroken run began. So the
     age has to be read only on the few cards that begin a run.
     """
-    undated = adverts.drop("date_posted")
-    both = undated.unionByName(master.select(ADVERT.names), allowMissingColumns=True)
     shown = posted_at(F.col("last_updated"), F.col("as_of"))
     own_date = F.when(F.col("as_of").isNull(), F.col("date_posted")).otherwise(shown)
     began_run = F.when(F.col("status") == NEW, F.struct(own_date.alias("date_posted")))
-    so_far = _by_advert().rowsBetween(Window.unboundedPreceding, 0)
+    so_far = by_advert().rowsBetween(Window.unboundedPreceding, 0)
     return (
-        look_up(both, calendar, ["as_of"], "inner")
+        sightings(cards, counts, master.select(ADVERT.names), order)
         .withColumn("status", F.when(seen_just_before(), PRESENT).otherwise(NEW))
         .withColumn("date_posted", F.last(began_run, ignorenulls=True).over(so_far)["date_posted"])
     )
 
 
-def _by_advert() -> WindowSpec:
-    return Window.partitionBy("listing_id").orderBy("snapshot_no")
+def _with_hot_ids_trimmed(cards: DataFrame, counts: DataFrame, order: Sequence[str]) -> DataFrame:
+    hot = keyed(counts).where(F.col("as_of").isNull())
+    if hot.isEmpty():
+        return cards
+    hot = F.broadcast(hot.orderBy(F.desc("rows"), "listing_id").limit(MAX_HOT_IDS))
+    trimmed = first_per_key(cards.join(hot, "listing_id", "semi"), ["listing_id", "as_of"], order)
+    return cards.join(hot, "listing_id", "anti").unionByName(trimmed)
 
 
 def _days_until(time: Column) -> Column:

@@ -18,19 +18,29 @@ def monthly_sell_speed(
 ) -> DataFrame:
     """Mean time to sell and number of listings per posting month and model.
 
-    Unknown times are filled in, and spellings of a city are merged. ``listings`` may be a stream.
+    Unknown times are filled in, and spellings of a city are merged.
     """
+    return mean_speeds(monthly_totals(listings, by_city)).where(F.col("listings") >= min_listings)
+
+
+def monthly_totals(listings: DataFrame, by_city: bool = False) -> DataFrame:
+    """The ``days`` and ``listings`` behind ``monthly_sell_speed``, which add up over batches."""
     city = [city_name(F.col("city")).alias("city")] if by_city else []
     month = month_of(F.col("date_posted")).alias("month")
     days = filled_sell_time(eligibility.FAST_MOVER_FILL_DAYS)
     return (
         eligible(listings, eligibility.FAST_MOVERS.plus("title"))
         .groupBy(*city, month, F.col("title").alias("model_trim"))
-        .agg(F.avg(days).alias("avg_time_to_sell"), F.count("*").alias("listings"))
-        .where(F.col("listings") >= min_listings)
+        .agg(F.sum(days).alias("days"), F.count("*").alias("listings"))
     )
 
 
+def mean_speeds(totals: DataFrame) -> DataFrame:
+    """``monthly_totals`` with the mean time to sell in place of the days."""
+    means = totals.withColumn("days", F.col("days") / F.col("listings"))
+    return means.withColumnRenamed("days", "avg_time_to_sell")
+
+
 def rank_fastest(speeds: DataFrame, top_n: int = TOP_MOVERS) -> DataFrame:
     """The rows of ``monthly_sell_speed`` with the ``top_n`` lowest means of their month (and city).
 

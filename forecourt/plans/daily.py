@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from forecourt.errors import BadInput
 from forecourt.functions.dates import moment
-from forecourt.operators import eligibility
+from forecourt.operators import eligibility, lifecycle, storing
 from forecourt.operators.joins import look_up
 from forecourt.plans import feeds, listing_loads
-from forecourt.plans.ledger import Ledger, crawl_times, crawled_since, opening_master
+from forecourt.plans.ledger import Intake, Ledger, crawl_times, crawled_since, opening_master
 from forecourt.plans.sell_time import retrain
 from forecourt.schemas import BIGINT, TEXT, TIME, schema
 from forecourt.session import together
-from forecourt.sources.tables import on_all_cores, read_table
+from forecourt.sources.tables import on_all_cores, read_table, rejecting_damaged_input
 from forecourt.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -46,7 +46,8 @@ def daily_market_run(
     task added to its table, or for training the listings that it could use.
 
     Outcomes are recorded in ``output_dir``, and a recorded task is not done again. So after a stop
-    or some days off, the same call catches up.
+    or some days off, the same call catches up. Only cards that land after their run was loaded
+    reopen it and the runs since, which then end as if the cards had been on time.
     """
     day = F.col("as_of").cast("date")
     chosen = day.between(*(F.lit(str(bound)).cast("date") for bound in (first_day, last_day)))
@@ -78,44 +79,52 @@ class _Tasks:
         self.logs = {task: warehouse.table(f"task_log/{task}", OUTCOME).create() for task in TASKS}
 
     def load_listings(self, opening: DataFrame) -> None:
-        """Compare and store the snapshots of all pending runs in one pass.
+        """Compare and store the snapshots from the first that is pending or has grown, in one pass.
 
-        If a pending run is older than finished ones, those are compared again after it.
+        The listings that those runs added earlier were based on too few cards, and are restated.
         """
         listing_loads.start_listings_table(self.warehouse, self.data_dir)
         pending = self._pending("listings")
-        since = pending.select(F.min("as_of")).first()[0]
-        if since is None:
-            return
         known_runs = pending.unionByName(self.logs["listings"].read().select("as_of"))
         snapshots = read_table(self.spark, self.data_dir, "listing_snapshots")
-        cards = look_up(crawled_since(snapshots, since), known_runs, ["as_of"], "left_semi")
+        cards = look_up(snapshots, known_runs, ["as_of"], "left_semi")
+        counts = lifecycle.card_counts(cards)
+        intake = Intake.of_cards(self.warehouse, "daily_snapshots", counts)
+        since = pending.union(intake.pending()).select(F.min("as_of")).first()[0]
+        if since is None:
+            return
 
-        ledger = Ledger(self.warehouse, opening)
+        ledger, cards = Ledger(self.warehouse, opening), crawled_since(cards, since)
         compared, _ = together(
             self.spark,
-            partial(ledger.compare, cards, since),
-            partial(listing_loads.quarantine_keyless_cards, self.warehouse, cards),
+            partial(ledger.compare, cards, since, counts=counts),
+            partial(listing_loads.quarantine_keyless_cards, self.warehouse, cards, counts),
         )
-        comparisons = ledger.comparisons.read(compared)
-        listing_loads.store_new_listings(self.warehouse, comparisons)
+        comparisons, stored = ledger.comparisons.read(compared), self.warehouse.listings.read()
+        is_reopened = (F.col("added_at") >= moment(since)).eqNullSafe(True)
+        offered = storing.first_storable_states(comparisons)
+        absent = offered.join(stored.where(~is_reopened), "listing_id", "left_anti")
+        self.warehouse.listings.upsert(absent, ["listing_id"], instead_of=stored.where(is_reopened))
         ledger.write_master(compared)
 
         accepted = comparisons.select("as_of").distinct().withColumn("outcome", F.lit(DONE))
         added = (
             self.warehouse.listings.read()
-            .where(F.col("added_at") >= moment(since))
+            .where(is_reopened)
             .groupBy(F.col("added_at").alias("as_of"))
             .agg(F.count("*").alias("row_count"))
         )
-        outcomes = pending.join(accepted, "as_of", "left").join(added, "as_of", "left")
+        runs = crawled_since(known_runs, since)
+        outcomes = runs.join(accepted, "as_of", "left").join(added, "as_of", "left")
         self._record("listings", outcomes.fillna({"outcome": REJECTED, "row_count": 0}))
+        intake.finish()
 
     def load_feed(self, task: str, due: Column, load: Callable[[datetime, str], DataFrame]) -> None:
         """Load a feed for each pending run on which it is due. Unusable input rejects the task."""
         for as_of in crawl_times(self._pending(task).where(due)):
             try:
-                outcome, added = DONE, load(as_of, f"run-{as_of:%Y%m%dT%H%M%S%f}").count()
+                with rejecting_damaged_input():
+                    outcome, added = DONE, load(as_of, f"run-{as_of:%Y%m%dT%H%M%S%f}").count()
             except BadInput as error:
                 log.warning("the %s feed of %s is rejected: %s", task, as_of, error)
                 outcome, added = REJECTED, 0
@@ -143,14 +152,17 @@ class _Tasks:
         return feeds.load_registrations(self.warehouse, pages, files, label)
 
     def train(self) -> None:
-        """Retrain the model on the stored listings, unless that is recorded for the last run."""
-        pending = self._pending("train").where(self.is_last_run)
-        if pending.isEmpty():
+        """Retrain the model, unless that is recorded for the last run and these very listings."""
+        last_run = self.runs.select(F.max("as_of")).first()[0]
+        if last_run is None:
+            return
+        label = f"run-{last_run:%Y%m%dT%H%M%S%f}-on-{self.warehouse.listings.versions()[-1].number}"
+        if any(version.label == label for version in self.logs["train"].versions()):
             return
         listings = self.warehouse.listings.read()
         retrain(self.warehouse, listings)
         usable = eligibility.eligible(listings, eligibility.TRAINING).count()
-        self._record("train", _with_outcome(pending, DONE, usable))
+        self._record("train", _with_outcome(self._run_at(last_run), DONE, usable), label)
 
     def report(self) -> DataFrame:
         """The recorded outcomes of the runs. Training on earlier runs has been superseded."""
@@ -168,8 +180,8 @@ class _Tasks:
         downloads = read_table(self.spark, self.data_dir, name)
         return on_all_cores(downloads.where(F.col("fetched_at") <= moment(as_of)))
 
-    def _record(self, task: str, outcomes: DataFrame) -> None:
-        self.logs[task].append(outcomes.withColumn("task", F.lit(task)))
+    def _record(self, task: str, outcomes: DataFrame, label: str = "") -> None:
+        self.logs[task].upsert(outcomes.withColumn("task", F.lit(task)), ["as_of"], label)
 
 
 def _with_outcome(runs: DataFrame, outcome: str, row_count: int) -> DataFrame:

@@ -3,10 +3,12 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forecourt import schemas
 from forecourt.operators import fuel, grids, market, pages, production, registrations
 from forecourt.operators.joins import look_up
+from forecourt.plans.ledger import Intake
 from forecourt.session import together
 from forecourt.sources.csv_files import read_archive_file
 from forecourt.sources.scratch import staged
@@ -52,7 +54,7 @@ def ingest_fuel_prices(
         archive = read_archive_file(spark, archive_file)
     else:
         archive = read_table(spark, data_dir, "fuel_archive", optional=True)
-    load_fuel_prices(warehouse, read_pages(spark, data_dir, "fuel_pages"), archive)
+    load_fuel_prices(warehouse, read_table(spark, data_dir, "fuel_pages"), archive)
     return warehouse.fuel_prices.read()
 
 
@@ -110,22 +112,31 @@ def merge_production_revisions(
 ) -> DataFrame:
     """Keep one current figure per model, type and month, as later documents restate earlier ones.
 
-    What each document stated is kept as well, so documents may come in any order or twice. Only
-    the figures that a new document touches are worked out again.
+    What each document stated is kept as well, so documents may come in any order, in pieces or
+    twice. Only the figures that a new or grown document touches are worked out again.
     """
     warehouse = Warehouse(spark, output_dir)
     key = list(production.FIGURE_KEY)
-    offered = production.statements(read_table(spark, data_dir, "report_grids"))
+    reports = read_table(spark, data_dir, "report_grids")
+    intake = Intake.of_rows(warehouse, "production_statements", reports, "doc_id")
+    grown = staged(intake.pending())
+    offered = production.statements(look_up(reports, grown, ["doc_id"], "left_semi"))
     statements = warehouse.table("production_statements", offered.schema).create()
-    statements.insert_if_absent(offered, [*key, "doc_id"])
-    figures = warehouse.table("production_figures", schemas.CURRENT_FIGURE).create()
+    outdated = look_up(statements.read(), grown, ["doc_id"], "left_semi")
+    statements.upsert(offered, [*key, "doc_id"], instead_of=outdated)
+    intake.finish()
 
     # Each merge is labelled with the last version of the statements that it covers.
+    figures = warehouse.table("production_figures", schemas.CURRENT_FIGURE).create()
     merged = int(figures.current()[-1].label or 0)
     unmerged = [version for version in statements.current() if version.number > merged]
-    touched = statements.read(unmerged).select(key).distinct()
-    revised = production.current_figures(look_up(statements.read(), touched, key, "left_semi"))
-    figures.upsert(revised, key, label=str(unmerged[-1].number))
+    label = str(unmerged[-1].number)
+    if unmerged[0].replaces:
+        figures.replace(production.current_figures(statements.read()), label)
+    else:
+        touched = statements.read(unmerged).select(key).distinct()
+        revised = production.current_figures(look_up(statements.read(), touched, key, "left_semi"))
+        figures.upsert(revised, key, label)
     return figures.read()
 
 
@@ -168,7 +179,7 @@ def load_fuel_prices(
     warehouse: Warehouse, fuel_pages: DataFrame, archive: DataFrame, label: str = ""
 ) -> DataFrame:
     """Export the extended archive, insert the dates that are not stored yet, and return those."""
-    parsed = staged(fuel.price_pages(fuel_pages))
+    parsed = _parsed_price_pages(warehouse, fuel_pages)
     extended = fuel.extend_archive(archive, parsed)
     prices = fuel.prices_by_date(extended)
     added, *_ = together(
@@ -183,11 +194,17 @@ def load_fuel_prices(
 def load_production_reports(
     warehouse: Warehouse, report_grids: DataFrame, label: str = ""
 ) -> DataFrame:
-    """Append and export the figures of the reports that are not stored yet, and return them."""
-    loaded = warehouse.production.read().select("doc_id").distinct()
-    fresh = look_up(report_grids, loaded, ["doc_id"], "left_anti")
-    added = warehouse.production.append(production.report_figures(fresh), label)
+    """Store and export the figures of the reports that are new or have grown; return the added ones.
+
+    A late piece may hold a report's labels, so a grown report is read again from its start.
+    """
+    intake = Intake.of_rows(warehouse, "report_grids", report_grids, "doc_id")
+    grown = staged(intake.pending())
+    figures = production.report_figures(look_up(report_grids, grown, ["doc_id"], "left_semi"))
+    outdated = look_up(warehouse.production.read(), grown, ["doc_id"], "left_semi")
+    added = warehouse.production.upsert(figures, production.CELL_KEY, label, instead_of=outdated)
     warehouse.mirror(warehouse.production, "production")
+    intake.finish()
     return added
 
 
@@ -208,3 +225,14 @@ def load_registrations(
     )
     warehouse.mirror(warehouse.registrations, "registrations")
     return added
+
+
+def _parsed_price_pages(warehouse: Warehouse, fuel_pages: DataFrame) -> DataFrame:
+    """``fuel.price_pages``, with each page parsed once ever. Ids below the first new one go unread."""
+    table = warehouse.table("parsed_fuel_pages", fuel.price_pages(fuel_pages).schema).create()
+    unparsed = fuel.current_pages(fuel_pages).join(table.read(), "page_id", "left_anti")
+    first = unparsed.select(F.min("page_id")).first()[0]
+    if first is not None:
+        cores = warehouse.spark.sparkContext.defaultParallelism
+        table.append(fuel.price_pages(unparsed.where(F.col("page_id") >= first).repartition(cores)))
+    return table.read().join(fuel_pages, "page_id", "left_semi")

@@ -11,6 +11,7 @@ from forecourt.functions.dates import moment
 from forecourt.operators import cleaning, lifecycle
 from forecourt.schemas import COMPARISON
 from forecourt.sources.csv_files import read_master_file
+from forecourt.sources.scratch import staged
 from forecourt.sources.tables import read_table
 from forecourt.sources.warehouse import Warehouse
 
@@ -49,14 +50,19 @@ class Ledger:
         return self._unsold_at(max(earlier)) if earlier else self._opening
 
     def compare(
-        self, cards: DataFrame, since: datetime, order: Sequence[str] = cleaning.SNAPSHOT_ORDER
+        self,
+        cards: DataFrame,
+        since: datetime,
+        order: Sequence[str] = cleaning.SNAPSHOT_ORDER,
+        counts: DataFrame | None = None,
     ) -> list[datetime]:
         """Store the comparisons of the snapshots from ``since`` on, and list the accepted ones."""
         cards = crawled_since(cards, since)
+        counts = lifecycle.card_counts(cards) if counts is None else counts_since(counts, since)
         reopened = {snapshot for snapshot in self.comparisons.folders() if snapshot >= since}
-        if reopened and not reopened <= set(crawl_times(cleaning.keyed(cards))):
+        if reopened and not reopened <= set(crawl_times(counts.dropna())):
             raise BadInput(f"comparing again from {since} needs the cards of all later snapshots")
-        compared = lifecycle.compare_snapshots(cards, self.master_before(since), order)
+        compared = lifecycle.compare_snapshots(cards, self.master_before(since), order, counts)
         return self.comparisons.write(compared, regroup=True)
 
     def write_master(self, compared: Sequence[datetime]) -> None:
@@ -69,17 +75,32 @@ class Ledger:
 
 
 class Intake:
-    """How many of each crawl's ``rows`` a load has taken in, which shows what has come since."""
+    """How many rows of each crawl or document a load has taken in, which shows what has come since.
 
-    def __init__(self, warehouse: Warehouse, name: str, rows: DataFrame):
-        self._offered = rows.groupBy("as_of").agg(F.count("*").alias("rows"))
-        self._taken = warehouse.table(f"intake/{name}", self._offered.schema)
+    ``counts`` has the key of each and its number of ``rows`` in the input now.
+    """
+
+    def __init__(self, warehouse: Warehouse, name: str, counts: DataFrame):
+        self._offered = counts
+        self._taken = warehouse.table(f"intake/{name}", counts.schema).create()
+
+    @classmethod
+    def of_rows(cls, warehouse: Warehouse, name: str, rows: DataFrame, key: str) -> "Intake":
+        """Count ``rows`` by their ``key``, once."""
+        return cls(warehouse, name, staged(rows.groupBy(key).agg(F.count("*").alias("rows"))))
+
+    @classmethod
+    def of_cards(cls, warehouse: Warehouse, name: str, card_counts: DataFrame) -> "Intake":
+        """Go by the counts that the comparison needs anyway."""
+        return cls(warehouse, name, card_counts.select("as_of", "rows").dropna())
+
+    def pending(self) -> DataFrame:
+        """The keys that are new or have grown."""
+        return self._offered.subtract(self._taken.read()).drop("rows")
 
     def pending_since(self) -> datetime | None:
-        """A time from which on crawls are new or have grown; None if there is nothing to do."""
-        if not self._taken.exists():
-            return datetime.min
-        return self._offered.subtract(self._taken.read()).select(F.min("as_of")).first()[0]
+        """The first crawl that is new or has grown; None if there is nothing to do."""
+        return self.pending().select(F.min("as_of")).first()[0]
 
     def finish(self) -> None:
         """Record the rows as taken in. This must be a load's last step."""
@@ -91,6 +112,11 @@ def crawled_since(rows: DataFrame, since: datetime) -> DataFrame:
     return rows.where(F.col("as_of") >= moment(since))
 
 
+def counts_since(card_counts: DataFrame, since: datetime) -> DataFrame:
+    """The counts of the crawls from ``since`` on, and those of the hot ids."""
+    return card_counts.where(F.col("as_of").isNull() | (F.col("as_of") >= moment(since)))
+
+
 def crawl_times(rows: DataFrame) -> list[datetime]:
     """The crawls that ``rows`` belong to, in order. There is about one a day."""
     return sorted(row.as_of for row in rows.select("as_of").distinct().collect())

@@ -8,8 +8,15 @@ from pyspark.sql import functions as F
 
 from forecourt import schemas
 from forecourt.functions.numbers import advert_id
-from forecourt.operators import cleaning, lifecycle, pages, storing
-from forecourt.plans.ledger import Intake, Ledger, crawled_since, opening_master, read_comparisons
+from forecourt.operators import cleaning, history, lifecycle, pages, storing
+from forecourt.plans.ledger import (
+    Intake,
+    Ledger,
+    counts_since,
+    crawled_since,
+    opening_master,
+    read_comparisons,
+)
 from forecourt.session import together
 from forecourt.sources.database import Database, embedded_database
 from forecourt.sources.scratch import staged
@@ -94,18 +101,39 @@ def snapshot_diff(
     warehouse = Warehouse(spark, output_dir)
     ledger = Ledger(warehouse, opening_master(spark, data_dir, master_file))
     cards = read_table(spark, data_dir, "listing_snapshots")
-    intake = Intake(warehouse, "listing_snapshots", cards)
+    counts = lifecycle.card_counts(cards)
+    intake = Intake.of_cards(warehouse, "listing_snapshots", counts)
     if since := intake.pending_since():
         compared, _ = together(
             spark,
-            partial(ledger.compare, cards, since),
-            partial(quarantine_keyless_cards, warehouse, crawled_since(cards, since)),
+            partial(ledger.compare, cards, since, counts=counts),
+            partial(quarantine_keyless_cards, warehouse, crawled_since(cards, since), counts),
         )
         ledger.write_master(compared)
         intake.finish()
     return ledger.comparisons.read()
 
 
+def listing_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Keep every advert's versions, from which the market at any past crawl can be read.
+
+    A crawl's adverts are the versions with ``valid_from`` up to it and ``valid_to`` after it or null.
+    A later run into the same folder starts at the earliest snapshot that is new or has grown.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    table = warehouse.table("listing_history", schemas.LISTING_VERSION).create()
+    cards = read_table(spark, data_dir, "listing_snapshots")
+    counts = lifecycle.card_counts(cards)
+    intake = Intake.of_cards(warehouse, "listing_history", counts)
+    if since := intake.pending_since():
+        stored, recent = table.read(), crawled_since(cards, since)
+        versions = history.versions_since(recent, counts_since(counts, since), stored, since)
+        reopened = stored.where(history.is_open_at(since))
+        table.upsert(versions, ["listing_id", "version_no"], instead_of=reopened)
+        intake.finish()
+    return table.read()
+
+
 def active_listings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List the adverts still on the market with their days on it, and export them as a master."""
     cards = read_table(spark, data_dir, "listing_snapshots")
@@ -132,11 +160,26 @@ def insert_if_absent(
 def upsert_listing_status(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge each advert's latest state into the stored listings, so that analyses see its sale."""
+    """Merge each advert's latest state into the stored listings, so that analyses see its sale.
+
+    Only the comparisons stored since the last merge are read, and only their adverts are written.
+    The job compares the input snapshots itself, unless another load does that for ``output_dir``.
+    """
     warehouse = Warehouse(spark, output_dir)
-    stored = storing.as_stored(current_listings(warehouse, data_dir))
-    merged = storing.merge_latest_states(stored, read_comparisons(spark, data_dir))
-    return warehouse.publish("listings", merged).drop("added_at")
+    comparisons, listings = warehouse.comparisons, warehouse.listings
+    steps = [partial(start_listings_table, warehouse, data_dir)]
+    if warehouse.has("intake/listing_snapshots") or not comparisons.exists():
+        steps.append(partial(snapshot_diff, spark, data_dir, warehouse.root))
+    together(spark, *steps)
+
+    # Each merge is labelled with the last version of the comparisons that it covers.
+    covered = [int(version.label) for version in listings.versions() if version.label.isdigit()]
+    unmerged = comparisons.written_after(max(covered, default=0))
+    merged = staged(storing.merged_latest_states(listings.read(), comparisons.read(unmerged)))
+    if unmerged:
+        listings.upsert(merged, ["listing_id"], label=str(comparisons.versions()[-1].number))
+    actions = listings.read().join(merged.select("listing_id", "merge_action"), "listing_id", "left")
+    return actions.fillna("kept", ["merge_action"]).drop("added_at")
 
 
 def ingest_listing_pages(
@@ -178,8 +221,7 @@ def database_listing_scan(
     found = database.scan(
         spark, table, "listing_id", ANALYSIS_COLUMNS, ["date_posted"], equal_to, splits
     )
-    # An executor that is lost just after its commit has its rows written a second time.
-    return found.distinct().withColumn("date_posted", F.col("date_posted").cast(schemas.TIME))
+    return found.withColumn("date_posted", F.col("date_posted").cast(schemas.TIME))
 
 
 def load_listing_pages(warehouse: Warehouse, result_pages: DataFrame, opening: DataFrame) -> None:
@@ -187,7 +229,8 @@ def load_listing_pages(warehouse: Warehouse, result_pages: DataFrame, opening: D
 
     Cards with a bad id and crawls without a usable card are quarantined.
     """
-    ledger, intake = Ledger(warehouse, opening), Intake(warehouse, "result_pages", result_pages)
+    ledger = Ledger(warehouse, opening)
+    intake = Intake.of_rows(warehouse, "result_pages", result_pages, "as_of")
     since = intake.pending_since()
     if since is None:
         return
@@ -231,6 +274,8 @@ def store_new_listings(warehouse: Warehouse, comparisons: DataFrame) -> None:
     warehouse.listings.insert_if_absent(offered, ["listing_id"])
 
 
-def quarantine_keyless_cards(warehouse: Warehouse, cards: DataFrame) -> None:
+def quarantine_keyless_cards(
+    warehouse: Warehouse, cards: DataFrame, counts: DataFrame | None = None
+) -> None:
     """Keep the cards without an id, marking the snapshots rejected for having no other."""
-    warehouse.quarantine("keyless_cards", lifecycle.set_aside_cards(cards))
+    warehouse.quarantine("keyless_cards", lifecycle.set_aside_cards(cards, counts))

@@ -117,3 +117,35 @@ SELECT listing_id, title, transmission, fuel, engine, price, mileage, city, date
 FROM {LISTINGS}
 WHERE date_posted IS NOT NULL
 """
+
+SIGHTINGS = f"""
+WITH cards AS ({CLEAN_SNAPSHOTS}),
+calendar AS (
+    SELECT as_of, row_number() OVER (ORDER BY as_of) AS snapshot_no,
+        lead(as_of) OVER (ORDER BY as_of) AS next_as_of
+    FROM (SELECT DISTINCT as_of FROM cards))
+SELECT * FROM cards JOIN calendar USING (as_of)
+"""
+
+_VERSIONED = "title, price, mileage, fuel, engine, transmission, city, model_year"
+
+LISTING_HISTORY = f"""
+WITH seen AS (
+    SELECT *, snapshot_no - row_number() OVER (PARTITION BY listing_id, {_VERSIONED} ORDER BY as_of)
+        AS run
+    FROM ({SIGHTINGS})),
+runs AS (
+    SELECT listing_id, {_VERSIONED}, min(as_of) AS valid_from, max(snapshot_no) + 1 AS next_no
+    FROM seen
+    GROUP BY listing_id, {_VERSIONED}, run),
+ended AS (
+    SELECT runs.*, (SELECT min(as_of) FROM seen WHERE snapshot_no = next_no) AS valid_to,
+        EXISTS (FROM seen WHERE snapshot_no = next_no AND seen.listing_id = runs.listing_id) AS stays
+    FROM runs)
+SELECT listing_id, (row_number() OVER (PARTITION BY listing_id ORDER BY valid_from))::INT
+        AS version_no,
+    valid_from, valid_to,
+    CASE WHEN stays THEN 'changed' WHEN valid_to IS NOT NULL THEN 'vanished' END AS ended_by,
+    {_VERSIONED}
+FROM ended
+"""

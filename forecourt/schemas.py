@@ -57,6 +57,13 @@ MASTER_TEXT = schema(schema(listing_id=BIGINT), _texts(*LISTING.names[1:]))
 COMPARISON = schema(schema(as_of=TIME), LISTING)
 STORED_LISTING = schema(LISTING, cost_basis=DOUBLE, added_at=TIME)
 
+# A change in any of these makes a new version of an advert.
+VERSIONED_VALUES = tuple("title price mileage fuel engine transmission city model_year".split())
+LISTING_VERSION = schema(
+    schema(listing_id=BIGINT, version_no=INT, valid_from=TIME, valid_to=TIME, ended_by=TEXT),
+    T.StructType([ADVERT[name] for name in VERSIONED_VALUES]),
+)
+
 PUMP_PRICES = schema(premier_euro_5=DOUBLE, hi_cetane_diesel_euro_5=DOUBLE)
 FUEL_ARCHIVE = schema(schema(row_no=BIGINT, effective_date=TEXT), PUMP_PRICES)
 FUEL_PRICE = schema(schema(effective_date=DATE), PUMP_PRICES)

@@ -2,18 +2,22 @@
 
 from collections.abc import Iterable, Sequence
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt.errors import MissingTable
+from forecourt.operators.ranking import first_per_key
 from forecourt.sources import files
 from forecourt.sources.csv_files import read_csv, write_csv
 from forecourt.sources.scratch import staged
 from forecourt.sources.tables import empty_frame
-from forecourt.sources.versions import Version, VersionedFolder
+from forecourt.sources.versions import Version, VersionedFolder, since_last_full
+
+# Readers lay corrections over the rows beneath. After this many, a table is written out whole.
+MAX_CORRECTIONS = 16
 
 
 class StoredTable(VersionedFolder):
@@ -35,8 +39,16 @@ class StoredTable(VersionedFolder):
 
     def read(self, versions: Sequence[Version] | None = None) -> DataFrame:
         """The table as it is now, or the given versions of it. Later writes don't show."""
-        paths = [version.path for version in versions or self._existing()]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        versions = since_last_full(versions or self._existing())
+        keyed = [at for at, version in enumerate(versions) if at and version.key]
+        if not keyed:
+            return self._scan(versions)
+        key = list(versions[keyed[0]].key)
+        layers = [self._scan([versions[at]]).withColumn("_layer", F.lit(at)) for at in keyed]
+        corrections = reduce(DataFrame.union, layers)
+        beneath = self._scan([version for at, version in enumerate(versions) if at not in keyed])
+        latest = first_per_key(corrections, key, [F.desc("_layer")]).drop("_layer")
+        return latest.unionByName(beneath.join(corrections, key, "left_anti"))
 
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
@@ -51,16 +63,35 @@ class StoredTable(VersionedFolder):
         """Append the rows whose key is not stored yet, and return them. Only keys are read."""
         return self.append(rows.join(self.read().select(*key), list(key), "left_anti"), label)
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], label: str = "") -> None:
-        """Store ``rows`` in place of the stored rows that share their key.
-
-        The table is rewritten only if there are such rows; otherwise this is an append.
+    def upsert(
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        label: str = "",
+        instead_of: DataFrame | None = None,
+    ) -> DataFrame:
+        """Store ``rows`` in place of the stored rows that share their key, and return the new ones.
+
+        Only ``rows`` are written. The stored rows ``instead_of`` go even if no row takes their key;
+        that rare case, like a pile of corrections, has the table written out whole.
         """
-        stored, rows = self.read(), staged(rows)
-        if stored.join(rows, list(key), "left_semi").isEmpty():
-            self.append(rows, label)
+        stored, rows, key = self.read(), staged(self._declared(rows)), list(key)
+        withdrawn = rows.limit(0) if instead_of is None else instead_of.join(rows, key, "left_anti")
+        corrections = sum(bool(version.key) for version in self.current())
+        if corrections >= MAX_CORRECTIONS or not withdrawn.isEmpty():
+            others = stored.join(rows.select(key).union(withdrawn.select(key)), key, "left_anti")
+            version = self.publish(rows.unionByName(others).write.parquet, True, label)
         else:
-            self.replace(stored.join(rows, list(key), "left_anti").unionByName(rows), label)
+            corrects = not stored.join(rows, key, "left_semi").isEmpty()
+            version = self.publish(rows.write.parquet, False, label, key if corrects else ())
+        before = self.read([each for each in self.versions() if each.number < version.number])
+        return self.read([version]).join(before, key, "left_anti").select(self.schema.names)
+
+    def _scan(self, versions: Sequence[Version]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*(each.path for each in versions))
+
+    def _declared(self, rows: DataFrame) -> DataFrame:
+        return rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
 
     def _existing(self) -> list[Version]:
         versions = self.current()
@@ -69,8 +100,7 @@ class StoredTable(VersionedFolder):
         return versions
 
     def _write(self, rows: DataFrame, replaces: bool, label: str) -> DataFrame:
-        declared = rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
-        return self.read([self.publish(declared.write.parquet, replaces, label)])
+        return self.read([self.publish(self._declared(rows).write.parquet, replaces, label)])
 
 
 class PeriodTable(VersionedFolder):
@@ -83,6 +113,7 @@ class PeriodTable(VersionedFolder):
         super().__init__(spark, path)
         self.schema = schema
         self.period = period
+        self._listed: dict[str, dict[datetime, str]] = {}
 
     def write(self, rows: DataFrame, label: str = "", regroup: bool = False) -> list[datetime]:
         """Store ``rows``, and list their periods.
@@ -107,6 +138,17 @@ class PeriodTable(VersionedFolder):
         chosen = folders if periods is None else periods
         return self._read_files([path for period in chosen for path in folders.get(period, [])])
 
+    def written_after(self, number: int) -> set[datetime]:
+        """The periods that were written by the versions after the given one."""
+        later = [version for version in self.versions() if version.number > number]
+        return {period for version in later for period in self._folders_in(version)}
+
+    def superseded(self) -> list[Version]:
+        """The versions, but for the last, all of whose periods have since been replaced."""
+        in_use = {path for paths in self.folders().values() for path in paths}
+        earlier = self.versions()[:-1]
+        return [each for each in earlier if in_use.isdisjoint(self._folders_in(each).values())]
+
     def _all_folders(self) -> dict[datetime, list[str]]:
         folders = {}
         for version in self.current():
@@ -115,8 +157,12 @@ class PeriodTable(VersionedFolder):
         return folders
 
     def _folders_in(self, version: Version) -> dict[datetime, str]:
-        paths = files.glob(self.spark, f"{version.path}/period=*")
-        return {datetime.fromisoformat(path.rpartition("=")[2]): path for path in paths}
+        """A published version never changes, so it is listed only once."""
+        if version.path not in self._listed:
+            paths = files.glob(self.spark, f"{version.path}/period=*")
+            periods = (datetime.fromisoformat(path.rpartition("=")[2]) for path in paths)
+            self._listed[version.path] = dict(zip(periods, paths))
+        return self._listed[version.path]
 
     def _write_files(self, rows: DataFrame, path: str) -> None:
         rows.write.partitionBy("period").parquet(path)

@@ -1,7 +1,11 @@
 """The input tables: ``<data_dir>/<name>.parquet``, each a Parquet file or a folder of them."""
 
-from collections.abc import Iterable
+import re
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -10,6 +14,16 @@ from forecourt.errors import BadInput
 from forecourt.schemas import INPUT_TABLES
 from forecourt.sources import files
 
+# What Spark and Parquet report when the fault lies in a file's content, and not in reaching it.
+DAMAGE_SIGNS = (
+    "is not a Parquet file",
+    "corrupted file",
+    "can not read class org.apache.parquet",
+    "ParquetDecodingException",
+    "FAILED_TO_UNCOMPRESS",
+    "PARQUET_COLUMN_DATA_TYPE_MISMATCH",
+)
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table lies."""
@@ -26,11 +40,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str, optional: bool = F
         if optional:
             return empty_frame(spark, INPUT_TABLES[name])
         raise BadInput(f"there is no table at {path}")
-    table = spark.read.parquet(path)
+    with rejecting_damaged_input():
+        table = spark.read.parquet(path)
     require_columns(table.columns, INPUT_TABLES[name].names, path)
     return table
 
 
+@contextmanager
+def rejecting_damaged_input() -> Iterator[None]:
+    """Raise ``BadInput`` for an input file that can't be read. Any other failure stays as it is."""
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as error:
+        report = str(error)
+        if "UNABLE_TO_INFER_SCHEMA" in report:
+            raise BadInput("an input table's folder holds no file") from error
+        table = re.search(rf"/({'|'.join(INPUT_TABLES)})\.parquet", report)
+        if table and any(sign in report for sign in DAMAGE_SIGNS):
+            raise BadInput(f"a file of table {table[1]} is damaged") from error
+        raise
+
+
 def read_pages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table of stored pages, whose rows are costly to work through."""
     return on_all_cores(read_table(spark, data_dir, name))

@@ -6,7 +6,7 @@ read the version that it is replacing. A folder has one writer at a time.
 """
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -17,31 +17,37 @@ MARKER = "_PUBLISHED"
 
 
 class Version(NamedTuple):
-    """One finished write. It either ``replaces`` all before it or adds to them."""
+    """One finished write. It either ``replaces`` all before it or adds to them.
+
+    With a ``key``, the rows that it adds stand in for the earlier rows of the same key.
+    """
 
     number: int
     replaces: bool
     label: str
     path: str
+    key: tuple[str, ...]
 
 
 class VersionedFolder:
-    """A folder of versions named ``<number>.<full or added>.<attempt>[.<label>]``."""
+    """A folder of versions named ``<number>.<full, added or by-key>.<attempt>[.<label>]``."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._known: list[Version] = []
 
     def versions(self) -> list[Version]:
-        """Every finished write, oldest first."""
-        markers = files.glob(self.spark, f"{self.path}/*/{MARKER}")
-        return [_version_at(marker.removesuffix(f"/{MARKER}")) for marker in markers]
+        """Every finished write, oldest first. They are listed anew only if another has come."""
+        number = f"{self._known[-1].number + 1:09d}." if self._known else ""
+        if markers := files.glob(self.spark, f"{self.path}/{number}*/{MARKER}"):
+            markers = files.glob(self.spark, f"{self.path}/*/{MARKER}") if number else markers
+            self._known = [_version_at(f"{self.path}/{each.split('/')[-2]}") for each in markers]
+        return self._known
 
     def current(self) -> list[Version]:
         """The versions that make up the content: the last full one, and what was added since."""
-        versions = self.versions()
-        start = max((at for at, version in enumerate(versions) if version.replaces), default=0)
-        return versions[start:]
+        return since_last_full(self.versions())
 
     def superseded(self) -> list[Version]:
         """The versions that no new reader uses, for a retention job to remove."""
@@ -52,7 +58,9 @@ class VersionedFolder:
         """Whether anything has been published."""
         return bool(self.versions())
 
-    def publish(self, write: Callable[[str], None], replaces: bool, label: str = "") -> Version:
+    def publish(
+        self, write: Callable[[str], None], replaces: bool, label: str = "", key: Sequence[str] = ()
+    ) -> Version:
         """Have ``write`` fill a new folder, then mark it as finished.
 
         A ``label`` is published only once, which makes a repeated step harmless.
@@ -62,13 +70,21 @@ class VersionedFolder:
             if label and version.label == label:
                 return version
         number = versions[-1].number + 1 if versions else 1
-        parts = [f"{number:09d}", "full" if replaces else "added", uuid.uuid4().hex[:8], label]
+        kind = "full" if replaces else "-".join(["by", *key]) if key else "added"
+        parts = [f"{number:09d}", kind, uuid.uuid4().hex[:8], label]
         path = f"{self.path}/{'.'.join(filter(None, parts))}"
         write(path)
         files.touch(self.spark, f"{path}/{MARKER}")
-        return _version_at(path)
+        self._known = [*versions, _version_at(path)]
+        return self._known[-1]
+
+
+def since_last_full(versions: Sequence[Version]) -> list[Version]:
+    """Those of ``versions`` that no later one among them replaces."""
+    start = max((at for at, version in enumerate(versions) if version.replaces), default=0)
+    return list(versions[start:])
 
 
 def _version_at(path: str) -> Version:
     number, kind, _, *label = path.rpartition("/")[2].split(".")
-    return Version(int(number), kind == "full", ".".join(label), path)
+    return Version(int(number), kind == "full", ".".join(label), path, tuple(kind.split("-")[1:]))

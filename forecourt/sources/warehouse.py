@@ -31,6 +31,7 @@ class Warehouse:
         self.registrations = self.table("registrations", schemas.REGISTRATION)
         self.comparisons = self.period_table("comparisons", schemas.COMPARISON)
         self.sell_time_model = VersionedFolder(spark, f"{self.root}/models/sell_time")
+        self._quarantines: dict[str, PeriodTable] = {}
 
     def table(self, name: str, schema: StructType) -> StoredTable:
         """A stored table, which need not exist yet."""
@@ -48,12 +49,16 @@ class Warehouse:
         """Store a result as a table, in place of the earlier one, and return it as stored."""
         return self.table(name, rows.schema).replace(rows)
 
+    def has(self, name: str) -> bool:
+        """Whether a table of that name has been created."""
+        return VersionedFolder(self.spark, f"{self.root}/tables/{name}").exists()
+
     def read(self, name: str) -> DataFrame:
         """A result that ``publish`` has stored, with the schema that its files have."""
         versions = VersionedFolder(self.spark, f"{self.root}/tables/{name}").current()
         if not versions:
             raise MissingTable(f"no result named {name} is published in {self.root}")
-        return self.spark.read.parquet(*(version.path for version in versions))
+        return self.table(name, self.spark.read.parquet(versions[-1].path).schema).read(versions)
 
     def exports(self, name: str) -> VersionedFolder:
         """The versions of a CSV export."""
@@ -64,10 +69,15 @@ class Warehouse:
         return self.exports(name).publish(partial(write_csv, rows), replaces=True).path
 
     def mirror(self, table: StoredTable, name: str) -> None:
-        """Bring a CSV copy of ``table`` up to date, writing only the versions that it lacks."""
-        for version in table.current():
-            write = partial(write_csv, table.read([version]))
-            self.exports(name).publish(write, version.replaces, label=f"of-{version.number}")
+        """Bring a CSV copy of ``table`` up to date, writing only the versions that it lacks.
+
+        CSV can't hold corrections, so after one the table is exported whole.
+        """
+        versions = table.current()
+        whole = 1 + max(at for at, version in enumerate(versions) if version.key or not at)
+        for covered in [versions[:whole], *([version] for version in versions[whole:])]:
+            write = partial(write_csv, table.read(covered))
+            self.exports(name).publish(write, covered[0].replaces, f"of-{covered[-1].number}")
 
     def snapshot_files(self, name: str, schema: StructType) -> SnapshotFiles:
         """A CSV export with one folder per snapshot."""
@@ -80,7 +90,8 @@ class Warehouse:
         """
         path = f"{self.root}/quarantine/{name}"
         if "as_of" in rows.columns:
-            PeriodTable(self.spark, path, rows.schema).write(rows, regroup=True)
+            table = self._quarantines.setdefault(name, PeriodTable(self.spark, path, rows.schema))
+            table.write(rows, regroup=True)
         else:
             StoredTable(self.spark, path, rows.schema).replace(rows)
 

@@ -1,16 +1,16 @@
 """Streams of stored listings, feeding the market tables.
 
-Spark keeps a running sum and count per group and hands over the groups that a batch changed. There
-is no watermark, because listings are stored weeks late and must still count; the state is no larger
-than the table of groups itself.
+There is no watermark, because listings are stored weeks late and must still count.
 """
 
+from datetime import datetime, time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.operators import market, sell_speed
-from forecourt.operators.ranking import first_per_key
 from forecourt.schemas import INT, schema
+from forecourt.sources.scratch import staged
 from forecourt.sources.warehouse import Warehouse
 from forecourt.streaming.runner import FILES_PER_BATCH, catch_up, read_stream
 
@@ -39,18 +39,26 @@ def stream_fast_movers(
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Keep the monthly ranking of fast movers current, ranking only changed months again."""
+    """Keep the monthly ranking of fast movers current, ranking only changed months again.
+
+    New titles never stop coming, so the running totals are a stored table and not state in memory.
+    A batch reads and replaces just the months that it touches.
+    """
     warehouse = Warehouse(spark, output_dir)
-    listings = read_stream(spark, data_dir, "used_cars", files_per_batch)
-    stream = sell_speed.monthly_sell_speed(listings)
-    updates = warehouse.period_log("sell_speed_updates", stream.schema, "month")
-    ranking = warehouse.period_table("live_fast_movers", schema(stream.schema, rank=INT), "month")
+    stream = read_stream(spark, data_dir, "used_cars", files_per_batch)
+    sums = sell_speed.monthly_totals(stream)
+    totals = warehouse.period_table("sell_speed_totals", sums.schema, "month")
+    ranked = schema(sell_speed.mean_speeds(sums).schema, rank=INT)
+    ranking = warehouse.period_table("live_fast_movers", ranked, "month")
 
-    def store(changed: DataFrame, label: str) -> None:
-        months = updates.write(changed, label, regroup=True)
-        # A group's count only grows, so its latest update is the one with the most listings.
-        speeds = first_per_key(updates.read(months), ["month", "model_trim"], [F.desc("listings")])
-        ranking.write(sell_speed.rank_fastest(speeds), label)
+    def store(batch: DataFrame, label: str) -> None:
+        arrived = staged(sell_speed.monthly_totals(batch), spark)
+        months = [row.month for row in arrived.select("month").distinct().collect()]
+        so_far = totals.read(datetime.combine(month, time.min) for month in months)
+        groups = so_far.unionByName(arrived).groupBy("month", "model_trim")
+        added_up = groups.agg(*[F.sum(name).alias(name) for name in ("days", "listings")])
+        touched = totals.write(added_up, label, regroup=True)
+        ranking.write(sell_speed.rank_fastest(sell_speed.mean_speeds(totals.read(touched))), label)
 
-    catch_up(stream, warehouse, "fast_movers", store, aggregated=True)
+    catch_up(stream, warehouse, "fast_mover_totals", store)
     return ranking.read()

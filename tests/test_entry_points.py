@@ -2,18 +2,20 @@
 
 from collections import Counter
 from datetime import datetime
+from itertools import pairwise
 
 import pyarrow.parquet as pq
 import pytest
 
 from forecourt import cli
 from forecourt.jobs import all_jobs
-from forecourt.plans import feeds_sql, stocking_sql
+from forecourt.plans import feeds_sql, listing_loads_sql, stocking_sql
 from forecourt.plans.daily import daily_market_run
 from forecourt.plans.refresh import refresh_all_analyses
 from forecourt.sources.warehouse import Warehouse
 from tests import brute_force
 from tests.support import (
+    SCHEMAS,
     assert_same_rows,
     deliver,
     records,
@@ -79,6 +81,51 @@ def test_daily_run_in_instalments_and_after_a_stop(spark, rough, tmp_path):
     assert_same_rows(daily_market_run(spark, rough, tmp_path), daily_outcomes(rough))
 
 
+def test_cards_that_land_late_leave_the_same_state_as_one_run(spark, small, tmp_path):
+    for name in set(SCHEMAS) - {"listing_snapshots"}:
+        deliver(tmp_path, name, records(small, name))
+    cards = records(small, "listing_snapshots")
+    latest = max(cards, key=lambda card: card["landed_at"] - card["as_of"])["landed_at"]
+    midway = sorted(card["landed_at"] for card in cards)[len(cards) // 2]
+    for start, end in pairwise([datetime.min, *sorted({latest, midway}), datetime.max]):
+        deliver(tmp_path, "listing_snapshots", [c for c in cards if start <= c["landed_at"] < end])
+        outcomes = daily_market_run(spark, tmp_path, tmp_path / "out")
+
+    assert_same_rows(outcomes, daily_outcomes(small))
+    warehouse = Warehouse(spark, tmp_path / "out")
+    assert_same_rows(warehouse.comparisons.read(), run_sql(small, listing_loads_sql.SNAPSHOT_DIFF))
+    added = warehouse.listings.read().where("added_at IS NOT NULL").drop("cost_basis")
+    assert_same_rows(added, run_sql(small, listing_loads_sql.INSERT_IF_ABSENT))
+
+
+def test_a_late_card_takes_back_a_listing_that_its_absence_added(spark, tmp_path):
+    days = [datetime(2025, 5, day) for day in (1, 2)]
+    deliver(tmp_path, "crawl_runs", [{"as_of": day} for day in days])
+    deliver(tmp_path, "used_cars", [])
+    deliver(tmp_path, "listing_master", [{"row_no": 1, "listing_id": 7}])
+    for cards, stored in [([(0, 1), (1, 7)], [(1,), (7,)]), ([(0, 7)], [(1,)])]:
+        rows = [{"as_of": days[day], "row_no": key, "listing_id": key} for day, key in cards]
+        deliver(tmp_path, "listing_snapshots", rows)
+        daily_market_run(spark, tmp_path, tmp_path)
+        assert tuples(Warehouse(spark, tmp_path).listings.read().select("listing_id")) == stored
+
+
+@pytest.mark.parametrize("damaged", ["part-0.parquet", "part-1.parquet"])
+def test_a_truncated_fuel_file_is_rejected_and_training_still_runs(spark, small, tmp_path, damaged):
+    deliver(tmp_path, "crawl_runs", [{"as_of": datetime(2025, 5, 14)}])
+    for name in ("used_cars", "listing_snapshots"):
+        deliver(tmp_path, name, [])
+    for half in range(2):
+        deliver(tmp_path, "fuel_pages", records(small, "fuel_pages")[half::2])
+    path = tmp_path / "fuel_pages.parquet" / damaged
+    path.write_bytes(path.read_bytes()[:500])
+    assert tuples(daily_market_run(spark, tmp_path).select("task", "outcome")) == [
+        ("fuel", "rejected"),
+        ("listings", "rejected"),
+        ("train", "done"),
+    ]
+
+
 def test_a_rejected_feed_does_not_stop_the_others(spark, tmp_path):
     new_year, unplanned = datetime(2025, 1, 1, 2), datetime(2024, 12, 31)
     deliver(tmp_path, "crawl_runs", [{"as_of": new_year}])

@@ -172,6 +172,34 @@ def test_no_report_loads_twice(spark, tmp_path):
     assert len(exported(spark, tmp_path, "production")) == 4
 
 
+@pytest.mark.parametrize("job", [feeds.ingest_production_reports, feeds.merge_production_revisions])
+@pytest.mark.parametrize("late", [slice(2, 5), slice(0, 1)], ids=["end late", "labels late"])
+def test_a_report_in_two_pieces_loads_like_a_whole_one(spark, tmp_path, job, late):
+    rows = grid(
+        1,
+        None,
+        ["Year", "", "", "Jul"],
+        ["2024", "Alto", "Sale", "1"],
+        ["Year", "", "", "Aug", "Sep"],
+        ["2024", "Alto", "Sale", "2", "3"],
+        ["2024", "Mira", "Sale", "4", "5"],
+    )
+    for piece in ([row for row in rows if row not in rows[late]], rows[late]):
+        deliver(tmp_path, "report_grids", piece)
+        loaded = job(spark, tmp_path, tmp_path)
+    assert_same_rows(loaded, run_sql(tmp_path, getattr(feeds_sql, job.__name__.upper())))
+
+
+def test_a_price_page_is_parsed_only_once(spark, tmp_path):
+    deliver(tmp_path / "first", "fuel_pages", [price_page(1, 1, (PETROL, "250"))])
+    feeds.ingest_fuel_prices(spark, tmp_path / "first", tmp_path)
+    pages = [price_page(1, 1, (PETROL, "999")), price_page(2, 2, (PETROL, "260"))]
+    deliver(tmp_path / "second", "fuel_pages", pages)
+    feeds.ingest_fuel_prices(spark, tmp_path / "second", tmp_path)
+    archive = exported(spark, tmp_path, "fuel_archive")
+    assert sorted(row["premier_euro_5"] for row in archive) == ["250.0", "260.0"]
+
+
 def test_revisions_merge_in_any_order_and_after_a_stop(spark, tmp_path):
     deliver(tmp_path, "report_grids", report(2, "20", "-"))
     feeds.merge_production_revisions(spark, tmp_path, tmp_path)

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from forecourt.errors import BadInput, MissingTable
-from forecourt.plans import listing_loads, stocking
+from forecourt.plans import listing_loads, listing_loads_sql, stocking
 from forecourt.plans.ledger import opening_master, read_comparisons
 from forecourt.schemas import ADVERT, COMPARISON
 from forecourt.sources.warehouse import Warehouse
@@ -18,6 +18,7 @@ from tests.support import (
     exported,
     quarantined,
     records,
+    run_sql,
     stopping_before_publishing,
     tuples,
 )
@@ -204,10 +205,40 @@ def test_database_times_survive_a_change_of_clocks(spark, tmp_path):
 
 
 def test_a_stopped_merge_leaves_the_earlier_table(spark, small, tmp_path):
-    merged = listing_loads.upsert_listing_status(spark, small, tmp_path).drop("merge_action")
+    cards, out = records(small, "listing_snapshots"), tmp_path / "out"
+    last = max(card["as_of"] for card in cards)
+    for name in ("used_cars", "listing_master"):
+        deliver(tmp_path, name, records(small, name))
+    deliver(tmp_path, "listing_snapshots", [card for card in cards if card["as_of"] < last])
+    merged = listing_loads.upsert_listing_status(spark, tmp_path, out).drop("merge_action")
+
+    deliver(tmp_path, "listing_snapshots", [card for card in cards if card["as_of"] == last])
     with stopping_before_publishing("tables/listings"):
-        listing_loads.upsert_listing_status(spark, small, tmp_path)
-    assert_same_rows(Warehouse(spark, tmp_path).listings.read().drop("added_at"), merged)
-    again = listing_loads.upsert_listing_status(spark, small, tmp_path)
-    assert_same_rows(again.drop("merge_action"), merged)
+        listing_loads.upsert_listing_status(spark, tmp_path, out)
+    assert_same_rows(Warehouse(spark, out).listings.read().drop("added_at"), merged)
+
+    expected = run_sql(small, listing_loads_sql.UPSERT_LISTING_STATUS).drop_columns("merge_action")
+    for _ in range(2):
+        again = listing_loads.upsert_listing_status(spark, tmp_path, out)
+        assert_same_rows(again.drop("merge_action"), expected)
     assert again.where("merge_action = 'inserted'").isEmpty()
+
+
+def test_a_later_merge_opens_no_old_comparison_and_writes_only_its_adverts(spark, tmp_path):
+    deliver(tmp_path, "used_cars", [{"listing_id": key} for key in range(100)])
+    deliver(tmp_path, "listing_snapshots", snapshot(1, 1, 2) + snapshot(2, 2, 3))
+    listing_loads.upsert_listing_status(spark, tmp_path, tmp_path)
+    (first_day,) = (tmp_path / "tables/comparisons").glob("*/period=20250501*")
+    for path in first_day.glob("*.parquet"):
+        path.write_text("spoiled for the test, so that opening it fails")
+
+    deliver(tmp_path, "listing_snapshots", snapshot(3, 3, 200))
+    merged = listing_loads.upsert_listing_status(spark, tmp_path, tmp_path)
+    assert tuples(merged.select("listing_id", "status", "merge_action").dropna()) == [
+        (1, "sold", "kept"),
+        (2, "sold", "updated"),
+        (200, "new", "inserted"),
+        (3, "present", "updated"),
+    ]
+    listings = Warehouse(spark, tmp_path).listings
+    assert listings.read(listings.current()[-1:]).count() == 3

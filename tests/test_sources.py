@@ -3,17 +3,21 @@
 import random
 from datetime import datetime
 from types import SimpleNamespace
+from unittest.mock import patch
 from uuid import uuid4
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 
 from forecourt.errors import BadInput, MissingTable
 from forecourt.schemas import BIGINT, TEXT, TIME, schema
-from forecourt.sources import scratch
+from forecourt.sources import files, scratch, stored
 from forecourt.sources.csv_files import read_csv, write_csv
 from forecourt.sources.database import Database, embedded_database
+from forecourt.sources.tables import read_table, rejecting_damaged_input
 from forecourt.sources.warehouse import Warehouse
-from tests.support import frame, plan_of, tuples
+from tests.support import exported, frame, plan_of, tuples
 
 TITLES = schema(listing_id=BIGINT, title=TEXT)
 
@@ -82,7 +86,43 @@ def test_the_ways_of_writing_to_a_stored_table(spark, tmp_path):
     table.upsert(titles(spark, (1, None)), ["listing_id"])
     assert tuples(table.read()) == [(1, None), (2, "c"), (3, "d")]
     assert tuples(before) == [(1, "a")]
-    assert [version.number for version in table.superseded()] == [1, 2, 3, 4]
+    assert tuples(table.read(table.current()[-1:])) == [(1, None)]
+
+    outdated = table.read().where("listing_id > 1")
+    added = table.upsert(titles(spark, (3, "e"), (4, "f")), ["listing_id"], instead_of=outdated)
+    assert tuples(added) == [(4, "f")]
+    assert tuples(table.read()) == [(1, None), (3, "e"), (4, "f")]
+    assert [version.number for version in table.superseded()] == [1, 2, 3, 4, 5]
+
+
+def test_corrections_pile_up_only_so_far_and_reach_the_csv_copy(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_CORRECTIONS", 2)
+    warehouse = Warehouse(spark, tmp_path)
+    table = warehouse.table("titles", TITLES).create(titles(spark, (1, "a"), (2, "a")))
+    for title, versions in zip("bcd", (2, 3, 1)):
+        table.upsert(titles(spark, (1, title)), ["listing_id"])
+        warehouse.mirror(table, "titles")
+        assert len(table.current()) == versions
+        assert tuples(warehouse.read("titles")) == [(1, title), (2, "a")]
+        assert sorted(row["title"] for row in exported(spark, tmp_path, "titles")) == ["a", title]
+
+
+def test_a_period_version_is_superseded_once_all_its_periods_are(spark, tmp_path):
+    table = Warehouse(spark, tmp_path).period_table("days", schema(as_of=TIME))
+    for days, superseded in [((1, 2), []), ((2,), []), ((2, 3), [2]), ((1,), [1, 2])]:
+        table.write(frame(spark, "as_of timestamp_ntz", [(datetime(2025, 5, day),) for day in days]))
+        assert [version.number for version in table.superseded()] == superseded
+    with patch.object(files, "glob", wraps=files.glob) as listing:
+        assert len(table.folders()) == 3
+    assert listing.call_count == 1
+
+
+def test_only_damaged_input_counts_as_bad_input(spark, tmp_path):
+    (tmp_path / "fuel_pages.parquet").write_text("made-up bytes in place of a table")
+    with pytest.raises(BadInput, match="fuel_pages is damaged"):
+        read_table(spark, tmp_path, "fuel_pages")
+    with pytest.raises(PySparkException, match="no disk"), rejecting_damaged_input():
+        spark.sql("SELECT raise_error('no disk for /fuel_pages.parquet')").collect()
 
 
 def test_intermediate_results_go_to_the_sessions_shared_folder(spark):
@@ -105,6 +145,21 @@ def test_database_filters_are_exact_and_pushed_down(spark):
     assert "*StringStartsWith(title,O)" in plan_of(found)
 
 
+def test_rows_that_a_repeated_task_commits_twice_are_stored_once(spark, monkeypatch):
+    database, table = embedded_database(spark), f"titles_{uuid4().hex}"
+    save, repeats = DataFrameWriter.jdbc, iter([True, False, True, False])
+
+    def save_with_a_repeat(writer, url, name, mode, options):
+        save(writer, url, name, mode, options)
+        if next(repeats):
+            save(writer, url, name, "append", options)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", save_with_a_repeat)
+    database.write(titles(spark, (1, "a")), table)
+    database.insert_if_absent(titles(spark, (1, "b"), (2, "c")), table, "listing_id")
+    assert tuples(database.scan(spark, table, "listing_id", TITLES.names)) == [(1, "a"), (2, "c")]
+
+
 def test_appending_to_a_database_needs_the_table(spark):
     with pytest.raises(Exception, match="(?i)absent"):
         embedded_database(spark).append(titles(spark, (1, "a")), "absent")
