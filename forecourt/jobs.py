@@ -6,10 +6,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from forecourt.plans import (
+    briefing,
     daily,
     feeds,
     forecasts,
     listing_loads,
+    market_database,
     preparation,
     pricing,
     refresh,
@@ -24,6 +26,8 @@ from forecourt.streaming import crawls, market
 MODULES = (
     daily,
     refresh,
+    market_database,
+    briefing,
     listing_loads,
     stored_pages,
     snapshot_reports,

@@ -1,10 +1,14 @@
-"""What models cost, how price affects their sale, and which markdown pays."""
+"""What models cost, how price affects their sale, and which markdown pays.
+
+A ``title`` or ``city`` narrows the listings as they are read.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.operators import markdowns, market, sensitivity
+from forecourt.operators import comparables, markdowns, market, sensitivity
+from forecourt.operators.eligibility import narrowed
 from forecourt.operators.markdowns import CURVE_MARKDOWNS, TARGET_DAYS
 from forecourt.sources.scratch import staged
 from forecourt.sources.warehouse import Warehouse, read_listings
@@ -15,6 +19,17 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.price_guide(read_listings(spark, data_dir))
 
 
+def comparable_prices(
+    spark: SparkSession,
+    data_dir: str,
+    count: int = comparables.COMPARABLES,
+    title: str | None = None,
+) -> DataFrame:
+    """Price every unsold listing against the sold cars of its model that are nearest in mileage."""
+    listings = narrowed(read_listings(spark, data_dir), title=title)
+    return comparables.comparable_prices(listings, count)
+
+
 def eligible_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the segments behind the price sensitivity, each with its size, means and slope."""
     return sensitivity.eligible_segments(read_listings(spark, data_dir))
@@ -40,9 +55,12 @@ def sensitivity_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensitivity.sensitivity_matrix(read_listings(spark, data_dir))
 
 
-def markdown_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+def markdown_scenarios(
+    spark: SparkSession, data_dir: str, title: str | None = None, city: str | None = None
+) -> DataFrame:
     """Work out every listing's price, sell time, profit and margin under five markdowns."""
-    return markdowns.markdown_scenarios(read_listings(spark, data_dir))
+    listings = narrowed(read_listings(spark, data_dir), title=title, city=city)
+    return markdowns.markdown_scenarios(listings)
 
 
 def best_markdown_per_title(
@@ -50,19 +68,26 @@ def best_markdown_per_title(
     data_dir: str,
     output_dir: str | None = None,
     target_days: float = TARGET_DAYS,
+    title: str | None = None,
+    city: str | None = None,
 ) -> DataFrame:
     """Find and export each model's listing and markdown that sells in time at the best margin."""
-    scenarios = markdown_scenarios(spark, data_dir)
+    scenarios = markdown_scenarios(spark, data_dir, title, city)
     best = staged(markdowns.best_scenario_per_title(scenarios, target_days))
     Warehouse(spark, output_dir).export("best_markdowns", best)
     return best
 
 
 def markdown_curve(
-    spark: SparkSession, data_dir: str, steps: Sequence[float] = CURVE_MARKDOWNS
+    spark: SparkSession,
+    data_dir: str,
+    steps: Sequence[float] = CURVE_MARKDOWNS,
+    title: str | None = None,
+    city: str | None = None,
 ) -> DataFrame:
     """Show how each model's mean sell time and mean margin change as the markdown grows."""
-    return markdowns.markdown_curve(read_listings(spark, data_dir), steps)
+    listings = narrowed(read_listings(spark, data_dir), title=title, city=city)
+    return markdowns.markdown_curve(listings, steps)
 
 
 def recommend_markdown(
@@ -71,7 +96,9 @@ def recommend_markdown(
     steps: Sequence[float] = CURVE_MARKDOWNS,
     target_days: float = TARGET_DAYS,
     min_margin: float | None = None,
+    title: str | None = None,
+    city: str | None = None,
 ) -> DataFrame:
     """Recommend for each model the markdown that meets the target at the best mean margin."""
-    curve = markdown_curve(spark, data_dir, steps)
+    curve = markdown_curve(spark, data_dir, steps, title, city)
     return markdowns.recommend_markdown(curve, target_days, min_margin)

@@ -101,3 +101,23 @@ SELECT * FROM ({MARKDOWN_CURVE})
 WHERE round(avg_sell_time, 9) <= 30
 QUALIFY row_number() OVER (PARTITION BY title ORDER BY round(avg_margin, 9) DESC, markdown_pct) = 1
 """
+
+COMPARABLE_PRICES = f"""
+WITH usable AS (
+    FROM {LISTINGS} WHERE price > 100000 AND title IS NOT NULL AND mileage IS NOT NULL),
+nearest AS (
+    SELECT stock.listing_id, stock.price, sold.listing_id AS sold_id, sold.price AS sold_price,
+        sold.time_to_sell,
+        row_number() OVER (
+            PARTITION BY stock.listing_id
+            ORDER BY abs(sold.mileage - stock.mileage), sold.listing_id DESC) AS place
+    FROM usable AS stock
+    LEFT JOIN (FROM usable WHERE status = 'sold') AS sold USING (title)
+    WHERE stock.status IS DISTINCT FROM 'sold'
+    QUALIFY place <= 5)
+SELECT listing_id, price, count(sold_id)::INT AS comparables, arg_min(sold_id, place) AS nearest_id,
+    median(sold_price) AS comparable_price, price / median(sold_price) AS price_ratio,
+    avg(time_to_sell) AS comparable_days
+FROM nearest
+GROUP BY listing_id, price
+"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.operators import cleaning, crawl_health, lifecycle, market, sell_speed
+from forecourt.operators import cleaning, crawl_health, history, lifecycle, market, sell_speed
 from forecourt.plans.ledger import read_comparisons
 from forecourt.sources.tables import read_table
 
@@ -34,6 +34,16 @@ def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifecycle.price_changes(_cards(spark, data_dir))
 
 
+def markdown_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how fast adverts really sold at each depth of markdown, beside the rule of thumb."""
+    return history.markdown_effect(_cards(spark, data_dir))
+
+
+def sell_time_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each model's share of adverts still unsold by day, counting the unsold ones too."""
+    return history.sell_time_survival(read_comparisons(spark, data_dir))
+
+
 def fast_movers_from_snapshots(
     spark: SparkSession, data_dir: str, top_n: int = sell_speed.TOP_MOVERS
 ) -> DataFrame:

@@ -1,7 +1,12 @@
 """The results of ``snapshot_reports``, in DuckDB SQL."""
 
 from forecourt.plans.expressions_sql import AGE, MONTH, city_name, model_year, strip_to_number
-from forecourt.plans.listing_loads_sql import CLEAN_SNAPSHOTS, LATEST_STATES, SNAPSHOT_DIFF
+from forecourt.plans.listing_loads_sql import (
+    CLEAN_SNAPSHOTS,
+    LATEST_STATES,
+    SIGHTINGS,
+    SNAPSHOT_DIFF,
+)
 
 SNAPSHOT_HEALTH = """
 WITH crawls AS (
@@ -93,3 +98,52 @@ SELECT *, (dense_rank() OVER (PARTITION BY month ORDER BY round(avg_time_to_sell
 FROM speeds
 QUALIFY rank <= 3
 """
+
+MARKDOWN_EFFECT = f"""
+WITH seen AS (
+    SELECT *, as_of = max(as_of) OVER (PARTITION BY listing_id) AS is_last FROM ({SIGHTINGS})),
+offers AS (
+    SELECT *, arg_min(price, as_of) OVER (PARTITION BY listing_id) AS first_price
+    FROM seen
+    WHERE price > 100000 AND next_as_of IS NOT NULL),
+depths AS (
+    SELECT
+        CASE WHEN 100 * price <= 80 * first_price THEN 20
+            WHEN 100 * price <= 85 * first_price THEN 15
+            WHEN 100 * price <= 90 * first_price THEN 10
+            WHEN 100 * price <= 95 * first_price THEN 5
+            ELSE 0
+        END AS markdown_pct,
+        count(DISTINCT listing_id) AS listings,
+        count(*) FILTER (is_last) AS sales,
+        sum(epoch_us(next_as_of) - epoch_us(as_of)) / 86400e6 AS offer_days,
+        offer_days / nullif(sales, 0) AS days_per_sale
+    FROM offers
+    GROUP BY 1)
+SELECT *,
+    (SELECT days_per_sale FROM depths WHERE markdown_pct = 0) * (1 - markdown_pct / 100) ** 2
+        AS rule_days
+FROM depths
+"""
+
+SELL_TIME_SURVIVAL = f"""
+WITH states AS (
+    SELECT *, min(as_of) OVER (PARTITION BY listing_id) AS first_seen
+    FROM ({SNAPSHOT_DIFF})
+    QUALIFY as_of = max(as_of) OVER (PARTITION BY listing_id)),
+adverts AS (
+    SELECT title, status = 'sold' AS is_sold,
+        greatest(epoch_us(first_seen) - epoch_us(date_posted), 0) // 86400000000 AS entry_day,
+        greatest(epoch_us(as_of) - epoch_us(date_posted), 0) // 86400000000 AS exit_day
+    FROM states
+    WHERE title IS NOT NULL AND date_posted IS NOT NULL),
+days AS (
+    SELECT title, day_no, count(*) AS at_risk,
+        count(*) FILTER (is_sold AND exit_day = day_no) AS sales
+    FROM (SELECT DISTINCT title, exit_day::INT AS day_no FROM adverts WHERE is_sold)
+    JOIN adverts USING (title)
+    WHERE day_no BETWEEN entry_day AND exit_day
+    GROUP BY title, day_no)
+SELECT *, product(1 - sales / at_risk) OVER (PARTITION BY title ORDER BY day_no) AS unsold_share
+FROM days
+"""

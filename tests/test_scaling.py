@@ -7,10 +7,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from forecourt.jobs import all_jobs
+from forecourt.operators import clusters, lifecycle
 from forecourt.operators.joins import look_up
 from forecourt.operators.ranking import first_per_key, running_total
-from forecourt.plans import forecasts, snapshot_reports, snapshot_reports_sql, stocking
-from tests.support import assert_same_rows, plan_of, run_sql
+from forecourt.plans import (
+    forecasts,
+    listing_loads_sql,
+    snapshot_reports,
+    snapshot_reports_sql,
+    stocking,
+)
+from forecourt.plans.ledger import read_comparisons
+from forecourt.sources.warehouse import read_listings
+from tests.support import assert_same_rows, deliver, plan_of, records, run_sql
 
 
 @pytest.fixture
@@ -67,3 +76,41 @@ def test_snapshots_are_compared_without_any_broadcast(nothing_is_small, rough, n
     result = all_jobs()[name](nothing_is_small, rough)
     assert_same_rows(result, run_sql(rough, getattr(snapshot_reports_sql, name.upper())))
     assert "Broadcast" not in plan_of(result)
+
+
+def test_cards_are_shuffled_once_when_compared(spark, small, tmp_path):
+    deliver(tmp_path, "listing_snapshots", records(small, "listing_snapshots"))
+    assert len(re.findall(r"\(\d+\) Exchange", plan_of(read_comparisons(spark, tmp_path)))) == 1
+
+
+def test_a_hot_id_is_trimmed_before_its_cards_meet(spark, small, tmp_path, monkeypatch):
+    monkeypatch.setattr(lifecycle, "HOT_ID_CARDS", 100)
+    cards = records(small, "listing_snapshots")
+    heated = [card | {"listing_id": 7} if card["row_no"] % 3 == 0 else card for card in cards]
+    deliver(tmp_path, "listing_snapshots", heated)
+    deliver(tmp_path, "listing_master", records(small, "listing_master"))
+    compared = read_comparisons(spark, tmp_path)
+    assert re.search(r"\[listing_id#\w+, as_of#\w+\].*row_number\(\), 1, Partial", plan_of(compared))
+    assert_same_rows(compared, run_sql(tmp_path, listing_loads_sql.SNAPSHOT_DIFF))
+
+
+def test_a_cluster_profile_reads_the_listings_once(spark, small):
+    assigned = read_listings(spark, small).withColumn("cluster", F.col("listing_id") % 3)
+    assert plan_of(clusters.cluster_profile(assigned)).count("ReadSchema") == 1
+
+
+@pytest.mark.parametrize(
+    ("name", "column"),
+    [
+        ("weekly_forecast", "city"),
+        ("weekly_forecast_components", "city"),
+        ("recommend_markdown", "title"),
+        ("model_markdown_curve", "title"),
+    ],
+)
+def test_a_choice_reaches_the_scan_and_changes_no_value(spark, small, name, column):
+    everything = all_jobs()[name](spark, small).collect()
+    choice = min((row[column] for row in everything), key=len)
+    chosen = all_jobs()[name](spark, small, **{column: choice})
+    assert f"EqualTo({column},{choice})" in plan_of(chosen)
+    assert_same_rows(chosen, [row for row in everything if row[column] == choice])
