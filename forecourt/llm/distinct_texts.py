@@ -10,6 +10,7 @@ a key is, a block sends it once.
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -76,9 +77,9 @@ class DistinctTexts:
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 blocks = batch["block"].to_numpy()
-                for block, start, count in zip(*np.unique(blocks, True, return_counts=True)):
-                    keys = [keys_of(part["text"]) for part in _portions(batch.slice(start, count))]
-                    yield _questions(block, _bucketed(np.concatenate(keys), buckets))
+                for start, end in pairwise([*np.flatnonzero(arrays.changes(blocks)), len(blocks)]):
+                    keys = [keys_of(part["text"]) for part in _portions(batch[start:end])]
+                    yield _questions(blocks[start], _bucketed(np.concatenate(keys), buckets))
 
         def apply(texts: pa.Table, answers: pa.Table) -> pa.Table:
             counts = _lookup(answers, buckets)
