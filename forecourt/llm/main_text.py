@@ -75,7 +75,7 @@ def main_text(html: str, smoothing: float = SMOOTHING) -> str:
     smooth = smoothed(ratios, smoothing)
     dense = (smooth >= min(two_means_threshold(smooth), smooth[ratios > 0].max())).tolist()
     in_region = np.zeros(len(lines), bool)
-    for region in _content_regions([line for line, is_dense in zip(lines, dense) if is_dense]):
+    for region in _content_regions(lines, dense):
         in_region[region.first_line : region.end_line] = True
     # Many layouts set the title apart from the element that holds the paragraphs.
     titles = [at for at, line in enumerate(lines) if line.block.tag == "h1" and line.ratio]
@@ -112,6 +112,7 @@ class _Element:
     block: "_Element | None" = None
     container: "_Element | None" = None
     article: "_Element | None" = None
+    style: str | None = None
     first_line: int = 0
     end_line: int | None = None
     is_unseen: bool = False
@@ -138,18 +139,25 @@ class _Line:
         return not is_prose and 2 * self.link_chars > len(self.text)
 
 
-def _content_regions(dense: list[_Line]) -> list[_Element]:
-    """The elements that hold the dense text. Declared articles go first unless they hold little."""
-    weights = Counter()
-    for line in dense:
+def _content_regions(lines: list[_Line], dense: list[bool]) -> list[_Element]:
+    """The elements that hold the dense text, with their like-styled siblings.
+
+    Declared articles go first if they hold enough of that text, or the title and some of their own.
+    """
+    weights, titled = Counter(), set()
+    for line, is_dense in zip(lines, dense):
         if line.ratio:
-            weights[line.block.article or _surrounding(line.block)] += len(line.text)
+            region = line.block.article or _surrounding(line.block)
+            weights[region] += is_dense * len(line.text)
+            if region.tag == "article" and region.holds_title and line.block.tag != "h1":
+                titled.add(region)
     enough = REGION_SHARE * max(weights.values())
-    regions = [region for region, weight in weights.items() if weight >= enough]
+    regions = [region for region, weight in weights.items() if weight >= enough or region in titled]
     for tags in (("article",), ("article", "main")):
         if declared := [region for region in regions if region.tag in tags]:
-            return declared
-    return regions
+            return [region for region in declared if region in titled] or declared
+    styles = {(region.parent, region.style) for region in regions if region.style}
+    return regions + [region for region in weights if (region.parent, region.style) in styles]
 
 
 def _surrounding(block: _Element) -> _Element:
@@ -198,6 +206,7 @@ class _LineReader(HTMLParser):
         parent = self.current
         is_hidden, is_marked = _marks(attrs) if attrs else (False, False)
         element = self.current = _Element(tag, parent, first_line=len(self.lines))
+        element.style = dict(attrs).get("class", tag if tag == "section" else None)
         element.block = element if is_block else parent.block
         element.container = element if is_block and tag not in PASSAGES else parent.container
         element.article = element if tag in ("article", "main") else parent.article

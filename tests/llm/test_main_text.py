@@ -36,6 +36,8 @@ LAYOUTS = {
     "furniture inside": f"<article><header>{TITLE}<p>By us</p></header><div class='ad'>{OTHER}</div>"
     f"{BODY}{LINKS}<p hidden>{OTHER}</p><form>Your mail <button>Send</button></form></article>",
     "unclosed": f"<nav>{LINKS}</nav><article>{TITLE}{BODY.replace('</p>', '<b>')}<a href='cut",
+    "in parts": LINKS + "<hr>".join(f"<div class='part'><p>{block}</p></div>" for block in BLOCKS),
+    "outweighed": f"<article>{TITLE}{BODY}</article><article>{f'<p>{OTHER}</p>' * 20}</article>",
     "nothing else": TITLE + BODY,
 }
 
