@@ -42,7 +42,7 @@ _FINDING = pa.struct(
 
 @dataclass(frozen=True)
 class Repeat:
-    """A passage repeats another if it is this long, and edits touch at most the rest of this share."""
+    """A passage repeats another if it is this long, and this share of it needs no edit."""
 
     min_words: int = 50
     min_identity: float = 0.8
@@ -51,8 +51,8 @@ class Repeat:
 def remove_repeated_passages(docs: DataFrame, repeat: Repeat = Repeat()) -> DataFrame:
     """Cut from each text the passages that repeat one in a document with a smaller doc_id.
 
-    Returns for each row doc_id, ``n_words``, ``n_removed_words``, the ``passages`` and the remaining
-    ``text``. A passage has its start and end in UTF-8 bytes, its n_words, its n_edits and the
+    Returns for each row doc_id, ``n_words``, ``n_removed_words``, the ``passages`` and the ``text``
+    that remains. A passage has its start and end in UTF-8 bytes, its n_words, its n_edits and the
     source_id of the earlier document; passages may overlap. Case and punctuation are ignored.
 
     A null text comes back empty. Rows with the same id are not earlier than each other, so repeated
@@ -137,10 +137,10 @@ def _in_long_stretch(places: np.ndarray, text: np.ndarray, words: int) -> np.nda
 
 
 def _chains(texts: DistinctTexts, seeds: DataFrame, repeat: Repeat) -> DataFrame:
-    """Each chain with the source's words around it. A source is sent once per block that needs it."""
+    """Each chain with the source's words around it. A source is sent once per block of texts."""
     sources = first_per_key(seeds, ["seed"], ["seniority", "text_no", "position"])
     sources = sources.toDF("seed", "source_id", "source_no", "source_position")
-    matches = (
+    matches = stored(
         look_up(seeds, sources, ["seed"], "inner")
         .where("source_id < seniority")
         .groupBy("source_no", texts.block_of("text_no"))
@@ -206,7 +206,7 @@ def _findings(
 
 
 def _passages(ours: list[int], chains: pa.ListScalar, repeat: Repeat) -> list[tuple]:
-    """Aligned passages with their sources: by start, then the longest, closest and earliest first."""
+    """Aligned passages and their sources: by start, then longest, closest and earliest first."""
     found = []
     for chain in chains:
         links = chain["runs"].values.to_numpy().reshape(-1, 3).tolist()
