@@ -87,7 +87,7 @@ def fit_series(weeks: np.ndarray, values: np.ndarray) -> Fit:
     sizes = np.abs(errors) / shape[:n]
     seen = np.quantile(sizes, COVERAGE)
     # Beyond the history the fit itself is uncertain, and the trend may turn as often as before.
-    # Small counts bunch on a few values, so their own quantile is trusted only above the normal one.
+    # Small counts bunch on a few values, so their quantile is trusted only above the normal one.
     noise = shape * max(seen, COVERAGE_SIGMAS * np.sqrt(np.mean(sizes**2)))
     ahead = np.maximum(time - span, 0)
     variance = np.where(ahead > 0, noise**2 + influence**2 @ noise[:n] ** 2, (shape * seen) ** 2)
@@ -119,7 +119,8 @@ def _trust(errors: np.ndarray, levels: np.ndarray) -> np.ndarray:
     jumps = errors - np.median(np.delete(around, 3, axis=1), axis=1)
     shape = _noise_shape(jumps, levels)
     sizes = np.abs(jumps) / shape
-    limit = max(OUTLIER_SIGMAS * np.quantile(sizes, COVERAGE) / COVERAGE_SIGMAS, sizes.mean(), 1e-12)
+    deviation = np.quantile(sizes, COVERAGE) / COVERAGE_SIGMAS
+    limit = max(OUTLIER_SIGMAS * deviation, sizes.mean(), 1e-12)
     return limit / np.maximum(sizes, limit) / shape
 
 
@@ -130,11 +131,12 @@ def _choose_turns(
     target: np.ndarray,
     trust: np.ndarray,
 ) -> np.ndarray:
-    """Add the most helpful hinge while it pays, each time moving the others to their best places."""
+    """Add the most helpful hinge while it pays, moving the others to their best places."""
     n = len(target)
     # The season is left nearly free here, so that no turn is spent on imitating it.
     base = np.vstack([base * trust[:, None], np.diag(np.sqrt(SEASON_PENALTIES[1] * curvature))])
-    columns = np.pad(np.column_stack([hinges, target]) * trust[:, None], [(0, len(base) - n), (0, 0)])
+    columns = np.column_stack([hinges, target]) * trust[:, None]
+    columns = np.pad(columns, [(0, len(base) - n), (0, 0)])
     columns -= base @ np.linalg.lstsq(base, columns, rcond=None)[0]
     gram, places = columns.T @ columns, np.arange(n)
 

@@ -48,7 +48,8 @@ def _nearest_sales(stock: DataFrame, sales: DataFrame, count: int) -> DataFrame:
         .groupBy(*_POINT)
         .agg(F.collect_list("sale").alias("sales"), F.bool_or(F.isnull("sale")).alias("in_stock"))
     )
-    numbered = running_total(points, ["title"], ["mileage"], F.least(F.size("sales"), F.lit(1)), "no")
+    has_sold = F.least(F.size("sales"), F.lit(1))
+    numbered = running_total(points, ["title"], ["mileage"], has_sold, "no")
     around = F.explode(F.sequence(F.col("no") - count + 1, F.col("no") + count)).alias("no")
     candidates = numbered.where("in_stock").select(*_POINT, around)
     candidates = candidates.join(numbered.select("title", "no", F.inline("sales")), ["title", "no"])

@@ -1,4 +1,4 @@
-"""What adverts' histories show: their versions, how long they stay unsold, and what markdowns do."""
+"""Adverts' histories: their versions, how long they stay unsold, and what markdowns do."""
 
 from datetime import datetime
 
@@ -13,7 +13,7 @@ from forecourt.schemas import LISTING_VERSION, VERSIONED_VALUES
 
 
 def is_open_at(since: datetime) -> Column:
-    """Whether a version had not ended before ``since``, so that cards from then on can change it."""
+    """Whether a version had not ended before ``since``, so that later cards can change it."""
     return F.col("valid_to").isNull() | (F.col("valid_to") >= moment(since))
 
 
@@ -94,7 +94,7 @@ def sell_time_survival(comparisons: DataFrame) -> DataFrame:
 
 
 def markdown_effect(cards: DataFrame) -> DataFrame:
-    """The days on offer per sale at each depth of markdown, beside the rule of thumb's ``rule_days``.
+    """The days on offer per sale at each markdown, beside the rule of thumb's ``rule_days``.
 
     A priced sighting is an offer until the next snapshot, marked down from the advert's first one.
     It is a sale if the advert is never seen again.
@@ -112,7 +112,7 @@ def markdown_effect(cards: DataFrame) -> DataFrame:
         .withColumns({"first_price": first_price, "seen_next": F.lead("as_of").over(by_advert())})
         .where(is_offer)
         .groupBy(F.greatest(F.lit(0), *reached).alias("markdown_pct"), "listing_id")
-        .agg(F.count_if(F.col("seen_next").isNull()).alias("sales"), F.sum(seconds).alias("seconds"))
+        .agg(F.count_if(F.isnull("seen_next")).alias("sales"), F.sum(seconds).alias("seconds"))
         .groupBy("markdown_pct")
         .agg(
             F.count("*").alias("listings"),

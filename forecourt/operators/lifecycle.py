@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 from forecourt.functions.dates import days_between, posted_at
 from forecourt.functions.text import city_name
 from forecourt.operators import eligibility
-from forecourt.operators.cleaning import SNAPSHOT_ORDER, clean_snapshots, keyed, keyless, typed_cards
+from forecourt.operators.cleaning import (
+    SNAPSHOT_ORDER,
+    clean_snapshots,
+    keyed,
+    keyless,
+    typed_cards,
+)
 from forecourt.operators.joins import look_up
 from forecourt.operators.ranking import first_per_key
 from forecourt.schemas import ADVERT, COMPARISON, LISTING
@@ -75,7 +81,7 @@ def card_counts(cards: DataFrame) -> DataFrame:
 
 
 def snapshot_calendar(cards: DataFrame) -> DataFrame:
-    """Number the snapshots that have an id, from cards or their counts, and give each its successor.
+    """From cards or their counts: number the snapshots that have an id, each with its successor.
 
     The master is number 0, with a null ``as_of``. There is one row per crawl however many adverts
     there are, so one window orders them all.

@@ -37,7 +37,7 @@ FOLDS = 5
 
 @dataclass(frozen=True)
 class Forest:
-    """How finely the trees may divide the listings. They split a number at up to ``bins`` places."""
+    """How finely the trees may divide the listings. A number is cut into up to ``bins`` ranges."""
 
     trees: int = 100
     depth: int = 10

@@ -28,11 +28,14 @@ def dealer_briefing(
     """Tell each city what to stock, how to mark it down, and where its market is heading.
 
     Every pick has the markdown by the rule of thumb and by the saved model, and its city's forecast
-    for the last week ahead; a part without an answer is null. A ``city`` or ``title`` gives the same
-    rows as the full result has for it, without the others' forecasts and markdowns being worked out.
+    for the last week ahead; a part without an answer is null. A ``city`` or ``title`` gives just
+    its rows of the full result, and no other's forecast or markdowns are worked out.
     With a ``database``, the listings come from its table and not from ``data_dir``.
     """
-    listings = read_database_listings(spark, database) if database else read_listings(spark, data_dir)
+    if database:
+        listings = read_database_listings(spark, database)
+    else:
+        listings = read_listings(spark, data_dir)
     # Scores are relative to the best of all cities, so they can be narrowed only afterwards.
     all_picks = inventory.top_picks(inventory.stock_scores(inventory.demand_forecast(listings)))
     picks, predict = together(

@@ -194,7 +194,7 @@ def load_fuel_prices(
 def load_production_reports(
     warehouse: Warehouse, report_grids: DataFrame, label: str = ""
 ) -> DataFrame:
-    """Store and export the figures of the reports that are new or have grown; return the added ones.
+    """Store and export the figures of new or grown reports, and return the added ones.
 
     A late piece may hold a report's labels, so a grown report is read again from its start.
     """
@@ -228,7 +228,7 @@ def load_registrations(
 
 
 def _parsed_price_pages(warehouse: Warehouse, fuel_pages: DataFrame) -> DataFrame:
-    """``fuel.price_pages``, with each page parsed once ever. Ids below the first new one go unread."""
+    """``fuel.price_pages``, each parsed once ever. Ids below the first new one go unread."""
     table = warehouse.table("parsed_fuel_pages", fuel.price_pages(fuel_pages).schema).create()
     unparsed = fuel.current_pages(fuel_pages).join(table.read(), "page_id", "left_anti")
     first = unparsed.select(F.min("page_id")).first()[0]

@@ -117,7 +117,7 @@ def snapshot_diff(
 def listing_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep every advert's versions, from which the market at any past crawl can be read.
 
-    A crawl's adverts are the versions with ``valid_from`` up to it and ``valid_to`` after it or null.
+    A crawl's adverts are the versions valid at it, from ``valid_from`` to before ``valid_to``.
     A later run into the same folder starts at the earliest snapshot that is new or has grown.
     """
     warehouse = Warehouse(spark, output_dir)
@@ -178,7 +178,7 @@ def upsert_listing_status(
     merged = staged(storing.merged_latest_states(listings.read(), comparisons.read(unmerged)))
     if unmerged:
         listings.upsert(merged, ["listing_id"], label=str(comparisons.versions()[-1].number))
-    actions = listings.read().join(merged.select("listing_id", "merge_action"), "listing_id", "left")
+    actions = listings.read().join(merged["listing_id", "merge_action"], "listing_id", "left")
     return actions.fillna("kept", ["merge_action"]).drop("added_at")
 
 

@@ -140,7 +140,8 @@ runs AS (
     GROUP BY listing_id, {_VERSIONED}, run),
 ended AS (
     SELECT runs.*, (SELECT min(as_of) FROM seen WHERE snapshot_no = next_no) AS valid_to,
-        EXISTS (FROM seen WHERE snapshot_no = next_no AND seen.listing_id = runs.listing_id) AS stays
+        EXISTS (FROM seen WHERE snapshot_no = next_no AND seen.listing_id = runs.listing_id)
+            AS stays
     FROM runs)
 SELECT listing_id, (row_number() OVER (PARTITION BY listing_id ORDER BY valid_from))::INT
         AS version_no,

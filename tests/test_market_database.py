@@ -32,7 +32,8 @@ def test_the_load_reports_what_each_table_gained(spark, rough, tmp_path):
 
     inputs = {name: records(rough, name) for name in ("fuel_archive", "fuel_pages", "portal_pages")}
     fuel = [row[1] for row in brute_force.fuel_prices(inputs["fuel_archive"], inputs["fuel_pages"])]
-    districts = brute_force.registrations(inputs["portal_pages"], records(rough, "registration_files"))
+    downloads = records(rough, "registration_files")
+    districts = brute_force.registrations(inputs["portal_pages"], downloads)
     units = run_sql(rough, feeds_sql.INGEST_PRODUCTION_REPORTS)["units"].to_pylist()
     prices = run_sql(rough, listing_loads_sql.INSERT_IF_ABSENT)["price"].to_pylist()
     compared = run_sql(rough, listing_loads_sql.SNAPSHOT_DIFF).num_rows
@@ -58,7 +59,8 @@ def test_listings_need_their_table_and_are_stored_unchanged_and_once(spark, smal
 
     stored = read_database_listings(spark, database).select(LISTING.names)
     added = stored.join(read_listings(spark, small), "listing_id", "left_anti")
-    assert_same_rows(added, run_sql(small, listing_loads_sql.INSERT_IF_ABSENT).select(LISTING.names))
+    expected = run_sql(small, listing_loads_sql.INSERT_IF_ABSENT)
+    assert_same_rows(added, expected.select(LISTING.names))
 
 
 def test_the_briefing_joins_what_the_single_jobs_give(spark, small, briefing):

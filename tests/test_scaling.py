@@ -90,7 +90,8 @@ def test_a_hot_id_is_trimmed_before_its_cards_meet(spark, small, tmp_path, monke
     deliver(tmp_path, "listing_snapshots", heated)
     deliver(tmp_path, "listing_master", records(small, "listing_master"))
     compared = read_comparisons(spark, tmp_path)
-    assert re.search(r"\[listing_id#\w+, as_of#\w+\].*row_number\(\), 1, Partial", plan_of(compared))
+    trimming = r"\[listing_id#\w+, as_of#\w+\].*row_number\(\), 1, Partial"
+    assert re.search(trimming, plan_of(compared))
     assert_same_rows(compared, run_sql(tmp_path, listing_loads_sql.SNAPSHOT_DIFF))
 
 

@@ -110,7 +110,7 @@ def test_corrections_pile_up_only_so_far_and_reach_the_csv_copy(spark, tmp_path,
 def test_a_period_version_is_superseded_once_all_its_periods_are(spark, tmp_path):
     table = Warehouse(spark, tmp_path).period_table("days", schema(as_of=TIME))
     for days, superseded in [((1, 2), []), ((2,), []), ((2, 3), [2]), ((1,), [1, 2])]:
-        table.write(frame(spark, "as_of timestamp_ntz", [(datetime(2025, 5, day),) for day in days]))
+        table.write(frame(spark, "as_of timestamp_ntz", [(datetime(2025, 5, n),) for n in days]))
         assert [version.number for version in table.superseded()] == superseded
     with patch.object(files, "glob", wraps=files.glob) as listing:
         assert len(table.folders()) == 3

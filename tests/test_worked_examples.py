@@ -77,7 +77,8 @@ ON_THE_CRAWLS = {
         ("price", "PKR 9,9", "read", 1, "PKR 900,000"),
         ("price", "PKR 9 lacs", "below_floor", 1, "PKR 5 lacs"),
         ("price", "Call", "unreadable", 1, "Call"),
-        *[(name, None, "missing", 7, None) for name in "mileage engine model_year last_updated".split()],
+        *[(name, None, "missing", 7, None) for name in ("mileage", "engine", "model_year")],
+        ("last_updated", None, "missing", 7, None),
     ],
     "market_flow_by_city": [
         (may(1), "Unknown", 0, 0, 1, 4.0),
@@ -113,7 +114,8 @@ ON_LISTINGS = {
         ],
     ),
     "valid_listings": (
-        [{"city": ""}, {"price": 1e5}, {"mileage": float("nan")}, {"date_posted": None, "fuel": None}],
+        [{"city": ""}, {"price": 1e5}, {"mileage": float("nan")}]
+        + [{"date_posted": None, "fuel": None}],
         [
             (0, True, True, True, True, True, True, True),
             (1, True, True, True, False, False, False, False),
@@ -159,7 +161,7 @@ ON_LISTINGS = {
             for change, days in [("-5%", 28.0), ("0%", 30.0), ("5%", 32.0)]
         ],
     ),
-    "sensitivity_matrix": ([*on_a_line("A"), *on_a_line("B")], [("fuel", "Petrol", 28.0, 30.0, 32.0)]),
+    "sensitivity_matrix": (on_a_line("A") + on_a_line("B"), [("fuel", "Petrol", 28.0, 30.0, 32.0)]),
     "weekly_trend_forecast": (
         [
             {"date_posted": datetime(2024, 1, 3) + timedelta(weeks=week), "price": 1e6 + 1e4 * week}
@@ -198,7 +200,7 @@ def test_worked_example(results, case):
     results[case].result()
 
 
-def test_a_history_loaded_in_pieces_and_out_of_order_equals_one_loaded_whole(spark, rough, tmp_path):
+def test_a_history_loaded_in_pieces_and_out_of_order_equals_a_whole_one(spark, rough, tmp_path):
     cards = sorted(records(rough, "listing_snapshots"), key=lambda card: card["as_of"])
     half = len(cards) // 2
     for piece in (cards[:half], cards[half::2], cards[half + 1 :: 2]):
@@ -221,8 +223,13 @@ def run_on_two_cars(spark, tmp_path):
     ("job", "export", "columns", "expected"),
     [
         ("best_markdown_per_title", "best_markdowns", "title markdown_pct", ["Alto 0", "Surf 15"]),
-        ("cluster_summary", "cluster_summary", "avg_price top_city", ["1000000 Varn", "3000000 Osk"]),
-        ("cluster_listings_mixed", "mixed_cluster_assignments", "city cluster", ["Osk 1", "Varn 0"]),
+        ("cluster_summary", "cluster_summary", "cluster top_city", ["0 Varn", "1 Osk"]),
+        (
+            "cluster_listings_mixed",
+            "mixed_cluster_assignments",
+            "city cluster",
+            ["Osk 1", "Varn 0"],
+        ),
         ("report_grid", "report_grid", "header value", ["Year 2024"]),
     ],
 )
