@@ -2,8 +2,8 @@
 
 The operators take a DataFrame with ``doc_id`` and ``text`` and read no other column, so no name can
 clash with their work. Where an operator adds columns, they replace input columns of the same name.
-A null text counts as empty, and an empty table gives an empty result. Where order matters, a smaller
-``doc_id`` is earlier and a null one comes last. A single text has to fit in a task.
+A null text counts as empty, and an empty table gives an empty result. Where order matters, a
+smaller ``doc_id`` is earlier and a null one comes last. A single text has to fit in a task.
 
 ``queries`` applies each operator to the tables of a data folder.
 """

@@ -21,7 +21,7 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
-    """Where each of several pieces starts when they are laid end to end, and where the last ends."""
+    """Where each of several pieces starts when laid end to end, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
@@ -77,7 +77,7 @@ def window_minima(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def portions(lengths: np.ndarray, limit: int = PORTION_BYTES) -> Iterator[slice]:
-    """Cut a sequence into slices whose ``lengths`` add up to about ``limit``. There is always one."""
+    """Cut a sequence into one or more slices whose ``lengths`` add up to about ``limit``."""
     cuts = np.flatnonzero(changes(offsets_of(lengths)[:-1] // limit))[1:].tolist()
     return map(slice, [0, *cuts], [*cuts, len(lengths)])
 

@@ -71,7 +71,7 @@ def _logistic(margins: np.ndarray) -> np.ndarray:
 
 
 def _bin_edges(values: np.ndarray) -> np.ndarray:
-    """Upper edges: half at quantiles, and half evenly spaced so that wide gaps can be cut midway."""
+    """Upper edges: half at quantiles, and half evenly spaced so that gaps can be cut midway."""
     levels = np.linspace(0, 1, BINS // 2 + 1)[:-1]
     even = values.min() + levels[1:] * np.ptp(values)
     return np.sort(np.concatenate([np.quantile(values, levels), even, [np.inf]]))
@@ -82,7 +82,7 @@ def _grow(
 ) -> tuple[np.ndarray, ...]:
     """One tree's features, cuts and leaf values, and each row's leaf.
 
-    A split on a constrained feature must order its children's values, and the midpoint of those then
+    A split on a constrained feature must order its children's values, and their midpoint then
     bounds all values below either child. A node that gains nothing sends every row to the left.
     """
     node = np.zeros(bins.shape[1], np.int64)
@@ -117,6 +117,6 @@ def _sides(bins: np.ndarray, node: np.ndarray, nodes: int, weights: np.ndarray)
 
 
 def _middle_best(gains: np.ndarray) -> int:
-    """Of cuts that divide the rows alike, the middle one leaves the widest berth for unseen rows."""
+    """Of cuts that divide the rows alike, the middle one is the safest for unseen rows."""
     best = np.flatnonzero(gains == gains.max())
     return best[-1] if best[-1] == BINS - 1 else best[len(best) // 2]

@@ -64,7 +64,9 @@ def _with_leaks(docs: DataFrame, benchmark: DataFrame, leak: Leak) -> DataFrame:
     if parts == 1:
         return docs.select(row, leaks_of(0).alias("leaks"))
     hits = [stored(docs.select(digest, F.explode(leaks_of(part)))) for part in range(parts)]
-    per_text = reduce(DataFrame.union, hits).groupBy("digest").agg(F.collect_set("col").alias("all"))
+    per_text = (
+        reduce(DataFrame.union, hits).groupBy("digest").agg(F.collect_set("col").alias("all"))
+    )
     joined = look_up(docs.select(row, digest), per_text, ["digest"])
     return joined.select("row", F.coalesce(F.sort_array("all"), F.array()).alias("leaks"))
 

@@ -34,7 +34,7 @@ KeyCounts = Callable[[np.ndarray], np.ndarray]
 
 @dataclass(frozen=True)
 class DistinctTexts:
-    """A stored ``table`` of text_no, digest, text, and the seniority of the text's first document."""
+    """A stored ``table`` of text_no, digest, text, and the seniority of its first document."""
 
     table: DataFrame
     blocks: int
@@ -67,7 +67,7 @@ class DistinctTexts:
         work: Callable[[pa.RecordBatch, KeyCounts], pa.RecordBatch],
         schema: str,
     ) -> DataFrame:
-        """Count the evenly spread 64-bit ``keys_of`` all texts, and then ``work`` through the texts.
+        """Count the evenly spread 64-bit ``keys_of`` all texts, then ``work`` through the texts.
 
         ``work`` gets portions of text_no, seniority and text, and a function from their keys to the
         counts. It returns rows of ``schema``.
@@ -124,7 +124,8 @@ def _answers(questions: pa.Table) -> pa.Table:
 
 def _lookup(answers: pa.Table, buckets: int) -> KeyCounts:
     known, totals, offsets = _unpacked(answers)
-    known |= np.repeat(answers["bucket"].to_numpy(), np.diff(offsets)).astype(np.uint64) << _KEY_BITS
+    bucket = answers["bucket"].to_numpy().astype(np.uint64)
+    known |= bucket.repeat(np.diff(offsets)) << _KEY_BITS
     order = known.argsort()
     known, totals = np.append(known[order], ~np.uint64(0)), np.append(totals[order], 1)
 

@@ -53,7 +53,8 @@ class Walks:
     def draw(cls, size: int, count: int, random: np.random.Generator) -> "Walks":
         """A walk moves on at every other step, so it takes twice ``size`` steps."""
         coins, multipliers = random.integers(2**32, size=(2, 2 * size, count), dtype=np.uint32) | 1
-        return cls(size, coins, multipliers * (random.random(coins.shape).argsort(0) < SAMPLED_STEPS))
+        is_sampled = random.random(coins.shape).argsort(axis=0) < SAMPLED_STEPS
+        return cls(size, coins, multipliers * is_sampled)
 
     @classmethod
     def reaching(cls, recall: float, size: int, length: int, edits: int) -> "Walks":
@@ -165,7 +166,8 @@ class EditIndex:
         item, place = np.divmod(np.unique(np.concatenate([starts[:0], *hits])), 1 << 32)
         text = np.searchsorted(bounds[:-1], place, "right") - 1
         reach = self.lengths[item] + self.edits[item]
-        opens = arrays.changes(item) | arrays.changes(text) | (np.diff(place, prepend=0) > 2 * reach)
+        is_far = np.diff(place, prepend=0) > 2 * reach
+        opens = arrays.changes(item) | arrays.changes(text) | is_far
 
         found: dict[tuple[int, int], int] = {}
         for first, past in pairwise([*np.flatnonzero(opens), len(opens)]):

@@ -96,7 +96,7 @@ def smoothed(values: np.ndarray, deviation: float) -> np.ndarray:
 
 
 def two_means_threshold(values: np.ndarray) -> float:
-    """The lowest value of the upper cluster, for the split in two that leaves the least variance."""
+    """The lowest value of the upper cluster, for the split in two with the least variance."""
     ordered = np.sort(values)
     if len(ordered) < 2:
         return ordered[0]
@@ -252,7 +252,7 @@ class _LineReader(HTMLParser):
                 return
 
     def _settle_furniture(self) -> None:
-        """Hand marks down, sparing wrappers of the whole page and the title in an article's header."""
+        """Hand marks down, sparing wrappers of the whole page and an article's own title."""
         chars = np.cumsum([0, *(len(line.text) for line in self.lines)]).tolist()
         for element in self.elements:
             if element.is_furniture and element.holds_title:

@@ -35,9 +35,9 @@ _SKETCH = (
 class Similarity:
     """When two texts are near duplicates, and how hard they are looked for.
 
-    A shingle weighs its count in the text times 1 + ln((N + s) / (n + s)), where n of the N distinct
-    texts hold it, and s is ``smoothing`` times N. Boilerplate so counts for less. Without the
-    smoothing, a large group of near copies would devalue the very shingles that make it one.
+    A shingle weighs its count in the text times 1 + ln((N + s) / (n + s)), where n of the N
+    distinct texts hold it, and s is ``smoothing`` times N. Boilerplate so counts for less. Without
+    the smoothing, a large group of near copies would devalue the very shingles that make it one.
 
     The default bands miss a pair at the threshold once in 20,000 times, and closer pairs far less.
     """
@@ -79,7 +79,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each distinct text: its digest, its class_id, and whether it ``is_first`` of its class."""
+    """For each distinct text: its digest, its class_id, and whether it ``is_first`` there."""
     texts = DistinctTexts.of(docs)
     sketches = stored(_sketches(texts, similarity))
     stars = roots(_links_to_hubs(sketches, similarity))
@@ -222,7 +222,7 @@ def _links_between_classes(
 
 
 def _tile_links(tile: pa.Table, similarity: Similarity) -> Iterator[tuple[int, int]]:
-    """A pair is compared only in the first band that it shares, and only while its classes differ."""
+    """A pair is compared only in the first band that it shares, and while its classes differ."""
     sets, totals = _sets(tile), tile["total"].to_numpy()
     shared = sets.totals()
     bands = arrays.unlisted(tile["bands"])[0].reshape(len(tile), -1)[:, : tile["band"][0].as_py()]

@@ -106,7 +106,7 @@ def keep_good(
 def text_counts(texts: pa.Array) -> dict[str, np.ndarray]:
     """Every count that the rules and the features use, for texts without nulls."""
     sizes = pc.binary_length(texts).to_numpy()
-    parts = [_word_counts(texts[part]) | _line_counts(texts[part]) for part in arrays.portions(sizes)]
+    parts = [_word_counts(texts[at]) | _line_counts(texts[at]) for at in arrays.portions(sizes)]
     return {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
 
 

@@ -35,7 +35,7 @@ def byte_bpe(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = Non
 
 
 def encoded_with_checksums(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Each row's ``token_ids``, after their number and the SHA-256 of them and of their decoding."""
+    """Each row's ``token_ids``, with their number and the SHA-256 of them and their decoding."""
     ranks = byte_pairs.read_ranks(tokenizer_file(RANK_FILE, tokenizer_dir))
     ids = F.col("token_ids")
     return byte_pairs.encode(docs, ranks).select(
@@ -66,7 +66,7 @@ def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for what each document loses when strings of 50 bytes are kept only where first seen."""
+    """Tell what each document loses when strings of 50 bytes are kept only where first seen."""
     return remove_repeated_bytes(read_texts(spark, data_dir)).select(
         "doc_id",
         "n_bytes",

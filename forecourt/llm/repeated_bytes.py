@@ -114,8 +114,9 @@ def _fragments(texts: DistinctTexts, length: int, group_fragments: int) -> DataF
         count = counts(anchors)
         is_hot = count > group_fragments
         pieces = np.where(is_hot, windows, count > 1)
+        run = arrays.owners(arrays.offsets_of(pieces))
         starts = arrays.ranges(starts, pieces)
-        sizes = np.repeat(np.where(is_hot, 1, windows), pieces) + length - 1
+        sizes = np.where(is_hot, 1, windows)[run] + length - 1
         text = np.searchsorted(offsets, starts, "right") - 1
         content = arrays.binaries(data[arrays.ranges(starts, sizes)], arrays.offsets_of(sizes))
         return pa.record_batch(
@@ -123,7 +124,7 @@ def _fragments(texts: DistinctTexts, length: int, group_fragments: int) -> DataF
                 "text_no": batch["text_no"].take(text),
                 "seniority": batch["seniority"].take(text),
                 "start": (starts - offsets[text]).astype(np.int32),
-                "route": pa.array(anchors.view(np.int64).repeat(pieces), mask=is_hot.repeat(pieces)),
+                "route": pa.array(anchors.view(np.int64), mask=is_hot).take(run),
                 "bytes": content,
             }
         )

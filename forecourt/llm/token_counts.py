@@ -1,7 +1,7 @@
 """Exact token counts for texts of any length, in bounded memory.
 
-A tokenizer needs a few hundred bytes for each token, so a huge text is encoded in overlapping chunks
-with offsets, and the chunks are spliced where that is proven to change nothing.
+A tokenizer needs a few hundred bytes for each token, so a huge text is encoded in overlapping
+chunks with offsets, and the chunks are spliced where that is proven to change nothing.
 
 A tokenizer first scans the text from left to right into pre-tokens, and then encodes each on its
 own. If two chunks both open a pre-token at the same character, their scans are in the same state
@@ -75,7 +75,7 @@ def count_tokens(
 
 
 class _Chunk(NamedTuple):
-    """The encoding of ``text[start:stop]``. Token ``firsts[i]`` opens character ``boundaries[i]``."""
+    """The encoding of ``text[start:stop]``. Token ``firsts[i]`` begins at ``boundaries[i]``."""
 
     start: int
     stop: int

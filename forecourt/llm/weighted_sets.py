@@ -32,7 +32,7 @@ class WeightedSets(NamedTuple):
         return WeightedSets(self.elements[wanted], self.weights[wanted], offsets)
 
     def overlaps(self, one: "WeightedSets") -> np.ndarray:
-        """For each set, the sum of the smaller weights of what it shares with ``one`` filled set."""
+        """For each set, the summed smaller weights of what it shares with ``one`` filled set."""
         places = np.searchsorted(one.elements, self.elements).clip(max=len(one.elements) - 1)
         theirs = np.where(one.elements[places] == self.elements, one.weights[places], 0.0)
         return arrays.sums(np.minimum(self.weights, theirs), self.offsets)
@@ -76,5 +76,6 @@ def consistent_samples(sets: WeightedSets, count: int) -> np.ndarray:
         # The bits of positive floats are ordered like the floats, and leave room for the place.
         ranked = race.view(np.int32).astype(np.int64) << 32 | places
         winners = np.minimum.reduceat(ranked, sets.offsets[:-1]) & 0xFFFFFFFF
-        samples[:, sample] = elements[winners] ^ arrays.mixed(level[winners].astype(np.int64)) ^ salt
+        levels = arrays.mixed(level[winners].astype(np.int64))
+        samples[:, sample] = bits[winners] ^ levels
     return samples

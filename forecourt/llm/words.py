@@ -1,4 +1,4 @@
-"""Texts as sequences of word hashes, blind to case, punctuation and spacing, and their distances."""
+"""Texts as word hashes, blind to case, punctuation and spacing, and the distances between them."""
 
 import unicodedata
 from collections.abc import Iterator, Sequence
@@ -15,7 +15,7 @@ _SEPARATOR, _LETTER, _WORD_BY_ITSELF = range(3)
 
 
 class Words(NamedTuple):
-    """The words of several texts, end to end. ``starts`` and ``ends`` count each text's characters."""
+    """The words of several texts, end to end. ``starts`` and ``ends`` count a text's characters."""
 
     hashes: np.ndarray
     offsets: np.ndarray

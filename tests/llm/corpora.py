@@ -26,12 +26,13 @@ def edited(text: str, edits: int, seed: int, kinds: str = "rid") -> str:
     draw, result = random.Random(seed), text.split()
     for place in sorted(draw.sample(range(len(result)), edits), reverse=True):
         new = f"new{seed}x{place}"
-        result[place : place + 1] = {"r": [new], "i": [new, result[place]], "d": []}[draw.choice(kinds)]
+        outcomes = {"r": [new], "i": [new, result[place]], "d": []}
+        result[place : place + 1] = outcomes[draw.choice(kinds)]
     return " ".join(result)
 
 
 def odd_rows(long_words: int = 30_000) -> list[tuple[int | None, str | None]]:
-    """Nulls, blanks, repeated rows and ids, extreme ids, unusual characters and a very long text."""
+    """Nulls, blanks, repeated rows and ids, extreme ids, rare characters and a very long text."""
     return [
         (901, None),
         (902, ""),
@@ -45,7 +46,7 @@ def odd_rows(long_words: int = 30_000) -> list[tuple[int | None, str | None]]:
         (905, prose(904, 60) + "\n" + prose(903, 80)),
         (-(2**63), "one"),
         (2**62, "one"),
-        (906, "\x00a\x1cb\x85c d e é İ ǅ ß 日本語のテキスト 🙂🙂 it's 12½ <|endoftext|>x"),
+        (906, "\x00a\x1cb\x85c\u00a0d\u2003e e\u0301 İ ǅ ß 日本語のテキスト 🙂🙂 it's 12½ <|endoftext|>x"),
         (907, "!!! ... ???"),
         (908, "ab" * 400),
         (909, "b" + "ab" * 300),

@@ -14,7 +14,8 @@ def place(doc_id: int | None) -> float:
 
 def words(text: str | None) -> list[str]:
     unspaced = r"\p{Han}\p{Hiragana}\p{Katakana}"
-    found = regex.findall(rf"(?V1)[{unspaced}]|[[\p{{L}}\p{{M}}\p{{N}}]--[{unspaced}]]+", text or "")
+    word = rf"(?V1)[{unspaced}]|[[\p{{L}}\p{{M}}\p{{N}}]--[{unspaced}]]+"
+    found = regex.findall(word, text or "")
     return ["".join(char.lower()[0] for char in word) for word in found]
 
 
@@ -51,7 +52,7 @@ def without_repeated_bytes(rows, length: int):
         for at in range(len(data) - length + 1):
             if first[data[at : at + length]] < place(doc_id):
                 gone[at : at + length] = [True] * length
-        runs = [list(run) for is_gone, run in groupby(range(len(data)), gone.__getitem__) if is_gone]
+        runs = [list(run) for goes, run in groupby(range(len(data)), gone.__getitem__) if goes]
         kept = bytes(byte for byte, is_gone in zip(data, gone) if not is_gone)
         yield doc_id, len(data), tuple((run[0], run[-1] + 1) for run in runs), kept
 

@@ -49,7 +49,8 @@ def test_odd_rows_and_items(spark, leak):
     ]
     leaks = {1: ((1, 0), (2, 3)), 2: ((None, 0),), 905: ((2, 0),)}
     docs = frame(spark, rows)
-    found = bag((row.doc_id, tuple(row.leaks)) for row in find_leaks(docs, benchmark, leak).collect())
+    searched = find_leaks(docs, benchmark, leak).collect()
+    found = bag((row.doc_id, tuple(row.leaks)) for row in searched)
     assert found == bag((doc_id, leaks.get(doc_id, ())) for doc_id, _ in rows)
     clean = [row for row in docs.collect() if row.doc_id not in leaks]
     assert bag(drop_contaminated(docs, benchmark, leak)) == bag(clean)
@@ -61,7 +62,8 @@ def test_the_job_finds_the_items_in_the_sample(spark, medium, sample_docs):
     found = {row.doc_id: row for row in queries.decontamination(spark, medium).collect()}
     for doc_id, text in sample_docs:
         known = set(own := plain.words(text.casefold()))
-        possible = [n for n, item in items.items() if 5 * sum(w not in known for w in item) <= len(item)]
+        lacking = {n: sum(word not in known for word in item) for n, item in items.items()}
+        possible = [n for n, item in items.items() if 5 * lacking[n] <= len(item)]
         distances = [(n, plain.edit_distance(items[n], own, anywhere=True)) for n in possible]
         expected = sorted((n, edits) for n, edits in distances if 5 * edits <= len(items[n]))
         assert found[doc_id][1:] == (bool(expected), len(expected), expected)

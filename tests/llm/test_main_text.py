@@ -1,4 +1,4 @@
-"""Articles are recovered from pages of several layouts. All pages here are made up for the tests."""
+"""Articles are recovered from pages of many layouts. All pages here are made up for the tests."""
 
 import html
 import re
@@ -26,20 +26,22 @@ LAYOUTS = {
     "semantic": f"<header>{OTHER}</header><nav>{LINKS}</nav><main><article>{TITLE}{BODY}</article>"
     f"<aside><article><p>{OTHER}</p></article></aside></main><footer>{OTHER}</footer>",
     "named": f"<div id='cookieBanner'>{OTHER}</div><div class='post'>{TITLE}{BODY}</div>"
-    f"<div class='comment-list'><article><p>{OTHER}</p><p>{OTHER}</p><p>{OTHER}</p></article></div>",
-    "unnamed": f"<div>{LINKS}</div><div>{TITLE}{BODY}</div>{REMARKS}<div>{LINKS}</div><div>© Us</div>",
+    f"<div class='comment-list'><article>{f'<p>{OTHER}</p>' * 3}</article></div>",
+    "unnamed": f"<div>{LINKS}</div><div>{TITLE}{BODY}</div>{REMARKS}"
+    f"<div>{LINKS}</div><div>© Us</div>",
     "divs as paragraphs": f"<div>{LINKS}</div><div>{TITLE}{DIVS}</div><div>{LINKS}</div>",
     "line breaks": f"<div>{LINKS}</div><div>{'<br><br>'.join(BLOCKS)}</div><div>© Us</div>",
     "table": f"<table><tr><td>{LINKS}<td>{TITLE}{BODY}<td>Buy now<tr><td>© Us</table>",
     "title above the body": f"{LINKS}<div>{TITLE}<div>{BODY}</div></div>{LINKS}",
-    "wrapped in a form": f"<form><div class='has-sidebar'>{LINKS}<div>{TITLE}{BODY}</div></div></form>",
-    "furniture inside": f"<article><header>{TITLE}<p>By us</p></header><div class='ad'>{OTHER}</div>"
+    "in a form": f"<form><div class='has-sidebar'>{LINKS}<div>{TITLE}{BODY}</div></div></form>",
+    "cluttered": f"<article><header>{TITLE}<p>By us</p></header><div class='ad'>{OTHER}</div>"
     f"{BODY}{LINKS}<p hidden>{OTHER}</p><form>Your mail <button>Send</button></form></article>",
     "unclosed": f"<nav>{LINKS}</nav><article>{TITLE}{BODY.replace('</p>', '<b>')}<a href='cut",
     "in parts": LINKS + "<hr>".join(f"<div class='part'><p>{block}</p></div>" for block in BLOCKS),
     "outweighed": f"<article>{TITLE}{BODY}</article><article>{f'<p>{OTHER}</p>' * 20}</article>",
     "nothing else": TITLE + BODY,
 }
+SOUP = [*re.findall(r"<[^>]*>|\w+", "".join(LAYOUTS.values())), "<![", "&#"]
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
@@ -61,7 +63,7 @@ def test_smoothing_and_threshold():
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.sampled_from(re.findall(r"<[^>]*>|\w+", "".join(LAYOUTS.values())) + ["<![", "&#"])))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_gives_trimmed_lines(pieces):
     text = main_text("".join(pieces))
     assert not text or all(line == " ".join(line.split()) != "" for line in text.split("\n"))

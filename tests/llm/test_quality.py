@@ -11,7 +11,7 @@ from forecourt.llm.corpus import read_table
 from tests.llm import plain
 from tests.llm.corpora import bag, frame, odd_rows, prose
 
-PIECES = ["a ", "b ", "a b c d e f g h ", "\n", "\r\n", "\t", "\v", "\x1c", " ", "é#", "|", " "]
+PIECES = ["a ", "b ", "a b c d e f g h ", "\r\n", "é#", *"\n\t\v\x1c\u00a0| "]
 
 
 @settings(max_examples=200, deadline=None)
@@ -59,7 +59,8 @@ def test_constraints_hold_where_the_data_contradict_them():
 def test_odd_rows_and_labels(spark):
     rows = odd_rows() + [(n, prose(n, 30 + n)) for n in range(30)]
     rows += [(n, prose(n, n).replace(" ", " ## ")) for n in range(30, 60)]
-    marks = [(n, int(n < 30)) for n in range(60)] + [(None, 1), (1, None), (31, 1), (777, 0), (905, 1)]
+    marks = [(n, int(n < 30)) for n in range(60)]
+    marks += [(None, 1), (1, None), (31, 1), (777, 0), (905, 1)]
     docs, labels = frame(spark, rows), spark.createDataFrame(marks, "doc_id long, quality int")
     trees = quality.learn_quality(docs, labels)
     judged = quality.judge_quality(docs, trees).select("doc_id", *quality.COUNTS, "base_failed")

@@ -17,7 +17,8 @@ def loads_of(placed, rows) -> list[int]:
     encoded = [(doc_id, (text or "").encode()) for doc_id, text in rows]
     facts = bag((doc_id, len(data) + 8, crc32(data)) for doc_id, data in encoded)
     assert bag((row.doc_id, row.size, row.text_crc32) for row in placed) == facts
-    assert len({(row.text_crc32, row.shard) for row in placed}) == len({data for _, data in encoded})
+    texts = {data for _, data in encoded}
+    assert len({(row.text_crc32, row.shard) for row in placed}) == len(texts)
     loads, slots = Counter(), defaultdict(list)
     for row in placed:
         loads[row.shard] += row.size

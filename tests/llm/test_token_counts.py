@@ -13,7 +13,7 @@ from tests.llm.corpora import bag, frame, odd_rows
 # Pieces whose encoding depends on what stands around them.
 TRICKY = [
     *"a the ' 's 'll l s ! | < 7 42 İ Σ é e 日 🙂".split(),
-    *[" ", "  ", "\n", "\v", "\x1c", " ", "́", "̣", "̸", "ᄀ", "ᅡ"],
+    *[" ", "  ", "\n", "\v", "\x1c", "\u00a0", "\u0301", "\u0323", "\u0338", "\u1100", "\u1161"],
     *["<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", "x" * 70, " " * 90, "!" * 50],
 ]
 

@@ -16,14 +16,14 @@ SEQUENCES = st.lists(st.integers(0, 3), max_size=80)
 
 
 @settings(deadline=None)
-@given(st.lists(st.text("aAbéÉİ1 ,\n_日の🙂́\x00", max_size=30), max_size=6))
+@given(st.lists(st.text("aAbéÉİ1 ,\n_日の🙂\u0301\x00", max_size=30), max_size=6))
 def test_equal_words_and_only_those_have_equal_hashes(texts):
     hashes, offsets, starts, ends = words_of(texts)
     expected = [word for text in texts for word in plain.words(text)]
     assert len(set(zip(expected, hashes, strict=True))) == len(set(expected)) == len(set(hashes))
     for text, low, high in zip(texts, offsets, offsets[1:]):
         assert hashes[low:high].tolist() == words_of([text]).hashes.tolist()
-        spelled = [plain.words(text[start:end]) for start, end in zip(starts[low:high], ends[low:high])]
+        spelled = [plain.words(text[starts[at] : ends[at]]) for at in range(low, high)]
         assert spelled == [[word] for word in expected[low:high]]
 
 
