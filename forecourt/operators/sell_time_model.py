@@ -34,6 +34,10 @@ CATEGORY_PRIOR = 50
 # The training listings are dealt into this many folds, and each sees only the others' labels.
 FOLDS = 5
 
+# The trees may split prices at steps of this ratio. MLlib's own ranges hold equally many listings,
+# and for cheap and dear cars they would be wider than any markdown.
+PRICE_STEP = 1.05
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -41,7 +45,7 @@ class Forest:
 
     trees: int = 100
     depth: int = 10
-    bins: int = 160
+    bins: int = 100
     min_rows_per_leaf: int = 5
 
 
@@ -224,6 +228,7 @@ def _with_inputs(listings: DataFrame, medians: dict[str, float | None]) -> DataF
     values = _imputed(medians) | {
         name: F.coalesce(F.col(f"{name}_effect"), F.lit(0.0)) for name in CATEGORIES
     }
+    values["price"] = F.floor(F.log(PRICE_STEP, F.greatest(values["price"], F.lit(1.0))))
     inputs = {f"{name}_input": value for name, value in values.items()}
     prepared = listings.withColumns(inputs)
     return VectorAssembler(inputCols=list(inputs), outputCol="features").transform(prepared)
