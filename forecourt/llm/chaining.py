@@ -1,4 +1,4 @@
-"""From seed matches between two texts to aligned passages. All positions and lengths count words."""
+"""From seed matches between two texts to aligned passages. Positions and lengths count words."""
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
@@ -26,24 +26,35 @@ class Match(NamedTuple):
 
 
 class Passage(NamedTuple):
-    """Our words from ``start`` up to ``end``, and the edits that turn them into the other text's."""
+    """Our words from ``start`` up to ``end``, and the edits that turn them into the other's."""
 
     start: int
     end: int
     edits: int
 
 
-def seed_runs(seeds: Iterable[tuple[int, int]], seed_words: int) -> list[Match]:
-    """Join seeds that overlap or touch on one diagonal into longer matches."""
+def seed_runs(seeds: Iterable[tuple[int, int, int]]) -> list[Match]:
+    """Join seeds that overlap or touch on one diagonal into longer matches, sorted along our text.
+
+    A run is left out if its neighbours cover the same words of ours. Otherwise periodic text would
+    give a run for every word.
+    """
     runs: list[Match] = []
     diagonal = start = end = None
-    for shift, ours in [*sorted((theirs - ours, ours) for ours, theirs in seeds), (math.inf, 0)]:
+    for shift, ours, length in [*sorted((y - x, x, n) for x, y, n in seeds), (math.inf, 0, 0)]:
         if shift != diagonal or ours > end:
             if diagonal is not None:
                 runs.append(Match(start, start + diagonal, end - start))
-            diagonal, start = shift, ours
-        end = ours + seed_words
-    return sorted(runs)
+            diagonal, start, end = shift, ours, ours
+        end = max(end, ours + length)
+
+    needed: list[Match] = []
+    for run in sorted(runs, key=lambda run: (run.ours, -run.length, run.theirs)):
+        if not needed or run.ours + run.length > needed[-1].ours + needed[-1].length:
+            if len(needed) > 1 and needed[-2].ours + needed[-2].length >= run.ours:
+                needed.pop()
+            needed.append(run)
+    return needed
 
 
 def chains(runs: Sequence[Match], seed_words: int) -> list[list[Match]]:
@@ -161,7 +172,7 @@ def _resumed(ours: list[int], theirs: list[int], x: int, y: int) -> list[Match]:
     matches = []
     while True:
         our_skips, their_skips = _skips(ours, x), _skips(theirs, y)
-        options = [(skip, their_skips[run]) for run, skip in our_skips.items() if run in their_skips]
+        options = [(our_skips[run], their_skips[run]) for run in our_skips if run in their_skips]
         if not options:
             return matches
         our_skip, their_skip = min(options, key=max)

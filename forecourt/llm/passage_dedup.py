@@ -5,7 +5,8 @@
 2. Each seed is joined to its earliest occurrence, so a passage in any number of documents costs one
    match per occurrence, not one per pair. A second, passage-long seed at the same place keeps an
    earlier text that has just a part of the passage from hiding the one that has all of it.
-3. The matches between two texts are chained, and each chain is aligned word by word.
+3. The matches between two texts are chained, and each chain that spans half a passage is aligned
+   word by word.
 """
 
 from collections.abc import Iterator
@@ -99,6 +100,9 @@ def _seeds(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _shared_seeds(texts: DistinctTexts, repeat: Repeat) -> DataFrame:
+    # The shortest passage has a seed among its first few words, and this many words from there.
+    long_words = max(repeat.min_words - SEED_CHOICES + 1, SEED_WORDS)
+
     def distinct_per_text(strings: pa.Array) -> np.ndarray:
         hashes, _, text = _seeds(words_of(strings.to_pylist()))
         keyed = hashes ^ arrays.mixed(text)
@@ -110,9 +114,9 @@ def _shared_seeds(texts: DistinctTexts, repeat: Repeat) -> DataFrame:
         hashes, places, text = _seeds(words)
         kept = np.flatnonzero(counts(hashes) > 1)
         kept = kept[_in_long_stretch(places[kept], text[kept], repeat.min_words // 2)]
-        roomy = kept[places[kept] + repeat.min_words <= words.offsets[text[kept] + 1]]
-        long_runs = words.hashes[places[roomy, None] + np.arange(repeat.min_words)]
-        long_seeds = long_runs @ (arrays.mixed(np.arange(repeat.min_words)) | 1)
+        roomy = kept[places[kept] + long_words <= words.offsets[text[kept] + 1]]
+        long_runs = words.hashes[places[roomy, None] + np.arange(long_words)]
+        long_seeds = long_runs @ (arrays.mixed(np.arange(long_words)) | 1)
         both = np.concatenate([kept, roomy])
         return pa.record_batch(
             {
@@ -120,10 +124,11 @@ def _shared_seeds(texts: DistinctTexts, repeat: Repeat) -> DataFrame:
                 "seniority": batch["seniority"].take(text[both]),
                 "text_no": batch["text_no"].take(text[both]),
                 "position": (places[both] - words.offsets[text[both]]).astype(np.int32),
+                "length": np.int32([SEED_WORDS, long_words]).repeat([len(kept), len(roomy)]),
             }
         )
 
-    schema = "seed long, seniority long, text_no long, position int"
+    schema = "seed long, seniority long, text_no long, position int, length int"
     return texts.with_key_counts(distinct_per_text, shared, schema)
 
 
@@ -138,13 +143,14 @@ def _in_long_stretch(places: np.ndarray, text: np.ndarray, words: int) -> np.nda
 
 def _chains(texts: DistinctTexts, seeds: DataFrame, repeat: Repeat) -> DataFrame:
     """Each chain with the source's words around it. A source is sent once per block of texts."""
-    sources = first_per_key(seeds, ["seed"], ["seniority", "text_no", "position"])
+    sources = first_per_key(seeds.drop("length"), ["seed"], ["seniority", "text_no", "position"])
     sources = sources.toDF("seed", "source_id", "source_no", "source_position")
+    match = F.struct("text_no", "position", "source_position", "length")
     matches = stored(
         look_up(seeds, sources, ["seed"], "inner")
         .where("source_id < seniority")
         .groupBy("source_no", texts.block_of("text_no"))
-        .agg(F.collect_list(F.struct("text_no", "position", "source_position")).alias("matches"))
+        .agg(F.collect_list(match).alias("matches"))
     )
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,31 +158,31 @@ def _chains(texts: DistinctTexts, seeds: DataFrame, repeat: Repeat) -> DataFrame
             is_new = arrays.changes(batch["source_no"].to_numpy())
             sizes = pc.binary_length(batch["text"]).to_numpy() * is_new
             for part in arrays.portions(sizes + batch["matches"].value_lengths().to_numpy()):
-                found = list(_chains_of(batch[part], 2 * repeat.min_words))
+                found = list(_chains_of(batch[part], repeat))
                 yield pa.RecordBatch.from_struct_array(pa.array(found, _CHAIN))
 
     source_texts = texts.table.select(F.col("text_no").alias("source_no"), "seniority", "text")
     return matches.join(source_texts, "source_no").mapInArrow(chain, from_arrow_type(_CHAIN))
 
 
-def _chains_of(batch: pa.RecordBatch, margin: int) -> Iterator[tuple]:
+def _chains_of(batch: pa.RecordBatch, repeat: Repeat) -> Iterator[tuple]:
+    least_span, margin = repeat.min_words // 2, 2 * repeat.min_words
     is_new = arrays.changes(batch["source_no"].to_numpy())
     hashes, offsets, *_ = words_of(batch["text"].filter(is_new).to_pylist())
     source, source_ids = is_new.cumsum() - 1, batch["seniority"].to_pylist()
     row = pc.list_parent_indices(batch["matches"]).to_numpy()
-    text_no, ours, theirs = (field.to_numpy() for field in batch["matches"].flatten().flatten())
+    text_no, *fields = (field.to_numpy() for field in batch["matches"].flatten().flatten())
     order = np.lexsort([text_no, row])
-    firsts = np.flatnonzero(arrays.changes(row[order]) | arrays.changes(text_no[order]))
+    row, text_no, seeds = row[order], text_no[order], np.column_stack(fields)[order]
+    firsts = np.flatnonzero(arrays.changes(row) | arrays.changes(text_no))
     for low, high in pairwise([*firsts, len(order)]):
-        pair = order[low:high]
-        at = row[pair[0]]
-        words = hashes[offsets[source[at]] : offsets[source[at] + 1]]
-        runs = chaining.seed_runs(zip(ours[pair].tolist(), theirs[pair].tolist()), SEED_WORDS)
-        for links in chaining.chains(runs, SEED_WORDS):
-            start = max(links[0].theirs - margin, 0)
-            around = words[start : links[-1].theirs + links[-1].length + margin]
-            flat = [value for x, y, length in links for value in (x, y - start, length)]
-            yield text_no[pair[0]], source_ids[at], flat, around.astype(np.int32)
+        for links in chaining.chains(chaining.seed_runs(seeds[low:high].tolist()), SEED_WORDS):
+            if links[-1].ours + links[-1].length - links[0].ours >= least_span:
+                words = hashes[offsets[source[row[low]]] : offsets[source[row[low]] + 1]]
+                start = max(links[0].theirs - margin, 0)
+                around = words[start : links[-1].theirs + links[-1].length + margin]
+                flat = [value for x, y, length in links for value in (x, y - start, length)]
+                yield text_no[low], source_ids[row[low]], flat, around.astype(np.int32)
 
 
 def _findings(

@@ -1,4 +1,4 @@
-"""Chains are held against the quadratic recurrence, and passages against planted and exact repeats."""
+"""Chains are held against the quadratic recurrence, and passages against known repeats."""
 
 from itertools import pairwise
 
@@ -12,6 +12,7 @@ from tests.llm import plain
 from tests.llm.corpora import bag, edited, frame, odd_rows, prose, words
 
 SEED = 3
+SEEDS = st.tuples(st.integers(0, 90), st.integers(0, 90), st.sampled_from([SEED, SEED, 9]))
 
 
 def gap_cost(left, right) -> float:
@@ -19,12 +20,18 @@ def gap_cost(left, right) -> float:
     return chaining.GAP_COST * skipped
 
 
+def covered(matches) -> set[int]:
+    return {ours + step for ours, _, length in matches for step in range(length)}
+
+
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.tuples(st.integers(0, 40), st.integers(0, 40)), min_size=1, max_size=40))
+@given(st.lists(SEEDS, min_size=1, max_size=40))
 def test_the_first_chain_is_the_best_and_every_run_is_in_one(seeds):
-    runs, best = chaining.seed_runs(seeds, SEED), {}
+    runs, best = chaining.seed_runs(seeds), {}
+    assert covered(runs) == covered(seeds)
     for run in runs:
-        before = [r for r in best if min(run.ours - r.ours, run.theirs - r.theirs) > r.length - SEED]
+        ahead = {each: min(run.ours - each.ours, run.theirs - each.theirs) for each in best}
+        before = [each for each in best if ahead[each] > each.length - SEED]
         best[run] = run.length + max([0, *(best[r] - gap_cost(r, run) for r in before)])
     first, *rest = chaining.chains(runs, SEED)
     score = sum(run.length for run in first) - sum(gap_cost(*pair) for pair in pairwise(first))
@@ -46,6 +53,8 @@ def planted(spark):
         8: f"first {' '.join(parts)} last",
         9: f"start {' '.join(parts)} stop",
         10: f"{prose(14, 60)} {prose(14, 60)}",
+        11: "tick tock " * 5000,
+        12: "so " + "tick tock " * 4000 + "and so on",
     }
     for n in range(100, 400):
         texts[n] = f"{prose(n, 30)} {edited(passage, n % 13, n)} {prose(n + 1000, 30)}"
@@ -74,6 +83,10 @@ def test_earlier_parts_do_not_hide_the_whole_passage(planted):
     assert [each[2:] for each in planted[1][9].passages] == [(70, 0, 8)]
 
 
+def test_periodic_text_is_removed_whole(planted):
+    assert planted[1][12].text.split() == "so and so on".split()
+
+
 def test_every_edited_copy_of_a_hot_passage_is_found(planted):
     removed = [row.n_removed_words for doc_id, row in planted[1].items() if doc_id >= 100]
     assert 100 <= min(removed) and max(removed) <= 132
@@ -88,13 +101,14 @@ def test_odd_rows(spark):
     assert bag(found.select("doc_id", "n_words", "text")) == bag(expected)
 
 
-def test_the_job_finds_the_exact_repeats_of_the_sample_and_nothing_false(spark, medium, sample_docs):
+def test_the_job_finds_the_samples_exact_repeats_and_nothing_false(spark, medium, sample_docs):
     found = {row.doc_id: row for row in queries.substring_dedup(spark, medium).collect()}
     texts, first = dict(sample_docs), {}
     for doc_id, text in sorted(sample_docs):
         own = plain.words(text)
         starts = range(len(own) - 49)
-        seen = [at for at in starts if first.setdefault(hash(tuple(own[at : at + 50])), doc_id) < doc_id]
+        holders = [first.setdefault(hash(tuple(own[at : at + 50])), doc_id) for at in starts]
+        seen = [at for at in starts if holders[at] < doc_id]
         assert found[doc_id].n_removed_words >= len({at + i for at in seen for i in range(50)})
         for start, end, n_words, n_edits, source_id in found[doc_id].passages:
             passage = plain.words(text.encode()[start:end].decode())
