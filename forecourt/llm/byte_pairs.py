@@ -92,26 +92,29 @@ def decode(token_ids: Column, ranks: Ranks) -> Column:
 
 
 def _merged(word: Column, rank: Callable[[Column], Column]) -> Column:
-    """The token ids of one word. A marker stands before its parts, and two stand after them."""
+    """The token ids of one word.
+
+    After its parts comes an empty one that marks its end. Around them stand two more, whose
+    positions are such that no bytes lie between them and their neighbours.
+    """
     length = F.length(word)
-    unmergeable = NO_RANK << POSITION_BITS
+    unmergeable, last_position = NO_RANK << POSITION_BITS, (1 << POSITION_BITS) - 1
 
     def position(part: Column) -> Column:
-        return part.bitwiseAND((1 << POSITION_BITS) - 1)
+        return part.bitwiseAND(last_position)
 
     def rank_between(start: Column, end: Column) -> Column:
         return rank(F.substring(word, start, end - start))
 
     def part(start: Column, next_end: Column) -> Column:
-        joined = F.when(start * next_end > 0, rank_between(start, next_end))
-        return F.coalesce(F.shiftleft(joined, POSITION_BITS), F.lit(unmergeable)) + start
+        return F.coalesce(rank_between(start, next_end), F.lit(unmergeable)).bitwiseOR(start)
 
     def merge_best(parts: Column, _: Column) -> Column:
         def merge_at(at: Column) -> Column:
             starts = F.array(position(parts[at - 2]), position(parts[at - 1]))
             next_ends = F.array(position(parts[at + 1]), position(parts[at + 2]))
-            renewed = F.zip_with(starts, next_ends, part)
-            return F.concat(F.slice(parts, 1, at - 2), renewed, F.slice(parts, at + 2, length))
+            before, after = F.slice(parts, 1, at - 2), F.slice(parts, at + 2, last_position)
+            return F.flatten(F.array(before, F.zip_with(starts, next_ends, part), after))
 
         def merge(best: Column) -> Column:
             at = F.array_position(parts, best).cast("int")
@@ -119,26 +122,30 @@ def _merged(word: Column, rank: Callable[[Column], Column]) -> Column:
 
         return _let(F.array_min(parts), merge)
 
-    def token_ids(parts: Column) -> Column:
+    def token_ranks(parts: Column) -> Column:
         return F.transform(
             F.slice(parts, 2, F.size(parts) - 3),
             lambda each, index: rank_between(position(each), position(parts[index + 2])),
         )
 
     pairs = F.sequence(F.lit(1), length - 1)
-    single_bytes = F.concat(
-        F.array(F.lit(unmergeable)),
+    single_bytes = F.array(
+        F.lit([unmergeable + last_position]),
         F.transform(pairs, lambda start: part(start, start + 2)),
         F.array(length + unmergeable, length + (unmergeable + 1), F.lit(unmergeable)),
     )
-    folded = F.aggregate(pairs, single_bytes, merge_best, token_ids)
-    return F.when(rank(word).isNull(), folded).otherwise(F.array(rank(word)))
+    folded = F.aggregate(pairs, F.flatten(single_bytes), merge_best, token_ranks)
+    tokens = F.when(rank(word).isNull(), folded).otherwise(F.array(rank(word)))
+    return F.transform(tokens, lambda shifted: F.shiftright(shifted, POSITION_BITS))
 
 
 def _rank_map(ranks: Ranks) -> Column:
+    """From pieces to their ranks, already shifted to where a part holds them."""
     buckets = [[] for _ in range(RANK_BUCKETS)]
     for piece, rank in ranks.items():
-        buckets[crc32(piece) % RANK_BUCKETS].append({"k": _base64(piece), "v": rank})
+        if piece:
+            entry = {"k": _base64(piece), "v": rank << POSITION_BITS}
+            buckets[crc32(piece) % RANK_BUCKETS].append(entry)
     entries = _literal(buckets, "array<array<struct<k: binary, v: int>>>")
     return F.transform(entries, lambda bucket: F.map_from_entries(bucket))
 
@@ -148,7 +155,7 @@ def _rank(rank_map: Column, piece: Column) -> Column:
 
 
 def _literal(value: list, data_type: str) -> Column:
-    """The optimizer folds this into one literal, where ``lit`` would plan a node for each element."""
+    """The optimizer folds this into one literal, where ``lit`` would plan a node per element."""
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
 
 
@@ -158,7 +165,7 @@ def _base64(piece: bytes) -> str:
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Compute ``value`` once for all its uses in ``body``, which Spark won't do within a lambda."""
-    return F.transform(F.array(value), body)[0]
+    return F.aggregate(F.array(), value, lambda same, _: same, body)
 
 
 def _blocks(
