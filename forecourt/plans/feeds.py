@@ -119,10 +119,9 @@ def merge_production_revisions(
     key = list(production.FIGURE_KEY)
     reports = read_table(spark, data_dir, "report_grids")
     intake = Intake.of_rows(warehouse, "production_statements", reports, "doc_id")
-    grown = staged(intake.pending())
-    offered = production.statements(look_up(reports, grown, ["doc_id"], "left_semi"))
+    offered = production.statements(intake.pending_rows(reports))
     statements = warehouse.table("production_statements", offered.schema).create()
-    outdated = look_up(statements.read(), grown, ["doc_id"], "left_semi")
+    outdated = intake.pending_rows(statements.read())
     statements.upsert(offered, [*key, "doc_id"], instead_of=outdated)
     intake.finish()
 
@@ -199,9 +198,8 @@ def load_production_reports(
     A late piece may hold a report's labels, so a grown report is read again from its start.
     """
     intake = Intake.of_rows(warehouse, "report_grids", report_grids, "doc_id")
-    grown = staged(intake.pending())
-    figures = production.report_figures(look_up(report_grids, grown, ["doc_id"], "left_semi"))
-    outdated = look_up(warehouse.production.read(), grown, ["doc_id"], "left_semi")
+    figures = production.report_figures(intake.pending_rows(report_grids))
+    outdated = intake.pending_rows(warehouse.production.read())
     added = warehouse.production.upsert(figures, production.CELL_KEY, label, instead_of=outdated)
     warehouse.mirror(warehouse.production, "production")
     intake.finish()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from forecourt.errors import BadInput
 from forecourt.functions.dates import moment
 from forecourt.operators import cleaning, lifecycle
+from forecourt.operators.joins import look_up
 from forecourt.schemas import COMPARISON
 from forecourt.sources.csv_files import read_master_file
 from forecourt.sources.scratch import staged
@@ -96,8 +97,15 @@ class Intake:
 
     def pending(self) -> DataFrame:
         """The keys that are new or have grown."""
+        if self._taken.is_blank():
+            return self._offered.drop("rows")
         return self._offered.subtract(self._taken.read()).drop("rows")
 
+    def pending_rows(self, rows: DataFrame) -> DataFrame:
+        """Those of ``rows`` whose key is new or has grown."""
+        pending = self.pending()
+        return look_up(rows, pending, pending.columns, "left_semi")
+
     def pending_since(self) -> datetime | None:
         """The first crawl that is new or has grown; None if there is nothing to do."""
         return self.pending().select(F.min("as_of")).first()[0]

@@ -50,6 +50,11 @@ class StoredTable(VersionedFolder):
         latest = first_per_key(corrections, key, [F.desc("_layer")]).drop("_layer")
         return latest.unionByName(beneath.join(corrections, key, "left_anti"))
 
+    def is_blank(self) -> bool:
+        """Whether the table was created empty and has not been written to. No Spark job is run."""
+        versions = self._existing()
+        return len(versions) == 1 and not files.size(self.spark, versions[0].path)
+
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
         return self._write(rows, replaces=True, label=label)
@@ -75,6 +80,8 @@ class StoredTable(VersionedFolder):
         Only ``rows`` are written. The stored rows ``instead_of`` go even if no row takes their key;
         that rare case, like a pile of corrections, has the table written out whole.
         """
+        if self.is_blank():
+            return self.append(rows, label)
         stored, rows, key = self.read(), staged(self._declared(rows)), list(key)
         withdrawn = rows.limit(0) if instead_of is None else instead_of.join(rows, key, "left_anti")
         corrections = sum(bool(version.key) for version in self.current())
