@@ -12,8 +12,10 @@ may match at all. Those are tried against the earliest few of their kind, and on
 still standing is compared with all its earlier candidates.
 """
 
+import json
 from fractions import Fraction
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +27,7 @@ THRESHOLD = 0.8
 
 # Tokens are counted in this many slots by their hash, so the table of counts has a fixed size.
 # Tokens that share a slot look commoner than they are, which costs time but never a match.
-RARITY_SLOTS = 1 << 20
+RARITY_SLOTS = 1 << 19
 SLOTS_PER_ROW = 1 << 10
 
 # How many of the earliest lines of a kind each later one is tried against first.
@@ -35,7 +37,11 @@ LEADERS = 3
 # by token, one after another, so that only one part's shuffle is on disk at a time.
 JOIN_PARTS = 2
 
-_BITMAPS = ("bitmap_0", "bitmap_1")
+# Every token flips one of a line's 64 bits. A line of this many tokens would soon fill those, and
+# gets 64 more that only half of all tokens flip.
+LONG_LINE_TOKENS = 64
+
+_BITMAPS = ("bitmap", "half_bitmap")
 _OTHER_SPACES = "\t\v\f\r"
 
 
@@ -76,7 +82,7 @@ def _cleaned(docs: DataFrame, threshold: float) -> DataFrame:
     )
     rows = docs.select(F.struct("*").alias("row"), _document().alias("document"))
     lines = F.col("lines")
-    blanks = F.transform(lines, lambda line, number: F.when(_is_blank(line), number))
+    blanks = F.transform(lines, lambda line, number: F.when(~line.rlike(r"\S"), number))
     remaining = F.transform(F.sort_array(F.concat("kept", "blanks")), lambda number: lines[number])
     count = F.zeroifnull(F.array_size(lines) - F.size("blanks")).cast("long")
     return (
@@ -91,57 +97,53 @@ def _cleaned(docs: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _is_blank(line: Column) -> Column:
-    return F.btrim(line, F.lit(f" {_OTHER_SPACES}")) == ""
-
-
 def _document() -> Column:
     return F.struct(seniority().alias("seniority"), F.xxhash64(text_or_empty()).alias("text_hash"))
 
 
 def _plain_lines() -> Column:
-    return F.split(F.lower(F.regexp_replace("text", f"[{_OTHER_SPACES}]", " ")), "\n")
+    text = F.col("text")
+    has_other_spaces = reduce(or_, map(text.contains, _OTHER_SPACES))
+    respaced = F.when(has_other_spaces, F.regexp_replace(text, f"[{_OTHER_SPACES}]", " "))
+    return F.split(F.lower(respaced.otherwise(text)), "\n")
 
 
 def _tokens(line: Column) -> Column:
-    return F.array_remove(F.split(line, " "), "")
+    return F.array_except(F.split(line, " "), F.lit([""]))
 
 
 def _distinct_lines(texts: DataFrame, share: Fraction) -> DataFrame:
     """One row per distinct line: its first ``place``, ``size``, bitmaps and ``rarest`` tokens."""
     lines = texts.select("document", F.posexplode(_plain_lines()).alias("line_no", "line"))
-    lines = lines.where(~_is_blank(F.col("line")))
-    rarities = F.lit(_rarities(lines))
+    lines = lines.where(F.trim("line") != "")
+    rarities = F.from_json(F.lit(json.dumps(_rarities(lines), separators=",:")), "array<int>")
 
     def ranked(token_hash: Column) -> Column:
-        slot = token_hash.bitwiseAND(RARITY_SLOTS - 1).cast("int")
-        rarity = F.ascii(F.substring(rarities, slot + 1, F.lit(1)).cast("string"))
-        return F.shiftleft(rarity.cast("long"), 56).bitwiseOR(F.shiftrightunsigned(token_hash, 8))
-
-    def bitmap(half: int) -> Column:
-        def flip(bits: Column, code: Column) -> Column:
-            bit = F.call_function("shiftleft", F.lit(1).cast("long"), code.bitwiseAND(63).cast("int"))
-            return F.when(code.bitwiseAND(64) == 64 * half, bits.bitwiseXOR(bit)).otherwise(bits)
-
-        return F.aggregate("codes", F.lit(0).cast("long"), flip)
-
-    hashes = F.array_distinct(F.transform(_tokens(F.col("line")), lambda token: F.xxhash64(token)))
-    size = F.size("codes")
-    rarest = F.slice("codes", 1, size - _at_least(share, size) + 2)
-    sketches = lines.withColumn("codes", F.sort_array(F.transform(hashes, ranked))).select(
+        rarity = rarities[token_hash.bitwiseAND(RARITY_SLOTS - 1)]
+        return F.shiftleft(rarity.cast("long"), 32) + token_hash
+
+    # A shift counts only the low six bits of its distance.
+    flip = "bits ^ shiftleft(1L, h)"
+    bitmap = F.expr(f"aggregate(hashes, 0L, (bits, h) -> {flip})")
+    half_bitmap = F.expr(f"aggregate(hashes, 0L, (bits, h) -> if(h < 0, {flip}, bits))")
+    hashes = F.transform(_tokens(F.col("line")), lambda token: F.hash(token))
+    size = F.size("hashes")
+    by_rarity = F.sort_array(F.transform("hashes", ranked))
+    sketches = lines.withColumn("hashes", hashes).select(
         F.xxhash64("line").alias("line_hash"),
         F.struct("document", "line_no").alias("place"),
         size.alias("size"),
-        *[bitmap(half).alias(name) for half, name in enumerate(_BITMAPS)],
-        F.transform(rarest, lambda code: F.hash(code)).alias("rarest"),
+        bitmap.alias("bitmap"),
+        F.when(size >= LONG_LINE_TOKENS, half_bitmap).alias("half_bitmap"),
+        F.slice(by_rarity, 1, size - _at_least(share, size) + 2).alias("rarest"),
     )
-    firsts = first_per_key(sketches, ["line_hash", *_BITMAPS], ["place"])
+    firsts = first_per_key(sketches, ["line_hash", "bitmap"], ["place"])
     return stored(firsts.drop("line_hash").withColumn("id", F.monotonically_increasing_id()))
 
 
-def _rarities(lines: DataFrame) -> bytes:
+def _rarities(lines: DataFrame) -> list[int]:
     """For each slot, the count of its tokens in the whole corpus, on a logarithmic scale to 127."""
-    slot = F.xxhash64("token").bitwiseAND(RARITY_SLOTS - 1).alias("slot")
+    slot = F.hash("token").bitwiseAND(RARITY_SLOTS - 1).alias("slot")
     grade = F.least(F.ceil(3 * F.log2("count")), F.lit(127))
     rows = (
         lines.select(F.explode(F.split("line", " ")).alias("token"))
@@ -150,11 +152,11 @@ def _rarities(lines: DataFrame) -> bytes:
         .groupBy(F.floor(F.col("slot") / SLOTS_PER_ROW))
         .agg(F.collect_list(F.col("slot") * 128 + grade).alias("entries"))
     )
-    table = bytearray(RARITY_SLOTS)
+    table = [0] * RARITY_SLOTS
     for row in rows.collect():
         for entry in row.entries:
             table[entry // 128] = entry % 128
-    return bytes(table)
+    return table
 
 
 def _at_least(share: Fraction, size: Column) -> Column:
@@ -222,10 +224,12 @@ def _promising_postings(sets: DataFrame, share: Fraction, part: int) -> DataFram
 def _passes_filters(share: Fraction) -> Column:
     """Whether lines ``a`` and ``b`` can be similar if this is the first token that they share."""
     a, b = F.col("a.size").cast("long"), F.col("b.size").cast("long")
-    differing = sum(F.bit_count(F.expr(f"a.{name} ^ b.{name}")) for name in _BITMAPS)
+    whole, half = (F.zeroifnull(F.expr(f"a.{name} ^ b.{name}")) for name in _BITMAPS)
+    differing = F.bit_count(half) + F.bit_count(whole.bitwiseXOR(half))
     length = F.least(a, b) * share.denominator >= F.greatest(a, b) * share.numerator
     left_over = F.least(a - F.col("a.position"), b - F.col("b.position"))
-    return length & _enough(left_over, a + b, share) & _enough(a + b - differing, 2 * (a + b), share)
+    bitmaps = _enough(a + b - differing, 2 * (a + b), share)
+    return length & _enough(left_over, a + b, share) & bitmaps
 
 
 def _enough(overlap: Column, both_sizes: Column, share: Fraction) -> Column:
@@ -234,7 +238,7 @@ def _enough(overlap: Column, both_sizes: Column, share: Fraction) -> Column:
 
 def _verified(pairs: DataFrame, lines: DataFrame, share: Fraction) -> DataFrame:
     """The ``id`` of each line that is similar to an ``other`` line that it is paired with."""
-    ours, theirs = (F.array_distinct(_tokens(F.col(name))) for name in ("line", "other_line"))
+    ours, theirs = (_tokens(F.col(name)) for name in ("line", "other_line"))
     overlap = F.size(F.array_intersect("ours", "theirs")).cast("long")
     is_match = _enough(overlap, F.size("ours").cast("long") + F.size("theirs"), share)
     return (
