@@ -1,46 +1,47 @@
 """Byte-level BPE encoding and decoding in Spark's higher-order functions.
 
 Each task splits its texts into words and gathers them into blocks. A block is one row: its distinct
-words as byte arrays, and its documents as lists of word numbers. Spark then folds the ranked merges
-over each distinct word, and spells the documents out of the results. Nothing is shuffled, so no
-word is hot, and memory is bounded by the size of a block.
+words as arrays of their bytes' ids, and its documents as lists of word numbers. Spark then folds
+the ranked merges over each distinct word, looking them up in a literal map, and spells the
+documents out of the results. Nothing is shuffled, so no word is hot, and memory is bounded by the
+size of a block.
 """
 
 import base64
 import heapq
 import json
-from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
-from itertools import count
 from pathlib import Path
-from zlib import crc32
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.arrays import lists, offsets_of
-from forecourt.llm.corpus import text_or_empty
+from forecourt.llm import arrays
+from forecourt.llm.corpus import let, text_or_empty
 
 Ranks = dict[bytes, int]
 
 # How the public byte-level vocabularies split a text into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A block is closed at this many characters, distinct words or documents.
-BLOCK_CHARS = 1 << 25
-BLOCK_ENTRIES = 1 << 19
+# The first bytes of the white space characters in UTF-8, with the control characters among them.
+_SPACE_LEADS = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
 
-# Spark searches a map entry by entry, so the rank map is dealt into this many small maps.
-RANK_BUCKETS = 1 << 15
+# A block holds about this much text, and is halved while it has more distinct words than this.
+BLOCK_BYTES = 40 << 20
+BLOCK_WORDS = 1 << 19
 
-# A part of a word is one integer: the rank of joining it to the next part, above its first byte's
-# position. The smallest such integer is thus the next merge, the leftmost among equal ranks.
-POSITION_BITS = 10
-NO_RANK = (1 << (31 - POSITION_BITS)) - 1
+# A part of a word is one integer of three fields: the rank of joining it to the next part, its
+# position, and its id. The smallest is thus the next merge, the leftmost among equal ranks.
+FIELD_BITS = 20
+FIELD = (1 << FIELD_BITS) - 1
+UNMERGEABLE = FIELD << 2 * FIELD_BITS
 
 # The fold is quadratic in a word's length. Longer words are cut into their tokens beforehand.
 MAX_FOLD_CHARS = 250
@@ -50,27 +51,27 @@ def read_ranks(rank_file: str) -> Ranks:
     """Read a ``.tiktoken`` file, whose lines hold a piece in Base64 and its rank."""
     lines = filter(None, map(bytes.split, Path(rank_file).read_bytes().splitlines()))
     ranks = {base64.b64decode(piece): int(rank) for piece, rank in lines}
-    if any(bytes([byte]) not in ranks for byte in range(256)) or max(ranks.values()) >= NO_RANK:
-        raise ValueError(f"{rank_file} must rank every single byte, and all below {NO_RANK}")
+    if any(bytes([byte]) not in ranks for byte in range(256)) or max(ranks.values()) >= FIELD:
+        raise ValueError(f"{rank_file} must rank every single byte, and all below {FIELD}")
     return ranks
 
 
-def encode(
-    docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN, block_chars: int = BLOCK_CHARS
-) -> DataFrame:
-    """Give doc_id and ``token_ids`` for each row, encoding each match of ``pattern`` on its own.
+def encode(docs: DataFrame, ranks: Ranks, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Give doc_id and ``token_ids`` for each row, encoding each ``SPLIT_PATTERN`` match on its own.
 
     There are no special tokens. Null and empty texts have no tokens, and texts and words of any
     length are encoded whole. Repeated rows and rows without an id each get their result.
     """
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     blocks = texts.mapInArrow(
-        partial(_blocks, ranks, pattern, block_chars),
-        "words array<binary>, docs array<struct<doc_id: long, words: array<int>>>",
+        partial(_blocks, ranks, block_bytes),
+        "words array<array<int>>, docs array<struct<doc_id: long, words: array<int>>>",
     )
 
+    unused_id = (1 << (max(ranks.values()) + 1).bit_length()) - 1
+
     def encode_words(rank_map: Column) -> Column:
-        return F.transform("words", lambda word: _merged(word, partial(_rank, rank_map)))
+        return F.transform("words", lambda word: _merged(word, rank_map, unused_id))
 
     def spell_documents(encoded: Column) -> Column:
         def spelled(doc: Column) -> Column:
@@ -79,7 +80,8 @@ def encode(
 
         return F.transform("docs", spelled)
 
-    return blocks.select(F.inline(_let(_let(_rank_map(ranks), encode_words), spell_documents)))
+    encoded_words = let(_rank_map(ranks, unused_id), encode_words)
+    return blocks.select(F.inline(let(encoded_words, spell_documents)))
 
 
 def decode(token_ids: Column, ranks: Ranks) -> Column:
@@ -91,67 +93,58 @@ def decode(token_ids: Column, ranks: Ranks) -> Column:
     return F.array_join(F.transform(token_ids, lambda id_: F.get(pieces, id_)), "").cast("binary")
 
 
-def _merged(word: Column, rank: Callable[[Column], Column]) -> Column:
-    """The token ids of one word.
-
-    After its parts comes an empty one that marks its end. Around them stand two more, whose
-    positions are such that no bytes lie between them and their neighbours.
-    """
-    length = F.length(word)
-    unmergeable, last_position = NO_RANK << POSITION_BITS, (1 << POSITION_BITS) - 1
-
-    def position(part: Column) -> Column:
-        return part.bitwiseAND(last_position)
+def _merged(word: Column, rank_map: Column, unused_id: int) -> Column:
+    """The token ids of one word. A part that merges with nothing stands before its first byte."""
 
-    def rank_between(start: Column, end: Column) -> Column:
-        return rank(F.substring(word, start, end - start))
+    def ranked(part: Column, next_id: Column) -> Column:
+        rank = rank_map[part.bitwiseXOR(F.shiftleft(next_id, 5)).bitwiseAND(unused_id)][next_id]
+        return F.coalesce(rank, F.lit(UNMERGEABLE)).bitwiseOR(part)
 
-    def part(start: Column, next_end: Column) -> Column:
-        return F.coalesce(rank_between(start, next_end), F.lit(unmergeable)).bitwiseOR(start)
+    def single_byte(id_: Column, position: Column) -> Column:
+        return ranked(id_.bitwiseOR(F.shiftleft(position, FIELD_BITS)), F.get(word, position + 1))
 
     def merge_best(parts: Column, _: Column) -> Column:
-        def merge_at(at: Column) -> Column:
-            starts = F.array(position(parts[at - 2]), position(parts[at - 1]))
-            next_ends = F.array(position(parts[at + 1]), position(parts[at + 2]))
-            before, after = F.slice(parts, 1, at - 2), F.slice(parts, at + 2, last_position)
-            return F.flatten(F.array(before, F.zip_with(starts, next_ends, part), after))
+        def merge_at(best: Column, at: Column) -> Column:
+            new_id = F.shiftright(best, 2 * FIELD_BITS)
+            before = parts[at - 2].bitwiseAND(~UNMERGEABLE)
+            joined = best.bitwiseAND(FIELD << FIELD_BITS).bitwiseOR(new_id)
+            next_id = F.get(parts, at + 1).bitwiseAND(FIELD)
+            renewed = F.array(ranked(before, new_id), ranked(joined, next_id))
+            pieces = F.slice(parts, 1, at - 2), renewed, F.slice(parts, at + 2, FIELD)
+            return F.flatten(F.array(*pieces))
 
         def merge(best: Column) -> Column:
-            at = F.array_position(parts, best).cast("int")
-            return F.when(best < unmergeable, _let(at, merge_at)).otherwise(parts)
-
-        return _let(F.array_min(parts), merge)
-
-    def token_ranks(parts: Column) -> Column:
-        return F.transform(
-            F.slice(parts, 2, F.size(parts) - 3),
-            lambda each, index: rank_between(position(each), position(parts[index + 2])),
-        )
-
-    pairs = F.sequence(F.lit(1), length - 1)
-    single_bytes = F.array(
-        F.lit([unmergeable + last_position]),
-        F.transform(pairs, lambda start: part(start, start + 2)),
-        F.array(length + unmergeable, length + (unmergeable + 1), F.lit(unmergeable)),
-    )
-    folded = F.aggregate(pairs, F.flatten(single_bytes), merge_best, token_ranks)
-    tokens = F.when(rank(word).isNull(), folded).otherwise(F.array(rank(word)))
-    return F.transform(tokens, lambda shifted: F.shiftright(shifted, POSITION_BITS))
+            merged = let(F.array_position(parts, best).cast("int"), partial(merge_at, best))
+            return F.when(best < UNMERGEABLE, merged).otherwise(parts)
+
+        return let(F.array_min(parts), merge)
 
+    def token_ids(parts: Column) -> Column:
+        tokens = F.slice(parts, 2, FIELD)
+        return F.transform(tokens, lambda part: part.bitwiseAND(FIELD).cast("int"))
 
-def _rank_map(ranks: Ranks) -> Column:
-    """From pieces to their ranks, already shifted to where a part holds them."""
-    buckets = [[] for _ in range(RANK_BUCKETS)]
+    unmerged = F.array_prepend(F.transform(word, single_byte), UNMERGEABLE | unused_id)
+    return F.aggregate(word, unmerged, merge_best, token_ids)
+
+
+def _rank_map(ranks: Ranks, unused_id: int) -> Column:
+    """The rank of joining two ids, for every way to cut a piece in two.
+
+    Spark searches a map entry by entry, so this is an array of small maps. Both ids choose the map,
+    in a way that leaves only one left id for each right one, and the right id is its key.
+    """
+    buckets = [[] for _ in range(unused_id + 1)]
     for piece, rank in ranks.items():
-        if piece:
-            entry = {"k": _base64(piece), "v": rank << POSITION_BITS}
-            buckets[crc32(piece) % RANK_BUCKETS].append(entry)
-    entries = _literal(buckets, "array<array<struct<k: binary, v: int>>>")
-    return F.transform(entries, lambda bucket: F.map_from_entries(bucket))
+        for cut in range(1, len(piece)):
+            left, right = ranks.get(piece[:cut]), ranks.get(piece[cut:])
+            if left is not None and right is not None:
+                buckets[(left ^ right << 5) & unused_id].append(rank << 2 * FIELD_BITS | right)
 
+    def entry(packed: Column) -> Column:
+        return F.struct(packed.bitwiseAND(FIELD), packed.bitwiseAND(UNMERGEABLE))
 
-def _rank(rank_map: Column, piece: Column) -> Column:
-    return rank_map[F.crc32(piece).bitwiseAND(RANK_BUCKETS - 1)][piece]
+    entries = _literal(buckets, "array<array<long>>")
+    return F.transform(entries, lambda bucket: F.map_from_entries(F.transform(bucket, entry)))
 
 
 def _literal(value: list, data_type: str) -> Column:
@@ -163,36 +156,83 @@ def _base64(piece: bytes) -> str:
     return base64.b64encode(piece).decode()
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Compute ``value`` once for all its uses in ``body``, which Spark won't do within a lambda."""
-    return F.aggregate(F.array(), value, lambda same, _: same, body)
+class _Portion(NamedTuple):
+    """Some texts, cut into ``phrases`` at spaces that surely begin a word."""
+
+    doc_ids: pa.Array
+    phrases: pa.Array
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.RecordBatch) -> "_Portion":
+        data, offsets = arrays.utf8(texts["text"])
+        is_cut = np.zeros(len(data) + 1, bool)
+        spaces = np.flatnonzero(data[:-1] == ord(" "))
+        is_cut[spaces] = ~np.isin(data[spaces + 1], _SPACE_LEADS)
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        return cls(texts["doc_id"], arrays.binaries(data, cuts), np.searchsorted(cuts, offsets))
 
 
 def _blocks(
-    ranks: Ranks, pattern: str, block_chars: int, batches: Iterator[pa.RecordBatch]
+    ranks: Ranks, block_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    split = regex.compile(pattern).findall
-    numbers, doc_ids, spellings, chars = defaultdict(count().__next__), [], [], 0
+    waiting, size = [], 0
     for batch in batches:
-        for doc_id, scalar in zip(batch["doc_id"].to_pylist(), batch["text"]):
-            words = split(text := scalar.as_py(), concurrent=False)
-            if max(map(len, words), default=0) > MAX_FOLD_CHARS:
-                words = [piece for word in words for piece in _foldable(word, ranks)]
-            doc_ids.append(doc_id)
-            spellings.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
-            chars += len(text)
-            if chars >= block_chars or max(len(numbers), len(doc_ids)) >= BLOCK_ENTRIES:
-                yield _block(numbers, doc_ids, spellings)
-                numbers, doc_ids, spellings, chars = defaultdict(count().__next__), [], [], 0
-    if doc_ids:
-        yield _block(numbers, doc_ids, spellings)
-
-
-def _block(numbers: dict, doc_ids: list[int | None], spellings: list[np.ndarray]) -> pa.RecordBatch:
-    spelled = lists(np.concatenate(spellings), offsets_of(list(map(len, spellings))))
-    docs = pa.StructArray.from_arrays([pa.array(doc_ids, pa.int64()), spelled], ["doc_id", "words"])
-    columns = {"words": pa.array(list(numbers), pa.binary()), "docs": docs}
-    return pa.record_batch({name: lists(all_, [0, len(all_)]) for name, all_ in columns.items()})
+        lengths = pc.binary_length(batch["text"]).to_numpy()
+        for rows in arrays.portions(lengths, min(block_bytes, arrays.PORTION_BYTES)):
+            waiting.append(_Portion.of(batch[rows]))
+            size += batch[rows].nbytes
+            if size >= block_bytes:
+                yield from _numbered(waiting, ranks)
+                waiting, size = [], 0
+    if waiting:
+        yield from _numbered(waiting, ranks)
+
+
+def _numbered(portions: list[_Portion], ranks: Ranks) -> list[pa.RecordBatch]:
+    """The row of a block. The split pattern runs only once on each distinct phrase."""
+    phrases, phrase_numbers = _distinct([portion.phrases for portion in portions])
+    split = [_words(phrases[at : at + 10_000], ranks) for at in range(0, len(phrases) + 1, 10_000)]
+    words, word_numbers = _distinct([each.flatten() for each in split])
+    if len(words) > BLOCK_WORDS and (half := len(portions) // 2):
+        return _numbered(portions[:half], ranks) + _numbered(portions[half:], ranks)
+
+    sizes = np.concatenate([each.value_lengths() for each in split])
+    starts, docs = arrays.offsets_of(sizes), []
+    for portion in portions:
+        own, phrase_numbers = np.split(phrase_numbers, [len(portion.phrases)])
+        spelled = word_numbers[arrays.ranges(starts[own], sizes[own])]
+        spelled = arrays.lists(spelled, arrays.offsets_of(sizes[own])[portion.offsets])
+        docs.append(pa.StructArray.from_arrays([portion.doc_ids, spelled], ["doc_id", "words"]))
+    columns = {"words": _byte_ids(words, ranks), "docs": pa.concat_arrays(docs)}
+    return [pa.record_batch({name: arrays.lists(of, [0, len(of)]) for name, of in columns.items()})]
+
+
+def _byte_ids(words: pa.Array, ranks: Ranks) -> pa.Array:
+    """Each word as its bytes' ids. One that is a piece itself is that piece, merges or not."""
+    data, offsets = arrays.utf8(words)
+    ids = np.int32([ranks[bytes([byte])] for byte in range(256)])[data]
+    whole = pa.array(ranks.values()).take(pc.index_in(words, pa.array(ranks.keys())))
+    is_whole = whole.is_valid().to_numpy(zero_copy_only=False)
+    ids[offsets[:-1][is_whole]] = whole.drop_null()
+    is_kept = ~is_whole.repeat(np.diff(offsets))
+    is_kept[offsets[:-1]] = True
+    return arrays.lists(ids[is_kept], arrays.offsets_of(np.where(is_whole, 1, np.diff(offsets))))
+
+
+def _distinct(pieces: list[pa.Array]) -> tuple[pa.Array, np.ndarray]:
+    encoded = pa.chunked_array(pieces).dictionary_encode().combine_chunks()
+    return encoded.dictionary, encoded.indices.to_numpy()
+
+
+def _words(phrases: pa.Array, ranks: Ranks) -> pa.Array:
+    phrases = phrases.cast(pa.string())
+    split = regex.compile(SPLIT_PATTERN).findall
+    words = [split(phrase, concurrent=False) for phrase in phrases.to_numpy(zero_copy_only=False)]
+    for at in np.flatnonzero(pc.binary_length(phrases).to_numpy() > MAX_FOLD_CHARS):
+        words[at] = [piece for word in words[at] for piece in _foldable(word, ranks)]
+    return pa.array(words, pa.list_(pa.binary()))
 
 
 def _foldable(word: str, ranks: Ranks) -> list[str | bytes]:

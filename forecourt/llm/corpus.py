@@ -1,6 +1,6 @@
 """What all the operators share: how documents are read and ordered, and how steps are stored."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -58,6 +58,11 @@ def seniority() -> Column:
     return F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Compute ``value`` once for all its uses in ``body``, which Spark won't do within a lambda."""
+    return F.aggregate(F.array(), value, lambda same, _: same, body)
+
+
 def stored(rows: DataFrame, compression: str = "snappy") -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, which outlives any executor.
 

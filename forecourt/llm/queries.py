@@ -41,7 +41,7 @@ def encoded_with_checksums(docs: DataFrame, tokenizer_dir: str | None = None) ->
     return byte_pairs.encode(docs, ranks).select(
         "doc_id",
         F.size(ids).cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(ids.cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(F.btrim(F.to_json(ids), F.lit("[]")), 256).alias("ids_sha256"),
         F.sha2(byte_pairs.decode(ids, ranks), 256).alias("decoded_sha256"),
         ids,
     )

@@ -8,7 +8,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from forecourt.llm import byte_pairs, queries
+from forecourt.llm import arrays, byte_pairs, queries
 from tests.llm.corpora import bag, frame, odd_rows, prose
 
 
@@ -49,7 +49,17 @@ def test_odd_rows_and_endless_words_in_many_blocks(spark, ranks):
     texts = ["a" * 20_001, " " * 700 + "x", prose(1, 3000).replace(" ", ""), "they'LL  \n\n we'll "]
     texts += [char * count for char in "a=𝔘🙂" for count in (1, 2, 3, limit, limit + 1)]
     rows = odd_rows() + list(enumerate(texts))
-    assert round_trips(spark, rows, ranks, block_chars=5_000) == expected_round_trips(rows, ranks)
+    assert round_trips(spark, rows, ranks, block_bytes=5_000) == expected_round_trips(rows, ranks)
+
+
+def test_any_white_space_around_words_in_halved_blocks(spark, ranks, monkeypatch):
+    monkeypatch.setattr(byte_pairs, "BLOCK_WORDS", 300)
+    monkeypatch.setattr(arrays, "PORTION_BYTES", 500)
+    spaces = [char for char in map(chr, range(0x3001)) if char.isspace()]
+    draw, pieces = random.Random(0), [*spaces, *" " * 20, *"aé1!€£" * 3, "'s"]
+    rows = [(size, "".join(draw.choices(pieces, k=size))) for size in range(200)]
+    assert round_trips(spark, rows, ranks) == expected_round_trips(rows, ranks)
+    assert round_trips(spark, rows[:1], ranks) == expected_round_trips(rows[:1], ranks)
 
 
 def test_characters_from_all_of_unicode(spark, ranks):
