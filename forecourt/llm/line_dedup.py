@@ -12,7 +12,6 @@ may match at all. Those are tried against the earliest few of their kind, and on
 still standing is compared with all its earlier candidates.
 """
 
-import json
 from fractions import Fraction
 from functools import reduce
 from operator import or_
@@ -20,7 +19,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.corpus import seniority, stored, text_or_empty
+from forecourt.llm.corpus import let, seniority, stored, text_or_empty
 from forecourt.operators.ranking import first_per_key, top_per_group
 
 THRESHOLD = 0.8
@@ -28,7 +27,7 @@ THRESHOLD = 0.8
 # Tokens are counted in this many slots by their hash, so the table of counts has a fixed size.
 # Tokens that share a slot look commoner than they are, which costs time but never a match.
 RARITY_SLOTS = 1 << 19
-SLOTS_PER_ROW = 1 << 10
+SLOTS_PER_ROW = 1 << 13
 
 # How many of the earliest lines of a kind each later one is tried against first.
 LEADERS = 3
@@ -116,47 +115,55 @@ def _distinct_lines(texts: DataFrame, share: Fraction) -> DataFrame:
     """One row per distinct line: its first ``place``, ``size``, bitmaps and ``rarest`` tokens."""
     lines = texts.select("document", F.posexplode(_plain_lines()).alias("line_no", "line"))
     lines = lines.where(F.trim("line") != "")
-    rarities = F.from_json(F.lit(json.dumps(_rarities(lines), separators=",:")), "array<int>")
+    hashes = F.transform(_tokens(F.col("line")), lambda token: F.hash(token))
 
-    def ranked(token_hash: Column) -> Column:
-        rarity = rarities[token_hash.bitwiseAND(RARITY_SLOTS - 1)]
-        return F.shiftleft(rarity.cast("long"), 32) + token_hash
+    def ranked(rarities: Column, own: Column) -> Column:
+        def code(token_hash: Column) -> Column:
+            rarity = rarities[token_hash.bitwiseAND(RARITY_SLOTS - 1)]
+            return F.shiftleft(rarity.cast("long"), 32) + token_hash
 
-    # A shift counts only the low six bits of its distance.
-    flip = "bits ^ shiftleft(1L, h)"
-    bitmap = F.expr(f"aggregate(hashes, 0L, (bits, h) -> {flip})")
-    half_bitmap = F.expr(f"aggregate(hashes, 0L, (bits, h) -> if(h < 0, {flip}, bits))")
-    hashes = F.transform(_tokens(F.col("line")), lambda token: F.hash(token))
-    size = F.size("hashes")
-    by_rarity = F.sort_array(F.transform("hashes", ranked))
-    sketches = lines.withColumn("hashes", hashes).select(
+        return F.struct(own.alias("hashes"), F.transform(own, code).alias("codes"))
+
+    # The table is used just once, so the optimizer puts it in its place and no row carries it.
+    tokens = let(F.col("rarities"), lambda table: let(hashes, lambda own: ranked(table, own)))
+    tokenized = lines.withColumn("rarities", _rarities(lines).scalar()).select(
         F.xxhash64("line").alias("line_hash"),
         F.struct("document", "line_no").alias("place"),
+        tokens.alias("tokens"),
+    )
+    # A shift counts only the low six bits of its distance.
+    flip = "bits ^ shiftleft(1L, h)"
+    bitmap = F.expr(f"aggregate(tokens.hashes, 0L, (bits, h) -> {flip})")
+    half_bitmap = F.expr(f"aggregate(tokens.hashes, 0L, (bits, h) -> if(h < 0, {flip}, bits))")
+    size = F.size("tokens.hashes")
+    sketches = tokenized.select(
+        "line_hash",
+        "place",
         size.alias("size"),
         bitmap.alias("bitmap"),
         F.when(size >= LONG_LINE_TOKENS, half_bitmap).alias("half_bitmap"),
-        F.slice(by_rarity, 1, size - _at_least(share, size) + 2).alias("rarest"),
+        F.slice(F.sort_array("tokens.codes"), 1, size - _at_least(share, size) + 2).alias("rarest"),
     )
     firsts = first_per_key(sketches, ["line_hash", "bitmap"], ["place"])
     return stored(firsts.drop("line_hash").withColumn("id", F.monotonically_increasing_id()))
 
 
-def _rarities(lines: DataFrame) -> list[int]:
-    """For each slot, the count of its tokens in the whole corpus, on a logarithmic scale to 127."""
-    slot = F.hash("token").bitwiseAND(RARITY_SLOTS - 1).alias("slot")
-    grade = F.least(F.ceil(3 * F.log2("count")), F.lit(127))
-    rows = (
-        lines.select(F.explode(F.split("line", " ")).alias("token"))
-        .groupBy(slot)
-        .count()
-        .groupBy(F.floor(F.col("slot") / SLOTS_PER_ROW))
-        .agg(F.collect_list(F.col("slot") * 128 + grade).alias("entries"))
+def _rarities(lines: DataFrame) -> DataFrame:
+    """One array: each slot's count of tokens in the whole corpus, on a logarithmic scale to 127."""
+
+    def in_order(place: str, value: Column) -> Column:
+        return F.sort_array(F.collect_list(F.struct(place, value.alias("value"))))["value"]
+
+    tokens = lines.select(F.explode(F.split("line", " ")).alias("token"))
+    # Every slot is counted once more, so that the array has no gaps.
+    slots = tokens.select(F.hash("token").bitwiseAND(RARITY_SLOTS - 1).alias("slot"))
+    counts = slots.union(lines.sparkSession.range(RARITY_SLOTS)).groupBy("slot").count()
+    grade = F.least(F.ceil(3 * F.log2("count")), F.lit(127)).cast("tinyint")
+    return stored(
+        counts.groupBy(F.floor(F.col("slot") / SLOTS_PER_ROW).alias("row"))
+        .agg(in_order("slot", grade).alias("grades"))
+        .agg(F.flatten(in_order("row", F.col("grades"))).alias("rarities"))
     )
-    table = [0] * RARITY_SLOTS
-    for row in rows.collect():
-        for entry in row.entries:
-            table[entry // 128] = entry % 128
-    return table
 
 
 def _at_least(share: Fraction, size: Column) -> Column:
