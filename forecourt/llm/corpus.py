@@ -1,7 +1,7 @@
 """What all the operators share: how documents are read and ordered, and how steps are stored."""
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +23,7 @@ SMALL_SPLIT_BYTES = 4 << 20
 
 LAST_ID = 2**63 - 1
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+HASH_JOIN_SETTING = "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -76,6 +77,14 @@ def stored(rows: DataFrame, compression: str = "snappy") -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def hash_joins_where_small(spark: SparkSession, limit: str = "64m") -> AbstractContextManager[None]:
+    """Meanwhile, join without sorting if each partition of one side measures ``limit`` at most.
+
+    A join with a larger partition, as a hot key makes it, is still sorted and merged.
+    """
+    return _setting(spark, HASH_JOIN_SETTING, limit)
+
+
 @contextmanager
 def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     before = spark.conf.get(name)

@@ -19,7 +19,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.corpus import let, seniority, stored, text_or_empty
+from forecourt.llm.corpus import hash_joins_where_small, let, seniority, stored, text_or_empty
 from forecourt.operators.ranking import first_per_key, top_per_group
 
 THRESHOLD = 0.8
@@ -29,6 +29,9 @@ THRESHOLD = 0.8
 RARITY_SLOTS = 1 << 19
 SLOTS_PER_ROW = 1 << 13
 
+# A task sends up to a whole table of counts however little it has read, so it reads several parts.
+PARTITIONS_PER_COUNT = 8
+
 # How many of the earliest lines of a kind each later one is tried against first.
 LEADERS = 3
 
@@ -40,7 +43,9 @@ JOIN_PARTS = 2
 # gets 64 more that only half of all tokens flip.
 LONG_LINE_TOKENS = 64
 
-_BITMAPS = ("bitmap", "half_bitmap")
+_DOCUMENT = ["seniority", "text_hash"]
+_PLACE = [*_DOCUMENT, "line_no"]
+_BITMAPS = ["bitmap", "half_bitmap"]
 _OTHER_SPACES = "\t\v\f\r"
 
 
@@ -72,20 +77,24 @@ def _cleaned(docs: DataFrame, threshold: float) -> DataFrame:
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
     share = Fraction(threshold).limit_denominator(1000)
-    texts = docs.select(_document().alias("document"), text_or_empty().alias("text"))
-    sets = _distinct_lines(texts, share)
+    texts = docs.select(*_document(), text_or_empty().alias("text"))
+    with hash_joins_where_small(docs.sparkSession):
+        sets = _sketches(_distinct_lines(texts), share)
+        matches = _later_matches(sets, texts, share)
     standing = (
-        sets.join(_later_matches(sets, texts, share), "id", "left_anti")
-        .groupBy(F.col("place.document").alias("document"))
-        .agg(F.collect_list("place.line_no").alias("kept"))
+        sets.select(_PLACE)
+        .unionByName(matches.withColumnRenamed("line_no", "matched"), allowMissingColumns=True)
+        .repartition(*_DOCUMENT)
+        .groupBy(_DOCUMENT)
+        .agg(F.array_except(F.collect_list("line_no"), F.collect_list("matched")).alias("kept"))
     )
-    rows = docs.select(F.struct("*").alias("row"), _document().alias("document"))
+    rows = docs.select(F.struct("*").alias("row"), *_document())
     lines = F.col("lines")
     blanks = F.transform(lines, lambda line, number: F.when(~line.rlike(r"\S"), number))
     remaining = F.transform(F.sort_array(F.concat("kept", "blanks")), lambda number: lines[number])
     count = F.zeroifnull(F.array_size(lines) - F.size("blanks")).cast("long")
     return (
-        rows.join(standing, "document", "left")
+        rows.join(standing, _DOCUMENT, "left")
         .withColumn("lines", F.split(F.col("row.text").cast("string"), "\n"))
         .withColumns({"kept": F.coalesce("kept", F.array()), "blanks": F.array_compact(blanks)})
         .select(
@@ -96,8 +105,8 @@ def _cleaned(docs: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _document() -> Column:
-    return F.struct(seniority().alias("seniority"), F.xxhash64(text_or_empty()).alias("text_hash"))
+def _document() -> list[Column]:
+    return [seniority().alias("seniority"), F.xxhash64(text_or_empty()).alias("text_hash")]
 
 
 def _plain_lines() -> Column:
@@ -111,56 +120,70 @@ def _tokens(line: Column) -> Column:
     return F.array_except(F.split(line, " "), F.lit([""]))
 
 
-def _distinct_lines(texts: DataFrame, share: Fraction) -> DataFrame:
-    """One row per distinct line: its first ``place``, ``size``, bitmaps and ``rarest`` tokens."""
-    lines = texts.select("document", F.posexplode(_plain_lines()).alias("line_no", "line"))
-    lines = lines.where(F.trim("line") != "")
-    hashes = F.transform(_tokens(F.col("line")), lambda token: F.hash(token))
+def _distinct_lines(texts: DataFrame) -> DataFrame:
+    """One row per distinct line: its first place, and the ``hashes`` of its distinct tokens."""
+    lines = texts.select(*_DOCUMENT, F.posexplode(_plain_lines()).alias("line_no", "line"))
+    hashed = lines.where(F.trim("line") != "").select(
+        F.xxhash64("line").alias("line_hash"),
+        F.xxhash64(F.lit(1), "line").alias("second_hash"),
+        *_PLACE,
+        F.transform(_tokens(F.col("line")), lambda token: F.hash(token)).alias("hashes"),
+    )
+    return first_per_key(hashed, ["line_hash", "second_hash"], _PLACE).select(*_PLACE, "hashes")
+
+
+def _sketches(lines: DataFrame, share: Fraction) -> DataFrame:
+    """Each line's ``id``, place, ``size``, bitmaps and ``rarest`` tokens.
 
-    def ranked(rarities: Column, own: Column) -> Column:
+    Counting and ranking are one query and read the same shuffle, so the texts are split only once.
+    """
+
+    def codes(rarities: Column) -> Column:
         def code(token_hash: Column) -> Column:
-            rarity = rarities[token_hash.bitwiseAND(RARITY_SLOTS - 1)]
-            return F.shiftleft(rarity.cast("long"), 32) + token_hash
+            rarity = F.get(rarities, token_hash.bitwiseAND(RARITY_SLOTS - 1)).cast("long")
+            # Spark sorts an array as plain numbers only if it knows that none is null.
+            return F.coalesce(F.shiftleft(rarity, 32) + token_hash, F.lit(0))
 
-        return F.struct(own.alias("hashes"), F.transform(own, code).alias("codes"))
+        return F.transform("hashes", code)
 
     # The table is used just once, so the optimizer puts it in its place and no row carries it.
-    tokens = let(F.col("rarities"), lambda table: let(hashes, lambda own: ranked(table, own)))
-    tokenized = lines.withColumn("rarities", _rarities(lines).scalar()).select(
-        F.xxhash64("line").alias("line_hash"),
-        F.struct("document", "line_no").alias("place"),
-        tokens.alias("tokens"),
-    )
+    by_rarity = F.sort_array(let(F.col("rarities"), codes))
     # A shift counts only the low six bits of its distance.
     flip = "bits ^ shiftleft(1L, h)"
-    bitmap = F.expr(f"aggregate(tokens.hashes, 0L, (bits, h) -> {flip})")
-    half_bitmap = F.expr(f"aggregate(tokens.hashes, 0L, (bits, h) -> if(h < 0, {flip}, bits))")
-    size = F.size("tokens.hashes")
-    sketches = tokenized.select(
-        "line_hash",
-        "place",
+    bitmap = F.expr(f"aggregate(hashes, 0L, (bits, h) -> {flip})")
+    half_bitmap = F.expr(f"aggregate(hashes, 0L, (bits, h) -> if(h < 0, {flip}, bits))")
+    size = F.size("hashes")
+    sketches = lines.withColumn("rarities", _rarities(lines).scalar()).select(
+        *_PLACE,
         size.alias("size"),
         bitmap.alias("bitmap"),
         F.when(size >= LONG_LINE_TOKENS, half_bitmap).alias("half_bitmap"),
-        F.slice(F.sort_array("tokens.codes"), 1, size - _at_least(share, size) + 2).alias("rarest"),
+        F.slice(by_rarity, 1, size - _at_least(share, size) + 2).alias("rarest"),
     )
-    firsts = first_per_key(sketches, ["line_hash", "bitmap"], ["place"])
-    return stored(firsts.drop("line_hash").withColumn("id", F.monotonically_increasing_id()))
+    return stored(sketches.select(F.monotonically_increasing_id().alias("id"), "*"))
 
 
 def _rarities(lines: DataFrame) -> DataFrame:
-    """One array: each slot's count of tokens in the whole corpus, on a logarithmic scale to 127."""
+    """One array: each slot's count of tokens in all the lines, on a logarithmic scale to 127."""
 
     def in_order(place: str, value: Column) -> Column:
         return F.sort_array(F.collect_list(F.struct(place, value.alias("value"))))["value"]
 
-    tokens = lines.select(F.explode(F.split("line", " ")).alias("token"))
-    # Every slot is counted once more, so that the array has no gaps.
-    slots = tokens.select(F.hash("token").bitwiseAND(RARITY_SLOTS - 1).alias("slot"))
-    counts = slots.union(lines.sparkSession.range(RARITY_SLOTS)).groupBy("slot").count()
-    grade = F.least(F.ceil(3 * F.log2("count")), F.lit(127)).cast("tinyint")
-    return stored(
-        counts.groupBy(F.floor(F.col("slot") / SLOTS_PER_ROW).alias("row"))
+    spark = lines.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(partitions // PARTITIONS_PER_COUNT, spark.sparkContext.defaultParallelism)
+    counts = (
+        lines.coalesce(tasks)
+        .select(F.explode("hashes").alias("token"))
+        .groupBy(F.col("token").bitwiseAND(RARITY_SLOTS - 1).alias("slot"))
+        .count()
+    )
+    grade = F.least(F.ceil(3 * F.log2(F.zeroifnull("count") + 1)), F.lit(127)).cast("tinyint")
+    return (
+        spark.range(RARITY_SLOTS)
+        .select(F.col("id").cast("int").alias("slot"))
+        .join(counts, "slot", "left")
+        .groupBy(F.floor(F.col("slot") / SLOTS_PER_ROW).alias("row"))
         .agg(in_order("slot", grade).alias("grades"))
         .agg(F.flatten(in_order("row", F.col("grades"))).alias("rarities"))
     )
@@ -173,38 +196,41 @@ def _at_least(share: Fraction, size: Column) -> Column:
 
 
 def _later_matches(sets: DataFrame, texts: DataFrame, share: Fraction) -> DataFrame:
-    """The ids of the distinct lines that have an earlier similar one."""
+    """The places of the distinct lines that have an earlier similar one."""
     next_token = F.coalesce(F.get("rarest", F.col("position") + 1), F.lit(0))
     parts = [stored(_promising_postings(sets, share, part)) for part in range(JOIN_PARTS)]
     postings = stored(
         reduce(DataFrame.union, parts)
         .repartition("id")
         .distinct()
-        .join(sets.select("id", "place", "rarest"), "id")
+        .join(sets.select("id", *_PLACE, "rarest"), "id")
         .withColumn("next_token", next_token)
         .drop("rarest")
     )
-    wanted = postings.groupBy(F.col("place.document").alias("document")).agg(
-        F.collect_set(F.struct("id", "place.line_no")).alias("wanted")
+    wanted = postings.groupBy(_DOCUMENT).agg(
+        F.collect_set(F.struct("id", "line_no")).alias("wanted")
     )
     token_sets = stored(
-        texts.join(wanted, "document")
-        .select("wanted", _plain_lines().alias("lines"))
-        .select("lines", F.inline("wanted"))
-        .select("id", F.col("lines")[F.col("line_no")].alias("line"))
-        .dropDuplicates(["id"])
+        texts.join(wanted, _DOCUMENT)
+        .select(*_DOCUMENT, "wanted", _plain_lines().alias("lines"))
+        .select(*_DOCUMENT, "lines", F.inline("wanted"))
+        .select("id", *_PLACE, F.col("lines")[F.col("line_no")].alias("line"))
+        .dropDuplicates(_PLACE)
     )
 
     def matched(later: DataFrame, earlier: DataFrame, *keys: str) -> DataFrame:
         same_keys = [F.col(f"a.{key}") == F.col(f"b.{key}") for key in keys]
-        conditions = [*same_keys, _passes_filters(share), F.col("b.place") < F.col("a.place")]
+        ours, theirs = (F.struct(*(f"{side}.{name}" for name in _PLACE)) for side in "ab")
+        conditions = [*same_keys, _passes_filters(share), theirs < ours]
         pairs = later.alias("a").join(earlier.alias("b"), conditions)
-        return _verified(pairs.select("a.id", F.col("b.id").alias("other")), token_sets, share)
+        pairs = pairs.select("a.id", F.col("b.id").alias("other"))
+        return stored(_verified(pairs, token_sets, share))
 
     kind = ("token", "next_token")
-    leaders = stored(top_per_group(postings, kind, ["place"], LEADERS, "rank"))
-    led = stored(matched(postings, leaders, *kind))
-    return led.union(matched(postings.join(led, "id", "left_anti"), postings, "token"))
+    leaders = stored(top_per_group(postings, kind, _PLACE, LEADERS, "rank"))
+    led = matched(postings, leaders, *kind)
+    others = matched(postings.join(led, "id", "left_anti"), postings, "token")
+    return led.union(others).select(_PLACE)
 
 
 def _promising_postings(sets: DataFrame, share: Fraction, part: int) -> DataFrame:
@@ -215,6 +241,7 @@ def _promising_postings(sets: DataFrame, share: Fraction, part: int) -> DataFram
 
     def prefixes(overlap: Fraction) -> DataFrame:
         prefix = F.slice("rarest", 1, F.col("size") - _at_least(overlap, F.col("size")) + 1)
+        # In the table's own column order, both joins can read one shuffle of the short prefixes.
         rows = sets.select("id", "size", *_BITMAPS, F.posexplode(prefix).alias("position", "token"))
         return rows.where(F.pmod("token", F.lit(JOIN_PARTS)) == part)
 
@@ -224,7 +251,9 @@ def _promising_postings(sets: DataFrame, share: Fraction, part: int) -> DataFram
         return these.alias("a").join(those.alias("b"), conditions, "left_semi")
 
     short_prefixes = prefixes(2 * share / (1 + share))
-    longer = meeting(prefixes(share), short_prefixes, F.expr("a.size >= b.size")).hint("rebalance")
+    # A token's partners are gone through many times, which is quickest when they lie side by side.
+    longer = meeting(prefixes(share), short_prefixes.hint("merge"), F.expr("a.size >= b.size"))
+    longer = longer.hint("rebalance")
     return longer.union(meeting(short_prefixes, longer, F.expr("a.size <= b.size")))
 
 
@@ -244,17 +273,17 @@ def _enough(overlap: Column, both_sizes: Column, share: Fraction) -> Column:
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, share: Fraction) -> DataFrame:
-    """The ``id`` of each line that is similar to an ``other`` line that it is paired with."""
+    """The ``id`` and place of each line that is similar to an ``other`` that it is paired with."""
     ours, theirs = (_tokens(F.col(name)) for name in ("line", "other_line"))
     overlap = F.size(F.array_intersect("ours", "theirs")).cast("long")
     is_match = _enough(overlap, F.size("ours").cast("long") + F.size("theirs"), share)
     return (
         pairs.distinct()
-        .join(lines.toDF("other", "other_line"), "other")
+        .join(lines.select("id", "line").toDF("other", "other_line"), "other")
         .join(lines, "id")
-        .select("id", ours.alias("ours"), theirs.alias("theirs"))
-        .groupBy("id")
+        .select("id", *_PLACE, ours.alias("ours"), theirs.alias("theirs"))
+        .groupBy("id", *_PLACE)
         .agg(F.bool_or(is_match).alias("has_match"))
         .where("has_match")
-        .select("id")
+        .drop("has_match")
     )
