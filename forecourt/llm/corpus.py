@@ -72,7 +72,7 @@ def stored(rows: DataFrame, compression: str = "snappy") -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, "corpus")
-    with _setting(spark, SHUFFLE_CLEANUP_SETTING, "true"):
+    with session_setting(spark, SHUFFLE_CLEANUP_SETTING, "true"):
         rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -82,11 +82,12 @@ def hash_joins_where_small(spark: SparkSession, limit: str = "64m") -> AbstractC
 
     A join with a larger partition, as a hot key makes it, is still sorted and merged.
     """
-    return _setting(spark, HASH_JOIN_SETTING, limit)
+    return session_setting(spark, HASH_JOIN_SETTING, limit)
 
 
 @contextmanager
-def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting of the session this value for the queries that run meanwhile."""
     before = spark.conf.get(name)
     spark.conf.set(name, value)
     try:

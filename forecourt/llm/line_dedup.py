@@ -19,16 +19,27 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.corpus import hash_joins_where_small, let, seniority, stored, text_or_empty
+from forecourt.llm.corpus import (
+    hash_joins_where_small,
+    let,
+    seniority,
+    session_setting,
+    stored,
+    text_or_empty,
+)
 from forecourt.operators.ranking import first_per_key, top_per_group
 
 THRESHOLD = 0.8
 
 # Tokens are counted in this many slots by their hash, so the table of counts has a fixed size.
 # Tokens that share a slot look commoner than they are, which costs time but never a match.
-RARITY_SLOTS = 1 << 19
+RARITY_BITS = 19
+RARITY_SLOTS = 1 << RARITY_BITS
 SLOTS_PER_ROW = 1 << 13
 
+# Spark aggregates in a quick map until that is full. It is given room for all the slots.
+QUICK_MAP_SETTING = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
+
 # A task sends up to a whole table of counts however little it has read, so it reads several parts.
 PARTITIONS_PER_COUNT = 8
 
@@ -160,7 +171,8 @@ def _sketches(lines: DataFrame, share: Fraction) -> DataFrame:
         F.when(size >= LONG_LINE_TOKENS, half_bitmap).alias("half_bitmap"),
         F.slice(by_rarity, 1, size - _at_least(share, size) + 2).alias("rarest"),
     )
-    return stored(sketches.select(F.monotonically_increasing_id().alias("id"), "*"))
+    with session_setting(lines.sparkSession, QUICK_MAP_SETTING, str(RARITY_BITS)):
+        return stored(sketches.select(F.monotonically_increasing_id().alias("id"), "*"))
 
 
 def _rarities(lines: DataFrame) -> DataFrame:
