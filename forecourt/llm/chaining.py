@@ -1,7 +1,9 @@
 """From seed matches between two texts to aligned passages. Positions and lengths count words."""
 
+import heapq
 import math
 from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from itertools import accumulate, pairwise
 from typing import NamedTuple
 
@@ -17,6 +19,27 @@ MAX_GAP_EDITS = 10
 RESUME_WORDS = 3
 
 
+@dataclass(frozen=True)
+class Repeat:
+    """A passage repeats another if it is this long, and this share of it needs no edit."""
+
+    min_words: int = 50
+    min_identity: float = 0.8
+
+    @property
+    def reach(self) -> int:
+        """How far from a seed to look. A longer passage has a half that is at least as alike."""
+        return 2 * self.min_words
+
+    def allows(self, words: int, edits: int) -> bool:
+        """Whether a stretch is a repeat. Arrays are judged element by element."""
+        return (words >= self.min_words) & (words - edits >= self.min_identity * words)
+
+    def most_edits(self, words: int) -> int:
+        """The edits that a repeat of this length may have."""
+        return words - math.ceil(self.min_identity * words)
+
+
 class Match(NamedTuple):
     """``length`` equal words, from ``ours`` in our text and from ``theirs`` in the other."""
 
@@ -128,6 +151,56 @@ def aligned(
             stretches += [(low, worst), (worst + 1, high)]
 
 
+def passage_through(
+    ours: list[int], theirs: list[int], x: int, y: int, repeat: Repeat
+) -> Passage | None:
+    """The repeat that pairs our word ``x`` with their word ``y``, if there is one.
+
+    Of several it is the one whose equal words outnumber its edits by most, and then the longest.
+    """
+    backs = _ends(ours[:x][::-1], theirs[:y][::-1], repeat)
+    aheads = _ends(ours[x:], theirs[y:], repeat)
+    passages = (
+        Passage(x - back, x + ahead, edits + more)
+        for edits, back in backs.items()
+        for more, ahead in aheads.items()
+        if repeat.allows(back + ahead, edits + more)
+    )
+    return max(passages, key=lambda p: (p.end - p.start - 2 * p.edits, p.edits, p), default=None)
+
+
+def _ends(ours: list[int], theirs: list[int], repeat: Repeat) -> dict[int, int]:
+    """By number of edits, how many of our words align from the start of both texts.
+
+    An alignment goes from match to match, however short, but ends only on one that is long enough
+    for the gap before it. It is given up once its excess of edits is more than a passage of
+    ``repeat.reach`` words has in all.
+    """
+    most, allowance = repeat.most_edits(repeat.reach), 1 - repeat.min_identity
+    ends = {0: agreeing(ours, theirs, 0, 0)}
+    waiting, furthest = [(0, ends[0], ends[0], 0.0)], {}
+    while waiting:
+        edits, x, y, excess = heapq.heappop(waiting)
+        if furthest.get(y - x, -1) >= x:
+            continue
+        furthest[y - x] = x
+        near = theirs[y : y + MAX_GAP_EDITS + 1]
+        for skip, word in enumerate(ours[x : x + MAX_GAP_EDITS + 1]):
+            if word not in near:
+                continue
+            for their_skip in (at for at, other in enumerate(near) if other == word):
+                gap = max(skip, their_skip)
+                owed = excess + gap - allowance * skip
+                if owed > most or furthest.get(y + their_skip - x - skip, -1) > x + skip:
+                    continue
+                length = agreeing(ours, theirs, x + skip, y + their_skip)
+                end, owed = x + skip + length, max(owed - allowance * length, 0)
+                heapq.heappush(waiting, (edits + gap, end, y + their_skip + length, owed))
+                if length * MAX_GAP_EDITS >= gap * RESUME_WORDS:
+                    ends[edits + gap] = max(end, ends.get(edits + gap, 0))
+    return ends
+
+
 class _PrefixMaxima:
     """A sparse Fenwick tree: the greatest value offered below a position, in logarithmic time."""
 
@@ -161,7 +234,7 @@ def _maximal(ours: list[int], theirs: list[int], chain: Sequence[Match]) -> list
         room = max(our_end - x, their_end - y)
         while start > room and ours[x + start - 1] == theirs[y + start - 1]:
             start -= 1
-        length += _agreeing(ours, theirs, x + length, y + length)
+        length += agreeing(ours, theirs, x + length, y + length)
         matches.append(Match(x + start, y + start, length - start))
         our_end, their_end = x + length, y + length
     return matches
@@ -176,7 +249,7 @@ def _resumed(ours: list[int], theirs: list[int], x: int, y: int) -> list[Match]:
         if not options:
             return matches
         our_skip, their_skip = min(options, key=max)
-        length = _agreeing(ours, theirs, x + our_skip, y + their_skip)
+        length = agreeing(ours, theirs, x + our_skip, y + their_skip)
         matches.append(Match(x + our_skip, y + their_skip, length))
         x, y = x + our_skip + length, y + their_skip + length
 
@@ -188,7 +261,7 @@ def _skips(words: list[int], start: int) -> dict[tuple[int, ...], int]:
     return {runs[skip]: skip for skip in reversed(range(len(runs)))}
 
 
-def _agreeing(ours: list[int], theirs: list[int], x: int, y: int) -> int:
+def agreeing(ours: list[int], theirs: list[int], x: int, y: int) -> int:
     length, most = 0, min(len(ours) - x, len(theirs) - y)
     while length < most and ours[x + length] == theirs[y + length]:
         length += 1

@@ -1,16 +1,16 @@
 """Removing passages that repeat an earlier document, also where some of their words were changed.
 
-1. Each distinct text picks seeds: of every few runs of words, the one with the smallest hash. Only
-   seeds within a long stretch of seeds that other texts hold too are kept.
-2. Each seed is joined to its earliest occurrence, so a passage in any number of documents costs one
-   match per occurrence, not one per pair. A second, passage-long seed at the same place keeps an
-   earlier text that has just a part of the passage from hiding the one that has all of it.
-3. The matches between two texts are chained, and each chain that spans half a passage is aligned
-   word by word.
+1. Every run of a few words is a seed. Each distinct text keeps those that other texts hold too.
+2. Most repeats are long and plain, and are settled by a few leading seeds: of every few, the one
+   with the smallest hash, within a long stretch of such. Each is joined to its earliest occurrence,
+   so a passage in any number of documents costs one match per occurrence, not one per pair. A
+   second, passage-long seed at the same place makes sure of exact passages. The matches between two
+   texts are chained, and each chain that spans half a passage is aligned word by word.
+3. Every seed that this leaves outside a passage, leading or not, is tried against all its earlier
+   holders until one aligns. It must lie in a long stretch of shared seeds.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from forecourt.llm import arrays, chaining, spans
+from forecourt.llm import arrays, chaining, seed_search, spans
+from forecourt.llm.chaining import Repeat
 from forecourt.llm.corpus import seniority, stored, text_digest, text_or_empty
 from forecourt.llm.distinct_texts import DistinctTexts, KeyCounts
 from forecourt.llm.words import Words, words_of
@@ -41,14 +42,6 @@ _FINDING = pa.struct(
 )
 
 
-@dataclass(frozen=True)
-class Repeat:
-    """A passage repeats another if it is this long, and this share of it needs no edit."""
-
-    min_words: int = 50
-    min_identity: float = 0.8
-
-
 def remove_repeated_passages(docs: DataFrame, repeat: Repeat = Repeat()) -> DataFrame:
     """Cut from each text the passages that repeat one in a document with a smaller doc_id.
 
@@ -60,22 +53,25 @@ def remove_repeated_passages(docs: DataFrame, repeat: Repeat = Repeat()) -> Data
     rows each get the same result. Repeats within one text stay.
     """
     texts = DistinctTexts.of(docs)
-    per_text = (
-        stored(_chains(texts, stored(_shared_seeds(texts, repeat)), repeat))
-        .groupBy("text_no")
-        .agg(F.collect_list(F.struct("source_id", "runs", "words")).alias("chains"))
-    )
+    seeds = stored(_shared_seeds(texts, repeat), "zstd")
+    leading = seeds.select("seniority", "text_no", F.inline("leading"))
+    chained = stored(_aligned(texts, stored(_chains(texts, leading, repeat), "zstd"), repeat))
+    asking = stored(_unaligned(seeds, chained), "zstd")
+    shared = seeds.select("seniority", "text_no", F.inline("shared"))
+    searched = seed_search.passages_at(asking, shared, texts.table, repeat)
+    per_text = _per_text(chained.unionByName(searched))
     leads = texts.table.select("text_no", "digest", "seniority").join(per_text, "text_no", "left")
 
     @F.arrow_udf(from_arrow_type(_FINDING))
-    def findings(strings: pa.Array, chains: pa.Array, copy_of: pa.Array) -> pa.Array:
+    def findings(strings: pa.Array, aligned: pa.Array, copy_of: pa.Array) -> pa.Array:
         found = []
         for part in arrays.portions(pc.binary_length(strings).to_numpy()):
-            found += _findings(strings[part].to_pylist(), chains[part], copy_of[part], repeat)
+            found += _findings(strings[part].to_pylist(), aligned[part], copy_of[part], repeat)
         return pa.array(found, _FINDING)
 
     is_copy = seniority() > F.col("seniority")
-    found = findings("text", F.when(~is_copy, F.col("chains")), F.when(is_copy, F.col("seniority")))
+    copy_of = F.when(is_copy, F.col("seniority"))
+    found = findings("text", F.when(~is_copy, F.col("aligned")), copy_of)
     return (
         docs.select("doc_id", text_digest().alias("digest"), text_or_empty().alias("text"))
         .join(leads, "digest")
@@ -90,16 +86,22 @@ def remove_repeated_passages(docs: DataFrame, repeat: Repeat = Repeat()) -> Data
 
 def _seeds(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The hash, the position among all the words, and the text of each seed."""
+    places = arrays.window_starts(words.offsets, SEED_WORDS)
+    hashes = arrays.window_hashes(words.hashes, SEED_WORDS)[places]
+    return hashes, places, arrays.owners(np.searchsorted(places, words.offsets))
+
+
+def _is_smallest(words: Words, hashes: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether each seed has the smallest hash of some SEED_CHOICES seeds in a row."""
     margin = SEED_CHOICES - 1
-    starts = arrays.window_starts(words.offsets, SEED_WORDS)
     runs = np.full(len(words.hashes) + 2 * margin, ~np.uint64(0))
-    runs[starts + margin] = arrays.window_hashes(words.hashes, SEED_WORDS)[starts]
+    runs[places + margin] = hashes
     picked = ~arrays.window_minima(~arrays.window_minima(runs, SEED_CHOICES), SEED_CHOICES)
-    places = starts[runs[starts + margin] == picked[starts]]
-    return runs[places + margin], places, arrays.owners(np.searchsorted(places, words.offsets))
+    return hashes == picked[places]
 
 
 def _shared_seeds(texts: DistinctTexts, repeat: Repeat) -> DataFrame:
+    """For each text, the seeds ``shared`` with other texts, and the ``leading`` ones."""
     # The shortest passage has a seed among its first few words, and this many words from there.
     long_words = max(repeat.min_words - SEED_CHOICES + 1, SEED_WORDS)
 
@@ -112,23 +114,37 @@ def _shared_seeds(texts: DistinctTexts, repeat: Repeat) -> DataFrame:
     def shared(batch: pa.RecordBatch, counts: KeyCounts) -> pa.RecordBatch:
         words = words_of(batch["text"].to_pylist())
         hashes, places, text = _seeds(words)
-        kept = np.flatnonzero(counts(hashes) > 1)
+        position = (places - words.offsets[text]).astype(np.int32)
+        held = np.flatnonzero(counts(hashes) > 1)
+        held = held[_in_long_stretch(places[held], text[held], repeat.min_words // 2)]
+        kept = held[_is_smallest(words, hashes, places)[held]]
         kept = kept[_in_long_stretch(places[kept], text[kept], repeat.min_words // 2)]
         roomy = kept[places[kept] + long_words <= words.offsets[text[kept] + 1]]
         long_runs = words.hashes[places[roomy, None] + np.arange(long_words)]
         long_seeds = long_runs @ (arrays.mixed(np.arange(long_words)) | 1)
-        both = np.concatenate([kept, roomy])
+
+        def listed(which: np.ndarray, seeds: np.ndarray, **more: np.ndarray) -> pa.Array:
+            fields = {"seed": seeds.view(np.int64), "position": position[which]} | more
+            order = which.argsort(kind="stable")
+            offsets = np.searchsorted(text[which[order]], np.arange(len(batch) + 1))
+            return arrays.lists(pa.record_batch(fields).take(order).to_struct_array(), offsets)
+
+        previous = np.maximum(words.hashes[places[held] - 1].astype(np.uint32), 1).view(np.int32)
+        both, seeds = np.concatenate([kept, roomy]), np.concatenate([hashes[kept], long_seeds])
+        length = np.int32([SEED_WORDS, long_words]).repeat([len(kept), len(roomy)])
         return pa.record_batch(
             {
-                "seed": np.concatenate([hashes[kept], long_seeds]).view(np.int64),
-                "seniority": batch["seniority"].take(text[both]),
-                "text_no": batch["text_no"].take(text[both]),
-                "position": (places[both] - words.offsets[text[both]]).astype(np.int32),
-                "length": np.int32([SEED_WORDS, long_words]).repeat([len(kept), len(roomy)]),
+                "seniority": batch["seniority"],
+                "text_no": batch["text_no"],
+                "shared": listed(held, hashes[held], previous=previous * (position[held] > 0)),
+                "leading": listed(both, seeds, length=length),
             }
         )
 
-    schema = "seed long, seniority long, text_no long, position int, length int"
+    schema = (
+        "seniority long, text_no long, shared array<struct<seed long, position int, previous int>>,"
+        " leading array<struct<seed long, position int, length int>>"
+    )
     return texts.with_key_counts(distinct_per_text, shared, schema)
 
 
@@ -144,6 +160,7 @@ def _in_long_stretch(places: np.ndarray, text: np.ndarray, words: int) -> np.nda
 def _chains(texts: DistinctTexts, seeds: DataFrame, repeat: Repeat) -> DataFrame:
     """Each chain with the source's words around it. A source is sent once per block of texts."""
     sources = first_per_key(seeds.drop("length"), ["seed"], ["seniority", "text_no", "position"])
+    sources = sources.select("seed", "seniority", "text_no", "position")
     sources = sources.toDF("seed", "source_id", "source_no", "source_position")
     match = F.struct("text_no", "position", "source_position", "length")
     matches = stored(
@@ -185,38 +202,99 @@ def _chains_of(batch: pa.RecordBatch, repeat: Repeat) -> Iterator[tuple]:
                 yield text_no[low], source_ids[row[low]], flat, around.astype(np.int32)
 
 
+def _aligned(texts: DistinctTexts, chains: DataFrame, repeat: Repeat) -> DataFrame:
+    """The passages along the chains."""
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in arrays.portions(pc.binary_length(batch["text"]).to_numpy()):
+                found = list(_passages(batch[part], repeat))
+                yield pa.RecordBatch.from_struct_array(pa.array(found, seed_search.FOUND))
+
+    return (
+        chains.groupBy("text_no")
+        .agg(F.collect_list(F.struct("source_id", "runs", "words")).alias("chains"))
+        .join(texts.table.select("text_no", "text"), "text_no")
+        .mapInArrow(align, from_arrow_type(seed_search.FOUND))
+    )
+
+
+def _passages(batch: pa.RecordBatch, repeat: Repeat) -> Iterator[tuple]:
+    hashes, offsets, *_ = words_of(batch["text"].to_pylist())
+    for row, text_no in enumerate(batch["text_no"].to_pylist()):
+        ours = hashes[offsets[row] : offsets[row + 1]].astype(np.int32).tolist()
+        for chain in batch["chains"][row]:
+            links = chain["runs"].values.to_numpy().reshape(-1, 3).tolist()
+            theirs = chain["words"].values.to_numpy().tolist()
+            passages = chaining.aligned(ours, theirs, links, repeat.min_words, repeat.min_identity)
+            yield from ((text_no, *passage, chain["source_id"].as_py()) for passage in passages)
+
+
+def _per_text(passages: DataFrame) -> DataFrame:
+    passage = F.array("start", "end", "edits", "source_id")
+    return passages.groupBy("text_no").agg(F.collect_list(passage).alias("aligned"))
+
+
+def _unaligned(seeds: DataFrame, passages: DataFrame) -> DataFrame:
+    """The shared seeds with a word in no passage. The first of a series has no previous word."""
+
+    def outside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in arrays.portions(batch["shared"].value_lengths().to_numpy()):
+                yield _unaligned_of(batch[part])
+
+    return (
+        seeds.select("seniority", "text_no", "shared")
+        .where(F.size("shared") > 0)
+        .join(_per_text(passages), "text_no", "left")
+        .mapInArrow(outside, "seed long, seniority long, text_no long, position int, previous int")
+    )
+
+
+def _unaligned_of(batch: pa.RecordBatch) -> pa.RecordBatch:
+    seed, position, previous = (field.to_numpy() for field in batch["shared"].flatten().flatten())
+    text = pc.list_parent_indices(batch["shared"]).to_numpy()
+    places = (text << 32) + position
+    passages = batch["aligned"].flatten().flatten().to_numpy().reshape(-1, 4)
+    origins = pc.list_parent_indices(batch["aligned"]).to_numpy() << 32
+    starts, ends = np.sort(origins + passages[:, :2].T)
+    is_outside = np.zeros(len(places), bool)
+    for word in (places + step for step in range(SEED_WORDS)):
+        is_outside |= starts.searchsorted(word, "right") == ends.searchsorted(word, "right")
+    kept = np.flatnonzero(is_outside)
+    return pa.record_batch(
+        {
+            "seed": seed[kept],
+            "seniority": batch["seniority"].take(text[kept]),
+            "text_no": batch["text_no"].take(text[kept]),
+            "position": position[kept],
+            "previous": previous[kept] * ~arrays.changes(places[kept] - np.arange(len(kept))),
+        }
+    )
+
+
 def _findings(
-    strings: list[str], chains: pa.Array, copy_of: pa.Array, repeat: Repeat
+    strings: list[str], aligned: pa.Array, copy_of: pa.Array, repeat: Repeat
 ) -> Iterator[tuple]:
     """For each text: its number of words, how many of them are repeats, and the passages."""
     words = words_of(strings)
-    for text, (low, high), own_chains, original in zip(
-        strings, pairwise(words.offsets.tolist()), chains, copy_of.to_pylist()
+    for text, (low, high), own, original in zip(
+        strings, pairwise(words.offsets.tolist()), aligned.to_pylist(), copy_of.to_pylist()
     ):
         count = high - low
         if original is not None and count >= repeat.min_words:
             yield count, count, [(0, len(text.encode()), count, 0, original)]
-        elif not own_chains.is_valid:
+        elif not own:
             yield count, 0, []
         else:
-            ours = words.hashes[low:high].astype(np.int32).tolist()
+            # By start, then longest, closest and earliest first.
+            own.sort(key=lambda each: (each[0], -each[1], *each[2:]))
             bytes_at = np.flatnonzero(np.frombuffer(text.encode() + b" ", np.uint8) >> 6 != 0b10)
             starts, ends = bytes_at[words.starts[low:high]], bytes_at[words.ends[low:high]]
             passages, covered, reached = [], 0, 0
-            for (start, end, edits), source_id in _passages(ours, own_chains, repeat):
+            for start, end, edits, source_id in own:
                 if end > reached:
                     passages.append((starts[start], ends[end - 1], end - start, edits, source_id))
                     covered += end - max(start, reached)
                     reached = end
             yield count, covered, passages
-
-
-def _passages(ours: list[int], chains: pa.ListScalar, repeat: Repeat) -> list[tuple]:
-    """Aligned passages and their sources: by start, then longest, closest and earliest first."""
-    found = []
-    for chain in chains:
-        links = chain["runs"].values.to_numpy().reshape(-1, 3).tolist()
-        theirs = chain["words"].values.to_numpy().tolist()
-        passages = chaining.aligned(ours, theirs, links, repeat.min_words, repeat.min_identity)
-        found += [(passage, chain["source_id"].as_py()) for passage in passages]
-    return sorted(found, key=lambda each: (each[0].start, -each[0].end, each[0].edits, each[1]))

@@ -6,8 +6,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from forecourt.llm import chaining, queries
+from forecourt.llm import chaining, queries, seed_search
 from forecourt.llm.passage_dedup import remove_repeated_passages
+from forecourt.llm.words import words_of
 from tests.llm import plain
 from tests.llm.corpora import bag, edited, frame, odd_rows, prose, words
 
@@ -92,6 +93,35 @@ def test_every_edited_copy_of_a_hot_passage_is_found(planted):
     assert 100 <= min(removed) and max(removed) <= 132
 
 
+def numbered(stem: str, count: int) -> list[str]:
+    return [f"{stem}w{at}" for at in range(count)]
+
+
+def test_an_edited_copy_is_found_behind_partial_holders(spark, monkeypatch):
+    # Made-up words. The excerpts outnumber a tile, so the holders of their seeds are split.
+    monkeypatch.setattr(seed_search, "TILE_ROWS", 8)
+    passage = numbered("p", 60)
+    texts = {n: [f"own{n}", *passage[:48]] for n in range(1, 40)} | {40: passage}
+    texts |= {n: [*passage[:29], f"own{n}", *passage[30:]] for n in range(41, 60)}
+    docs = frame(spark, [(doc_id, " ".join(text)) for doc_id, text in texts.items()])
+    found = remove_repeated_passages(docs).collect()
+    assert {row.doc_id: [each[2:] for each in row.passages] for row in found} == {
+        n: [(60, 1, 40)] if n > 40 else [] for n in texts
+    }
+
+
+def test_a_holder_that_only_looks_alike_does_not_hide_the_next(spark):
+    # Made-up words. The twin's hash ends in the same byte as that of the passage's last word.
+    passage, others = numbered("p", 50), numbered("twin", 5000)
+    last, *rest = words_of([passage[-1], *others]).hashes % 256
+    texts = [[*passage[:49], others[rest.index(last)]], passage]
+    texts.append([*passage[:20], "changed", *passage[21:47], "too", *passage[48:]])
+    found = remove_repeated_passages(frame(spark, list(enumerate(map(" ".join, texts)))))
+    assert [(row.doc_id, *each[2:]) for row in found.collect() for each in row.passages] == [
+        (2, 50, 2, 1)
+    ]
+
+
 def test_odd_rows(spark):
     rows = odd_rows()
     rows.append((911, f"{rows[-1][1]} more"))
