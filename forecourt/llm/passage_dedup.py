@@ -7,7 +7,7 @@
    second, passage-long seed at the same place makes sure of exact passages. The matches between two
    texts are chained, and each chain that spans half a passage is aligned word by word.
 3. Every seed that this leaves outside a passage, leading or not, is tried against all its earlier
-   holders until one aligns. It must lie in a long stretch of shared seeds.
+   holders until one aligns. A single seed is enough for that.
 """
 
 from collections.abc import Iterator
@@ -116,7 +116,6 @@ def _shared_seeds(texts: DistinctTexts, repeat: Repeat) -> DataFrame:
         hashes, places, text = _seeds(words)
         position = (places - words.offsets[text]).astype(np.int32)
         held = np.flatnonzero(counts(hashes) > 1)
-        held = held[_in_long_stretch(places[held], text[held], repeat.min_words // 2)]
         kept = held[_is_smallest(words, hashes, places)[held]]
         kept = kept[_in_long_stretch(places[kept], text[kept], repeat.min_words // 2)]
         roomy = kept[places[kept] + long_words <= words.offsets[text[kept] + 1]]

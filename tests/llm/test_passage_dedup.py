@@ -1,6 +1,7 @@
 """Chains are held against the quadratic recurrence, and passages against known repeats."""
 
-from itertools import pairwise
+from collections import Counter
+from itertools import pairwise, product
 
 import pytest
 from hypothesis import given, settings
@@ -122,6 +123,38 @@ def test_a_holder_that_only_looks_alike_does_not_hide_the_next(spark):
     ]
 
 
+def test_short_passages_with_many_edits_are_all_found(spark):
+    # Made-up words, with edits at random places between the first word and the last.
+    rows, cases = [], {}
+    for length, percent, kinds in product((50, 60, 80, 100), (10, 15, 20), ("r", "rid")):
+        for _ in range(100):
+            n = len(rows)
+            first, *middle, last = numbered(f"p{n}", length)
+            changed = edited(" ".join(middle), length * percent // 100, n, kinds)
+            for doc_id, text in ((n, changed), (n + 1, " ".join(middle))):
+                rows.append((doc_id, f"before{doc_id} {first} {text} {last} after{doc_id}"))
+            cases[n + 1] = length, percent
+    found = remove_repeated_passages(frame(spark, rows)).where("n_removed_words > 0").collect()
+    assert dict(Counter(cases[row.doc_id] for row in found)) == dict(Counter(cases.values()))
+    texts = dict(rows)
+    for row in found:
+        for start, end, n_words, n_edits, source_id in row.passages:
+            passage, source = texts[row.doc_id][start:end].split(), texts[source_id].split()
+            assert len(passage) == n_words >= max(50, 5 * n_edits)
+            assert plain.edit_distance(passage, source, anywhere=True) <= n_edits
+
+
+def test_one_seed_is_enough(spark):
+    # Made-up words. Every fifth is changed, which leaves one run of five, at the start.
+    rows = []
+    for n in range(0, 40, 2):
+        passage = numbered(f"p{n}", 54)
+        copy = [f"new{n}" if at and at % 5 == 0 else word for at, word in enumerate(passage)]
+        rows += [(n, f"{prose(n, 5)} {' '.join(passage)}"), (n + 1, " ".join(copy))]
+    found = remove_repeated_passages(frame(spark, rows)).select("doc_id", "n_removed_words")
+    assert bag(found) == bag([(n, 54 * (n % 2)) for n in range(40)])
+
+
 def test_odd_rows(spark):
     rows = odd_rows()
     rows.append((911, f"{rows[-1][1]} more"))
