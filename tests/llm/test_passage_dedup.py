@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from forecourt.llm import chaining, queries, seed_search
+from forecourt.llm import chaining, corpus, passage_dedup, queries, seed_search
 from forecourt.llm.passage_dedup import remove_repeated_passages
 from forecourt.llm.words import words_of
 from tests.llm import plain
@@ -111,6 +111,31 @@ def test_an_edited_copy_is_found_behind_partial_holders(spark, monkeypatch):
     }
 
 
+def test_a_hot_seed_is_searched_in_waves_without_loss(spark, monkeypatch):
+    # Made-up words. Only the search finds the copies, and its tiles are longer than a batch.
+    def stored(rows, *options):
+        table = corpus.stored(rows, *options)
+        if "source_position" in rows.columns:
+            hits_per_wave.append(table.count())
+        return table
+
+    hits_per_wave = []
+    monkeypatch.setattr(seed_search, "stored", stored)
+    monkeypatch.setattr(seed_search, "TILE_ROWS", 8)
+    per_block = 250_000 // spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(passage_dedup, "WAVE_BYTES_PER_BLOCK", per_block)
+    passage = numbered("p", 60)
+    texts = {n: [f"own{n}", *passage[:48]] for n in range(1, 40)} | {40: passage}
+    texts |= {n: [*passage[:29], f"own{n}", *passage[30:]] for n in range(41, 60)}
+    docs = frame(spark, [(doc_id, " ".join(text)) for doc_id, text in texts.items()])
+    with corpus.session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "11"):
+        found = remove_repeated_passages(docs).collect()
+    assert {row.doc_id: [each[2:] for each in row.passages] for row in found} == {
+        n: [(60, 1, 40)] if n > 40 else [] for n in texts
+    }
+    assert 0 < max(hits_per_wave) < sum(hits_per_wave)
+
+
 def test_a_holder_that_only_looks_alike_does_not_hide_the_next(spark):
     # Made-up words. The twin's hash ends in the same byte as that of the passage's last word.
     passage, others = numbered("p", 50), numbered("twin", 5000)
