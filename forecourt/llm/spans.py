@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from forecourt.llm.corpus import let
+
 
 def span(start: Column, end: Column) -> Column:
     """One span."""
@@ -22,10 +24,14 @@ def merged(spans: Column) -> Column:
 
 def without(data: Column, spans: Column) -> Column:
     """The bytes of the binary ``data`` that no span covers."""
-    gaps = F.zip_with(
-        F.array_prepend(spans["end"], 0),
-        F.array_append(spans["start"], F.length(data)),
-        lambda start, end: F.substring(data, start + 1, end - start).cast("string"),
-    )
+
+    def gaps(whole: Column) -> Column:
+        return F.zip_with(
+            F.array_prepend(spans["end"], 0),
+            F.array_append(spans["start"], F.length(whole)),
+            lambda start, end: F.substring(whole, start + 1, end - start).cast("string"),
+        )
+
+    # Spark copies a binary column each time it is read, so it is read once and not for each gap.
     # Only strings can be joined in one step; the casts neither check nor change a byte.
-    return F.array_join(gaps, "").cast("binary")
+    return F.array_join(let(data, gaps), "").cast("binary")

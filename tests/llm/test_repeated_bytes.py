@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from forecourt.llm import arrays, burrows_wheeler, queries
+from forecourt.llm import arrays, burrows_wheeler, corpus, queries, repeated_bytes
 from forecourt.llm.repeated_bytes import remove_repeated_bytes
 from tests.llm import plain
 from tests.llm.corpora import bag, edited, frame, odd_rows, prose
@@ -63,6 +63,19 @@ def test_hot_passages_are_split_over_groups_without_loss(spark, length):
     assert removed(spark, rows, length, 20) == bag(plain.without_repeated_bytes(rows, length))
 
 
+def test_a_common_line_is_not_stored_window_by_window(spark, monkeypatch):
+    def stored(rows, *options):
+        table = corpus.stored(rows, *options)
+        sizes.append(table.count())
+        return table
+
+    sizes, line = [], prose(0, 100)
+    monkeypatch.setattr(repeated_bytes, "stored", stored)
+    rows = [(n, f"{prose(n, 3)} {line} {prose(n + 100, 3)}") for n in range(1, 61)]
+    assert removed(spark, rows, 50, 20) == bag(plain.without_repeated_bytes(rows, 50))
+    assert max(sizes) < len(rows) * len(line) / 5
+
+
 def test_the_job_matches_brute_force_on_the_sample(spark, medium, sample_docs):
     expected = [
         (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest())
