@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.draws import SEED, uniform_draw
 from forecourt.functions.numbers import finite
 from forecourt.operators import eligibility
+from forecourt.operators.binned_forest import BinnedForest, Forest
 from forecourt.operators.eligibility import eligible
 from forecourt.operators.features import (
     VectorLayout,
@@ -20,6 +21,7 @@ from forecourt.operators.features import (
 )
 from forecourt.operators.joins import look_up
 from forecourt.session import together
+from forecourt.sources import files
 from forecourt.sources.scratch import staged
 
 NUMBERS = ("price", "engine", "mileage", "model_year")
@@ -38,15 +40,11 @@ FOLDS = 5
 # and for cheap and dear cars they would be wider than any markdown.
 PRICE_STEP = 1.05
 
+# MLlib needs about a kilobyte for each training listing. Beyond this many, the same kind of forest
+# is grown from packed rows.
+MAX_MLLIB_ROWS = 200_000
 
-@dataclass(frozen=True)
-class Forest:
-    """How finely the trees may divide the listings. A number is cut into up to ``bins`` ranges."""
-
-    trees: int = 100
-    depth: int = 10
-    bins: int = 100
-    min_rows_per_leaf: int = 5
+_INPUTS = [f"{name}_input" for name in (*NUMBERS, *CATEGORIES)]
 
 
 def train_test_split(
@@ -79,7 +77,7 @@ class SellTimeModel:
     spelling would tell them the listing's own label.
     """
 
-    forest: RandomForestRegressionModel
+    forest: RandomForestRegressionModel | BinnedForest
     effects: DataFrame
     medians: dict[str, float]
     label_range: tuple[float, float]
@@ -109,12 +107,15 @@ class SellTimeModel:
             seed=seed,
         )
 
-        def fit() -> RandomForestRegressionModel:
+        def fit() -> RandomForestRegressionModel | BinnedForest:
             inputs = rows
             for name in CATEGORIES:
                 own = effects_by_fold.where(F.col("feature") == name).drop("feature")
                 inputs = look_up(inputs, own.toDF(name, "fold", f"{name}_effect"), [name, "fold"])
             examples = _with_inputs(inputs, dict.fromkeys(NUMBERS))
+            if count > MAX_MLLIB_ROWS:
+                examples = examples.select("listing_id", *_INPUTS, F.col(LABEL).cast("double"))
+                return BinnedForest.fit(staged(examples), _INPUTS, LABEL, shape, seed)
             examples = examples.select("listing_id", "features", LABEL)
             return learner.fit(laid_out_for_fitting(examples, ["listing_id"], count))
 
@@ -138,9 +139,13 @@ class SellTimeModel:
             F.struct(*[F.lit(self.medians[name]).alias(name) for name in NUMBERS]).alias("medians"),
             F.lit(list(self.label_range)).alias("label_range"),
         )
+        if isinstance(self.forest, BinnedForest):
+            save_forest = partial(self.forest.save, spark, f"{path}/binned_forest")
+        else:
+            save_forest = partial(self.forest.save, f"{path}/forest")
         together(
             spark,
-            partial(self.forest.save, f"{path}/forest"),
+            save_forest,
             partial(self.effects.write.parquet, f"{path}/effects"),
             partial(numbers.write.parquet, f"{path}/numbers"),
         )
@@ -148,9 +153,13 @@ class SellTimeModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "SellTimeModel":
         """Read what ``save`` wrote."""
+        if files.exists(spark, f"{path}/binned_forest"):
+            load_forest = partial(BinnedForest.load, spark, f"{path}/binned_forest")
+        else:
+            load_forest = partial(RandomForestRegressionModel.load, f"{path}/forest")
         forest, effects, numbers = together(
             spark,
-            partial(RandomForestRegressionModel.load, f"{path}/forest"),
+            load_forest,
             lambda: spark.read.parquet(f"{path}/effects"),
             lambda: spark.read.parquet(f"{path}/numbers").first(),
         )
@@ -229,6 +238,6 @@ def _with_inputs(listings: DataFrame, medians: dict[str, float | None]) -> DataF
         name: F.coalesce(F.col(f"{name}_effect"), F.lit(0.0)) for name in CATEGORIES
     }
     values["price"] = F.floor(F.log(PRICE_STEP, F.greatest(values["price"], F.lit(1.0))))
-    inputs = {f"{name}_input": value for name, value in values.items()}
+    inputs = {f"{name}_input": value.cast("double") for name, value in values.items()}
     prepared = listings.withColumns(inputs)
-    return VectorAssembler(inputCols=list(inputs), outputCol="features").transform(prepared)
+    return VectorAssembler(inputCols=_INPUTS, outputCol="features").transform(prepared)
