@@ -1,6 +1,7 @@
 """Reading stored pages. All pages written out here are made up for the tests."""
 
 import random
+import sys
 from datetime import datetime
 
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from forecourt.functions import markup
 from forecourt.operators import crawl_chains, pages
 from forecourt.plans import stored_pages
+from forecourt.schemas import BIGINT
 from tests import brute_force
 from tests.support import assert_same_rows, exported, frame, records, table, tuples
 
@@ -144,3 +146,16 @@ def test_long_walks_that_merge_and_loop(spark, shuffled, block_size):
     rows, stored = site(spark, htmls | {"": start_page(draw.sample(range(600), 12))})
     walks = crawl_chains.crawl_page_chains(stored, block_size)
     assert_same_rows(walks, brute_force.page_chains(rows))
+
+
+def test_a_task_holds_no_more_objects_after_many_pages_than_after_few(spark):
+    def page(n: int) -> str:
+        return "".join(f'<a href="/{n}/{link}">{"car " * 50}</a>' for link in range(20))
+
+    rows = [(n, SITE, page(n) if n % 100 else None) for n in range(3_001)]
+    stored = frame(spark, "id int, url string, html string", rows).repartition(1)
+    objects = markup.Value(BIGINT, lambda page, element: sys.getallocatedblocks())
+    link = markup.first("a", markup.attribute("href"))
+    found = markup.extract(stored, ["id"], objects=objects, link=link).collect()
+    assert sorted(row[::2] for row in found) == [(n, html and f"/{n}/0") for n, _, html in rows]
+    assert max(row.objects for row in found) < max(row.objects for row in found[:500]) + 20_000
