@@ -4,15 +4,17 @@ MLlib keeps a bootstrap count and a node for every row and tree, which soon outg
 memory. Here a row is only its label and the bin of each input. The trees grow level by level, and
 each level is one Spark job over all rows:
 
-1. A task takes a slice of the rows. For one tree at a time, it draws their bootstrap counts again
-   from the seed, and totals counts and labels by node, input and bin.
-2. The totals are grouped by tree and added up, and each node gets its best split.
+1. A task takes a slice of the rows. For each tree, it draws their bootstrap counts again from the
+   seed, and totals counts and labels by input and bin in the smaller of every two sibling nodes.
+2. The totals are grouped by tree and added up. The larger sibling has the rest of its parent's
+   totals, and each node gets its best split.
 """
 
 import math
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby, pairwise
 from typing import NamedTuple
 
@@ -31,6 +33,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BLOCK_ROWS = 1 << 15
 SLICE_BLOCKS = 64
 
+# Rows pass this many levels as sets of bits. Each costs twice the last, and the path fills a byte.
+BITWISE_LEVELS = 8
+
 # How often a row is drawn into a bootstrap sample, by 16 random bits: Poisson with a mean of 1.
 _TIMES_DRAWN = np.searchsorted(
     np.cumsum([1 / math.e / math.factorial(times) for times in range(12)]),
@@ -38,7 +43,10 @@ _TIMES_DRAWN = np.searchsorted(
 ).astype(np.uint8)
 
 _NO_CUT = np.iinfo(np.int32).max
-_SPLIT = "tree long, node long, input long, cut int, below double, above double"
+_SPLIT = (
+    "tree long, node long, input long, cut int, below double, above double, smaller_child long,"
+    " totals binary"
+)
 
 
 @dataclass(frozen=True)
@@ -64,10 +72,20 @@ class _Tree(NamedTuple):
     depth: int = 0
     first_open: int = 0
 
-    def leaves(self, bins: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """Where each of ``rows`` ends up, given the bins by input and row."""
-        starts, node = self.input * bins.shape[1], np.zeros(len(rows), np.intp)
-        for _ in range(self.depth):
+    def top_levels(self) -> list[np.ndarray]:
+        """For each of the first levels, the node at the end of every path. Bit n is turn n."""
+        levels = [np.zeros(1, np.intp)]
+        for _ in range(min(self.depth, BITWISE_LEVELS)):
+            left, is_split = self.left[levels[-1]], self.cut[levels[-1]] != _NO_CUT
+            levels.append(np.append(left, left + is_split))
+        return levels
+
+    def leaves(
+        self, bins: np.ndarray, paths: np.ndarray, ends: np.ndarray, rows: np.ndarray
+    ) -> np.ndarray:
+        """Where ``rows`` end up, from the ``ends`` of their ``paths`` through the top levels."""
+        starts, node = self.input * bins.shape[1], _at(ends, _at(paths, rows))
+        for _ in range(self.depth - BITWISE_LEVELS):
             places = _at(starts, node)
             places += rows
             is_above = _at(bins, places) > _at(self.cut, node)
@@ -92,6 +110,39 @@ class _Tree(NamedTuple):
         return tree
 
 
+class _Descent:
+    """Sends blocks of rows down several trees.
+
+    Each distinct comparison of an input with a cut is made once for all the trees, and kept as one
+    bit a row. In the top levels a node's rows are bits too, so one operation divides 64 of them.
+    """
+
+    def __init__(self, trees: Sequence[_Tree]) -> None:
+        tests = [tree.input << 32 | tree.cut for tree in trees]
+        distinct = np.unique(np.concatenate(tests))
+        self.tests = [divmod(test, 1 << 32) for test in distinct.tolist()]
+        self.tops = []
+        for tree, own in zip(trees, tests):
+            *levels, ends = tree.top_levels()
+            self.tops.append((tree, [distinct.searchsorted(own[nodes]) for nodes in levels], ends))
+
+    def through(self, bins: np.ndarray) -> Iterator[Callable[[np.ndarray], np.ndarray]]:
+        """For each tree, a function from rows to their leaves, given the bins by input and row."""
+        padded = np.pad(bins, [(0, 0), (0, -bins.shape[1] % 64)])
+        is_above = np.array([np.packbits(padded[at] > cut) for at, cut in self.tests])
+        is_above = is_above.view(np.uint64)
+        members = np.empty((1 << BITWISE_LEVELS, is_above.shape[1]), np.uint64)
+        for tree, levels, ends in self.tops:
+            members[0], paths = ~np.uint64(0), np.zeros(padded.shape[1], np.uint8)
+            for tests in levels:
+                below, above = members[: len(tests)], members[len(tests) : 2 * len(tests)]
+                is_above.take(tests, 0, above, "wrap")
+                above &= below
+                below ^= above
+                paths += np.unpackbits(np.bitwise_or.reduce(above).view(np.uint8)) * len(tests)
+            yield partial(tree.leaves, bins, paths, ends)
+
+
 @dataclass(frozen=True)
 class BinnedForest:
     """Fitted trees, and for each input column the ``edges`` between its bins."""
@@ -116,24 +167,27 @@ class BinnedForest:
         slices = _in_slices(rows, edges, label, count, shape.trees)
         mean = rows.select(F.avg(label)).first()[0]
         root = _Tree(np.intp([0]), np.int32([_NO_CUT]), np.intp([0]), np.array([mean]))
-        trees = [root] * shape.trees
-        for _ in range(shape.depth):
-            splits = _next_splits(slices, trees, edges, shape.min_rows_per_leaf, seed).toArrow()
+        trees, counted = [root] * shape.trees, [np.intp([0])] * shape.trees
+        level = rows.sparkSession.createDataFrame([], _SPLIT).limit(0)
+        for depth in range(1, shape.depth + 1):
+            level = _next_splits(slices, level, trees, counted, edges, shape, seed)
+            level = checkpointed(level) if depth < shape.depth else level
+            splits = level.drop("totals").toArrow().sort_by("node")
             if not len(splits):
                 break
-            splits = splits.sort_by("node")
-            owners = splits["tree"].to_numpy()
-            trees = [tree.grown(splits.filter(owners == at)) for at, tree in enumerate(trees)]
+            by_tree = [splits.filter(splits["tree"].to_numpy() == at) for at in range(shape.trees)]
+            trees = [tree.grown(own) for tree, own in zip(trees, by_tree)]
+            counted = [2 * np.arange(len(own)) + own["smaller_child"].to_numpy() for own in by_tree]
         return cls(edges, trees)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the mean of the trees as ``prediction``."""
-        edges, trees = self.edges, self.trees
+        edges, trees, descent = self.edges, self.trees, _Descent(self.trees)
 
         @F.arrow_udf("double")
         def predicted(*columns: pa.Array) -> pa.Array:
-            bins, every = _binned(columns, edges), np.arange(len(columns[0]))
-            total = sum(_at(tree.mean, tree.leaves(bins, every)) for tree in trees)
+            finders, every = descent.through(_binned(columns, edges)), np.arange(len(columns[0]))
+            total = sum(_at(tree.mean, leaves(every)) for tree, leaves in zip(trees, finders))
             return pa.array(total / len(trees))
 
         return rows.withColumn("prediction", predicted(*edges))
@@ -202,7 +256,7 @@ def _in_slices(
     """
     blocks = math.ceil(count / BLOCK_ROWS)
     slices = math.ceil(blocks / SLICE_BLOCKS)
-    shares = min(max(5 * rows.sparkSession.sparkContext.defaultParallelism // slices, 1), trees)
+    shares = min(max(3 * rows.sparkSession.sparkContext.defaultParallelism // slices, 1), trees)
 
     def pack(block: pa.Table) -> pa.Table:
         bins, labels = _binned(block.select([*edges]).columns, edges), block[label].to_numpy()
@@ -222,57 +276,82 @@ def _in_slices(
 
 
 def _next_splits(
-    slices: DataFrame, trees: list[_Tree], edges: dict[str, list[float]], min_rows: int, seed: int
+    slices: DataFrame,
+    parents: DataFrame,
+    trees: list[_Tree],
+    counted: list[np.ndarray],
+    edges: dict[str, list[float]],
+    shape: Forest,
+    seed: int,
 ) -> DataFrame:
-    """Rows of ``_SPLIT`` for the open nodes. A total is complex: the count, and the labels' sum."""
+    """Rows of ``_SPLIT`` for the open nodes, of which the rows of the ``counted`` ones are read."""
     offsets = np.cumsum([0, *(len(own) + 1 for own in edges.values())]).tolist()
     width, kind = offsets[-1], _bin_type(edges)
 
-    def no_totals(tree: _Tree) -> np.ndarray:
-        return np.zeros((len(tree.left) - tree.first_open) * width, complex)
-
-    def slice_totals(number: int, blocks: list[dict]) -> np.ndarray:
-        tree = trees[number]
-        # Rows in settled leaves are totalled in a spare node at the front.
-        totals = np.append(np.zeros(width), no_totals(tree))
-        starts = np.maximum(np.arange(len(tree.left)) - tree.first_open + 1, 0) * width
-        for block in blocks:
-            labels = np.frombuffer(block["labels"])
-            bins = np.frombuffer(block["bins"], kind).reshape(-1, len(labels))
-            draws = np.random.default_rng([seed % 2**64, number, block["block"]])
-            times = _at(_TIMES_DRAWN, draws.integers(0, 1 << 16, len(labels), np.uint16))
-            rows = np.flatnonzero(times > 0)
-            amounts = np.empty(len(rows), complex)
-            amounts.real = _at(times, rows)
-            amounts.imag = _at(labels, rows) * amounts.real
-            cells = _at(starts, tree.leaves(bins, rows))
-            for offset, column in zip(offsets, bins):
-                np.add.at(totals[offset:], cells + _at(column, rows), amounts)
-        return totals[width:]
-
     def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [block for batch in batches for block in batch.to_pylist()]
         held.sort(key=lambda block: (block["slice"], block["share"], block["block"]))
         for (part, numbers), own in groupby(held, lambda block: (block["slice"], block["trees"])):
-            blocks = list(own)
-            for number in numbers:
-                totals = slice_totals(number, blocks)
-                cells = np.flatnonzero(totals).astype(np.uint32)
-                packed = {"cells": [cells.tobytes()], "totals": [totals[cells].tobytes()]}
+            totals = {at: np.zeros(len(counted[at]) * width, complex) for at in numbers}
+            _add_blocks(totals, own, trees, counted, offsets, kind, seed)
+            for number, sums in totals.items():
+                cells = np.flatnonzero(sums.real > 0).astype(np.uint32)
+                packed = {"cells": [cells.tobytes()], "sums": [sums[cells].tobytes()]}
                 yield pa.record_batch({"tree": [number], "slice": [part]} | packed)
 
-    def split(parts: pa.Table) -> pa.Table:
+    def split(parts: pa.Table, earlier: pa.Table) -> pa.Table:
         number = parts["tree"][0].as_py()
-        totals = no_totals(trees[number])
+        tree, smaller = trees[number], counted[number]
+        sums = np.zeros(len(smaller) * width, complex)
         for at in np.argsort(parts["slice"].to_numpy()):
             cells = np.frombuffer(parts["cells"][at].as_py(), np.uint32)
-            totals[cells] += np.frombuffer(parts["totals"][at].as_py(), complex)
-        best = _best_splits(totals.reshape(-1, width), offsets, min_rows)
-        best["node"] += trees[number].first_open
+            sums[cells] += np.frombuffer(parts["sums"][at].as_py(), complex)
+        totals = np.zeros((len(tree.left) - tree.first_open, width), complex)
+        totals[smaller] = sums.reshape(-1, width)
+        if len(earlier):
+            both = b"".join(earlier.sort_by("node")["totals"].to_pylist())
+            rest = (np.frombuffer(both, complex) - sums).reshape(-1, width)
+            # An empty bin must not keep an error of rounding.
+            totals[smaller ^ 1] = np.where(rest.real > 0, rest, 0)
+        best = _best_splits(totals, offsets, shape.min_rows_per_leaf)
+        best["totals"] = pa.array([totals[node].tobytes() for node in best["node"]], pa.binary())
+        best["node"] += tree.first_open
         return pa.table({"tree": np.full(len(best["node"]), number)} | best)
 
-    per_slice = slices.mapInArrow(total, "tree long, slice long, cells binary, totals binary")
-    return per_slice.groupBy("tree").applyInArrow(split, _SPLIT)
+    per_slice = slices.mapInArrow(total, "tree long, slice long, cells binary, sums binary")
+    return per_slice.groupBy("tree").cogroup(parents.groupBy("tree")).applyInArrow(split, _SPLIT)
+
+
+def _add_blocks(
+    totals: dict[int, np.ndarray],
+    blocks: Iterable[dict],
+    trees: list[_Tree],
+    counted: list[np.ndarray],
+    offsets: list[int],
+    kind: np.dtype,
+    seed: int,
+) -> None:
+    """Add to some trees' ``totals``. A total is complex: the count, and the labels' sum."""
+    descent, least_draw = _Descent([trees[at] for at in totals]), int(_TIMES_DRAWN.searchsorted(1))
+    starts = {at: np.full(len(trees[at].left), -1) for at in totals}
+    for at, own in starts.items():
+        own[trees[at].first_open + counted[at]] = np.arange(len(counted[at])) * offsets[-1]
+
+    for block in blocks:
+        labels = np.frombuffer(block["labels"])
+        bins = np.frombuffer(block["bins"], kind).reshape(-1, len(labels))
+        for (number, sums), leaves in zip(totals.items(), descent.through(bins)):
+            bits = np.random.PCG64([seed % 2**64, number, block["block"]])
+            draws = bits.random_raw(len(labels) // 4 + 1).view(np.uint16)[: len(labels)]
+            rows = np.flatnonzero(draws >= least_draw)
+            cells = _at(starts[number], leaves(rows))
+            kept = np.flatnonzero(cells >= 0)
+            rows, cells = _at(rows, kept), _at(cells, kept)
+            amounts = np.empty(len(rows), complex)
+            amounts.real = _at(_TIMES_DRAWN, _at(draws, rows))
+            amounts.imag = _at(labels, rows) * amounts.real
+            for offset, column in zip(offsets, bins):
+                np.add.at(sums[offset:], cells + _at(column, rows), amounts)
 
 
 def _best_splits(totals: np.ndarray, offsets: list[int], min_rows: int) -> dict[str, np.ndarray]:
@@ -291,4 +370,5 @@ def _best_splits(totals: np.ndarray, offsets: list[int], min_rows: int) -> dict[
         "cut": (best - np.take(offsets, inputs)).astype(np.int32),
         "below": lows[nodes, best],
         "above": highs[nodes, best],
+        "smaller_child": (above.real[nodes, best] < below.real[nodes, best]).astype(np.int64),
     }

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
@@ -34,6 +35,13 @@ def predictions(forest, rows) -> list[float]:
     return [row[1] for row in sorted(forest.transform(rows).select("id", "prediction").collect())]
 
 
+def walked(tree, bins) -> np.ndarray:
+    nodes = np.zeros(bins.shape[1], int)
+    for _ in range(tree.depth):
+        nodes = tree.left[nodes] + (bins[tree.input[nodes], range(len(nodes))] > tree.cut[nodes])
+    return nodes
+
+
 def test_with_every_row_drawn_once_a_tree_is_the_one_that_mllib_grows(rows, monkeypatch):
     monkeypatch.setattr(binned_forest, "_TIMES_DRAWN", np.ones(1 << 16, np.uint8))
     ours = BinnedForest.fit(rows, INPUTS, "label", Forest(1, 5, 300, 60), 42)
@@ -42,6 +50,42 @@ def test_with_every_row_drawn_once_a_tree_is_the_one_that_mllib_grows(rows, monk
     assert predictions(ours, rows) == pytest.approx(predictions(theirs, vectors))
 
 
+def test_only_the_smaller_of_two_siblings_is_totalled_from_rows(rows, monkeypatch):
+    monkeypatch.setattr(binned_forest, "_TIMES_DRAWN", np.ones(1 << 16, np.uint8))
+    next_splits, levels = binned_forest._next_splits, []
+
+    def recorded(slices, parents, trees, counted, *others):
+        levels.append((trees[0], counted[0]))
+        return next_splits(slices, parents, trees, counted, *others)
+
+    monkeypatch.setattr(binned_forest, "_next_splits", recorded)
+    forest = BinnedForest.fit(rows, INPUTS, "label", Forest(1, 10), 42)
+    table = forest.transform(rows).toPandas()
+    bins = binned_forest._binned([table[name] for name in INPUTS], forest.edges)
+    assert len(levels) == 10
+    for tree, counted in levels[1:]:
+        sizes = np.bincount(walked(tree, bins))[tree.first_open :]
+        assert sizes[counted].tolist() == sizes.reshape(-1, 2).min(1).tolist()
+    leaf_means = table.groupby(walked(forest.trees[0], bins))["label"].transform("mean")
+    assert table["prediction"].tolist() == pytest.approx(leaf_means.tolist())
+
+
+@pytest.mark.parametrize("count", [1, 64, 1_001])
+def test_rows_sent_down_as_bits_reach_the_leaves_that_a_plain_walk_reaches(count):
+    draw = np.random.default_rng(count)
+    no_cut = np.int32([binned_forest._NO_CUT])
+    trees = [binned_forest._Tree(np.intp([0]), no_cut, np.intp([0]), np.zeros(1))]
+    for _ in range(11):
+        nodes = np.arange(trees[-1].first_open, len(trees[-1].left))
+        nodes = nodes[nodes % 7 != 5]
+        inputs, cuts = (draw.integers(0, most, len(nodes)) for most in (20, 300))
+        splits = {"node": nodes, "input": inputs, "cut": cuts, "below": cuts, "above": cuts}
+        trees.append(trees[-1].grown(pa.table(splits)))
+    bins = draw.integers(0, 300, (20, count), np.uint16)
+    found = [leaves(np.arange(count)) for leaves in binned_forest._Descent(trees).through(bins)]
+    assert np.array_equal(found, [walked(tree, bins) for tree in trees])
+
+
 def test_the_trees_differ_by_their_draws_and_not_by_the_order_of_rows(rows):
     first, again = (
         BinnedForest.fit(each, INPUTS, "label", Forest(3, 2), 42)
