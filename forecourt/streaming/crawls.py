@@ -124,9 +124,11 @@ def stream_sell_time_scores(
     key = ["as_of", "row_no"]
 
     def store(batch: DataFrame, label: str) -> None:
-        scored = scores.read(crawl_times(batch))
-        priced = eligible(cleaning.typed_cards(cleaning.keyed(batch)), PRICED)
-        cards = priced.select(*key, "listing_id", *NUMBERS, *CATEGORIES).distinct()
+        typed = cleaning.typed_cards(cleaning.keyed(batch))
+        # Stored first, or Spark would parse a number's text again for every test of its value.
+        typed = staged(typed.select(*key, "listing_id", *NUMBERS, *CATEGORIES))
+        scored = scores.read(crawl_times(typed))
+        cards = eligible(typed, PRICED).distinct()
         scores.write(predict(cards.join(scored, key, "left_anti")), label, regroup=True)
 
     stream = read_stream(spark, data_dir, "listing_snapshots", files_per_batch)

@@ -100,3 +100,21 @@ def test_streamed_scores_equal_batch_scores(spark, run_roughly, rough, tmp_path)
     priced = eligibility.eligible(cleaning.typed_cards(cards), eligibility.PRICED)
     assert_same_rows(scores, predict(priced).select(scores.columns))
     assert len(Warehouse(spark, tmp_path).sell_time_model.versions()) == 1
+
+
+def test_cards_are_parsed_before_they_are_filtered_and_scored(spark, tmp_path, monkeypatch):
+    plans = []
+
+    def predict(cards):
+        plans.append(cards._jdf.queryExecution().optimizedPlan().toString())
+        return cards.withColumn("predicted_days", cards["mileage"])
+
+    monkeypatch.setattr(crawls, "saved_predictor", lambda *_: predict)
+    day = datetime(2025, 1, 1)
+    card = {"as_of": day, "row_no": 1, "listing_id": 7, "price": "PKR 200,000", "mileage": "5 km"}
+    unusable = [card | {"row_no": 2, "price": "2 lacs"}, card | {"row_no": 3, "listing_id": None}]
+    deliver(tmp_path, "listing_snapshots", [card, card, *unusable])
+    deliver(tmp_path, "used_cars", [{"listing_id": 1}])
+    scores = crawls.stream_sell_time_scores(spark, str(tmp_path))
+    assert tuples(scores) == [(day, 1, 7, 200_000.0, 5.0)]
+    assert len(plans) == 1 and "regexp_replace" not in plans[0]
