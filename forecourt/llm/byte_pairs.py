@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding in Spark's higher-order functions.
 
 Each task splits its texts into words and gathers them into blocks. A block is one row: its distinct
-words as arrays of their bytes' ids, and its documents as lists of word numbers. Spark then folds
+words as arrays of one code a byte, and its documents as lists of word numbers. Spark then folds
 the ranked merges over each distinct word, looking them up in a literal map, and spells the
 documents out of the results. Nothing is shuffled, so no word is hot, and memory is bounded by the
 size of a block.
@@ -43,6 +43,9 @@ FIELD_BITS = 20
 FIELD = (1 << FIELD_BITS) - 1
 UNMERGEABLE = FIELD << 2 * FIELD_BITS
 
+# Scatters the small ids, which most merges join, over all the maps of ranks.
+_SCATTER = 0x9E3779B1
+
 # The fold is quadratic in a word's length. Longer words are cut into their tokens beforehand.
 MAX_FOLD_CHARS = 250
 
@@ -68,10 +71,11 @@ def encode(docs: DataFrame, ranks: Ranks, block_bytes: int = BLOCK_BYTES) -> Dat
         "words array<array<int>>, docs array<struct<doc_id: long, words: array<int>>>",
     )
 
-    unused_id = (1 << (max(ranks.values()) + 1).bit_length()) - 1
+    pair_parts = [ranks[pair] << 2 * FIELD_BITS | ranks[pair[:1]] for pair in _byte_pairs(ranks)]
+    pair_parts, mask = _literal(pair_parts, "array<long>"), _bucket_mask(ranks)
 
     def encode_words(rank_map: Column) -> Column:
-        return F.transform("words", lambda word: _merged(word, rank_map, unused_id))
+        return F.transform("words", lambda word: _merged(word, pair_parts, rank_map, mask))
 
     def spell_documents(encoded: Column) -> Column:
         def spelled(doc: Column) -> Column:
@@ -80,7 +84,7 @@ def encode(docs: DataFrame, ranks: Ranks, block_bytes: int = BLOCK_BYTES) -> Dat
 
         return F.transform("docs", spelled)
 
-    encoded_words = let(_rank_map(ranks, unused_id), encode_words)
+    encoded_words = let(_rank_map(ranks), encode_words)
     return blocks.select(F.inline(let(encoded_words, spell_documents)))
 
 
@@ -93,28 +97,30 @@ def decode(token_ids: Column, ranks: Ranks) -> Column:
     return F.array_join(F.transform(token_ids, lambda id_: F.get(pieces, id_)), "").cast("binary")
 
 
-def _merged(word: Column, rank_map: Column, unused_id: int) -> Column:
-    """The token ids of one word. A part that merges with nothing stands before its first byte."""
+def _merged(word: Column, pair_parts: Column, rank_map: Column, mask: int) -> Column:
+    """The token ids of one word of ``_byte_codes``."""
 
-    def ranked(part: Column, next_id: Column) -> Column:
-        rank = rank_map[part.bitwiseXOR(F.shiftleft(next_id, 5)).bitwiseAND(unused_id)][next_id]
-        return F.coalesce(rank, F.lit(UNMERGEABLE)).bitwiseOR(part)
+    def rank(left: Column, right_id: Column) -> Column:
+        bucket = left.bitwiseXOR(right_id * _SCATTER).bitwiseAND(mask)
+        return F.coalesce(rank_map[bucket][right_id], F.lit(UNMERGEABLE))
 
-    def single_byte(id_: Column, position: Column) -> Column:
-        return ranked(id_.bitwiseOR(F.shiftleft(position, FIELD_BITS)), F.get(word, position + 1))
+    def single_byte(code: Column, position: Column) -> Column:
+        part = F.coalesce(F.get(pair_parts, code), code.bitwiseXOR(~UNMERGEABLE))
+        return part.bitwiseOR(F.shiftleft(position, FIELD_BITS))
 
     def merge_best(parts: Column, _: Column) -> Column:
-        def merge_at(best: Column, at: Column) -> Column:
-            new_id = F.shiftright(best, 2 * FIELD_BITS)
-            before = parts[at - 2].bitwiseAND(~UNMERGEABLE)
+        def merge_after(best: Column, at: Column) -> Column:
+            new_id, before = F.shiftright(best, 2 * FIELD_BITS), parts[at]
             joined = best.bitwiseAND(FIELD << FIELD_BITS).bitwiseOR(new_id)
-            next_id = F.get(parts, at + 1).bitwiseAND(FIELD)
-            renewed = F.array(ranked(before, new_id), ranked(joined, next_id))
-            pieces = F.slice(parts, 1, at - 2), renewed, F.slice(parts, at + 2, FIELD)
+            renewed = F.array(
+                rank(before, new_id).bitwiseOR(before.bitwiseAND(~UNMERGEABLE)),
+                rank(new_id, F.get(parts, at + 3).bitwiseAND(FIELD)).bitwiseOR(joined),
+            )
+            pieces = F.slice(parts, 1, at), renewed, F.slice(parts, at + 4, FIELD)
             return F.flatten(F.array(*pieces))
 
         def merge(best: Column) -> Column:
-            merged = let(F.array_position(parts, best).cast("int"), partial(merge_at, best))
+            merged = let(F.array_position(parts, best).cast("int") - 2, partial(merge_after, best))
             return F.when(best < UNMERGEABLE, merged).otherwise(parts)
 
         return let(F.array_min(parts), merge)
@@ -123,27 +129,40 @@ def _merged(word: Column, rank_map: Column, unused_id: int) -> Column:
         tokens = F.slice(parts, 2, FIELD)
         return F.transform(tokens, lambda part: part.bitwiseAND(FIELD).cast("int"))
 
-    unmerged = F.array_prepend(F.transform(word, single_byte), UNMERGEABLE | unused_id)
-    return F.aggregate(word, unmerged, merge_best, token_ids)
+    return F.aggregate(word, F.transform(word, single_byte), merge_best, token_ids)
+
+
+def _byte_pairs(ranks: Ranks) -> list[bytes]:
+    return [piece for piece in ranks if len(piece) == 2]
+
+
+def _bucket_mask(ranks: Ranks) -> int:
+    """The number of the last bucket of merges. It is all ones, and above every id."""
+    return min((2 << max(ranks.values()).bit_length()) - 1, FIELD)
 
 
-def _rank_map(ranks: Ranks, unused_id: int) -> Column:
-    """The rank of joining two ids, for every way to cut a piece in two.
+def _merge_buckets(ranks: Ranks) -> list[list[int]]:
+    """The rank and the right id of every way to cut a piece in two.
 
-    Spark searches a map entry by entry, so this is an array of small maps. Both ids choose the map,
-    in a way that leaves only one left id for each right one, and the right id is its key.
+    Both ids choose the bucket, in a way that leaves only one left id for each right one.
     """
-    buckets = [[] for _ in range(unused_id + 1)]
+    mask = _bucket_mask(ranks)
+    buckets = [[] for _ in range(mask + 1)]
     for piece, rank in ranks.items():
         for cut in range(1, len(piece)):
             left, right = ranks.get(piece[:cut]), ranks.get(piece[cut:])
             if left is not None and right is not None:
-                buckets[(left ^ right << 5) & unused_id].append(rank << 2 * FIELD_BITS | right)
+                buckets[(left ^ right * _SCATTER) & mask].append(rank << 2 * FIELD_BITS | right)
+    return buckets
+
+
+def _rank_map(ranks: Ranks) -> Column:
+    """An array of small maps from right id to rank, as Spark searches a map entry by entry."""
 
     def entry(packed: Column) -> Column:
         return F.struct(packed.bitwiseAND(FIELD), packed.bitwiseAND(UNMERGEABLE))
 
-    entries = _literal(buckets, "array<array<long>>")
+    entries = _literal([bucket or None for bucket in _merge_buckets(ranks)], "array<array<long>>")
     return F.transform(entries, lambda bucket: F.map_from_entries(F.transform(bucket, entry)))
 
 
@@ -205,20 +224,32 @@ def _numbered(portions: list[_Portion], ranks: Ranks) -> list[pa.RecordBatch]:
         spelled = word_numbers[arrays.ranges(starts[own], sizes[own])]
         spelled = arrays.lists(spelled, arrays.offsets_of(sizes[own])[portion.offsets])
         docs.append(pa.StructArray.from_arrays([portion.doc_ids, spelled], ["doc_id", "words"]))
-    columns = {"words": _byte_ids(words, ranks), "docs": pa.concat_arrays(docs)}
+    columns = {"words": _byte_codes(words, ranks), "docs": pa.concat_arrays(docs)}
     return [pa.record_batch({name: arrays.lists(of, [0, len(of)]) for name, of in columns.items()})]
 
 
-def _byte_ids(words: pa.Array, ranks: Ranks) -> pa.Array:
-    """Each word as its bytes' ids. One that is a piece itself is that piece, merges or not."""
+def _byte_codes(words: pa.Array, ranks: Ranks) -> pa.Array:
+    """For each byte, which of the ``_byte_pairs`` it begins, or else the complement of its id.
+
+    A word that is a piece itself is that piece, merges or not. An id that merges with nothing
+    stands before each word.
+    """
     data, offsets = arrays.utf8(words)
-    ids = np.int32([ranks[bytes([byte])] for byte in range(256)])[data]
+    alone = ~np.int32([ranks[bytes([byte])] for byte in range(256)])
+    by_next_byte = alone[:, None].repeat(256, 1)
+    for number, (byte, next_byte) in enumerate(_byte_pairs(ranks)):
+        by_next_byte[byte, next_byte] = number
+    codes = by_next_byte[data, np.roll(data, -1)]
+    codes[offsets[1:] - 1] = alone[data[offsets[1:] - 1]]
+
     whole = pa.array(ranks.values()).take(pc.index_in(words, pa.array(ranks.keys())))
     is_whole = whole.is_valid().to_numpy(zero_copy_only=False)
-    ids[offsets[:-1][is_whole]] = whole.drop_null()
+    codes[offsets[:-1][is_whole]] = ~whole.drop_null().to_numpy()
     is_kept = ~is_whole.repeat(np.diff(offsets))
     is_kept[offsets[:-1]] = True
-    return arrays.lists(ids[is_kept], arrays.offsets_of(np.where(is_whole, 1, np.diff(offsets))))
+    offsets = arrays.offsets_of(np.where(is_whole, 1, np.diff(offsets)))
+    codes = np.insert(codes[is_kept], offsets[:-1], ~_bucket_mask(ranks))
+    return arrays.lists(codes, offsets + np.arange(len(offsets)))
 
 
 def _distinct(pieces: list[pa.Array]) -> tuple[pa.Array, np.ndarray]:

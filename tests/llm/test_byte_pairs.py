@@ -4,6 +4,7 @@ import random
 from hashlib import sha256
 from unicodedata import category
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -79,6 +80,20 @@ def test_ranks_out_of_training_order_merge_as_in_the_library(spark):
     assert round_trips(spark, rows, ranks) == expected_round_trips(rows, ranks)
 
 
+def test_the_maps_of_ranks_are_short_and_have_each_right_id_once(ranks):
+    buckets = [bucket for bucket in byte_pairs._merge_buckets(ranks) if bucket]
+    sizes = [len(bucket) for bucket in buckets]
+    assert [len({entry & byte_pairs.FIELD for entry in bucket}) for bucket in buckets] == sizes
+    assert sum(size * size for size in sizes) / sum(sizes) < 2
+
+
+def test_a_pair_of_bytes_is_coded_only_within_a_word():
+    ranks = {bytes([byte]): byte for byte in range(256)} | {b"ab": 256, b"ba": 257}
+    start, a, b = ~byte_pairs._bucket_mask(ranks), ~ord("a"), ~ord("b")
+    codes = byte_pairs._byte_codes(pa.array([b"aba", b"bab", b"ab", b"b"]), ranks)
+    assert codes.to_pylist() == [[start, 0, 1, a], [start, 1, 0, b], [start, ~256], [start, b]]
+
+
 def test_unknown_ids_decode_to_nothing(spark, ranks):
     ids = F.lit([ranks[b"a"], 999_999, -1, ranks[b"\xff"]])
     assert spark.range(1).select(byte_pairs.decode(ids, ranks)).first()[0] == b"a\xff"
