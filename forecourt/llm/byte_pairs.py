@@ -176,10 +176,14 @@ def _base64(piece: bytes) -> str:
 
 
 class _Portion(NamedTuple):
-    """Some texts, cut into ``phrases`` at spaces that surely begin a word."""
+    """Some texts, cut at spaces that surely begin a word, as ``numbers`` of distinct ``phrases``.
+
+    It shares no buffer with its batch, which even a slice of the ids would keep in memory whole.
+    """
 
     doc_ids: pa.Array
     phrases: pa.Array
+    numbers: np.ndarray
     offsets: np.ndarray
 
     @classmethod
@@ -190,7 +194,10 @@ class _Portion(NamedTuple):
         is_cut[spaces] = ~np.isin(data[spaces + 1], _SPACE_LEADS)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        return cls(texts["doc_id"], arrays.binaries(data, cuts), np.searchsorted(cuts, offsets))
+        phrases, (numbers,) = _distinct([arrays.binaries(data, cuts)])
+        numbers = numbers.astype(np.min_scalar_type(len(phrases)))
+        doc_ids = pa.concat_arrays([texts["doc_id"]])
+        return cls(doc_ids, phrases, numbers, np.searchsorted(cuts, offsets))
 
 
 def _blocks(
@@ -209,23 +216,59 @@ def _blocks(
         yield from _numbered(waiting, ranks)
 
 
-def _numbered(portions: list[_Portion], ranks: Ranks) -> list[pa.RecordBatch]:
-    """The row of a block. The split pattern runs only once on each distinct phrase."""
+def _numbered(portions: list[_Portion], ranks: Ranks) -> Iterator[pa.RecordBatch]:
+    """The row of a block, or those of its halves, one at a time, if it has too many words."""
+    row = _row(portions, ranks)
+    # Arrow would keep what it has freed, all the while that Spark works on the row.
+    pa.default_memory_pool().release_unused()
+    if row is None:
+        yield from _numbered(portions[: len(portions) // 2], ranks)
+        yield from _numbered(portions[len(portions) // 2 :], ranks)
+    else:
+        yield row
+
+
+def _row(portions: list[_Portion], ranks: Ranks) -> pa.RecordBatch | None:
+    words, spellings, phrase_numbers = _vocabulary(portions, ranks)
+    if len(words) > BLOCK_WORDS and len(portions) > 1:
+        return None
+    pa.default_memory_pool().release_unused()
+    columns = {
+        "words": _byte_codes(words, ranks),
+        "docs": _spelled(portions, spellings, phrase_numbers),
+    }
+    return pa.record_batch({name: arrays.lists(of, [0, len(of)]) for name, of in columns.items()})
+
+
+def _vocabulary(
+    portions: list[_Portion], ranks: Ranks
+) -> tuple[pa.Array, pa.Array, list[np.ndarray]]:
+    """The distinct words, their numbers in each distinct phrase, and each portion's such phrases.
+
+    The split pattern so runs only once on each phrase.
+    """
     phrases, phrase_numbers = _distinct([portion.phrases for portion in portions])
     split = [_words(phrases[at : at + 10_000], ranks) for at in range(0, len(phrases) + 1, 10_000)]
     words, word_numbers = _distinct([each.flatten() for each in split])
-    if len(words) > BLOCK_WORDS and (half := len(portions) // 2):
-        return _numbered(portions[:half], ranks) + _numbered(portions[half:], ranks)
-
-    sizes = np.concatenate([each.value_lengths() for each in split])
-    starts, docs = arrays.offsets_of(sizes), []
-    for portion in portions:
-        own, phrase_numbers = np.split(phrase_numbers, [len(portion.phrases)])
-        spelled = word_numbers[arrays.ranges(starts[own], sizes[own])]
-        spelled = arrays.lists(spelled, arrays.offsets_of(sizes[own])[portion.offsets])
-        docs.append(pa.StructArray.from_arrays([portion.doc_ids, spelled], ["doc_id", "words"]))
-    columns = {"words": _byte_codes(words, ranks), "docs": pa.concat_arrays(docs)}
-    return [pa.record_batch({name: arrays.lists(of, [0, len(of)]) for name, of in columns.items()})]
+    offsets = arrays.offsets_of(np.concatenate([each.value_lengths() for each in split]))
+    return words, arrays.lists(np.concatenate(word_numbers), offsets), phrase_numbers
+
+
+def _spelled(
+    portions: list[_Portion], spellings: pa.Array, phrase_numbers: list[np.ndarray]
+) -> pa.Array:
+    """Each text's doc_id and the numbers of its words, which are written straight into place."""
+    word_numbers, starts = arrays.unlisted(spellings)
+    sizes, pairs = np.diff(starts), list(zip(portions, phrase_numbers))
+    lengths = [arrays.sums(sizes[own][portion.numbers], portion.offsets) for portion, own in pairs]
+    offsets = arrays.offsets_of(np.concatenate(lengths))
+    spelled, filled = np.empty(offsets[-1], np.int32), 0
+    for portion, own in pairs:
+        places = arrays.ranges(starts[own][portion.numbers], sizes[own][portion.numbers])
+        spelled[filled : filled + len(places)] = word_numbers[places]
+        filled += len(places)
+    doc_ids = pa.concat_arrays([portion.doc_ids for portion in portions])
+    return pc.make_struct(doc_ids, arrays.lists(spelled, offsets), field_names=["doc_id", "words"])
 
 
 def _byte_codes(words: pa.Array, ranks: Ranks) -> pa.Array:
@@ -234,27 +277,32 @@ def _byte_codes(words: pa.Array, ranks: Ranks) -> pa.Array:
     A word that is a piece itself is that piece, merges or not. An id that merges with nothing
     stands before each word.
     """
-    data, offsets = arrays.utf8(words)
     alone = ~np.int32([ranks[bytes([byte])] for byte in range(256)])
     by_next_byte = alone[:, None].repeat(256, 1)
     for number, (byte, next_byte) in enumerate(_byte_pairs(ranks)):
         by_next_byte[byte, next_byte] = number
-    codes = by_next_byte[data, np.roll(data, -1)]
-    codes[offsets[1:] - 1] = alone[data[offsets[1:] - 1]]
 
+    data, offsets = arrays.utf8(words)
     whole = pa.array(ranks.values()).take(pc.index_in(words, pa.array(ranks.keys())))
     is_whole = whole.is_valid().to_numpy(zero_copy_only=False)
-    codes[offsets[:-1][is_whole]] = ~whole.drop_null().to_numpy()
     is_kept = ~is_whole.repeat(np.diff(offsets))
     is_kept[offsets[:-1]] = True
     offsets = arrays.offsets_of(np.where(is_whole, 1, np.diff(offsets)))
-    codes = np.insert(codes[is_kept], offsets[:-1], ~_bucket_mask(ranks))
-    return arrays.lists(codes, offsets + np.arange(len(offsets)))
+    data = np.insert(data[is_kept], offsets[:-1], 0)
+    offsets += np.arange(len(offsets))
+
+    codes = by_next_byte[data, np.roll(data, -1)]
+    codes[offsets[1:] - 1] = alone[data[offsets[1:] - 1]]
+    codes[offsets[:-1][is_whole] + 1] = ~whole.drop_null().to_numpy()
+    codes[offsets[:-1]] = ~_bucket_mask(ranks)
+    return arrays.lists(codes, offsets)
 
 
-def _distinct(pieces: list[pa.Array]) -> tuple[pa.Array, np.ndarray]:
+def _distinct(pieces: list[pa.Array]) -> tuple[pa.Array, list[np.ndarray]]:
+    """The distinct values of all ``pieces``, and for each piece the numbers of its values."""
     encoded = pa.chunked_array(pieces).dictionary_encode().combine_chunks()
-    return encoded.dictionary, encoded.indices.to_numpy()
+    ends = np.cumsum([len(piece) for piece in pieces])
+    return encoded.dictionary, np.split(encoded.indices.to_numpy(), ends[:-1])
 
 
 def _words(phrases: pa.Array, ranks: Ranks) -> pa.Array:

@@ -63,6 +63,21 @@ def test_any_white_space_around_words_in_halved_blocks(spark, ranks, monkeypatch
     assert round_trips(spark, rows[:1], ranks) == expected_round_trips(rows[:1], ranks)
 
 
+def test_a_block_keeps_neither_its_batches_nor_their_texts(ranks):
+    text, held = prose(1, 1000), []
+
+    def batches():
+        before = pa.total_allocated_bytes()
+        for _ in range(8):
+            batch = pa.record_batch({"doc_id": range(100), "text": [text] * 100})
+            yield pa.ipc.read_record_batch(batch.serialize(), batch.schema)
+        held.append(pa.total_allocated_bytes() - before)
+
+    (block,) = byte_pairs._blocks(ranks, byte_pairs.BLOCK_BYTES, batches())
+    assert len(block["docs"].values) == 800
+    assert held[0] < 800 * len(text) / 2
+
+
 def test_characters_from_all_of_unicode(spark, ranks):
     # Whether a code point that Python has as unassigned is a letter depends on a library's age.
     chars = [char for char in map(chr, range(0, 0x34000, 7)) if category(char) not in ("Cn", "Cs")]
