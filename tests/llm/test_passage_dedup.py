@@ -1,11 +1,12 @@
 """Chains are held against the quadratic recurrence, and passages against known repeats."""
 
 from collections import Counter
-from itertools import pairwise, product
+from itertools import combinations, pairwise, product
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from forecourt.llm import chaining, corpus, passage_dedup, queries, seed_search
 from forecourt.llm.passage_dedup import remove_repeated_passages
@@ -136,6 +137,29 @@ def test_a_hot_seed_is_searched_in_waves_without_loss(spark, monkeypatch):
     assert 0 < max(hits_per_wave) < sum(hits_per_wave)
 
 
+def test_a_seed_within_a_common_line_is_copied_in_proportion_and_no_pair_is_lost(
+    spark, monkeypatch
+):
+    monkeypatch.setattr(seed_search, "TILE_ROWS", 8)
+    previous = dict.fromkeys(range(200), 7) | {30: 5, 90: 0, 120: 0, 150: 5}
+    seeds = spark.createDataFrame(
+        [(1, n, n, 0, word) for n, word in previous.items()],
+        "seed long, seniority long, text_no long, position int, previous int",
+    )
+    rows = seed_search._in_parts(seed_search._occurrences(seeds, seeds))
+    rows = rows.withColumn("context", F.lit(b""))
+    waves = [seed_search._tiles(rows, wave, 3).collect() for wave in range(3)]
+    met = Counter(
+        (holder.text_no, asker.text_no)
+        for copies in waves
+        for holder, asker in product(copies, repeat=2)
+        if asker.asks and not holder.asks and asker[:3] == holder[:3]
+    )
+    due = [(a, b) for a, b in combinations(previous, 2) if not previous[a] == previous[b] != 0]
+    assert {met[pair] for pair in due} == {1}
+    assert sum(map(len, waves)) < 3 * len(previous)
+
+
 def test_a_holder_that_only_looks_alike_does_not_hide_the_next(spark):
     # Made-up words. The twin's hash ends in the same byte as that of the passage's last word.
     passage, others = numbered("p", 50), numbered("twin", 5000)
