@@ -78,6 +78,12 @@ def test_a_block_keeps_neither_its_batches_nor_their_texts(ranks):
     assert held[0] < 800 * len(text) / 2
 
 
+def test_the_plan_does_not_spell_out_the_merges(spark, ranks, capsys):
+    byte_pairs.encode(frame(spark, [(1, "some text")]), ranks).explain("formatted")
+    plan_chars = len(capsys.readouterr().out)
+    assert 0 < plan_chars < 200_000
+
+
 def test_characters_from_all_of_unicode(spark, ranks):
     # Whether a code point that Python has as unassigned is a letter depends on a library's age.
     chars = [char for char in map(chr, range(0, 0x34000, 7)) if category(char) not in ("Cn", "Cs")]

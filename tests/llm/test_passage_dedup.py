@@ -3,6 +3,7 @@
 from collections import Counter
 from itertools import combinations, pairwise, product
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -160,6 +161,23 @@ def test_a_seed_within_a_common_line_is_copied_in_proportion_and_no_pair_is_lost
     assert sum(map(len, waves)) < 3 * len(previous)
 
 
+def test_the_words_of_a_common_line_cost_no_alignment_steps(monkeypatch):
+    # Made-up words. Each pair shares a line, differs in two words and then shares three more.
+    def next_band(*arguments, advance=seed_search._next_band):
+        steps.append(1)
+        return advance(*arguments)
+
+    steps, lines = [], [0, 1, 45, 95]
+    monkeypatch.setattr(seed_search, "_next_band", next_band)
+    ours = np.uint8([[*range(1, line + 6), *[0] * (95 - line)] for line in lines])
+    theirs = ours.copy()
+    for row, line in enumerate(lines):
+        theirs[row, line : line + 2] = 255
+    reached = seed_search._reaches(ours, theirs, 20)
+    assert reached.T.tolist() == [[line] * 2 + [line + 5] * 19 for line in lines]
+    assert len(steps) == 6
+
+
 def test_a_holder_that_only_looks_alike_does_not_hide_the_next(spark):
     # Made-up words. The twin's hash ends in the same byte as that of the passage's last word.
     passage, others = numbered("p", 50), numbered("twin", 5000)
